@@ -1,0 +1,47 @@
+"""One nested JSON document, written by many tasks.
+
+The document is a folder of text parts that give valid JSON when joined in name order
+(``cat part-*`` or ``hadoop fs -getmerge``), so its arrays may be larger than any one task's memory.
+"""
+
+import json
+from collections.abc import Mapping
+from functools import reduce
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tarmac.sources.records import from_records
+
+POSITION = "_position"
+JSON_OPTIONS = {"dateFormat": "yyyy-MM-dd", "ignoreNullFields": "false"}
+
+
+def write_json_document(
+    spark: SparkSession, path: str, members: Mapping[str, Any], arrays: Mapping[str, DataFrame]
+) -> None:
+    """Replace ``path`` with an object of small ``members`` and one array of objects per DataFrame.
+
+    Each DataFrame numbers its rows from 1 in the column ``POSITION``, which is not written.
+    """
+    elements, brackets = [], []
+    text = json.dumps(members, default=str, ensure_ascii=False).removesuffix("}")
+    for section, (name, rows) in enumerate(arrays.items()):
+        comma = "" if text == "{" else ","
+        brackets.append((section, 0, f"{text}{comma}{json.dumps(name)}: ["))
+        elements.append(_element_lines(rows, section))
+        text = "]"
+    brackets.append((len(arrays), 0, text + "}"))
+
+    frame = from_records(spark, brackets, f"section int, {POSITION} bigint, line string")
+    lines = reduce(DataFrame.unionByName, elements, frame).orderBy("section", POSITION)
+    lines.select("line").write.mode("overwrite").text(path)
+
+
+def _element_lines(rows: DataFrame, section: int) -> DataFrame:
+    element = F.to_json(F.struct(*rows.drop(POSITION).columns), JSON_OPTIONS)
+    comma = F.when(F.col(POSITION) > 1, ",").otherwise("")
+    return rows.select(
+        F.lit(section).alias("section"), POSITION, F.concat(comma, element).alias("line")
+    )
