@@ -20,14 +20,19 @@ def instant(moment: datetime | str) -> Column:
     return F.lit(str(moment)).cast("timestamp_ntz")
 
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """Seconds from ``start`` to ``end``, with fraction; negative if ``end`` is earlier."""
+    return (end - start).cast("decimal(18,6)").cast("double")
+
+
 def minutes_between(start: Column, end: Column) -> Column:
-    """Minutes from ``start`` to ``end``, with fraction; negative if ``end`` is earlier."""
-    return (end - start) / F.expr("INTERVAL 1 MINUTE")
+    """Minutes from ``start`` to ``end``, with fraction."""
+    return seconds_between(start, end) / 60
 
 
 def hours_between(start: Column, end: Column) -> Column:
-    """Hours from ``start`` to ``end``, with fraction; negative if ``end`` is earlier."""
-    return (end - start) / F.expr("INTERVAL 1 HOUR")
+    """Hours from ``start`` to ``end``, with fraction."""
+    return seconds_between(start, end) / 3600
 
 
 def hour_start(moment: Column) -> Column:
