@@ -3,15 +3,22 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.config import DEFAULT_LIMITS, Limits
 from tarmac.functions.flights import flight_date, is_operated
-from tarmac.functions.stats import total
+from tarmac.functions.stats import ratio, sums, total
 from tarmac.operators import gold
 from tarmac.operators.joins import join_null_safe
-from tarmac.operators.ordering import top_per_group, with_rank
+from tarmac.operators.ordering import top, top_per_group, with_rank
 from tarmac.schemas import ROUTE, ROUTE_DAY
 from tarmac.sources.scratch import materialize
 
-ALERT_FIGURES = ("route", "avg_delay_min", "delay_z_score", "cancellation_rate", "scheduled_flights")
+ALERT_FIGURES = (
+    "route",
+    "avg_delay_min",
+    "delay_z_score",
+    "cancellation_rate",
+    "scheduled_flights",
+)
 
 
 def flagged(daily: DataFrame) -> DataFrame:
@@ -35,6 +42,12 @@ def ranked_alerts(daily: DataFrame) -> DataFrame:
     return with_rank(found, most_extreme_first(), "alert_rank")
 
 
+def top_alerts(daily: DataFrame, count: int = 12) -> DataFrame:
+    """The most extreme alerts, found without ranking the others."""
+    found = flagged(daily).select(*ROUTE_DAY, *ALERT_FIGURES)
+    return top(found, most_extreme_first(), count, "alert_rank")
+
+
 def attention_list(daily: DataFrame, count: int = 4) -> DataFrame:
     """Each route's most extreme alerts, and how many it has in all."""
     flagged_days = F.count("*").over(Window.partitionBy(*ROUTE))
@@ -88,25 +101,32 @@ def episodes(daily: DataFrame) -> DataFrame:
     )
 
 
-def flag_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The alerts raised or cleared between two states of the daily table.
+def flag_changes(
+    before: DataFrame, changes: DataFrame, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
+    """The alerts that are raised or cleared when ``changes`` are added to the counters ``before``.
 
-    A route-day that one state lacks, or that has lost all its flights, counts as not flagged there.
+    Both states are summed and scored side by side. A route-day without flights in one of them has
+    no figures there, and counts as not flagged.
     """
-    figures = F.when(
-        gold.has_flights(), F.struct("delay_anomaly_flag", "avg_delay_min", "delay_z_score")
+    counters = ("scheduled_flights", "operated_flights", "delay_minutes")
+    old, new = ([f"{name} AS {side}_{name}" for name in counters] for side in ("old", "new"))
+    both = before.selectExpr(*ROUTE_DAY, *old, *new).unionByName(
+        changes.selectExpr(*ROUTE_DAY, *new), allowMissingColumns=True
     )
-    sides = old.select(*ROUTE_DAY, figures.alias("old")).unionByName(
-        new.select(*ROUTE_DAY, figures.alias("new")), allowMissingColumns=True
-    )
-    paired = sides.groupBy(*ROUTE_DAY).agg(F.max("old").alias("old"), F.max("new").alias("new"))
-    was_flagged = F.col("old.delay_anomaly_flag").eqNullSafe(True)
-    is_flagged = F.col("new.delay_anomaly_flag").eqNullSafe(True)
-    return paired.where(was_flagged != is_flagged).select(
-        *ROUTE_DAY,
-        F.when(is_flagged, "raised").otherwise("cleared").alias("change_type"),
-        F.col("old.avg_delay_min").alias("old_avg_delay_min"),
-        F.col("old.delay_z_score").alias("old_z_score"),
-        F.col("new.avg_delay_min").alias("new_avg_delay_min"),
-        F.col("new.delay_z_score").alias("new_z_score"),
+    days = both.groupBy(*ROUTE_DAY).agg(*sums(*both.drop(*ROUTE_DAY).columns))
+
+    figures = []
+    for side in ("old", "new"):
+        mean = ratio(f"{side}_delay_minutes", f"{side}_operated_flights")
+        average = F.round(mean, gold.DELAY_DECIMALS)
+        score = F.when(F.col(f"{side}_scheduled_flights") > 0, gold.delay_score(average))
+        figures += [average.alias(f"{side}_avg_delay_min"), score.alias(f"{side}_z_score")]
+    scored = days.select(*ROUTE_DAY, *figures)
+
+    was_flagged = gold.is_anomalous("old_z_score", limits).eqNullSafe(True)
+    is_flagged = gold.is_anomalous("new_z_score", limits).eqNullSafe(True)
+    change_type = F.when(is_flagged, "raised").otherwise("cleared").alias("change_type")
+    return scored.where(was_flagged != is_flagged).select(
+        *ROUTE_DAY, change_type, *scored.drop(*ROUTE_DAY).columns
     )

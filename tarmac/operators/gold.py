@@ -107,38 +107,49 @@ def known_passengers() -> Column:
     return F.when(F.col("flights_with_passengers") > 0, F.col("passengers"))
 
 
+def delay_score(average_delay: Column) -> Column:
+    """How unusual a day's rounded average delay is among all days of its route; 0 if undefined.
+
+    The window sees one row per date, however many flights the route has.
+    """
+    score = z_over(average_delay, Window.partitionBy(*ROUTE))
+    return F.coalesce(F.round(score, SCORE_DECIMALS), F.lit(0.0))
+
+
+def is_anomalous(score: Column | str, limits: Limits = DEFAULT_LIMITS) -> Column:
+    """True for a score that reaches the limit in either direction."""
+    return F.abs(score) >= limits.z_score_threshold
+
+
 def route_days(counted: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """One row per date and route, with the counters and every one of ``DAILY_COLUMNS``."""
     return with_daily_measures(roll_up(counted, *ROUTE_DAY), limits)
 
 
 def with_daily_measures(days: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """Derive the daily measures from counters that are already summed per date and route.
-
-    The score compares a day's rounded average delay with all days of its route, so ``days`` must
-    hold whole routes. The window sees one row per date, however many flights the route has.
-    """
-    score = z_over(F.col("avg_delay_min"), Window.partitionBy(*ROUTE))
+    """Derive the daily measures from the counters of whole routes, summed per date and route."""
+    measures = {
+        "passenger_count": known_passengers(),
+        "avg_delay_min": F.round(mean_delay(), DELAY_DECIMALS),
+        "route": route_label(),
+        "on_time_pct": F.round(on_time_share(), SHARE_DECIMALS),
+        "cancellation_rate": F.round(cancelled_share(), SHARE_DECIMALS),
+    }
     return (
-        days.withColumns(
-            {
-                "passenger_count": known_passengers(),
-                "avg_delay_min": F.round(mean_delay(), DELAY_DECIMALS),
-                "route": route_label(),
-                "on_time_pct": F.round(on_time_share(), SHARE_DECIMALS),
-                "cancellation_rate": F.round(cancelled_share(), SHARE_DECIMALS),
-            }
-        )
-        .withColumn("delay_z_score", F.coalesce(F.round(score, SCORE_DECIMALS), F.lit(0.0)))
-        .withColumn("delay_anomaly_flag", F.abs("delay_z_score") >= limits.z_score_threshold)
+        days.withColumns(measures)
+        .withColumn("delay_z_score", delay_score(F.col("avg_delay_min")))
+        .withColumn("delay_anomaly_flag", is_anomalous("delay_z_score", limits))
     )
 
 
 def route_hours(counted: DataFrame) -> DataFrame:
     """One row per date, hour and route, with the counters and every one of ``HOURLY_COLUMNS``."""
-    return roll_up(counted, *ROUTE_HOUR).withColumns(
-        {"passenger_throughput": known_passengers(), "route": route_label()}
-    )
+    return with_hourly_measures(roll_up(counted, *ROUTE_HOUR))
+
+
+def with_hourly_measures(hours: DataFrame) -> DataFrame:
+    """Derive the hourly measures from counters that are summed per date, hour and route."""
+    return hours.withColumns({"passenger_throughput": known_passengers(), "route": route_label()})
 
 
 def daily_route_performance(flights: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tarmac.config import DEFAULT_LIMITS, Limits
 from tarmac.functions.flights import has_keys
 from tarmac.operators import gold
+from tarmac.operators.joins import split_by_keys
 from tarmac.operators.silver import best_records
 from tarmac.schemas import FLIGHT_FIELDS, SILVER_SCHEMA, TYPED_COLUMNS
 
@@ -24,11 +25,11 @@ def is_live() -> Column:
 
 
 def merge_reports(stored: DataFrame, typed: DataFrame) -> DataFrame:
-    """The best record of every flight in either input, with the one it replaces.
+    """The best record of every flight that has new reports, with the one it replaces.
 
-    ``stored`` should hold only the flights that are to be judged again. Next to the record come
-    ``reports`` (the new ones), ``total_reports``, ``deleted``, the flight's ``previous`` fields
-    (null if readers didn't see it) and the ``latest_load`` among its new reports.
+    ``stored`` needs to hold only those flights, and any that are ``keyless``. Next to the record
+    come ``reports`` (the new ones), ``total_reports``, ``deleted``, the flight's ``previous``
+    fields (null if readers didn't see it) and the ``latest_load`` among its new reports.
     """
     record = (*TYPED_COLUMNS, "bronze_loaded_at")
     old = stored.select(
@@ -42,7 +43,8 @@ def merge_reports(stored: DataFrame, typed: DataFrame) -> DataFrame:
         F.count("latest_load").alias("new_reports"),
         *(F.max(name).alias(name) for name in ("old_reports", "previous", "latest_load")),
     )
-    return best.select(
+    is_judged = (F.col("new_reports") > 0) | (F.isnotnull("previous") & ~has_keys())
+    return best.where(is_judged).select(
         *record,
         F.col("new_reports").alias("reports"),
         (F.col("new_reports") + F.coalesce("old_reports", F.lit(0))).alias("total_reports"),
@@ -60,7 +62,7 @@ def keyless(stored: DataFrame) -> DataFrame:
 def trial_merge(silver: DataFrame, typed: DataFrame) -> DataFrame:
     """What ``merge_reports`` would decide against a plain Silver table, without changing it."""
     stored = silver.withColumns({"total_reports": F.lit(1), "deleted": F.lit(False)})
-    reported = stored.join(typed.select("flight_id").distinct(), "flight_id", "semi")
+    reported = split_by_keys(stored, typed, ["flight_id"]).candidates
     return merge_reports(reported.unionByName(keyless(stored)), typed)
 
 

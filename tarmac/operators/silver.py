@@ -45,13 +45,15 @@ def best_records(typed: DataFrame, *aggregates: Column) -> DataFrame:
     a report that was resent millions of times costs one row per task. Further ``aggregates`` over
     a flight's reports are computed in the same pass.
     """
-    grouped = typed.groupBy("flight_id").agg(
+    # Spark sorts by the grouping key, comparing its first eight bytes before the rest. Ids tend to
+    # begin alike, so leading with their hash spares most of the full comparisons.
+    per_flight = typed.groupBy(F.xxhash64("flight_id"), "flight_id").agg(
         F.max(F.struct(*PRECEDENCE, *LINEAGE)).alias("best"),
         F.count("*").alias("reports"),
         *aggregates,
     )
     record = [f"best.{name}" for name in (*FLIGHT_FIELDS, *LINEAGE)]
-    return grouped.select("flight_id", *record, *grouped.columns[2:])
+    return per_flight.select("flight_id", *record, *per_flight.columns[3:])
 
 
 def silver_rows(best: DataFrame, on_time_minutes: int = ON_TIME_MINUTES) -> DataFrame:

@@ -1,11 +1,12 @@
 """The dashboard's data as one nested JSON model, built straight from the source CSV."""
 
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.config import DEFAULT_LIMITS, Limits
+from tarmac.functions.clock import utc_now
 from tarmac.operators import alerts, checks, summaries
 from tarmac.operators.ordering import with_rank
 from tarmac.operators.preview import Preview
@@ -18,19 +19,29 @@ from tarmac.sources.records import from_records
 from tarmac.sources.scratch import materialize
 
 
+class DashboardModel(NamedTuple):
+    """Where a model was written, and its two small members."""
+
+    path: str
+    kpis: dict[str, Any]
+    counts: dict[str, int]
+
+
 def build_dashboard_model(
     spark: SparkSession,
     input_path: str,
     output_path: str,
     limits: Limits = DEFAULT_LIMITS,
     **source_options: str,
-) -> dict[str, dict[str, Any]]:
-    """Write the model to ``output_path`` and return its two small members, ``kpis`` and ``counts``.
+) -> DashboardModel:
+    """Write the model to a folder below ``output_path`` that is named after the current UTC time.
 
-    Its arrays are ``trend`` (by date), ``routes`` (by delay rank), ``route_trends`` (by label),
-    ``anomalies`` (by rank) and ``checks``. A failed check is shown in the model and stops nothing.
-    The source is read once; every part of the model comes from the route-days.
+    Next to ``kpis`` and ``counts`` it has the arrays ``trend`` (by date), ``routes`` (by delay
+    rank), ``route_trends`` (by label), ``anomalies`` (by rank) and ``checks``. A failed check is
+    shown in the model and stops nothing. Earlier models stay, so one can be served while the next
+    is built. The source is read once; every part of the model comes from the route-days.
     """
+    path = f"{output_path.rstrip('/')}/model-{utc_now():%Y%m%dT%H%M%S%fZ}"
     preview = Preview(read_csv(spark, input_path, **source_options), limits)
     observation = Observation()
     trend_points = F.count_if(preview.is_gold_row() & summaries.is_trend_point())
@@ -53,7 +64,6 @@ def build_dashboard_model(
         "route_trend_points": observation.get["points"],
         "checks_passed": sum(check.passed for check in outcomes),
     }
-    members = {"kpis": kpis, "counts": counts}
     arrays = {
         "trend": trend,
         "routes": routes,
@@ -61,8 +71,8 @@ def build_dashboard_model(
         "anomalies": anomalies,
         "checks": _check_rows(spark, outcomes),
     }
-    write_json_document(spark, output_path, members, arrays)
-    return members
+    write_json_document(spark, path, {"kpis": kpis, "counts": counts}, arrays)
+    return DashboardModel(path, kpis, counts)
 
 
 def _check_rows(spark: SparkSession, outcomes: list[checks.Check]) -> DataFrame:

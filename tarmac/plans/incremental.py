@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tarmac.config import DEFAULT_LIMITS, DEFAULT_TABLES, Limits, TableNames
 from tarmac.functions.clock import utc_now
 from tarmac.operators import checks
+from tarmac.operators.bronze import missing_columns
 from tarmac.plans.incremental_tables import (
     IncrementalBronze,
     IncrementalGold,
     IncrementalSilver,
     SilverCandidate,
 )
-from tarmac.plans.run_log import StageResult, check_records
+from tarmac.plans.run_log import StageResult, check_records, lacking_columns
 from tarmac.session import in_parallel
 from tarmac.sources.stores import table_folder
 from tarmac.sources.versioned import Version, VersionedTable
@@ -59,8 +60,9 @@ class IncrementalLakehouse:
         """Take in what was delivered since the last run, and finish whatever a stopped run left.
 
         Checks are logged but stop nothing: holding back one increment would hold back all later
-        ones.
+        ones. Only a source that lacks a column raises ``QualityGateError``.
         """
+        self._require_columns(source)
         self.bronze.load(source)
         self.merge_bronze()
         self.refresh_gold()
@@ -68,6 +70,7 @@ class IncrementalLakehouse:
 
     def run_bronze(self, source: DataFrame) -> int:
         """A run of the Bronze stage alone; returns the number of rows appended."""
+        self._require_columns(source)
         appended = self.bronze.load(source)
         self._log({checks.BRONZE: self._unlogged(checks.BRONZE, self.bronze.table)})
         return appended
@@ -88,10 +91,21 @@ class IncrementalLakehouse:
         Otherwise ``QualityGateError`` is raised and readers keep the table they had. The candidate
         stays on storage, so it can be judged again under other limits without being rebuilt.
         """
-        result = self._judge(checks.SILVER, candidate.state)
+        self._gate(self._judge(checks.SILVER, candidate.state), attempt)
+        self.silver.table.replace(candidate.staged, **candidate.state)
+
+    def compact(self) -> None:
+        """Fold the upserts so far into Silver and Gold. Do this now and then, between runs."""
+        tables = (self.silver.table, self.daily.table, self.hourly.table)
+        in_parallel(self._spark, *(table.compact for table in tables))
+
+    def _require_columns(self, source: DataFrame) -> None:
+        if missing := missing_columns(source):
+            self._gate(lacking_columns(missing, utc_now()))
+
+    def _gate(self, result: StageResult, attempt: int = 1) -> None:
         self.log.add(self.log.stage(check_records(self._spark, [result], attempt)))
         checks.enforce(result.checks)
-        self.silver.table.replace(candidate.staged, **candidate.state)
 
     def _close_run(self) -> RunReport:
         loads = self._unlogged(checks.BRONZE, self.bronze.table)

@@ -4,21 +4,22 @@ Each table commits its rows together with how far it has got, so any step can be
 stop without losing or doubling work. What a step writes grows with the increment, not the table.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
-from typing import Any
+from typing import Any, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.config import DEFAULT_LIMITS, Limits
 from tarmac.functions.clock import instant, utc_now
+from tarmac.functions.stats import sums
 from tarmac.operators import checks, gold, merge
 from tarmac.operators.bronze import bronze_rows
 from tarmac.operators.silver import typed_rows, with_delay_classes
-from tarmac.schemas import ROUTE, ROUTE_DAY, TYPED_COLUMNS
+from tarmac.schemas import ROUTE, ROUTE_DAY, ROUTE_HOUR
 from tarmac.sources.records import from_records
 from tarmac.sources.versioned import Staged, Version, VersionedTable
 
@@ -45,7 +46,7 @@ class IncrementalBronze:
             bronze_rows(new, loaded_at, "delivered_at"), _next_watermark("delivered_at")
         )
         staged = self.table.stage(rows)
-        measured = observation.get
+        measured = {checks.REQUIRED_COLUMNS: 0, **observation.get}
         self.table.add(
             staged,
             watermark=measured.pop("watermark"),
@@ -65,7 +66,10 @@ class SilverCandidate:
 
 
 class IncrementalSilver:
-    """A Silver table that takes upserts. Each upsert also records what it replaced, for Gold."""
+    """A Silver table that takes upserts. Each upsert also records what it replaced, for Gold.
+
+    ``built_at`` in the table's state changes only when all its flights are replaced.
+    """
 
     def __init__(self, spark: SparkSession, path: str, limits: Limits = DEFAULT_LIMITS):
         self.table = VersionedTable(spark, path, key=["flight_id"])
@@ -74,20 +78,25 @@ class IncrementalSilver:
     def flights(self, version: Version | None = None) -> DataFrame:
         """Silver as readers see it, with each flight's number of ``reports`` so far."""
         live = self.table.read(version).where(merge.is_live())
-        reports = F.coalesce("total_reports", F.lit(1)).alias("reports")
-        records = live.select(*TYPED_COLUMNS, "bronze_loaded_at", "silver_loaded_at", reports)
-        return with_delay_classes(records, self.limits.on_time_delay_threshold_minutes)
+        flights = with_delay_classes(live, self.limits.on_time_delay_threshold_minutes)
+        reports = F.coalesce("total_reports", F.lit(1))
+        return flights.withColumn("reports", reports).drop("total_reports", "deleted", "previous")
+
+    def counter_changes(self, *merges: Version) -> DataFrame:
+        """What the merges that made these versions do to Gold's counters."""
+        return merge.counter_changes(self.table.read_added(*merges), self.limits)
 
     def adopt(self, parquet_path: str, loaded_until: datetime) -> None:
         """Start from an existing Silver table where it lies; its files are only ever read."""
         rows = self.table.spark.read.schema(merge.STORED_SCHEMA).parquet(parquet_path).count()
         stored = Staged(parquet_path, merge.STORED_SCHEMA)
-        self.table.replace(stored, watermark=str(loaded_until), rows=rows)
+        self.table.replace(stored, watermark=str(loaded_until), rows=rows, built_at=str(utc_now()))
 
     def merge_new(self, bronze: DataFrame) -> None:
-        """Merge the Bronze rows that were loaded after the watermark, if there are any."""
-        new = _after_watermark(bronze, "bronze_loaded_at", self.table.latest())
-        if not new.isEmpty():
+        """Merge the Bronze rows loaded after the watermark. Doing so again changes nothing."""
+        before = self.table.latest()
+        new = _after_watermark(bronze, "bronze_loaded_at", before)
+        if not (before.added and new.isEmpty()):
             self.merge(new)
 
     def merge(self, bronze: DataFrame, **progress: Any) -> None:
@@ -114,6 +123,7 @@ class IncrementalSilver:
         state = {
             "watermark": max(watermarks, key=datetime.fromisoformat, default=None),
             "rows": onto.state.get("rows", 0) + measured.pop("growth"),
+            "built_at": onto.state.get("built_at", str(loaded_at)),
             "loaded_at": str(loaded_at),
             "measured": measured,
         }
@@ -123,14 +133,15 @@ class IncrementalSilver:
         """The stored flights that a merge of ``typed`` has to judge again."""
         if version.number == 0:
             return from_records(self.table.spark, [], merge.STORED_SCHEMA)
-        reported = self.table.lookup(typed, version)
+        reported = self.table.candidates(typed, version)
         if version.added:
             return reported
         return reported.unionByName(merge.keyless(self.table.read(version)))
 
 
+@dataclass(frozen=True)
 class IncrementalGold:
-    """A Gold table that follows an ``IncrementalSilver``.
+    """A Gold table of one row per ``grain`` that follows an ``IncrementalSilver``.
 
     Rows are stored with their counters. A refresh subtracts what the changed flights used to add
     and adds what they add now, so it reads Silver's change sets but never Silver itself. All rows
@@ -138,27 +149,23 @@ class IncrementalGold:
     counters, so that it hides its older self.
     """
 
-    def __init__(
-        self,
-        table: VersionedTable,
-        silver: IncrementalSilver,
-        summarize: Callable[[DataFrame], DataFrame],
-    ):
-        self.table = table
-        self._silver = silver
-        self._summarize = summarize
+    table: VersionedTable
+    silver: IncrementalSilver
+    grain: Sequence[str]
+    with_measures: Callable[[DataFrame], DataFrame]
 
     @classmethod
-    def daily(cls, path: str, silver: IncrementalSilver) -> "IncrementalGold":
+    def daily(cls, path: str, silver: IncrementalSilver) -> Self:
         """The daily table, refreshed by route, because one day moves the scores of all others."""
         table = VersionedTable(silver.table.spark, path, key=ROUTE)
-        return cls(table, silver, partial(gold.route_days, limits=silver.limits))
+        with_measures = partial(gold.with_daily_measures, limits=silver.limits)
+        return cls(table, silver, ROUTE_DAY, with_measures)
 
     @classmethod
-    def hourly(cls, path: str, silver: IncrementalSilver) -> "IncrementalGold":
+    def hourly(cls, path: str, silver: IncrementalSilver) -> Self:
         """The hourly table, refreshed by route-day."""
         table = VersionedTable(silver.table.spark, path, key=ROUTE_DAY)
-        return cls(table, silver, gold.route_hours)
+        return cls(table, silver, ROUTE_HOUR, gold.with_hourly_measures)
 
     def rows(self, version: Version | None = None) -> DataFrame:
         """The table as readers see it. ``silver_version`` tells when each row was last derived."""
@@ -167,21 +174,32 @@ class IncrementalGold:
     def refresh(self) -> Version:
         """Catch up with Silver. It is rebuilt only the first time and if Silver was replaced."""
         current = self.table.latest()
-        pending = self._silver.table.versions_after(current.state.get("silver_version", 0))
+        pending = self.silver.table.versions_after(current.state.get("silver_version", 0))
         if not pending:
             return current
-        limits = self._silver.limits
-        if current.number > 0 and all(version.added for version in pending):
-            changes = merge.counter_changes(self._silver.table.read_added(*pending), limits)
-            touched = self.table.lookup(changes, current).where(gold.has_flights())
-            counted, commit = touched.unionByName(changes, allowMissingColumns=True), self.table.add
+        reached = pending[-1]
+        progress = {"silver_version": reached.number, "built_at": reached.state["built_at"]}
+        if current.state.get("built_at") != progress["built_at"]:
+            flights = gold.contributions(self.silver.flights(reached), self.silver.limits)
+            counters, commit = gold.roll_up(flights, *self.grain), self.table.replace
+        elif merges := [version for version in pending if version.added]:
+            counters, commit = self._touched(current, merges), self.table.add
         else:
-            flights = self._silver.flights(pending[-1])
-            counted, commit = gold.contributions(flights, limits), self.table.replace
-        reached = pending[-1].number
-        stamps = {"silver_version": F.lit(reached), "gold_loaded_at": instant(utc_now())}
-        staged = self.table.stage(self._summarize(counted).withColumns(stamps))
-        return commit(staged, silver_version=reached)
+            return current
+        stamps = {"silver_version": F.lit(reached.number), "gold_loaded_at": instant(utc_now())}
+        staged = self.table.stage(self.with_measures(counters).withColumns(stamps))
+        return commit(staged, **progress)
+
+    def _touched(self, current: Version, merges: list[Version]) -> DataFrame:
+        """The new counters of all rows that share their key with a changed flight."""
+        changes = self.silver.counter_changes(*merges).withColumn("touched", F.lit(True))
+        stored = self.table.candidates(changes, current).where(gold.has_flights())
+        both = changes.unionByName(stored, allowMissingColumns=True)
+        summed = both.groupBy(*self.grain).agg(
+            *sums(*gold.COUNTERS), F.max("touched").alias("touched")
+        )
+        key_is_touched = F.max("touched").over(Window.partitionBy(*self.table.key))
+        return summed.withColumn("touched", key_is_touched).where("touched").drop("touched")
 
 
 def _after_watermark(rows: DataFrame, arrival: str, version: Version) -> DataFrame:

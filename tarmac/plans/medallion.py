@@ -14,8 +14,9 @@ from tarmac.functions.clock import instant, minutes_between, utc_now
 from tarmac.operators import checks, deliveries, gold, silver
 from tarmac.operators.bronze import bronze_rows, missing_columns
 from tarmac.operators.quality_log import is_blocking
-from tarmac.plans.run_log import StageResult, check_records, refusal_records
+from tarmac.plans.run_log import StageResult, check_records, lacking_columns, refusal_records
 from tarmac.session import in_parallel
+from tarmac.sources.csv import read_csv
 from tarmac.sources.stores import FolderStore, TableStore
 
 STAGES = tuple(layer.stage for layer in checks.LAYERS)
@@ -33,14 +34,12 @@ class Medallion:
     def load_bronze(self, source: DataFrame, *carried: str) -> StageResult:
         """Replace Bronze with the source's rows. Nothing is written if a column is missing."""
         started_at = self.clock()
-        missing = missing_columns(source)
-        measured = {checks.REQUIRED_COLUMNS: len(missing)}
-        if missing:
-            details = {checks.REQUIRED_COLUMNS: f"The source lacks: {', '.join(missing)}"}
-            return self._result(checks.BRONZE, started_at, measured, **details)
+        if missing := missing_columns(source):
+            return lacking_columns(missing, started_at)
         rows, observation = checks.BRONZE.observe(bronze_rows(source, started_at, *carried))
         self.store.replace(self.tables.bronze, rows)
-        return self._result(checks.BRONZE, started_at, measured | observation.get)
+        measured = {checks.REQUIRED_COLUMNS: 0, **observation.get}
+        return self._result(checks.BRONZE, started_at, measured)
 
     def load_deliveries(self, files: DataFrame) -> StageResult:
         """Replace Bronze with the rows of many files, and log those that are refused."""
@@ -57,16 +56,16 @@ class Medallion:
         self.store.replace(self.tables.silver, stamped)
         return self._result(checks.SILVER, started_at, observation.get)
 
-    def load_gold(self, flights: DataFrame) -> StageResult:
-        """Replace both Gold tables from Silver's ``flights``."""
+    def load_gold(self, flights: DataFrame, just_loaded: bool = False) -> StageResult:
+        """Replace both Gold tables from Silver, which counts as fresh if it was ``just_loaded``."""
         started_at = self.clock()
-        daily, hourly, freshness = in_parallel(
+        daily, hourly, age = in_parallel(
             self.store.spark,
             lambda: self.load_daily(flights),
             lambda: self.load_hourly(flights),
-            lambda: _freshness(flights, started_at),
+            lambda: 0.0 if just_loaded else _age_in_minutes(flights, started_at),
         )
-        return self._result(checks.GOLD, started_at, daily | hourly | freshness)
+        return self._result(checks.GOLD, started_at, daily | hourly | {checks.FRESHNESS: age})
 
     def load_daily(self, flights: DataFrame) -> dict[str, float]:
         """Replace the daily route table alone, and return its measures."""
@@ -91,11 +90,8 @@ class Medallion:
     def _replace_gold(self, name: str, rows: DataFrame) -> None:
         self.store.replace(name, rows.withColumn("gold_loaded_at", instant(self.clock())))
 
-    def _result(
-        self, layer: checks.Layer, started_at: datetime, measured: dict, **details: str
-    ) -> StageResult:
-        outcomes = layer.judge(measured, self.limits)
-        return StageResult(started_at, self.clock(), measured, outcomes, details)
+    def _result(self, layer: checks.Layer, started_at: datetime, measured: dict) -> StageResult:
+        return StageResult(started_at, self.clock(), measured, layer.judge(measured, self.limits))
 
 
 class LayerCounts(NamedTuple):
@@ -120,6 +116,13 @@ def run_medallion(store: TableStore, config_path: str, resume: bool = False) ->
     return [medallion.gate(stage(), attempt) for stage in _stages(medallion, config)[passed:]]
 
 
+def run_stage(store: TableStore, config_path: str, stage: str) -> StageResult:
+    """Run and gate one of ``STAGES`` alone, for a scheduler that starts each after the last."""
+    config = load_config(store.spark, config_path)
+    medallion = Medallion(store, config.tables, config.limits)
+    return medallion.gate(_stages(medallion, config)[STAGES.index(stage)]())
+
+
 def run_into_folders(
     spark: SparkSession,
     input_path: str,
@@ -133,13 +136,13 @@ def run_into_folders(
     go to ``report`` before the gate, which may raise. Only a missing column stops the run early.
     """
     store = FolderStore(spark, root)
-    config = RunConfig(input_path, source_options=source_options)
-    load_bronze, *later_stages = _stages(Medallion(store), config)
-    results = [load_bronze()]
+    medallion, tables = Medallion(store), DEFAULT_TABLES
+    results = [medallion.load_bronze(read_csv(spark, input_path, **source_options))]
     has_columns = results[0].measured[checks.REQUIRED_COLUMNS] == 0
     if has_columns:
-        results += [stage() for stage in later_stages]
-    store.replace(config.tables.log, check_records(spark, results))
+        results.append(medallion.load_silver(store.read(tables.bronze)))
+        results.append(medallion.load_gold(store.read(tables.silver), just_loaded=True))
+    store.replace(tables.log, check_records(spark, results))
     if has_columns:
         report(layer_counts(*(result.measured for result in results)))
     checks.enforce(check for result in results for check in result.checks)
@@ -189,7 +192,7 @@ def _resume_point(store: TableStore, tables: TableNames) -> tuple[int, int]:
     return passed, max(latest.values()).attempt + 1 if latest else 1
 
 
-def _freshness(flights: DataFrame, now: datetime) -> dict[str, float]:
-    """Minutes since the latest Silver load; a table without rows is infinitely stale."""
+def _age_in_minutes(flights: DataFrame, now: datetime) -> float:
+    """The time since the latest Silver load; a table without rows is infinitely stale."""
     age = minutes_between(F.max("silver_loaded_at"), instant(now))
-    return {checks.FRESHNESS: flights.agg(F.coalesce(age, F.lit(math.inf))).first()[0]}
+    return flights.agg(F.coalesce(age, F.lit(math.inf))).first()[0]

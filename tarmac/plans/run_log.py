@@ -7,8 +7,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.config import DEFAULT_LIMITS
 from tarmac.functions.clock import instant
-from tarmac.operators.checks import BRONZE, INFO, Check
+from tarmac.operators.checks import BRONZE, INFO, REQUIRED_COLUMNS, Check
 from tarmac.schemas import QUALITY_LOG_SCHEMA
 from tarmac.sources.records import from_records
 
@@ -27,6 +28,13 @@ class StageResult:
     details: Mapping[str, str] = field(default_factory=dict)
 
 
+def lacking_columns(missing: list[str], now: datetime) -> StageResult:
+    """The result of a Bronze load that could not start."""
+    measured = {REQUIRED_COLUMNS: len(missing)}
+    details = {REQUIRED_COLUMNS: f"The source lacks: {', '.join(missing)}"}
+    return StageResult(now, now, measured, BRONZE.judge(measured, DEFAULT_LIMITS), details)
+
+
 def run_id(stage: str, started_at: datetime) -> str:
     """The stage and its UTC start, such as ``silver-20250401T004500Z``."""
     return f"{stage}-{started_at:%Y%m%dT%H%M%SZ}"

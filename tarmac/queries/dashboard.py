@@ -35,9 +35,10 @@ MODEL_SUMMARY = {
 
 def dashboard_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the dashboard's nested JSON model from the feed; returns one row that sums it up."""
-    source, output = feed_as_csv(spark, data_dir), f"{scratch_folder(spark, 'dashboard')}/model"
-    model = build_dashboard_model(spark, source.source_csv_path, output, **source.source_options)
-    figures = model["kpis"] | model["counts"]
+    output = scratch_folder(spark, "dashboard")
+    with feed_as_csv(spark, data_dir) as feed:
+        model = build_dashboard_model(spark, feed.source_csv_path, output, **feed.source_options)
+    figures = model.kpis | model.counts
     schema = ", ".join(f"{name} {kind}" for name, kind in MODEL_SUMMARY.items())
     return from_records(spark, [[figures[name] for name in MODEL_SUMMARY]], schema)
 

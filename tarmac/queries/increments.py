@@ -15,7 +15,7 @@ from tarmac.plans.incremental import IncrementalLakehouse
 from tarmac.plans.incremental_tables import IncrementalGold, watermark
 from tarmac.queries.history import counted_flights
 from tarmac.queries.loads import STRICT_LIMITS
-from tarmac.schemas import LOAD_TIMES, ROUTE_DAY
+from tarmac.schemas import LOAD_TIMES
 from tarmac.sources.datasets import read_bronze, read_flights, read_table, table_path
 from tarmac.sources.records import from_records
 from tarmac.sources.scratch import scratch_folder
@@ -94,10 +94,8 @@ def medallion_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_flag_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that merging the updates raises or clears, on old days as well as new ones."""
-    stored = gold.roll_up(counted_flights(spark, data_dir), *ROUTE_DAY)
-    changes = merge.counter_changes(_trial_merge(spark, data_dir)).select(*stored.columns)
-    merged = gold.route_days(stored.unionByName(changes))
-    return alerts.flag_changes(gold.with_daily_measures(stored), merged)
+    changes = merge.counter_changes(_trial_merge(spark, data_dir))
+    return alerts.flag_changes(counted_flights(spark, data_dir), changes)
 
 
 def silver_flight_versions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Full loads: each layer on its own, whole runs, and the settings that drive them."""
 
-from contextlib import suppress
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 from dataclasses import replace
 from datetime import datetime
 
@@ -18,7 +19,7 @@ from tarmac.sources import files
 from tarmac.sources.csv import MULTI_LINE, write_csv
 from tarmac.sources.datasets import read_bronze, read_flights, read_source, read_table
 from tarmac.sources.records import from_records
-from tarmac.sources.scratch import scratch_folder
+from tarmac.sources.scratch import passing_folder, scratch_folder
 from tarmac.sources.stores import FolderStore
 
 # The time at which the stored Silver table is judged for freshness.
@@ -30,8 +31,8 @@ STRICT_LIMITS = Limits(min_silver_to_bronze_row_ratio=0.99)
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the feed, delivered as CSV, in Bronze with its text unchanged; returns that table."""
     medallion = _new_medallion(spark)
-    config = feed_as_csv(spark, data_dir)
-    _log(medallion, medallion.load_bronze(config.read_source(spark)))
+    with feed_as_csv(spark, data_dir) as config:
+        _log(medallion, medallion.load_bronze(config.read_source(spark)))
     return _written(medallion, medallion.tables.bronze)
 
 
@@ -78,26 +79,26 @@ def gold_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def medallion_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all three gated stages over the feed; returns the checks of the stages that ran."""
     store = FolderStore(spark, scratch_folder(spark, "lakehouse"))
-    config = feed_as_csv(spark, data_dir)
-    _attempt(store, config, "settings.json")
+    with feed_as_csv(spark, data_dir) as config:
+        _attempt(store, config, "settings.json")
     return _logged_checks(store, config)
 
 
 def medallion_resume_after_halt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run under strict limits, then resume under the usual ones; returns both attempts' checks."""
     store = FolderStore(spark, scratch_folder(spark, "lakehouse"))
-    config = feed_as_csv(spark, data_dir)
-    _attempt(store, replace(config, limits=STRICT_LIMITS), "strict.json")
-    _attempt(store, config, "corrected.json", resume=True)
+    with feed_as_csv(spark, data_dir) as config:
+        _attempt(store, replace(config, limits=STRICT_LIMITS), "strict.json")
+        _attempt(store, config, "corrected.json", resume=True)
     return _logged_checks(store, config, "attempt")
 
 
 def lakehouse_folder_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all layers into folders and gate once at the end; returns the counts as one row."""
-    source, counts, failed = feed_as_csv(spark, data_dir), [], []
-    root = scratch_folder(spark, "lakehouse")
+    root, counts, failed = scratch_folder(spark, "lakehouse"), [], []
     try:
-        run_into_folders(spark, source.source_csv_path, root, counts.extend, **MULTI_LINE)
+        with feed_as_csv(spark, data_dir) as source:
+            run_into_folders(spark, source.source_csv_path, root, counts.extend, **MULTI_LINE)
     except QualityGateError as error:
         if not counts:
             raise
@@ -114,11 +115,12 @@ def config_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_configs(read_table(spark, data_dir, "run_configs"))
 
 
-def feed_as_csv(spark: SparkSession, data_dir: str) -> RunConfig:
-    """Export the archived feed as the CSV it was delivered in; returns settings that read it."""
-    path = f"{scratch_folder(spark, 'feed')}/csv"
-    write_csv(read_source(spark, data_dir).drop("delivered_at"), path)
-    return RunConfig(path, source_options=MULTI_LINE)
+@contextmanager
+def feed_as_csv(spark: SparkSession, data_dir: str) -> Iterator[RunConfig]:
+    """Export the archived feed as the CSV it was delivered in; gives settings that read it."""
+    with passing_folder(spark, "feed") as folder:
+        write_csv(read_source(spark, data_dir).drop("delivered_at"), f"{folder}/csv")
+        yield RunConfig(f"{folder}/csv", source_options=MULTI_LINE)
 
 
 def _new_medallion(spark: SparkSession) -> Medallion:

@@ -66,7 +66,7 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     read, tables = medallion.store.read, medallion.tables
     medallion.load_silver(bronze)
     silver = read(tables.silver)
-    medallion.load_gold(silver)
+    medallion.load_gold(silver, just_loaded=True)
     return audits.reconcile_layers(bronze, silver, read(tables.daily), read(tables.hourly))
 
 

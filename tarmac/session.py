@@ -16,6 +16,9 @@ TUNING = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # The JVM's case mappings cover Unicode too and spare each executor loading ICU's tables.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # Repeated runs and stream batches generate the same code; keep it compiled between them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -24,8 +27,12 @@ TUNING = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a session with ``TUNING`` and ``settings``; ``master`` defaults to spark-submit's."""
-    builder = SparkSession.builder.appName("tarmac").config(map={**TUNING, **(settings or {})})
+    """Return a session with ``TUNING`` and ``settings``; ``master`` defaults to spark-submit's.
+
+    The jobs run unattended, so Spark's web page is off.
+    """
+    chosen = {"spark.ui.enabled": "false", **TUNING, **(settings or {})}
+    builder = SparkSession.builder.appName("tarmac").config(map=chosen)
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()

@@ -1,8 +1,10 @@
 """CSV files of flight reports: a header row, and every field as text."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.schemas import REPORT_SCHEMA
+
 # RFC 4180 quoting, with the spaces around a field kept.
 DIALECT = {
     "header": "true",
@@ -10,24 +12,31 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# A file whose header is not the expected one fails the read rather than filling the wrong columns.
+READING = {**DIALECT, "enforceSchema": "false"}
 
 # Reader options for the output of ``write_csv``, whose quoted fields may hold line breaks. Spark
 # can't split such a file between tasks, which is why ``write_csv`` limits the size of its files.
 MULTI_LINE = {"multiLine": "true", "lineSep": "\n"}
 ROWS_PER_FILE = 1_000_000
 
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def read_csv(spark: SparkSession, path: str, **options: str) -> DataFrame:
-    """Read a file, or a folder of files with one header, and name each row's ``source_file``.
+    """Read a file, or a folder of files with one header, with each row's origin and arrival.
 
-    A source that already has a ``source_file`` column keeps it. A file whose header differs from
-    the others fails the read rather than filling the wrong columns; see ``read_deliveries`` for
-    folders with mixed headers.
+    ``source_file`` and ``delivered_at`` are the path and modification time of the row's file; a
+    source that has a ``source_file`` column of its own keeps it. For folders with mixed headers,
+    see ``read_deliveries``.
     """
-    rows = spark.read.options(**{**DIALECT, "enforceSchema": "false", **options}).csv(path)
-    if "source_file" in rows.columns:
-        return rows
-    return rows.withColumn("source_file", F.col("_metadata.file_path"))
+    return _with_delivery(spark.read.options(**{**READING, **options}).csv(path))
+
+
+def stream_csv(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+    """Like ``read_csv``, for files with just the required columns as they land in a folder."""
+    reader = spark.readStream.schema(REPORT_SCHEMA).options(**{**READING, **options})
+    return _with_delivery(reader.csv(folder))
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -35,18 +44,31 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
-def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
+def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file of a folder, with its whole content, for reading each by its own header."""
-    return as_deliveries(spark.read.format("binaryFile").load(path))
+    return _as_deliveries(spark.read.format("binaryFile").load(folder))
+
 
+def stream_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Like ``read_deliveries``, for files as they land."""
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+    return _as_deliveries(reader.load(folder))
 
-def as_deliveries(binary_files: DataFrame) -> DataFrame:
-    """Give the rows of Spark's ``binaryFile`` source, batch or stream, the delivery schema."""
+
+def _with_delivery(rows: DataFrame) -> DataFrame:
+    source_file = "source_file" if "source_file" in rows.columns else "_metadata.file_path"
+    delivered_at = _in_utc("_metadata.file_modification_time")
+    return rows.withColumns({"source_file": F.col(source_file), "delivered_at": delivered_at})
+
+
+def _as_deliveries(binary_files: DataFrame) -> DataFrame:
     return binary_files.select(
         F.xxhash64("path", "modificationTime").alias("file_id"),
         F.col("path").alias("file_name"),
-        F.expr(
-            "timestamp_ntz '1970-01-01' + unix_micros(modificationTime) * INTERVAL 1 MICROSECOND"
-        ).alias("delivered_at"),
+        _in_utc("modificationTime").alias("delivered_at"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
     )
+
+
+def _in_utc(moment: str) -> Column:
+    return F.expr(f"timestamp_ntz '1970-01-01' + unix_micros({moment}) * INTERVAL 1 MICROSECOND")

@@ -1,7 +1,8 @@
 """Small file operations through Hadoop, so that they work on every file system Spark reads."""
 
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -13,10 +14,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def count_matching(spark: SparkSession, pattern: str) -> int:
-    """The number of paths that match a glob pattern."""
-    file_system, location = _resolve(spark, pattern)
-    return len(file_system.globStatus(location) or ())
+def count_matching(spark: SparkSession, folder: str, pattern: str) -> int:
+    """The number of a folder's entries whose name matches a glob pattern; 0 without the folder."""
+    file_system, location = _resolve(spark, folder)
+    if not file_system.exists(location):
+        return 0
+    return len(file_system.listStatus(location, _hadoop(spark, "GlobFilter")(pattern)))
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -56,6 +59,21 @@ def create_temporary_folder(spark: SparkSession, parent: str, label: str) -> str
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Create a folder with a new name under ``parent`` for the length of a ``with`` block."""
+    path = create_temporary_folder(spark, parent, label)
+    try:
+        yield path
+    finally:
+        file_system, location = _resolve(spark, path)
+        file_system.delete(location, True)
+
+
+def _hadoop(spark: SparkSession, name: str) -> JavaObject:
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _hadoop(spark, "Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -21,7 +21,7 @@ JSON_OPTIONS = {"dateFormat": "yyyy-MM-dd", "ignoreNullFields": "false"}
 def write_json_document(
     spark: SparkSession, path: str, members: Mapping[str, Any], arrays: Mapping[str, DataFrame]
 ) -> None:
-    """Replace ``path`` with an object of small ``members`` and one array of objects per DataFrame.
+    """Write an object of small ``members`` and one array per DataFrame to the new folder ``path``.
 
     Each DataFrame numbers its rows from 1 in the column ``POSITION``, which is not written.
     """
@@ -36,7 +36,7 @@ def write_json_document(
 
     frame = from_records(spark, brackets, f"section int, {POSITION} bigint, line string")
     lines = reduce(DataFrame.unionByName, elements, frame).orderBy("section", POSITION)
-    lines.select("line").write.mode("overwrite").text(path)
+    lines.select("line").write.text(path)
 
 
 def _element_lines(rows: DataFrame, section: int) -> DataFrame:

@@ -1,6 +1,7 @@
 """Working space in the cluster's shared checkpoint folder, which outlives any executor."""
 
 import tempfile
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return files.create_temporary_folder(spark, _shared_folder(spark), f"tarmac-{label}")
 
 
+def passing_folder(spark: SparkSession, label: str) -> AbstractContextManager[str]:
+    """Like ``scratch_folder``, for large files that are needed only within a ``with`` block."""
+    return files.temporary_folder(spark, _shared_folder(spark), f"tarmac-{label}")
+
+
 def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Compute ``frame`` once into scratch space and return the stored rows.
 

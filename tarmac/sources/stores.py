@@ -4,9 +4,9 @@ import re
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.sources import files
+from tarmac.sources.versioned import VersionedTable
 
 TABLE_NAME = re.compile(r"\w[\w.-]*")
 
@@ -38,28 +38,32 @@ def table_folder(root: str, name: str) -> str:
 
 @dataclass(frozen=True)
 class FolderStore:
-    """One folder per table under ``root``, on any file system that Spark can write."""
+    """One ``VersionedTable`` per name under ``root``. A write that fails changes no table."""
 
     spark: SparkSession
     root: str
-    table_format: str = "parquet"
 
     def exists(self, name: str) -> bool:
-        return files.count_matching(self.spark, f"{table_folder(self.root, name)}/part-*") > 0
+        return bool(self._table(name).latest().folders)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.format(self.table_format).load(table_folder(self.root, name))
+        return self._table(name).read()
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        _replacing(rows, self.table_format).save(table_folder(self.root, name))
+        table = self._table(name)
+        table.replace(table.stage(rows))
 
     def append(self, name: str, rows: DataFrame) -> None:
-        rows.write.format(self.table_format).mode("append").save(table_folder(self.root, name))
+        table = self._table(name)
+        table.add(table.stage(rows))
+
+    def _table(self, name: str) -> VersionedTable:
+        return VersionedTable(self.spark, table_folder(self.root, name))
 
 
 @dataclass(frozen=True)
 class CatalogStore:
-    """Managed tables in one database of the session's catalog."""
+    """Managed tables in one database of the session's catalog, in any format that it knows."""
 
     spark: SparkSession
     database: str = "default"
@@ -72,14 +76,11 @@ class CatalogStore:
         return self.spark.table(self._qualified(name))
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        _replacing(rows, self.table_format).saveAsTable(self._qualified(name))
+        writer = rows.write.format(self.table_format).option("overwriteSchema", "true")
+        writer.saveAsTable(self._qualified(name), mode="overwrite")
 
     def append(self, name: str, rows: DataFrame) -> None:
-        rows.write.format(self.table_format).mode("append").saveAsTable(self._qualified(name))
+        rows.write.format(self.table_format).saveAsTable(self._qualified(name), mode="append")
 
     def _qualified(self, name: str) -> str:
         return name if "." in name else f"{self.database}.{name}"
-
-
-def _replacing(rows: DataFrame, table_format: str) -> DataFrameWriter:
-    return rows.write.format(table_format).mode("overwrite").option("overwriteSchema", "true")

@@ -1,10 +1,10 @@
 """Parquet folders that become visible together with a job's progress.
 
-Incremental and streaming jobs must change a table and record how far they got in one step, or a
-stop between the two would lose or double rows. So every write goes to a new folder, and then one
-small JSON file names the folders that make up the table and holds the job's state, such as its
-watermark. Readers follow the newest file; a write that never got its file is simply not there.
-Nothing is overwritten or deleted. A table has one writer at a time.
+Readers must never see half a load, and an incremental job must change a table and record how far
+it got in one step, or a stop between the two would lose or double rows. So every write goes to a
+new folder, and then one small JSON file names the folders that make up the table and holds the
+job's state, such as its watermark. Readers follow the newest file; a write that never got its file
+is simply not there. Nothing is overwritten or deleted. A table has one writer at a time.
 """
 
 import json
@@ -17,7 +17,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarmac.operators.joins import join_null_safe
+from tarmac.operators.joins import split_by_keys
 from tarmac.sources import files
 
 LAYER = "_layer"
@@ -25,7 +25,7 @@ LAYER = "_layer"
 
 @dataclass(frozen=True)
 class Version:
-    """One committed state of a table. Version 0 is the table before its first write.
+    """One committed state of a table. Version 0 is the table before its first commit.
 
     ``added`` is the folder that this version appended or upserted, if it did either.
     """
@@ -34,6 +34,7 @@ class Version:
     folders: Sequence[str] = ()
     added: str | None = None
     schema: str | None = None
+    key: Sequence[str] = ()
     state: dict[str, Any] = field(default_factory=dict)
 
 
@@ -50,18 +51,18 @@ class VersionedTable:
     """A table whose rows and state change atomically.
 
     Without ``key``, added rows are appended. With it, they replace all earlier rows that have
-    the same key, so an upsert writes only what changed. Once a keyed table has more than
-    ``max_layers`` folders, they are rewritten as one to keep reads cheap.
+    the same key, so an upsert writes only what changed. Once more than ``max_upserts`` folders of
+    changes have piled up they are rewritten as one; only ``compact`` rewrites the whole table.
     """
 
     spark: SparkSession
     path: str
     key: Sequence[str] = ()
-    max_layers: int = 12
+    max_upserts: int = 12
 
     def latest(self) -> Version:
         """The newest committed version."""
-        return self.version(files.count_matching(self.spark, f"{self.path}/versions/*.json"))
+        return self.version(self._latest_number())
 
     def version(self, number: int) -> Version:
         """An earlier version, which stays readable."""
@@ -71,25 +72,25 @@ class VersionedTable:
 
     def versions_after(self, number: int) -> list[Version]:
         """The versions committed since ``number``, oldest first."""
-        return [self.version(later) for later in range(number + 1, self.latest().number + 1)]
+        return [self.version(later) for later in range(number + 1, self._latest_number() + 1)]
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the newest. Later commits don't affect the result."""
         version = version or self.latest()
-        if not self.key or len(version.folders) < 2:
+        if not version.key or len(version.folders) < 2:
             return self._scan(version, *version.folders)
-        oldest, *later = version.folders
-        changes = self._layers(version, later)
-        changed_keys = changes.select(*self.key).distinct()
-        unchanged = join_null_safe(self._scan(version, oldest), changed_keys, self.key, "anti")
-        return unchanged.unionByName(self._newest_per_key(changes, len(later)))
-
-    def lookup(self, wanted: DataFrame, version: Version | None = None) -> DataFrame:
-        """The rows whose key occurs in ``wanted``; cheaper than filtering ``read``."""
+        oldest, *later = self._layers(version)
+        changes = reduce(DataFrame.unionByName, later)
+        contested, unchanged = split_by_keys(oldest, changes, version.key)
+        changed = _newest(contested.unionByName(changes), version.key)
+        return unchanged.drop(LAYER).unionByName(changed)
+
+    def candidates(self, wanted: DataFrame, version: Version | None = None) -> DataFrame:
+        """The rows whose key occurs in ``wanted``, and a few others; the rest is not shuffled."""
         version = version or self.latest()
-        keys = wanted.select(*self.key).distinct()
-        found = join_null_safe(self._layers(version, version.folders), keys, self.key, "semi")
-        return self._newest_per_key(found, len(version.folders))
+        stored = reduce(DataFrame.unionByName, self._layers(version))
+        found = split_by_keys(stored, wanted, version.key).candidates
+        return _newest(found, version.key) if len(version.folders) > 1 else found.drop(LAYER)
 
     def read_added(self, *versions: Version) -> DataFrame:
         """Only the rows that these versions added."""
@@ -99,7 +100,7 @@ class VersionedTable:
         """Write rows to a new folder of the table, where no reader sees them yet."""
         folder = f"{self.path}/data/{uuid.uuid4().hex}"
         rows.write.parquet(folder)
-        return Staged(folder, rows.schema.simpleString())
+        return Staged(folder, ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes))
 
     def replace(self, staged: Staged, **state: Any) -> Version:
         """Make the staged rows the whole table, and update its state."""
@@ -108,25 +109,34 @@ class VersionedTable:
     def add(self, staged: Staged, **state: Any) -> Version:
         """Append or upsert the staged rows, and update the table's state."""
         previous = self.latest()
-        folders = [*previous.folders, staged.folder]
-        if self.key and len(folders) > self.max_layers:
-            merged = self.read(Version(folders=folders, schema=staged.schema))
-            folders = [self.stage(merged).folder]
-        return self._commit(previous, folders, staged.folder, staged.schema, state)
+        oldest, *later = *previous.folders, staged.folder
+        if self.key and len(later) > self.max_upserts:
+            changes = self.read(Version(folders=later, schema=staged.schema, key=self.key))
+            later = [self.stage(changes).folder]
+        return self._commit(previous, [oldest, *later], staged.folder, staged.schema, state)
 
     def set_state(self, **state: Any) -> Version:
         """Update the table's state and leave its rows alone."""
         previous = self.latest()
         return self._commit(previous, list(previous.folders), None, previous.schema, state)
 
+    def compact(self) -> None:
+        """Rewrite the table as one plain Parquet folder, which is the cheapest to read."""
+        if len(self.latest().folders) > 1:
+            self.replace(self.stage(self.read()))
+
     def _commit(
         self, previous: Version, folders: list[str], added: str | None, schema: str, state: dict
     ) -> Version:
-        version = Version(previous.number + 1, folders, added, schema, {**previous.state, **state})
+        state = {**previous.state, **state}
+        version = Version(previous.number + 1, folders, added, schema, list(self.key), state)
         text = json.dumps(asdict(version), indent=1)
         files.create_text(self.spark, self._version_file(version.number), text)
         return version
 
+    def _latest_number(self) -> int:
+        return files.count_matching(self.spark, f"{self.path}/versions", "[0-9]*.json")
+
     def _version_file(self, number: int) -> str:
         return f"{self.path}/versions/{number:010d}.json"
 
@@ -135,15 +145,13 @@ class VersionedTable:
             raise FileNotFoundError(f"Nothing has been committed to {self.path}")
         return self.spark.read.schema(version.schema).parquet(*folders)
 
-    def _layers(self, version: Version, folders: Sequence[str]) -> DataFrame:
-        scans = (
-            self._scan(version, folder).withColumn(LAYER, F.lit(age))
-            for age, folder in enumerate(folders)
-        )
-        return reduce(DataFrame.unionByName, scans)
-
-    def _newest_per_key(self, layers: DataFrame, layer_count: int) -> DataFrame:
-        if layer_count > 1:
-            newest = F.max(LAYER).over(Window.partitionBy(*self.key))
-            layers = layers.withColumn(LAYER, F.col(LAYER) == newest).where(LAYER)
-        return layers.drop(LAYER)
+    def _layers(self, version: Version) -> list[DataFrame]:
+        return [
+            self._scan(version, folder).withColumn(LAYER, F.lit(layer))
+            for layer, folder in enumerate(version.folders)
+        ]
+
+
+def _newest(layers: DataFrame, key: Sequence[str]) -> DataFrame:
+    newest = F.max(LAYER).over(Window.partitionBy(*key))
+    return layers.withColumn(LAYER, F.col(LAYER) == newest).where(LAYER).drop(LAYER)

@@ -1,10 +1,12 @@
 """What all streaming jobs share: a checkpoint, tables, and applying each batch exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tarmac.config import DEFAULT_LIMITS, Limits
 from tarmac.sources.stores import table_folder
@@ -26,6 +28,11 @@ class StreamJob(ABC):
         self.root = root
         self.limits = limits
 
+    @property
+    def columns(self) -> list[str]:
+        """The columns that the job reads."""
+        return StructType.fromDDL(self.schema).names
+
     def watch(self, folder: str, file_format: str = "parquet", **options: str) -> DataFrame:
         """The files that land anywhere below ``folder``, as a stream with the job's schema."""
         reader = self.spark.readStream.format(file_format).schema(self.schema)
@@ -37,6 +44,15 @@ class StreamJob(ABC):
         writer = writer.option("checkpointLocation", table_folder(self.root, "checkpoint"))
         return writer.foreachBatch(self.process_batch).trigger(**trigger).start()
 
+    @contextmanager
+    def running(self, stream: DataFrame, every: str = "0 seconds") -> Iterator[StreamingQuery]:
+        """Keep looking for new files for the length of a ``with`` block."""
+        query = self.start(stream, processingTime=every)
+        try:
+            yield query
+        finally:
+            query.stop()
+
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived so far, then stop."""
         self.start(stream, availableNow=True).awaitTermination()
@@ -69,12 +85,19 @@ def add_once(table: VersionedTable, batch_id: int, rows: DataFrame) -> None:
         table.add(table.stage(rows), batch_id=batch_id)
 
 
-def fold_once(table: VersionedTable, batch_id: int, rows: DataFrame, *combine: Column) -> None:
+def fold_once(
+    table: VersionedTable,
+    batch_id: int,
+    rows: DataFrame,
+    *combine: Column,
+    within: Column | str = "true",
+) -> None:
     """Aggregate a batch's rows together with the stored rows of the same keys, and upsert them.
 
     The table itself is the aggregation's state, so no watermark has to drop late rows to keep the
-    executors' memory bounded.
+    executors' memory bounded. ``within`` is a condition on the key that all of ``rows`` meet; it
+    lets the scan skip the stored files that the batch can't touch.
     """
-    if table.latest().number > 0:
-        rows = rows.unionByName(table.lookup(rows))
+    if table.latest().folders:
+        rows = rows.unionByName(table.candidates(rows).where(within))
     add_once(table, batch_id, rows.groupBy(*table.key).agg(*combine))

@@ -135,11 +135,9 @@ class ProvisionalAnomalyStream(GoldDailyStream):
         return self.events.read()
 
     def _latest_flag_changes(self) -> DataFrame:
-        """Compare the routes that the latest refresh touched with their state before it."""
+        """What the latest merge did to the daily table as it stood before its refresh."""
+        changes = self.silver.counter_changes(self.silver.table.latest())
         table = self.daily.table
-        latest = table.latest()
-        if not latest.added:
-            first = table.read(latest)
-            return alerts.flag_changes(first.where(F.lit(False)), first)
-        touched = table.read_added(latest)
-        return alerts.flag_changes(table.lookup(touched, table.version(latest.number - 1)), touched)
+        earlier = table.version(table.latest().number - 1)
+        before = table.candidates(changes, earlier) if earlier.folders else changes.where("false")
+        return alerts.flag_changes(before, changes, self.limits)

@@ -1,18 +1,19 @@
 """Running figures and alerts from a stream: volume, quality, delays and disruptions."""
 
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tarmac.functions.clock import hour_start
+from tarmac.functions.clock import hour_start, instant
 from tarmac.functions.flights import has_id, is_delayed, is_operated
 from tarmac.functions.stats import sums
 from tarmac.operators import checks, gold, sessions
 from tarmac.operators.scores import MIN_SAMPLE
 from tarmac.operators.silver import typed_rows
-from tarmac.schemas import BRONZE_SCHEMA, FEED_SCHEMA, KEY_COLUMNS, ROUTE, SILVER_SCHEMA
+from tarmac.schemas import BRONZE_SCHEMA, KEY_COLUMNS, ROUTE, SILVER_SCHEMA
 from tarmac.session import in_parallel, session_setting
 from tarmac.sources.versioned import VersionedTable
 from tarmac.streaming.job import StreamJob, add_once, fold_once
@@ -49,11 +50,14 @@ class HourlyVolumeStream(StreamJob):
             *ROUTE,
             *(volume.alias(name) for name, volume in volumes.items()),
         )
-        in_parallel(
-            self.spark,
-            lambda: fold_once(self.hours, batch_id, counted, *sums(*volumes)),
-            lambda: add_once(self.set_aside, batch_id, batch.where(~in_time)),
-        )
+
+        def count_hours() -> None:
+            earliest = counted.agg(F.min("hour_start")).first()[0] or datetime.max
+            still_open = F.col("hour_start") >= instant(earliest)
+            fold_once(self.hours, batch_id, counted, *sums(*volumes), within=still_open)
+
+        left_out = batch.where(~in_time)
+        in_parallel(self.spark, count_hours, lambda: add_once(self.set_aside, batch_id, left_out))
 
     def result(self) -> DataFrame:
         """Every hour so far, those that may still grow included."""
@@ -63,7 +67,7 @@ class HourlyVolumeStream(StreamJob):
 class QualityMonitorStream(StreamJob):
     """The Bronze blank rates of each delivery day. A failed day does not stop the stream."""
 
-    schema = FEED_SCHEMA
+    schema = "flight_id string, origin string, dest string, delivered_at timestamp_ntz"
     output_mode = "update"
     # The state is one row per day, and every task sums its own rows before the shuffle.
     state_partitions = 2
@@ -149,7 +153,9 @@ class DisruptionSessionStream(StreamJob):
     ``session_window`` would have to drop late flights, or else keep every session in memory.
     """
 
-    schema = SILVER_SCHEMA
+    schema = (
+        "origin string, scheduled_dep_ts timestamp_ntz, delay_min int, status string, pax_count int"
+    )
 
     @cached_property
     def sessions(self) -> VersionedTable:

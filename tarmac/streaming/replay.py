@@ -1,9 +1,9 @@
 """Replaying an archived table through a streaming job, to backfill the job's tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.functions.clock import hours_between, instant
+from tarmac.functions.clock import instant
 from tarmac.sources import files
 from tarmac.sources.stores import table_folder
 from tarmac.streaming.job import StreamJob
@@ -13,22 +13,36 @@ def replay(job: StreamJob, archive: DataFrame, arrival: str, batches: int = 3) -
     """Feed all rows to a new job in order of their ``arrival`` time, and return the job's result.
 
     The archive's time span is cut into equal periods, which land one after the other in the folder
-    ``landing`` of the job's root. The job stops after each and resumes from its checkpoint, as
-    under a scheduler, and can afterwards go on watching that folder.
+    ``landing`` of the job's root. Before the last one the job is stopped and resumed from its
+    checkpoint, just as it will be when it goes on watching that folder.
     """
+    spark = job.spark
     waiting, landing = table_folder(job.root, "waiting"), table_folder(job.root, "landing")
-    first, last = archive.agg(F.min(arrival), F.max(arrival)).first()
-    if first == last:
-        archive.write.parquet(landing)
-        job.catch_up(job.watch(landing))
-        return job.result()
-
-    span = hours_between(instant(first), instant(last))
-    elapsed = hours_between(instant(first), F.col(arrival))
-    period = F.least(F.floor(elapsed / span * batches), F.lit(batches - 1))
-    archive.withColumn("period", period).write.partitionBy("period").parquet(waiting)
-    for number in range(batches):
-        if files.exists(job.spark, f"{waiting}/period={number}"):
-            files.move(job.spark, f"{waiting}/period={number}", f"{landing}/{number}")
-            job.catch_up(job.watch(landing))
+    period = _period(archive, arrival, batches).alias("period")
+    archive.select(*job.columns, period).write.partitionBy("period").parquet(waiting)
+    periods = [n for n in range(batches) if files.exists(spark, f"{waiting}/period={n}")]
+
+    def land_next() -> None:
+        number = periods.pop(0)
+        files.move(spark, f"{waiting}/period={number}", f"{landing}/{number}")
+
+    if periods:
+        land_next()
+    else:
+        archive.select(*job.columns).write.parquet(landing)
+    if periods:
+        with job.running(job.watch(landing)) as query:
+            query.processAllAvailable()
+            while len(periods) > 1:
+                land_next()
+                query.processAllAvailable()
+        land_next()
+    job.catch_up(job.watch(landing))
     return job.result()
+
+
+def _period(archive: DataFrame, arrival: str, count: int) -> Column:
+    """In which of ``count`` equal periods a row arrived, counted from 0."""
+    first, last = archive.agg(F.min(arrival), F.max(arrival)).first()
+    starts = [first + (last - first) * n / count for n in range(1, count)] if first else []
+    return sum(((F.col(arrival) > instant(start)).cast("int") for start in starts), F.lit(0))
