@@ -1,4 +1,4 @@
-"""The command line: ``python -m tarmac COMMAND``, or ``spark-submit tarmac/__main__.py COMMAND``."""
+"""The command line, started by ``python -m tarmac`` or ``spark-submit tarmac/__main__.py``."""
 
 import sys
 from argparse import ArgumentParser, Namespace

@@ -28,29 +28,26 @@ def in_units(value: Column, decimals: int) -> Column:
     return F.rint(value * 10**decimals).cast("bigint")
 
 
-def hundredths(minutes: Column) -> Column:
-    """A delay with two decimals as a whole number whose squares can be summed without overflow."""
-    return in_units(minutes, 2).cast("decimal(12,0)")
+def squared(whole: Column) -> Column:
+    """The exact square of a whole number of up to 18 digits."""
+    wide = whole.cast("decimal(18,0)")
+    return wide * wide
 
 
-def z_from_sums(value: Column, count: Column, plain_sum: Column, square_sum: Column) -> Column:
-    """``(value - mean) / sample deviation`` from exact sums of whole numbers and their squares.
+def moments(whole: Column, window: WindowSpec) -> tuple[Column, Column, Column]:
+    """The count, sum and sum of squares of the whole numbers in a window; 0 if there are none."""
+    plain_sum, square_sum = (F.sum(term).over(window) for term in (whole, squared(whole)))
+    zero = F.lit(0)
+    return F.count(whole).over(window), F.coalesce(plain_sum, zero), F.coalesce(square_sum, zero)
+
+
+def z_score(whole: Column, count: Column, plain_sum: Column, square_sum: Column) -> Column:
+    """``(whole - mean) / sample deviation`` from the exact ``moments`` of whole numbers.
 
     Null unless the summed values differ. Only the last steps are done in floating point, so a
     constant series has a spread of exactly 0 and a score on a rounding boundary always falls on
     the same side, in a full load and in an incremental one alike.
     """
-    spread = (count * square_sum - plain_sum * plain_sum).cast("double")
-    offset = (count * value - plain_sum).cast("double")
+    spread = (count * square_sum - squared(plain_sum)).cast("double")
+    offset = (count * whole - plain_sum).cast("double")
     return F.try_divide(offset * (count - 1), F.sqrt(spread * count * (count - 1)))
-
-
-def z_over(minutes: Column, baseline: WindowSpec) -> Column:
-    """The standard score of a two-decimal delay against the delays in a window."""
-    value = hundredths(minutes)
-    return z_from_sums(
-        value,
-        F.count(value).over(baseline),
-        F.sum(value).over(baseline),
-        F.sum(value * value).over(baseline),
-    )

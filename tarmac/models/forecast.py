@@ -36,7 +36,8 @@ def passenger_forecast(counted: DataFrame, start: date, days_ahead: int = 14) ->
     # An airport is judged from its first flight on, but over no less than one half-life.
     span = F.greatest(F.max(age) + 1, F.lit(min(HALF_LIFE_DAYS, known_days)))
     expected = sum(week[phase] * _weight_of_phase(phase, span) for phase in range(WEEK))
-    levels = past.groupBy("origin").agg(ratio(F.sum("weighted"), expected, empty=0.0).alias("level"))
+    level = ratio(F.sum("weighted"), expected, empty=0.0)
+    levels = past.groupBy("origin").agg(level.alias("level"))
 
     ahead = levels.withColumn("age", F.explode(F.sequence(F.lit(-days_ahead), F.lit(-1))))
     actual = daily.where(age < 0).withColumnRenamed("passengers", "actual")

@@ -35,7 +35,8 @@ def timetable_types(flights: DataFrame, types: int = 4, seed: int = 1) -> DataFr
     centres have caught up with it.
     """
     profiles = materialize(hour_profiles(flights), "profiles")
-    if profiles.isEmpty():
+    # k-means needs two different points to start from.
+    if profiles.select("profile").distinct().limit(2).count() < 2:
         clustered = profiles.withColumn("cluster", F.lit(0))
     else:
         points = profiles.withColumn("features", array_to_vector("profile"))

@@ -9,20 +9,25 @@ from tarmac.functions import flights as flight
 from tarmac.functions import parsing
 from tarmac.functions.clock import hours_between, minutes_between
 from tarmac.functions.stats import ratio, total
+from tarmac.operators.joins import split_by_keys
 from tarmac.operators.ordering import with_running_total
 from tarmac.operators.silver import PRECEDENCE
 from tarmac.schemas import FLIGHT_FIELDS, REPORT_COLUMNS, TYPED_COLUMNS
+from tarmac.sources.scratch import materialize
 
 
 def rejected_rows(typed: DataFrame) -> DataFrame:
     """Every typed report that does not reach Silver, with the ``reason``.
 
-    ``typed`` needs a ``row_id`` that is unique and the same each time a row is computed. Reports
-    meet their flight's winner on that id, so the copies of a much-resent report stay spread out.
+    The suspect reports are numbered and stored. They meet their flight's winner on that number, so
+    the copies of a much-resent report stay spread out.
     """
-    best = F.max(F.struct(*PRECEDENCE, "source_file", "row_id"))
-    winners = typed.where(flight.has_id()).groupBy("flight_id").agg(best["row_id"].alias("row_id"))
-    marked = typed.join(winners.withColumn("is_best", F.lit(True)), ["row_id", "flight_id"], "left")
+    suspects = _reports_of_flights(typed, (F.count("*") > 1) | ~F.every(flight.has_keys()))
+    row_id = F.monotonically_increasing_id().alias("row_id")
+    numbered = materialize(suspects.select(*TYPED_COLUMNS, row_id), "suspect-reports")
+    best = F.max(F.struct(*PRECEDENCE, "source_file", "row_id"))["row_id"].alias("row_id")
+    winners = numbered.groupBy("flight_id").agg(best).select("row_id", F.lit(True).alias("is_best"))
+    marked = numbered.join(winners, "row_id", "left")
     reason = (
         F.when(~flight.has_id(), "missing_flight_id")
         .when(F.isnull("is_best"), "superseded")
@@ -34,7 +39,8 @@ def rejected_rows(typed: DataFrame) -> DataFrame:
 
 def duplicate_conflicts(typed: DataFrame) -> DataFrame:
     """Flights with several reports: how many, in how many versions, and where they disagree."""
-    versions = typed.where(flight.has_id()).groupBy("flight_id", *FLIGHT_FIELDS).count()
+    repeated = _reports_of_flights(typed.where(flight.has_id()), F.count("*") > 1)
+    versions = repeated.groupBy("flight_id", *FLIGHT_FIELDS).count()
     # Inside a struct a null compares like any other value.
     conflicts = [
         F.when(F.min(F.struct(name)) != F.max(F.struct(name)), name) for name in FLIGHT_FIELDS
@@ -136,6 +142,17 @@ def contradictions(flights: DataFrame, on_time_minutes: int = flight.ON_TIME_MIN
     )
 
 
+def _reports_of_flights(typed: DataFrame, having: Column) -> DataFrame:
+    """All reports of the flights that meet an aggregate condition, and of a few other flights.
+
+    Most flights are reported once and correctly. Only a hash of their id is shuffled to rule them
+    out, so ``having`` must stay true if two flights share a hash and count as one.
+    """
+    hashed = typed.withColumn("id_hash", F.xxhash64("flight_id"))
+    wanted = hashed.groupBy("id_hash").agg(having.alias("is_wanted")).where("is_wanted")
+    return split_by_keys(hashed, wanted, ["id_hash"]).candidates.drop("id_hash")
+
+
 def _parse_faults(name: str, text: Column) -> tuple[Column, Column]:
     """Whether a value of this column is unreadable, and whether cleaning changes it."""
     never = F.lit(False)

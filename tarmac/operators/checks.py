@@ -128,21 +128,24 @@ class Layer:
             if rule.name in measured
         ]
 
-    def report(self, measured: DataFrame, limits: Limits) -> DataFrame:
-        """Like ``judge``, but lazy: one row per check from a row with one column per check."""
+    def outcomes(self, measured: DataFrame | Column, limits: Limits) -> list[Column]:
+        """Like ``judge``, but lazy: one struct per check, from a row or struct of their values."""
         settings = asdict(limits)
-        outcomes = [
+        return [
             F.struct(
                 F.lit(self.stage).alias("stage"),
                 F.lit(rule.name).alias("check_name"),
-                F.col(rule.name).cast("double").alias("check_value"),
+                measured[rule.name].cast("double").alias("check_value"),
                 F.lit(float(rule.threshold(settings))).alias("threshold"),
-                F.lit(rule.passes(F.col(rule.name), settings)).alias("passed"),
+                F.lit(rule.passes(measured[rule.name], settings)).alias("passed"),
                 F.lit(rule.severity).alias("severity"),
             )
             for rule in self.rules
         ]
-        return measured.select(F.inline(F.array(*outcomes)))
+
+    def report(self, measured: DataFrame, limits: Limits) -> DataFrame:
+        """One row per check from a row with one column per check."""
+        return measured.select(F.inline(F.array(*self.outcomes(measured, limits))))
 
     def all_pass(self, measured: DataFrame, limits: Limits) -> Column:
         """Whether a row of ``measured`` passes every check for which it has a column."""
@@ -177,6 +180,22 @@ def silver_checks(bronze: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFra
     return SILVER.report(SILVER.measure(best_records(typed_rows(bronze))), limits)
 
 
+def hourly_tallies() -> dict[str, Column]:
+    """Tallies of the hourly table, whose only check is its size."""
+    return {"hourly_rows": F.lit(1)}
+
+
+def gold_measures_of(totals: Mapping[str, int]) -> dict[str, float]:
+    """Gold's measures, apart from freshness, from the known totals of both tables' tallies."""
+    days = totals["daily_rows"]
+    return {
+        DAILY_ROWS: days,
+        HOURLY_ROWS: totals["hourly_rows"],
+        NULL_AVERAGES: totals["null_averages"] / days if days else 1.0,
+        ANOMALIES: totals["anomalies"],
+    }
+
+
 def _rate(part: str, whole: str) -> Column:
     """The share of two tallies. It is 1 without rows, so that an empty table fails its checks."""
     return ratio(F.sum(part), F.sum(whole), empty=1.0)

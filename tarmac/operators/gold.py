@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tarmac.config import DEFAULT_LIMITS, Limits
 from tarmac.functions.flights import flight_date, is_cancelled, is_delayed, is_operated, route_label
-from tarmac.functions.stats import ratio, sums, z_over
+from tarmac.functions.stats import in_units, moments, ratio, sums, z_score
 from tarmac.schemas import ROUTE, ROUTE_DAY, ROUTE_HOUR
 
 COUNTERS = (
@@ -112,7 +112,8 @@ def delay_score(average_delay: Column) -> Column:
 
     The window sees one row per date, however many flights the route has.
     """
-    score = z_over(average_delay, Window.partitionBy(*ROUTE))
+    delay = in_units(average_delay, DELAY_DECIMALS)
+    score = z_score(delay, *moments(delay, Window.partitionBy(*ROUTE)))
     return F.coalesce(F.round(score, SCORE_DECIMALS), F.lit(0.0))
 
 

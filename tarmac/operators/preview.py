@@ -17,10 +17,13 @@ class Preview:
 
     Each layer's tallies are summed along with the next layer's aggregation. Records that don't
     reach Silver stay in ``days`` under a null origin, apart from every real route, so that their
-    tallies are not lost.
+    tallies are not lost. Without ``count_hours`` a route-day counts as one hourly row, which saves
+    a shuffle and still tells whether the hourly table would be empty.
     """
 
-    def __init__(self, source: DataFrame, limits: Limits = DEFAULT_LIMITS):
+    def __init__(
+        self, source: DataFrame, limits: Limits = DEFAULT_LIMITS, count_hours: bool = True
+    ):
         self._missing_columns = len(missing_columns(source))
         of_bronze, of_silver = checks.BRONZE.tallies(), checks.SILVER.tallies()
         of_gold = {
@@ -34,8 +37,10 @@ class Preview:
         best = best_records(typed_rows(reports.withColumns(of_bronze)), *sums(*of_bronze))
         flights = best.withColumns({**of_silver, "origin": F.when(has_keys(), F.col("origin"))})
         summed = sums(*gold.COUNTERS, *of_bronze, *of_silver)
-        hours = gold.contributions(flights, limits).groupBy(*ROUTE_HOUR).agg(*summed)
-        days = hours.groupBy(*ROUTE_DAY).agg(*summed, F.count("*").alias("hours"))
+        counted, hours = gold.contributions(flights, limits), F.lit(1)
+        if count_hours:
+            counted, hours = counted.groupBy(*ROUTE_HOUR).agg(*summed), F.count("*")
+        days = counted.groupBy(*ROUTE_DAY).agg(*summed, hours.alias("hours"))
         self.days = gold.with_daily_measures(days, limits).withColumns(of_gold)
 
     @staticmethod
@@ -58,6 +63,15 @@ class Preview:
         ]
 
 
+def preview_checks(source: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """One row for each check of all three stages, whether or not a gate before it would close."""
+    preview = Preview(source, limits)
+    outcomes = [
+        outcome for layer in checks.LAYERS for outcome in layer.outcomes(F.col(layer.stage), limits)
+    ]
+    return preview.days.agg(*preview.measures()).select(F.inline(F.array(*outcomes)))
+
+
 def gate_outcomes(source: DataFrame, configs: DataFrame) -> DataFrame:
     """For each valid config, the stage at which a run would halt, why, and Gold's anomalies.
 
@@ -66,7 +80,7 @@ def gate_outcomes(source: DataFrame, configs: DataFrame) -> DataFrame:
     scores. Scores have three decimals and are below the square root of a route's number of days,
     which bounds the histogram.
     """
-    preview = Preview(source)
+    preview = Preview(source, count_hours=False)
     by_score = preview.days.groupBy(F.abs("delay_z_score").alias("score")).agg(
         *sums(*preview.tallies)
     )

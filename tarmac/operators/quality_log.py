@@ -66,7 +66,8 @@ def scorecard(log: DataFrame) -> DataFrame:
 
 def latest_results(log: DataFrame) -> DataFrame:
     """The latest record of each check, ready for display. At equal times a failure is shown."""
-    newest = F.struct("checked_at", ~F.col("passed"), "run_id", "check_value", "threshold", "passed")
+    failed = ~F.col("passed")
+    newest = F.struct("checked_at", failed, "run_id", "check_value", "threshold", "passed")
     latest = log.groupBy(*CHECK).agg(F.max(newest).alias("record"))
     return latest.select(
         *CHECK,

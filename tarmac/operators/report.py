@@ -5,7 +5,7 @@ route-day weighs the same however many flights it has. For figures weighted by f
 ``summaries``. Facts are summed to the grain of a visual before they meet the saved selections.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.flights import route_label
@@ -48,7 +48,8 @@ def measures(daily: DataFrame, *by: str) -> DataFrame:
 def kpi_cards(daily: DataFrame, filters: DataFrame) -> DataFrame:
     """The four KPI cards under each selection's route and dates; empty selections get a row too."""
     selections = filters.select("filter_id", route_scope().alias(SCOPE), "date_from", "date_to")
-    selected = join_null_safe(_per_scope_and_date(daily), selections, [SCOPE]).where(in_date_range())
+    facts = _per_scope_and_date(daily)
+    selected = join_null_safe(facts, selections, [SCOPE]).where(in_date_range())
     with_empty = selected.unionByName(filters.select("filter_id"), allowMissingColumns=True)
     cards = _finish(_sum_parts(with_empty, "filter_id"), "filter_id")
     return cards.drop("passenger_throughput")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.config import DEFAULT_LIMITS
-from tarmac.functions.stats import hundredths, in_units, z_from_sums, z_over
+from tarmac.functions.stats import in_units, moments, squared, z_score
 from tarmac.operators import gold
 from tarmac.schemas import ROUTE, ROUTE_DAY
 
@@ -41,20 +41,28 @@ def trailing_scores(
 ) -> DataFrame:
     """Score each route-day against the calendar days before it, so later flights never move it."""
     calendar = Window.partitionBy(*ROUTE).orderBy(F.unix_date("flight_date"))
-    past = calendar.rangeBetween(-lookback_days, -1)
-    baseline_days = F.count("*").over(past)
-    score = F.when(baseline_days >= min_days, F.round(z_over(F.col("avg_delay_min"), past), 6))
-    scored = _delay_series(daily).select(
-        "*", baseline_days.alias("baseline_days"), score.alias("trailing_z_score")
+    delay = F.col("hundredths")
+    # The difference of two running sums, so that no day is added up once for each that follows.
+    until_yesterday, too_old = (
+        moments(delay, calendar.rangeBetween(Window.unboundedPreceding, -days_back))
+        for days_back in (1, lookback_days + 1)
     )
-    return scored.withColumn("anomaly_flag", (F.abs("trailing_z_score") >= z_limit).eqNullSafe(True))
+    baseline = ("baseline_days", "plain_sum", "square_sum")
+    days = _delay_series(daily).withColumns(
+        {name: so_far - old for name, so_far, old in zip(baseline, until_yesterday, too_old)}
+    )
+    z = F.round(z_score(delay, *map(F.col, baseline)), 6)
+    score = F.when(F.col("baseline_days") >= min_days, z).alias("trailing_z_score")
+    is_anomalous = (F.abs("trailing_z_score") >= z_limit).eqNullSafe(True)
+    scored = days.select(*ROUTE_DAY, "avg_delay_min", "baseline_days", score)
+    return scored.withColumn("anomaly_flag", is_anomalous)
 
 
 def robust_anomalies(daily: DataFrame, score_limit: float = 3.5) -> DataFrame:
     """Route-days far from their route's median, measured in median absolute deviations."""
     route = Window.partitionBy(*ROUTE)
     unit = 10**gold.DELAY_DECIMALS
-    value = in_units(F.col("avg_delay_min"), gold.DELAY_DECIMALS)
+    value = F.col("hundredths")
     offset = value - F.col("median")
     spread = (
         _delay_series(daily)
@@ -82,28 +90,33 @@ def clipped_anomalies(daily: DataFrame, z_limit: float = Z_LIMIT) -> DataFrame:
     day = F.struct(
         "flight_date",
         "avg_delay_min",
-        hundredths(F.col("avg_delay_min")).alias("value"),
+        _hundredths(),
         F.lit(0).alias("round_no"),
         F.lit(0.0).alias("z_score"),
-        F.lit(False).alias("removed"),
     )
     with_delay = daily.where(F.isnotnull("avg_delay_min"))
-    routes = with_delay.groupBy(*ROUTE).agg(F.collect_list(day).alias("days"))
+    routes = with_delay.groupBy(*ROUTE).agg(F.collect_list(day).alias("rest"))
+    no_days = F.array_repeat(F.col("rest")[0], 0)
+
+    def is_extreme(day: Column) -> Column:
+        return F.abs(day["z_score"]) >= z_limit
 
     def next_pass(state: Column, number: Column) -> Column:
-        days = state["days"]
-        goes_on = (number == 1) | F.exists(
-            days, lambda day: day["removed"] & (day["round_no"] == number - 1)
-        )
-        return (
-            F.when(state["settled"], state)
-            .when(goes_on, state.withField("days", _clip_once(days, number, z_limit)))
-            .otherwise(state.withField("settled", F.lit(True)))
-        )
-
-    start = F.struct("days", F.lit(False).alias("settled"))
-    end = F.aggregate(F.sequence(F.lit(1), F.size("days")), start, next_pass)
-    removed = routes.select(*ROUTE, F.inline(F.filter(end["days"], lambda day: day["removed"])))
+        """Move the extreme days to ``removed``. Once there are none, ``rest`` is emptied."""
+
+        def clip(days: Column) -> Column:
+            usual = F.filter(days, lambda day: ~is_extreme(day))
+            rest = F.when(F.exists(days, is_extreme), usual).otherwise(no_days)
+            removed = F.concat(state["removed"], F.filter(days, is_extreme))
+            return F.struct(rest.alias("rest"), removed.alias("removed"))
+
+        # Passing the scored days as an array's only element has them computed once.
+        clipped = F.transform(F.array(_rescored(state["rest"], number)), clip)[0]
+        return F.when(F.size(state["rest"]) > 0, clipped).otherwise(state)
+
+    start = F.struct("rest", no_days.alias("removed"))
+    end = F.aggregate(F.sequence(F.lit(1), F.size("rest")), start, next_pass)
+    removed = routes.select(*ROUTE, F.inline(end["removed"]))
     return removed.select(*ROUTE_DAY, "avg_delay_min", "round_no", "z_score")
 
 
@@ -127,27 +140,25 @@ def delay_trends(daily: DataFrame) -> DataFrame:
 def _delay_series(daily: DataFrame) -> DataFrame:
     """The route-days that have a date and an operated flight."""
     with_delay = gold.dated(daily).where(F.isnotnull("avg_delay_min"))
-    return with_delay.select(*ROUTE_DAY, "avg_delay_min")
+    return with_delay.select(*ROUTE_DAY, "avg_delay_min", _hundredths())
+
 
+def _hundredths() -> Column:
+    return in_units(F.col("avg_delay_min"), gold.DELAY_DECIMALS).alias("hundredths")
 
-def _clip_once(days: Column, number: Column, z_limit: float) -> Column:
-    """Score the days that are still in against each other, and mark the extreme ones removed."""
+
+def _rescored(days: Column, number: Column) -> Column:
+    """An array of days, each with its score among them and the number of the pass."""
 
     def add(sums: Column, day: Column) -> Column:
-        value = day["value"]
-        added = F.array(sums[0] + 1, sums[1] + value, sums[2] + value * value)
-        return F.when(day["removed"], sums).otherwise(added)
+        return F.array(sums[0] + day["hundredths"], sums[1] + squared(day["hundredths"]))
 
     def rescore(day: Column, sums: Column) -> Column:
-        z = z_from_sums(day["value"], sums[0].cast("bigint"), sums[1], sums[2])
+        z = z_score(day["hundredths"], F.size(days), sums[0], sums[1])
         score = F.coalesce(F.round(z, gold.SCORE_DECIMALS), F.lit(0.0))
-        rescored = day.withField("round_no", number).withField("z_score", score)
-        return F.when(day["removed"], day).otherwise(rescored)
+        return day.withField("round_no", number).withField("z_score", score)
 
-    zeros = F.array_repeat(F.lit(0).cast("decimal(38,0)"), 3)
-    scored = F.aggregate(
+    zeros = F.array_repeat(F.lit(0).cast("decimal(38,0)"), 2)
+    return F.aggregate(
         days, zeros, add, lambda sums: F.transform(days, lambda day: rescore(day, sums))
     )
-    return F.transform(
-        scored, lambda day: day.withField("removed", F.abs(day["z_score"]) >= z_limit)
-    )

@@ -1,4 +1,4 @@
-"""The dashboard's data as one nested JSON model, built straight from the source CSV."""
+"""The dashboard's data as one nested JSON model, built straight from the raw reports."""
 
 from typing import Any, NamedTuple
 
@@ -39,10 +39,13 @@ def build_dashboard_model(
     Next to ``kpis`` and ``counts`` it has the arrays ``trend`` (by date), ``routes`` (by delay
     rank), ``route_trends`` (by label), ``anomalies`` (by rank) and ``checks``. A failed check is
     shown in the model and stops nothing. Earlier models stay, so one can be served while the next
-    is built. The source is read once; every part of the model comes from the route-days.
+    is built.
+
+    The source is CSV, or Parquet if its name ends in ``.parquet``. It is read once; every part of
+    the model comes from the route-days.
     """
     path = f"{output_path.rstrip('/')}/model-{utc_now():%Y%m%dT%H%M%S%fZ}"
-    preview = Preview(read_csv(spark, input_path, **source_options), limits)
+    preview = Preview(_read_reports(spark, input_path, source_options), limits)
     observation = Observation()
     trend_points = F.count_if(preview.is_gold_row() & summaries.is_trend_point())
     observed = preview.days.observe(observation, *preview.measures(), trend_points.alias("points"))
@@ -75,6 +78,12 @@ def build_dashboard_model(
     return DashboardModel(path, kpis, counts)
 
 
+def _read_reports(spark: SparkSession, path: str, csv_options: dict[str, str]) -> DataFrame:
+    if path.rstrip("/").endswith(".parquet"):
+        return spark.read.parquet(path)
+    return read_csv(spark, path, **csv_options)
+
+
 def _check_rows(spark: SparkSession, outcomes: list[checks.Check]) -> DataFrame:
     numbered = [(position, *check) for position, check in enumerate(outcomes, start=1)]
     schema = (

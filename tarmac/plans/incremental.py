@@ -113,7 +113,7 @@ class IncrementalLakehouse:
         silver = self.silver.table.latest()
         if silver.number == 0:
             return RunReport(0, 0, 0, 0, 0)
-        of_gold = self._measure_gold()
+        of_gold = checks.gold_measures_of(self.daily.totals() | self.hourly.totals())
         if merges:
             now = utc_now()
             age = now - datetime.fromisoformat(silver.state["loaded_at"])
@@ -128,12 +128,6 @@ class IncrementalLakehouse:
             of_gold[checks.ANOMALIES],
         )
 
-    def _measure_gold(self) -> dict[str, float]:
-        daily, hourly_rows = in_parallel(
-            self._spark, checks.GOLD.measure(self.daily.rows()).first, self.hourly.rows().count
-        )
-        return daily.asDict() | {checks.HOURLY_ROWS: hourly_rows}
-
     def _unlogged(self, layer: checks.Layer, table: VersionedTable) -> list[Version]:
         """The increments of a table whose checks are not in the log yet."""
         return _additions(table, self.log.latest().state.get(layer.stage, 0))

@@ -10,12 +10,12 @@ from datetime import datetime
 from functools import partial
 from typing import Any, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.config import DEFAULT_LIMITS, Limits
 from tarmac.functions.clock import instant, utc_now
-from tarmac.functions.stats import sums
+from tarmac.functions.stats import sums, total
 from tarmac.operators import checks, gold, merge
 from tarmac.operators.bronze import bronze_rows
 from tarmac.operators.silver import typed_rows, with_delay_classes
@@ -146,60 +146,82 @@ class IncrementalGold:
     Rows are stored with their counters. A refresh subtracts what the changed flights used to add
     and adds what they add now, so it reads Silver's change sets but never Silver itself. All rows
     that share a touched key are derived again; one that lost its last flight is stored with zero
-    counters, so that it hides its older self.
+    counters, so that it hides its older self. The table's ``totals`` are kept up in the same way.
     """
 
     table: VersionedTable
     silver: IncrementalSilver
     grain: Sequence[str]
     with_measures: Callable[[DataFrame], DataFrame]
+    tallies: Callable[[], dict[str, Column]]
 
     @classmethod
     def daily(cls, path: str, silver: IncrementalSilver) -> Self:
         """The daily table, refreshed by route, because one day moves the scores of all others."""
         table = VersionedTable(silver.table.spark, path, key=ROUTE)
         with_measures = partial(gold.with_daily_measures, limits=silver.limits)
-        return cls(table, silver, ROUTE_DAY, with_measures)
+        return cls(table, silver, ROUTE_DAY, with_measures, checks.GOLD.tallies)
 
     @classmethod
     def hourly(cls, path: str, silver: IncrementalSilver) -> Self:
         """The hourly table, refreshed by route-day."""
         table = VersionedTable(silver.table.spark, path, key=ROUTE_DAY)
-        return cls(table, silver, ROUTE_HOUR, gold.with_hourly_measures)
+        return cls(table, silver, ROUTE_HOUR, gold.with_hourly_measures, checks.hourly_tallies)
 
     def rows(self, version: Version | None = None) -> DataFrame:
         """The table as readers see it. ``silver_version`` tells when each row was last derived."""
         return self.table.read(version).where(gold.has_flights())
 
+    def totals(self) -> dict[str, int]:
+        """The sum of each of the ``tallies`` over all rows, without reading them."""
+        return self.table.latest().state["totals"]
+
     def refresh(self) -> Version:
         """Catch up with Silver. It is rebuilt only the first time and if Silver was replaced."""
         current = self.table.latest()
         pending = self.silver.table.versions_after(current.state.get("silver_version", 0))
-        if not pending:
-            return current
-        reached = pending[-1]
-        progress = {"silver_version": reached.number, "built_at": reached.state["built_at"]}
-        if current.state.get("built_at") != progress["built_at"]:
-            flights = gold.contributions(self.silver.flights(reached), self.silver.limits)
-            counters, commit = gold.roll_up(flights, *self.grain), self.table.replace
-        elif merges := [version for version in pending if version.added]:
-            counters, commit = self._touched(current, merges), self.table.add
-        else:
-            return current
-        stamps = {"silver_version": F.lit(reached.number), "gold_loaded_at": instant(utc_now())}
-        staged = self.table.stage(self.with_measures(counters).withColumns(stamps))
-        return commit(staged, **progress)
-
-    def _touched(self, current: Version, merges: list[Version]) -> DataFrame:
-        """The new counters of all rows that share their key with a changed flight."""
-        changes = self.silver.counter_changes(*merges).withColumn("touched", F.lit(True))
+        if pending and pending[-1].state["built_at"] != current.state.get("built_at"):
+            return self._rebuild(pending[-1])
+        if merges := [version for version in pending if version.added]:
+            return self._apply(merges, current)
+        return current
+
+    def _rebuild(self, silver: Version) -> Version:
+        counted = gold.contributions(self.silver.flights(silver), self.silver.limits)
+        nothing_before = {f"was_{name}": F.lit(0) for name in self.tallies()}
+        counters = gold.roll_up(counted, *self.grain).withColumns(nothing_before)
+        staged, state = self._stage(counters, silver, {})
+        return self.table.replace(staged, **state)
+
+    def _apply(self, merges: list[Version], current: Version) -> Version:
+        changes = self.silver.counter_changes(*merges).withColumn("changes", F.lit(1))
+        before = {f"was_{name}": tally for name, tally in self.tallies().items()}
         stored = self.table.candidates(changes, current).where(gold.has_flights())
-        both = changes.unionByName(stored, allowMissingColumns=True)
-        summed = both.groupBy(*self.grain).agg(
-            *sums(*gold.COUNTERS), F.max("touched").alias("touched")
-        )
-        key_is_touched = F.max("touched").over(Window.partitionBy(*self.table.key))
-        return summed.withColumn("touched", key_is_touched).where("touched").drop("touched")
+        both = changes.unionByName(stored.withColumns(before), allowMissingColumns=True)
+        summed = both.groupBy(*self.grain).agg(*sums(*gold.COUNTERS, *before, "changes"))
+        changes_of_key = F.count("changes").over(Window.partitionBy(*self.table.key))
+        touched = summed.withColumn("changes", changes_of_key).where(F.col("changes") > 0)
+        staged, state = self._stage(touched.drop("changes"), merges[-1], current.state["totals"])
+        return self.table.add(staged, **state)
+
+    def _stage(
+        self, counters: DataFrame, silver: Version, totals: dict[str, int]
+    ) -> tuple[Staged, dict[str, Any]]:
+        """Write the rows of these counters, which also say what each tally ``was`` before."""
+        tallies, observation = self.tallies(), Observation()
+        growth = [
+            (total(F.when(gold.has_flights(), tally)) - total(f"was_{name}")).alias(name)
+            for name, tally in tallies.items()
+        ]
+        rows = self.with_measures(counters).observe(observation, *growth)
+        stamps = {"silver_version": F.lit(silver.number), "gold_loaded_at": instant(utc_now())}
+        stamped = rows.drop(*(f"was_{name}" for name in tallies)).withColumns(stamps)
+        staged = self.table.stage(stamped)
+        return staged, {
+            "silver_version": silver.number,
+            "built_at": silver.state["built_at"],
+            "totals": {name: totals.get(name, 0) + more for name, more in observation.get.items()},
+        }
 
 
 def _after_watermark(rows: DataFrame, arrival: str, version: Version) -> DataFrame:

@@ -12,6 +12,11 @@ def anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.ranked_alerts(route_days(spark, data_dir))
 
 
+def top_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twelve most extreme route-days: the short list for a first look at a load."""
+    return alerts.top_alerts(route_days(spark, data_dir))
+
+
 def route_attention_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four most extreme anomalous days of every route."""
     return alerts.attention_list(route_days(spark, data_dir))

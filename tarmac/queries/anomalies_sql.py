@@ -13,6 +13,10 @@ SELECT flight_date, origin, dest, route, avg_delay_min, delay_z_score, cancellat
        scheduled_flights, row_number() OVER (ORDER BY {_MOST_EXTREME_FIRST}) AS alert_rank
 FROM daily WHERE delay_anomaly_flag"""
 
+TOP_ANOMALY_ALERTS = f"""
+SELECT alert_rank::INTEGER AS alert_rank, * EXCLUDE (alert_rank)
+FROM ({ANOMALY_ALERTS}) WHERE alert_rank <= 12"""
+
 ROUTE_ATTENTION_LIST = f"""{WITH_HISTORY}
 SELECT origin, dest,
        (row_number() OVER (PARTITION BY origin, dest ORDER BY {_MOST_EXTREME_FIRST}))::INTEGER
@@ -51,7 +55,8 @@ FROM started GROUP BY origin, dest, start_date"""
 
 DISRUPTION_CLUSTERS = f"""{WITH_HISTORY},
 late AS (SELECT * FROM daily WHERE delay_z_score >= 3 AND flight_date IS NOT NULL),
-links AS (SELECT flight_date, origin, dest FROM late UNION SELECT flight_date, dest, origin FROM late),
+links AS (
+    SELECT flight_date, origin, dest FROM late UNION SELECT flight_date, dest, origin FROM late),
 airports AS (
     WITH RECURSIVE reach AS (
         SELECT flight_date, origin, origin AS reached FROM links

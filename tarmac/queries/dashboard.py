@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tarmac.operators import selections, summaries
 from tarmac.plans.dashboard import build_dashboard_model
 from tarmac.queries.history import counted_flights, route_days
-from tarmac.queries.loads import feed_as_csv
-from tarmac.sources.datasets import read_table
+from tarmac.sources.datasets import read_table, table_path
 from tarmac.sources.records import from_records
 from tarmac.sources.scratch import scratch_folder
 
@@ -35,9 +34,8 @@ MODEL_SUMMARY = {
 
 def dashboard_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the dashboard's nested JSON model from the feed; returns one row that sums it up."""
-    output = scratch_folder(spark, "dashboard")
-    with feed_as_csv(spark, data_dir) as feed:
-        model = build_dashboard_model(spark, feed.source_csv_path, output, **feed.source_options)
+    feed = table_path(data_dir, "flight_feed")
+    model = build_dashboard_model(spark, feed, scratch_folder(spark, "dashboard"))
     figures = model.kpis | model.counts
     schema = ", ".join(f"{name} {kind}" for name, kind in MODEL_SUMMARY.items())
     return from_records(spark, [[figures[name] for name in MODEL_SUMMARY]], schema)

@@ -60,8 +60,8 @@ FROM pairs GROUP BY origin, dest, flight_date"""
 ROUTE_SERVICE_GAPS = f"""{WITH_HISTORY}
 SELECT origin, dest, flight_date + 1 AS gap_start, next_date - 1 AS gap_end,
        next_date - flight_date - 1 AS gap_days, served_days
-FROM (SELECT *, lead(flight_date) OVER (PARTITION BY origin, dest ORDER BY flight_date) AS next_date,
-             count(*) OVER (PARTITION BY origin, dest) AS served_days
+FROM (SELECT *, count(*) OVER (PARTITION BY origin, dest) AS served_days,
+             lead(flight_date) OVER (PARTITION BY origin, dest ORDER BY flight_date) AS next_date
       FROM daily WHERE flight_date IS NOT NULL)
 WHERE gap_days >= 7"""
 
@@ -75,8 +75,7 @@ SELECT filter_id, views.*,
        (SELECT count(*) FROM daily WHERE delay_anomaly_flag
            AND coalesce(saved.route, 'all') IN ('all', daily.route)) AS flagged_days
 FROM report_filters saved JOIN views
-  ON shown_route = CASE WHEN saved.route IN (SELECT route FROM daily) THEN saved.route ELSE 'all' END
-"""
+  ON shown_route = if(saved.route IN (SELECT route FROM daily), saved.route, 'all')"""
 
 ANOMALY_SEARCH = rf"""
 SELECT filter_id, (row_number() OVER (PARTITION BY filter_id ORDER BY alert_rank))::INTEGER

@@ -10,7 +10,7 @@ from tarmac.config import DEFAULT_LIMITS
 from tarmac.functions.clock import instant
 from tarmac.operators import alerts, gold, merge
 from tarmac.operators.checks import QualityGateError
-from tarmac.operators.silver import flight_versions, typed_rows
+from tarmac.operators.silver import flight_versions, flights_as_of, typed_rows
 from tarmac.plans.incremental import IncrementalLakehouse
 from tarmac.plans.incremental_tables import IncrementalGold, watermark
 from tarmac.queries.history import counted_flights
@@ -26,6 +26,7 @@ HISTORY_WATERMARK = datetime(2025, 4, 1)
 BRONZE_SCHEDULE = (datetime(2025, 6, 1), datetime(2025, 7, 1), datetime(2025, 7, 1), None)
 MERGE_SCHEDULE = (datetime(2025, 4, 3), datetime(2025, 4, 6), None)
 INTERRUPTED_RUN = 2
+END_OF_JUNE = datetime(2025, 7, 1)
 
 
 def bronze_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,10 +100,15 @@ def anomaly_flag_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_flight_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each flight's best record changed as deliveries arrived, for reading Silver as of then."""
+    """How each flight's best record changed as deliveries arrived, to read Silver as of then."""
     return flight_versions(typed_rows(read_bronze(spark, data_dir)))
 
 
+def silver_as_of(spark: SparkSession, data_dir: str, moment: datetime = END_OF_JUNE) -> DataFrame:
+    """Silver as it stood at an earlier time, to reproduce a report from before some corrections."""
+    return flights_as_of(silver_flight_versions(spark, data_dir), instant(moment))
+
+
 def silver_publish_after_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try to publish the feed's Silver over the stored one, under strict and then usual limits.
 

@@ -97,6 +97,9 @@ SELECT flight_id, {FIELDS}, (row_number() OVER flight)::INTEGER AS version, vali
        coalesce(origin <> '' AND dest <> '', false) AS in_silver
 FROM versions WINDOW flight AS (PARTITION BY flight_id ORDER BY valid_from)"""
 
+_DELIVERED_BY_JULY = "(SELECT * FROM flight_feed WHERE delivered_at <= TIMESTAMP '2025-07-01')"
+SILVER_AS_OF = f"SELECT flight_id, {FIELDS} FROM {layers.silver(layers.typed(_DELIVERED_BY_JULY))}"
+
 SILVER_PUBLISH_AFTER_GATE = f"""{layers.WITH_FEED},
 judged AS (
     SELECT 1 AS attempt, * FROM {layers.silver_checks("reports", "flights", max_loss=0.01)}

@@ -49,7 +49,8 @@ def share_where(condition: str) -> str:
 def rounded(part: str, whole: str, decimals: int) -> str:
     """A quotient of whole numbers, rounded in whole numbers with halves away from zero."""
     unit = 10**decimals
-    return f"sign({part}) * ((abs({part}) * {2 * unit} + {whole}) // nullif(2 * {whole}, 0)) / {unit}"
+    units = f"(abs({part}) * {2 * unit} + {whole}) // nullif(2 * {whole}, 0)"
+    return f"sign({part}) * ({units}) / {unit}"
 
 
 def typed(bronze: str) -> str:

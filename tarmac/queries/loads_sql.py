@@ -71,5 +71,6 @@ WITH settings AS (
 complete AS (
     SELECT * EXCLUDE (minutes), minutes::INTEGER AS on_time_delay_threshold_minutes
     FROM settings WHERE COLUMNS(*) IS NOT NULL AND minutes = try_cast(minutes AS INTEGER))
-SELECT run_configs.config_id, complete.config_id IS NOT NULL AS valid, complete.* EXCLUDE (config_id)
+SELECT run_configs.config_id, complete.config_id IS NOT NULL AS valid,
+       complete.* EXCLUDE (config_id)
 FROM run_configs LEFT JOIN complete ON run_configs.config_id = complete.config_id"""

@@ -4,16 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.config import validate_configs
 from tarmac.operators import audits, checks, deliveries
-from tarmac.operators.preview import gate_outcomes
+from tarmac.operators.preview import gate_outcomes, preview_checks
 from tarmac.operators.silver import typed_rows
 from tarmac.plans.medallion import Medallion
-from tarmac.sources.datasets import (
-    parquet_row_id,
-    read_bronze,
-    read_flights,
-    read_source,
-    read_table,
-)
+from tarmac.sources.datasets import read_bronze, read_flights, read_source, read_table
 from tarmac.sources.scratch import scratch_folder
 from tarmac.sources.stores import FolderStore
 
@@ -35,6 +29,11 @@ def delivery_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.delivery_checks(read_table(spark, data_dir, "flight_files"))
 
 
+def preview_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All 19 checks that a run over the feed would make, in one pass that writes no table."""
+    return preview_checks(read_source(spark, data_dir))
+
+
 def quality_gate_by_config(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a run over the feed would halt under each valid settings document, and why."""
     configs = validate_configs(read_table(spark, data_dir, "run_configs"))
@@ -43,9 +42,9 @@ def quality_gate_by_config(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every report that does not reach Silver; returns the quarantine table."""
-    reports = read_bronze(spark, data_dir).withColumn("row_id", parquet_row_id())
+    reports = typed_rows(read_bronze(spark, data_dir))
     store = FolderStore(spark, scratch_folder(spark, "quarantine"))
-    store.replace(QUARANTINE_TABLE, audits.rejected_rows(typed_rows(reports)))
+    store.replace(QUARANTINE_TABLE, audits.rejected_rows(reports))
     return store.read(QUARANTINE_TABLE)
 
 

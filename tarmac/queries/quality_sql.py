@@ -8,6 +8,9 @@ BRONZE_QUALITY_CHECKS = f"SELECT * FROM {layers.bronze_checks('flight_feed')}"
 
 SILVER_QUALITY_CHECKS = f"{WITH_FEED} SELECT * FROM checks WHERE stage = 'silver'"
 
+PREVIEW_QUALITY_CHECKS = f"""{WITH_FEED}
+SELECT * REPLACE (coalesce(check_value, 0) AS check_value) FROM checks"""
+
 BLANK_RATES = f"""
     count(*) AS row_count, {share_where(blank("flight_id"))} AS flight_id_null_rate,
     {share_where(blank("origin"))} AS origin_null_rate,

@@ -86,7 +86,7 @@ class SilverStream(StreamJob):
 
 
 class GoldDailyStream(SilverStream):
-    """Keeps Silver current, and refreshes the touched routes of the daily table after each batch."""
+    """Keeps Silver current, and after each batch refreshes the daily table's touched routes."""
 
     @cached_property
     def daily(self) -> IncrementalGold:
@@ -113,11 +113,12 @@ class ProvisionalAnomalyStream(GoldDailyStream):
         as_of = F.lit(self.silver.table.latest().state["watermark"]).cast("timestamp_ntz")
         day_end = F.date_add("flight_date", 1).cast("timestamp_ntz")
         is_settled = (as_of >= day_end + F.lit(ALLOWED_LATENESS)).eqNullSafe(True)
+        event = F.when(F.col("change_type") == "raised", "raised").otherwise("withdrawn")
         events = self._latest_flag_changes().select(
             F.lit(batch_id + 1).alias("batch_no"),
             as_of.alias("as_of"),
             *ROUTE_DAY,
-            F.when(F.col("change_type") == "raised", "raised").otherwise("withdrawn").alias("event"),
+            event.alias("event"),
             F.col("new_avg_delay_min").alias("avg_delay_min"),
             F.col("new_z_score").alias("delay_z_score"),
             F.col("old_z_score").alias("previous_z_score"),

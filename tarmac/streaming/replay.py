@@ -1,9 +1,14 @@
 """Replaying an archived table through a streaming job, to backfill the job's tables."""
 
-from pyspark.sql import Column, DataFrame
+from datetime import datetime
+from functools import partial
+from itertools import pairwise
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.clock import instant
+from tarmac.session import in_parallel
 from tarmac.sources import files
 from tarmac.sources.stores import table_folder
 from tarmac.streaming.job import StreamJob
@@ -12,37 +17,38 @@ from tarmac.streaming.job import StreamJob
 def replay(job: StreamJob, archive: DataFrame, arrival: str, batches: int = 3) -> DataFrame:
     """Feed all rows to a new job in order of their ``arrival`` time, and return the job's result.
 
-    The archive's time span is cut into equal periods, which land one after the other in the folder
-    ``landing`` of the job's root. Before the last one the job is stopped and resumed from its
-    checkpoint, just as it will be when it goes on watching that folder.
+    The archive's time span is cut into two or more equal periods, which land one after the other
+    in the folder ``landing`` of the job's root. Before the last one the job is stopped and resumed
+    from its checkpoint, just as it will be when it goes on watching that folder.
     """
-    spark = job.spark
     waiting, landing = table_folder(job.root, "waiting"), table_folder(job.root, "landing")
-    period = _period(archive, arrival, batches).alias("period")
-    archive.select(*job.columns, period).write.partitionBy("period").parquet(waiting)
-    periods = [n for n in range(batches) if files.exists(spark, f"{waiting}/period={n}")]
-
-    def land_next() -> None:
-        number = periods.pop(0)
-        files.move(spark, f"{waiting}/period={number}", f"{landing}/{number}")
-
-    if periods:
-        land_next()
-    else:
-        archive.select(*job.columns).write.parquet(landing)
-    if periods:
-        with job.running(job.watch(landing)) as query:
+    exports = [
+        partial(period.select(*job.columns).write.parquet, f"{waiting}/{number}")
+        for number, period in enumerate(_periods(archive, arrival, batches))
+    ]
+    in_parallel(job.spark, *exports)
+
+    def land(number: int) -> None:
+        files.move(job.spark, f"{waiting}/{number}", f"{landing}/{number}")
+
+    land(0)
+    with job.running(job.watch(landing)) as query:
+        query.processAllAvailable()
+        for number in range(1, batches - 1):
+            land(number)
             query.processAllAvailable()
-            while len(periods) > 1:
-                land_next()
-                query.processAllAvailable()
-        land_next()
+    land(batches - 1)
     job.catch_up(job.watch(landing))
     return job.result()
 
 
-def _period(archive: DataFrame, arrival: str, count: int) -> Column:
-    """In which of ``count`` equal periods a row arrived, counted from 0."""
-    first, last = archive.agg(F.min(arrival), F.max(arrival)).first()
-    starts = [first + (last - first) * n / count for n in range(1, count)] if first else []
-    return sum(((F.col(arrival) > instant(start)).cast("int") for start in starts), F.lit(0))
+def _periods(archive: DataFrame, arrival: str, count: int) -> list[DataFrame]:
+    if count < 2:
+        raise ValueError("A replay needs at least two batches")
+    arrived = F.col(arrival)
+    span = archive.agg(F.min(arrived), F.max(arrived)).first()
+    first, last = (end or datetime.max for end in span)
+    cuts = [instant(first + (last - first) / count * number) for number in range(1, count)]
+    between = [(arrived > start) & (arrived <= end) for start, end in pairwise(cuts)]
+    periods = [arrived.isNull() | (arrived <= cuts[0]), *between, arrived > cuts[-1]]
+    return [archive.where(period) for period in periods]

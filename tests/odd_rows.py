@@ -113,7 +113,7 @@ def _history(draw):
             "bronze_loaded_at": loaded,
             "silver_loaded_at": loaded + timedelta(microseconds=number),
         }
-        row |= {name: None for name in ("scheduled_dep_ts", "actual_dep_ts") if draw.random() < 0.02}
+        row |= {name: None for name in row if name.endswith("_ts") and draw.random() < 0.02}
         if scheduled.date() != date(2025, 2, 20):
             flights.append(row)
     extreme = {"origin": "DDD", "dest": "AAA", "delay_min": 2**31 - 1, "pax_count": 2**31 - 1}
@@ -134,7 +134,8 @@ def _files(draw):
     contents = [None, "", "\n \n", "\ufeff", ";".join(REPORT_COLUMNS), ",".join(REPORT_COLUMNS)]
     for _ in range(30):
         columns = draw.sample([*REPORT_COLUMNS, "remarks"], draw.choice([9, 9, 9, 9, 7]))
-        header = [draw.choices([name, f'"{name}"', name.upper()], [60, 9, 1])[0] for name in columns]
+        spellings = ([name, f'"{name}"', name.upper()] for name in columns)
+        header = [draw.choices(options, [60, 9, 1])[0] for options in spellings]
         lines = [draw.choice(["", " "]), ",".join(header)][draw.randrange(2) :]
         weights = [40, 2, 2, 2, *[draw.randrange(2)] * 3]
         for _ in range(draw.randrange(8)):
@@ -159,7 +160,7 @@ def _quality_log(draw):
     names = ["origin_null_rate", "Bronze Gold row count", "Silver FRESHNESS", "SilBronze ver x", ""]
     records = []
     for _ in range(900):
-        minutes = draw.choice([0, 0, 1, 59, 60, 150])
+        day = datetime(2025, 3, draw.choice([1, 2, 8, 9, 20]))
         record = {
             "run_id": draw.choice(["a", "b", "Ｚ", "𝐀"]),
             "stage": draw.choice(["bronze", "silver", "Gold"]),
@@ -169,7 +170,7 @@ def _quality_log(draw):
             "passed": draw.random() < 0.5,
             "severity": draw.choice(["ERROR", "INFO", "error"]),
             "details": draw.choice([None, ""]),
-            "checked_at": datetime(2025, 3, draw.choice([1, 2, 8, 9, 20])) + timedelta(0, minutes * 60),
+            "checked_at": day + timedelta(minutes=draw.choice([0, 0, 1, 59, 60, 150])),
         }
         records += [record] * draw.choice([1, 1, 1, 2])
     return records

@@ -2,12 +2,15 @@
 
 import math
 from datetime import datetime, timedelta
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tarmac import schemas
+from tarmac.config import DEFAULT_TABLES, Limits, RunConfig
+from tarmac.sources import files
 from tarmac.sources.datasets import SCHEMAS, table_path
 
 ARROW_TYPES = {
@@ -23,6 +26,22 @@ NOON = datetime(2025, 1, 1, 12)
 CSV_HEADER = ",".join(schemas.REPORT_COLUMNS)
 
 
+class Stopped(Exception):
+    """Stands for the end of a job's process."""
+
+
+def stop_before_commit(table):
+    """Within this context, a job is stopped after writing the table's rows, before they count."""
+    create_text = files.create_text
+
+    def create_unless_stopped(spark, path, text):
+        if path.startswith(f"{table.path}/"):
+            raise Stopped
+        create_text(spark, path, text)
+
+    return mock.patch.object(files, "create_text", create_unless_stopped)
+
+
 def report(flight_id="F1", **fields):
     """A raw report of a punctual flight, with ``fields`` changed."""
     return {
@@ -57,12 +76,23 @@ def flight(flight_id="F1", day=0, **fields):
     } | fields
 
 
+def is_operated(row):
+    return row["status"] not in (None, "CANCELLED")
+
+
 def csv_text(*reports):
     """The text of a source file."""
     lines = (",".join(row[name] or "" for name in schemas.REPORT_COLUMNS) for row in reports)
     return "\n".join([CSV_HEADER, *lines]) + "\n"
 
 
+def write_settings(source, tables=DEFAULT_TABLES, **limits):
+    """Write a settings file next to the source, and return its path."""
+    path = source.with_name("settings.json")
+    path.write_text(RunConfig(str(source), tables, Limits(**limits)).to_json())
+    return str(path)
+
+
 def arrow_table(rows, schema):
     columns = (column.split() for column in schema.split(","))
     fields = [(name, ARROW_TYPES[kind]) for name, kind in columns]
@@ -124,9 +154,8 @@ def assert_same_rows(actual, expected):
 
 
 def _sort_key(row):
-    comparable = (value for value in row if not isinstance(value, list))
-    return [(value is not None, round(value, 7) if type(value) is float else value)
-            for value in comparable]
+    plain = (round(value, 7) if isinstance(value, float) else value for value in row)
+    return [(value is not None, value) for value in plain if not isinstance(value, list)]
 
 
 def _is_close(left, right):
