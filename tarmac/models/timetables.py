@@ -35,12 +35,13 @@ def timetable_types(flights: DataFrame, types: int = 4, seed: int = 1) -> DataFr
     centres have caught up with it.
     """
     profiles = materialize(hour_profiles(flights), "profiles")
-    # k-means needs two different points to start from.
-    if profiles.select("profile").distinct().limit(2).count() < 2:
+    # Spark's k-means fails unless its first steps find as many different points as clusters.
+    clusters = profiles.select("profile").distinct().limit(types).count()
+    if clusters < 2:
         clustered = profiles.withColumn("cluster", F.lit(0))
     else:
         points = profiles.withColumn("features", array_to_vector("profile"))
-        k_means = KMeans(k=types, seed=seed, predictionCol="cluster")
+        k_means = KMeans(k=clusters, initSteps=clusters, seed=seed, predictionCol="cluster")
         clustered = k_means.fit(points).transform(points)
 
     mean_profile = F.array(*(F.avg(F.col("profile")[hour]) for hour in range(HOURS)))

@@ -20,6 +20,7 @@ from tarmac.functions.parsing import is_blank
 from tarmac.functions.stats import ratio, total
 from tarmac.operators.bronze import missing_columns, with_required_columns
 from tarmac.operators.silver import best_records, typed_rows
+from tarmac.schemas import REPORT_COLUMNS
 
 ERROR = "ERROR"
 INFO = "INFO"
@@ -177,7 +178,8 @@ def bronze_checks(source: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFra
 
 def silver_checks(bronze: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """The nine checks of the Silver table that these Bronze rows would give."""
-    return SILVER.report(SILVER.measure(best_records(typed_rows(bronze))), limits)
+    best = best_records(typed_rows(bronze.select(*REPORT_COLUMNS)))
+    return SILVER.report(SILVER.measure(best), limits)
 
 
 def hourly_tallies() -> dict[str, Column]:

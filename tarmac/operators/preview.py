@@ -8,8 +8,8 @@ from tarmac.functions.flights import has_keys
 from tarmac.functions.stats import sums, total
 from tarmac.operators import checks, gold
 from tarmac.operators.bronze import missing_columns, with_required_columns
-from tarmac.operators.silver import LINEAGE, best_records, typed_rows
-from tarmac.schemas import ROUTE_DAY, ROUTE_HOUR
+from tarmac.operators.silver import best_records, typed_rows
+from tarmac.schemas import REPORT_COLUMNS, ROUTE_DAY, ROUTE_HOUR
 
 
 class Preview:
@@ -32,8 +32,7 @@ class Preview:
         }
         self.tallies = (*of_bronze, *of_silver, *of_gold)
 
-        # Lineage only decides between reports that agree in everything that Gold reads.
-        reports = with_required_columns(source).withColumns(dict.fromkeys(LINEAGE, F.lit(0)))
+        reports = with_required_columns(source).select(*REPORT_COLUMNS)
         best = best_records(typed_rows(reports.withColumns(of_bronze)), *sums(*of_bronze))
         flights = best.withColumns({**of_silver, "origin": F.when(has_keys(), F.col("origin"))})
         summed = sums(*gold.COUNTERS, *of_bronze, *of_silver)
