@@ -7,7 +7,7 @@ from importlib import import_module
 
 from pyspark.sql import SparkSession
 
-from tarmac.config import InvalidConfigError, load_config
+from tarmac.config import DEFAULT_LIMITS, InvalidConfigError, Limits, load_config
 from tarmac.operators.checks import QualityGateError
 from tarmac.plans.dashboard import build_dashboard_model
 from tarmac.plans.incremental import IncrementalLakehouse
@@ -80,12 +80,13 @@ def stream(spark: SparkSession, options: Namespace) -> None:
     """Keep tables current from a folder in which CSV files land."""
     job_type, read = STREAMS[options.job]
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
-    job_type(spark, options.root).start(read(spark, options.input), **trigger).awaitTermination()
+    job = job_type(spark, options.root, _limits(spark, options))
+    job.start(read(spark, options.input), **trigger).awaitTermination()
 
 
 def dashboard(spark: SparkSession, options: Namespace) -> None:
     """Write the dashboard's JSON model, and print where it is."""
-    print(build_dashboard_model(spark, options.input, options.output).path)
+    print(build_dashboard_model(spark, options.input, options.output, _limits(spark, options)).path)
 
 
 def query(spark: SparkSession, options: Namespace) -> None:
@@ -98,10 +99,14 @@ def query(spark: SparkSession, options: Namespace) -> None:
         result.show(truncate=False)
 
 
+def _limits(spark: SparkSession, options: Namespace) -> Limits:
+    return load_config(spark, options.config).limits if options.config else DEFAULT_LIMITS
+
+
 def _store(spark: SparkSession, options: Namespace) -> TableStore:
     if options.root:
-        return FolderStore(spark, options.root)
-    return CatalogStore(spark, options.database, options.format)
+        return FolderStore(spark, options.root, options.by_date)
+    return CatalogStore(spark, options.database, options.format, options.by_date)
 
 
 def _parser() -> ArgumentParser:
@@ -125,11 +130,11 @@ def _parser() -> ArgumentParser:
     scheduled = add(increment, "--config", "--root")
     scheduled.add_argument("--compact", action="store_true", help="then rewrite Silver and Gold")
 
-    streaming = add(stream, "--input", "--root")
+    streaming = _with_limits(add(stream, "--input", "--root"))
     streaming.add_argument("job", choices=STREAMS)
     streaming.add_argument("--every", help="such as '5 minutes'; by default it stops when done")
 
-    add(dashboard, "--input", "--output")
+    _with_limits(add(dashboard, "--input", "--output"))
 
     querying = add(query, "--data")
     querying.add_argument("name", help="module and function, such as dashboard.route_summary")
@@ -142,4 +147,10 @@ def _with_store(command: ArgumentParser) -> ArgumentParser:
     place.add_argument("--root", help=OPTIONS["--root"])
     place.add_argument("--database", help="the catalog database that holds the tables")
     command.add_argument("--format", default="parquet", help="the format of catalog tables")
+    command.add_argument("--by-date", action="store_true", help="partition Silver and Gold by date")
+    return command
+
+
+def _with_limits(command: ArgumentParser) -> ArgumentParser:
+    command.add_argument("--config", help="a settings file whose limits replace the usual ones")
     return command

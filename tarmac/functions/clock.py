@@ -9,6 +9,8 @@ from datetime import UTC, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EPOCH = datetime(1970, 1, 1)
+
 
 def utc_now() -> datetime:
     """The current UTC time, without a zone."""
@@ -39,3 +41,13 @@ def hour_start(moment: Column) -> Column:
     """The timestamp cut to its full hour."""
     midnight = moment.cast("date").cast("timestamp_ntz")
     return midnight + F.make_dt_interval(hours=F.hour(moment))
+
+
+def from_utc(moment: Column) -> Column:
+    """The ``timestamp`` that a zone-less UTC time stands for, as watermarks need it."""
+    return F.timestamp_seconds((moment - instant(EPOCH)).cast("decimal(18,6)"))
+
+
+def in_utc(moment: Column | str) -> Column:
+    """A ``timestamp`` as a zone-less UTC time."""
+    return instant(EPOCH) + F.unix_micros(moment) * F.expr("INTERVAL 1 MICROSECOND")

@@ -20,6 +20,7 @@ from tarmac.operators import checks, gold, merge
 from tarmac.operators.bronze import bronze_rows
 from tarmac.operators.silver import typed_rows, with_delay_classes
 from tarmac.schemas import ROUTE, ROUTE_DAY, ROUTE_HOUR
+from tarmac.sources import files
 from tarmac.sources.records import from_records
 from tarmac.sources.versioned import Staged, Version, VersionedTable
 
@@ -88,8 +89,9 @@ class IncrementalSilver:
 
     def adopt(self, parquet_path: str, loaded_until: datetime) -> None:
         """Start from an existing Silver table where it lies; its files are only ever read."""
-        rows = self.table.spark.read.schema(merge.STORED_SCHEMA).parquet(parquet_path).count()
-        stored = Staged(parquet_path, merge.STORED_SCHEMA)
+        spark = self.table.spark
+        rows = spark.read.schema(merge.STORED_SCHEMA).parquet(parquet_path).count()
+        stored = Staged(files.qualified(spark, parquet_path), merge.STORED_SCHEMA)
         self.table.replace(stored, watermark=str(loaded_until), rows=rows, built_at=str(utc_now()))
 
     def merge_new(self, bronze: DataFrame) -> None:

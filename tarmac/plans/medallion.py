@@ -44,8 +44,12 @@ class Medallion:
     def load_deliveries(self, files: DataFrame) -> StageResult:
         """Replace Bronze with the rows of many files, and log those that are refused."""
         refusals = refusal_records(deliveries.refused_files(files), self.clock())
-        self.store.append(self.tables.log, refusals)
-        return self.load_bronze(deliveries.delivered_reports(files), "file_id")
+        _, result = in_parallel(
+            self.store.spark,
+            lambda: self.store.append(self.tables.log, refusals),
+            lambda: self.load_bronze(deliveries.delivered_reports(files), "file_id"),
+        )
+        return result
 
     def load_silver(self, bronze: DataFrame) -> StageResult:
         """Replace Silver with the best complete record of each flight in ``bronze``."""

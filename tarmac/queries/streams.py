@@ -1,10 +1,10 @@
-"""The streaming jobs, each backfilled from a stored table in several batches with restarts."""
+"""The streaming jobs, each backfilled from a stored table in several batches with a restart."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.sources.datasets import read_flights, read_table
 from tarmac.sources.scratch import scratch_folder
-from tarmac.streaming import layers, monitors
+from tarmac.streaming import layers, monitors, volume
 from tarmac.streaming.replay import replay
 
 
@@ -34,7 +34,13 @@ def stream_provisional_anomalies(spark: SparkSession, data_dir: str) -> DataFram
 
 def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly route volume by scheduled time, with flights loaded over 48 hours late set aside."""
-    job = monitors.HourlyVolumeStream(spark, scratch_folder(spark, "stream"))
+    job = volume.HourlyVolumeStream(spark, scratch_folder(spark, "stream"))
+    return replay(job, read_flights(spark, data_dir), "bronze_loaded_at")
+
+
+def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly route volume, each hour written once when the event-time watermark has passed it."""
+    job = volume.ClosedHourStream(spark, scratch_folder(spark, "stream"))
     return replay(job, read_flights(spark, data_dir), "bronze_loaded_at")
 
 

@@ -20,12 +20,21 @@ JOIN (SELECT flight_id, count(*) AS reports FROM reports GROUP BY flight_id) USI
 
 STREAM_GOLD_DAILY = f"{WITH_FEED} SELECT * FROM daily"
 
-STREAM_HOURLY_VOLUME = f"""
-SELECT date_trunc('hour', scheduled_dep_ts) AS hour_start, origin, dest,
-       count(*) AS scheduled_flights, sum(pax_count)::BIGINT AS passenger_throughput,
-       {count_where("delay_min > 15")} AS delayed_flights
-FROM flight_history WHERE bronze_loaded_at <= scheduled_dep_ts + INTERVAL 48 HOURS
-GROUP BY hour_start, origin, dest"""
+_HOURLY_VOLUME = f"""
+    date_trunc('hour', scheduled_dep_ts) AS hour_start, origin, dest,
+    count(*) AS scheduled_flights, sum(pax_count)::BIGINT AS passenger_throughput,
+    {count_where("delay_min > 15")} AS delayed_flights"""
+_IN_TIME = "bronze_loaded_at <= scheduled_dep_ts + INTERVAL 48 HOURS"
+
+STREAM_HOURLY_VOLUME = f"SELECT {_HOURLY_VOLUME} FROM flight_history WHERE {_IN_TIME} GROUP BY ALL"
+
+STREAM_CLOSED_HOURS = f"""
+WITH counted AS (
+    SELECT * FROM flight_history
+    WHERE {_IN_TIME} AND bronze_loaded_at >= scheduled_dep_ts - INTERVAL 24 HOURS)
+SELECT * FROM (SELECT {_HOURLY_VOLUME} FROM counted GROUP BY ALL)
+WHERE hour_start + INTERVAL 1 HOUR <= (SELECT max(scheduled_dep_ts) - INTERVAL 3 DAYS FROM counted)
+"""
 
 STREAM_QUALITY_MONITOR = f"""
 SELECT delivered_at::DATE AS delivery_date, {BLANK_RATES}, {RATES_PASS} AS passed

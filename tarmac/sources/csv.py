@@ -1,8 +1,9 @@
 """CSV files of flight reports: a header row, and every field as text."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.functions.clock import in_utc
 from tarmac.schemas import REPORT_SCHEMA
 
 # RFC 4180 quoting, with the spaces around a field kept.
@@ -57,7 +58,7 @@ def stream_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 def _with_delivery(rows: DataFrame) -> DataFrame:
     source_file = "source_file" if "source_file" in rows.columns else "_metadata.file_path"
-    delivered_at = _in_utc("_metadata.file_modification_time")
+    delivered_at = in_utc("_metadata.file_modification_time")
     return rows.withColumns({"source_file": F.col(source_file), "delivered_at": delivered_at})
 
 
@@ -65,10 +66,6 @@ def _as_deliveries(binary_files: DataFrame) -> DataFrame:
     return binary_files.select(
         F.xxhash64("path", "modificationTime").alias("file_id"),
         F.col("path").alias("file_name"),
-        _in_utc("modificationTime").alias("delivered_at"),
+        in_utc("modificationTime").alias("delivered_at"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
     )
-
-
-def _in_utc(moment: str) -> Column:
-    return F.expr(f"timestamp_ntz '1970-01-01' + unix_micros({moment}) * INTERVAL 1 MICROSECOND")

@@ -8,10 +8,10 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from its root, so that it means the same in any job."""
     file_system, location = _resolve(spark, path)
-    return file_system.exists(location)
+    return file_system.makeQualified(location).toString()
 
 
 def count_matching(spark: SparkSession, folder: str, pattern: str) -> int:

@@ -12,9 +12,14 @@ TABLE_NAME = re.compile(r"\w[\w.-]*")
 
 
 class TableStore(Protocol):
-    """Tables by name."""
+    """Tables by name.
+
+    With ``by_date``, Silver and Gold get one folder per ``flight_date``, so that a report on some
+    dates reads only those. That pays off once a day fills several files.
+    """
 
     spark: SparkSession
+    by_date: bool
 
     def exists(self, name: str) -> bool:
         """Whether the table has been written."""
@@ -42,6 +47,7 @@ class FolderStore:
 
     spark: SparkSession
     root: str
+    by_date: bool = False
 
     def exists(self, name: str) -> bool:
         return bool(self._table(name).latest().folders)
@@ -51,7 +57,7 @@ class FolderStore:
 
     def replace(self, name: str, rows: DataFrame) -> None:
         table = self._table(name)
-        table.replace(table.stage(rows))
+        table.replace(table.stage(rows, _partition_columns(self, rows)))
 
     def append(self, name: str, rows: DataFrame) -> None:
         table = self._table(name)
@@ -68,6 +74,7 @@ class CatalogStore:
     spark: SparkSession
     database: str = "default"
     table_format: str = "parquet"
+    by_date: bool = False
 
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self._qualified(name))
@@ -77,10 +84,15 @@ class CatalogStore:
 
     def replace(self, name: str, rows: DataFrame) -> None:
         writer = rows.write.format(self.table_format).option("overwriteSchema", "true")
-        writer.saveAsTable(self._qualified(name), mode="overwrite")
+        layout = _partition_columns(self, rows) or None
+        writer.saveAsTable(self._qualified(name), mode="overwrite", partitionBy=layout)
 
     def append(self, name: str, rows: DataFrame) -> None:
         rows.write.format(self.table_format).saveAsTable(self._qualified(name), mode="append")
 
     def _qualified(self, name: str) -> str:
         return name if "." in name else f"{self.database}.{name}"
+
+
+def _partition_columns(store: TableStore, rows: DataFrame) -> list[str]:
+    return ["flight_date"] if store.by_date and "flight_date" in rows.columns else []

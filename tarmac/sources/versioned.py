@@ -96,12 +96,16 @@ class VersionedTable:
         """Only the rows that these versions added."""
         return self._scan(versions[-1], *(version.added for version in versions))
 
-    def stage(self, rows: DataFrame) -> Staged:
+    def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Staged:
         """Write rows to a new folder of the table, where no reader sees them yet."""
-        folder = f"{self.path}/data/{uuid.uuid4().hex}"
-        rows.write.parquet(folder)
+        folder = f"data/{uuid.uuid4().hex}"
+        rows.write.parquet(self.location(folder), partitionBy=list(partition_by) or None)
         return Staged(folder, ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes))
 
+    def location(self, folder: str) -> str:
+        """Where one of a version's folders is. The table's own are named relative to its path."""
+        return folder if ":/" in folder else f"{self.path}/{folder}"
+
     def replace(self, staged: Staged, **state: Any) -> Version:
         """Make the staged rows the whole table, and update its state."""
         return self._commit(self.latest(), [staged.folder], None, staged.schema, state)
@@ -143,7 +147,7 @@ class VersionedTable:
     def _scan(self, version: Version, *folders: str) -> DataFrame:
         if not folders:
             raise FileNotFoundError(f"Nothing has been committed to {self.path}")
-        return self.spark.read.schema(version.schema).parquet(*folders)
+        return self.spark.read.schema(version.schema).parquet(*map(self.location, folders))
 
     def _layers(self, version: Version) -> list[DataFrame]:
         return [

@@ -85,6 +85,16 @@ def add_once(table: VersionedTable, batch_id: int, rows: DataFrame) -> None:
         table.add(table.stage(rows), batch_id=batch_id)
 
 
+def add_state_once(table: VersionedTable, batch_id: int, rows: DataFrame) -> None:
+    """Like ``add_once``, for the output of a streaming aggregation.
+
+    Such a batch must be computed even if the table has it, or Spark would not save its state.
+    """
+    staged = table.stage(rows)
+    if lacks_batch(table, batch_id):
+        table.add(staged, batch_id=batch_id)
+
+
 def fold_once(
     table: VersionedTable,
     batch_id: int,

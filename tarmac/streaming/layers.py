@@ -1,6 +1,5 @@
 """Bronze, Silver and the daily Gold table, kept current from a stream."""
 
-from datetime import timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -8,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tarmac.config import DEFAULT_TABLES
 from tarmac.functions.clock import utc_now
+from tarmac.functions.flights import ALLOWED_LATENESS
 from tarmac.operators import alerts, deliveries, gold
 from tarmac.operators.bronze import bronze_rows
 from tarmac.plans.incremental_tables import IncrementalGold, IncrementalSilver
@@ -18,9 +18,6 @@ from tarmac.sources.stores import table_folder
 from tarmac.sources.versioned import VersionedTable
 from tarmac.streaming.job import StreamJob, add_once, lacks_batch
 
-# How long after its scheduled departure a report is still expected to arrive.
-ALLOWED_LATENESS = timedelta(hours=48)
-
 
 class BronzeStream(StreamJob):
     """Appends delivered CSV files to Bronze, each once, and keeps a ledger of all deliveries."""
@@ -48,7 +45,7 @@ class BronzeStream(StreamJob):
 
         now = utc_now()
         refused = outcomes.where(F.col("outcome") == deliveries.REFUSED)
-        new = batch.join(outcomes.where(F.col("outcome") == deliveries.LOADED), "file_id", "semi")
+        new = batch.join(outcomes.where(F.col("outcome") != deliveries.LOADED), "file_id", "anti")
         rows = bronze_rows(deliveries.delivered_reports(new), now, "file_id")
         in_parallel(
             self.spark,

@@ -1,67 +1,19 @@
-"""Running figures and alerts from a stream: volume, quality, delays and disruptions."""
+"""Running checks and alerts from a stream: quality, delays and disruptions."""
 
-from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tarmac.functions.clock import hour_start, instant
-from tarmac.functions.flights import has_id, is_delayed, is_operated
-from tarmac.functions.stats import sums
+from tarmac.functions.flights import has_id, is_operated
 from tarmac.operators import checks, gold, sessions
 from tarmac.operators.scores import MIN_SAMPLE
 from tarmac.operators.silver import typed_rows
-from tarmac.schemas import BRONZE_SCHEMA, KEY_COLUMNS, ROUTE, SILVER_SCHEMA
-from tarmac.session import in_parallel, session_setting
+from tarmac.schemas import BRONZE_SCHEMA, KEY_COLUMNS, ROUTE
+from tarmac.session import session_setting
 from tarmac.sources.versioned import VersionedTable
-from tarmac.streaming.job import StreamJob, add_once, fold_once
-from tarmac.streaming.layers import ALLOWED_LATENESS
-
-
-class HourlyVolumeStream(StreamJob):
-    """Route volume per scheduled hour. Late and unscheduled flights go to a side table.
-
-    A flight is late by its own load time, not by a watermark, so whether it counts does not depend
-    on which flights share its batch.
-    """
-
-    schema = SILVER_SCHEMA
-
-    @cached_property
-    def hours(self) -> VersionedTable:
-        return self.table("hourly_volume", key=("hour_start", *ROUTE))
-
-    @cached_property
-    def set_aside(self) -> VersionedTable:
-        return self.table("flights_set_aside")
-
-    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        deadline = F.col("scheduled_dep_ts") + F.lit(ALLOWED_LATENESS)
-        in_time = (F.col("bronze_loaded_at") <= deadline).eqNullSafe(True)
-        volumes = {
-            "scheduled_flights": F.lit(1),
-            "passenger_throughput": F.col("pax_count"),
-            "delayed_flights": is_delayed(self.limits.on_time_delay_threshold_minutes).cast("int"),
-        }
-        counted = batch.where(in_time).select(
-            hour_start(F.col("scheduled_dep_ts")).alias("hour_start"),
-            *ROUTE,
-            *(volume.alias(name) for name, volume in volumes.items()),
-        )
-
-        def count_hours() -> None:
-            earliest = counted.agg(F.min("hour_start")).first()[0] or datetime.max
-            still_open = F.col("hour_start") >= instant(earliest)
-            fold_once(self.hours, batch_id, counted, *sums(*volumes), within=still_open)
-
-        left_out = batch.where(~in_time)
-        in_parallel(self.spark, count_hours, lambda: add_once(self.set_aside, batch_id, left_out))
-
-    def result(self) -> DataFrame:
-        """Every hour so far, those that may still grow included."""
-        return self.hours.read()
+from tarmac.streaming.job import StreamJob, add_once, add_state_once, fold_once
 
 
 class QualityMonitorStream(StreamJob):
@@ -91,9 +43,7 @@ class QualityMonitorStream(StreamJob):
         )
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Even a batch that is delivered again must be computed, or its state would not be saved.
-        # Its rows are the days' new totals, so upserting them twice is harmless.
-        self.days.add(self.days.stage(batch))
+        add_state_once(self.days, batch_id, batch)
 
     def result(self) -> DataFrame:
         """One row per delivery day so far."""

@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 
 from tarmac.sources import csv, files, scratch
-from tarmac.sources.stores import FolderStore
+from tarmac.sources.stores import CatalogStore, FolderStore
 from tarmac.sources.versioned import VersionedTable
 from tests.support import NOON, csv_text, frame, report, values
 
@@ -46,7 +46,7 @@ def test_an_upsert_replaces_all_rows_of_its_keys_null_included(spark, tmp_path):
 
     table.compact()
     [folder] = table.latest().folders
-    assert values(spark.read.parquet(folder), "key", "n") == expected
+    assert values(spark.read.parquet(table.location(folder)), "key", "n") == expected
 
 
 def test_a_failed_write_leaves_the_table_and_its_neighbours_as_they_were(spark, tmp_path):
@@ -62,6 +62,23 @@ def test_a_failed_write_leaves_the_table_and_its_neighbours_as_they_were(spark,
     assert (tmp_path / "flights" / "notes.txt").exists()
 
 
+def test_a_table_can_be_read_after_its_folder_has_moved(spark, tmp_path):
+    FolderStore(spark, f"{tmp_path}/before").append("log", pairs(spark, ("a", 1)))
+    (tmp_path / "before").rename(tmp_path / "after")
+    assert values(FolderStore(spark, f"{tmp_path}/after").read("log"), "n") == [1]
+
+
+def test_tables_by_date_are_read_for_the_wanted_dates_only(spark, tmp_path, capsys):
+    dates = [None, NOON.date()]
+    days = frame(spark, [{"flight_date": day, "n": 1} for day in dates], "flight_date date, n int")
+    for store in FolderStore(spark, str(tmp_path), True), CatalogStore(spark, by_date=True):
+        store.replace("days", days)
+        store.replace("undated", pairs(spark, ("a", 1)))
+        assert values(store.read("days"), "flight_date") == dates
+        store.read("days").where("flight_date = '2025-01-01'").explain()
+        assert "PartitionFilters: [isnotnull(flight_date" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("name", ["", "..", "../other", "/etc", "a/b"])
 def test_a_table_name_cannot_leave_the_root(spark, tmp_path, name):
     with pytest.raises(ValueError, match="Not a table name"):

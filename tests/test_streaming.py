@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tarmac.queries import streams, streams_sql
-from tarmac.streaming import layers, monitors
+from tarmac.streaming import layers, monitors, volume
 from tests.support import (
     NOON,
     arrow_table,
@@ -97,7 +97,7 @@ def test_the_alerts_left_standing_are_the_anomalies_of_the_whole_feed(spark, odd
 
 
 def test_hourly_volume_sets_late_and_unscheduled_flights_aside(spark, tmp_path, deliver):
-    job = monitors.HourlyVolumeStream(spark, str(tmp_path))
+    job = volume.HourlyVolumeStream(spark, str(tmp_path))
     deadline = NOON + timedelta(hours=48)
     deliver(job, flight("first"), flight("far ahead", day=30, pax_count=None))
     deliver(
@@ -114,6 +114,19 @@ def test_hourly_volume_sets_late_and_unscheduled_flights_aside(spark, tmp_path,
     assert values(job.set_aside.read(), "flight_id") == ["late", "unscheduled"]
 
 
+def test_an_hour_closes_once_and_not_because_of_a_flight_far_ahead(spark, tmp_path, deliver):
+    job = volume.ClosedHourStream(spark, str(tmp_path))
+    deliver(job, flight("first"), flight("far ahead", day=30))
+    assert job.result().isEmpty()
+    deliver(
+        job,
+        flight("just in time", bronze_loaded_at=NOON + timedelta(days=2)),
+        flight("days later", day=4, bronze_loaded_at=NOON + timedelta(days=4)),
+        stop_at=job.hours,
+    )
+    assert job.result().collect() == [(NOON, "AAA", "BBB", 2, 200, 0)]
+
+
 def test_quality_monitor_counts_a_repeated_batch_once(spark, tmp_path, deliver):
     job = monitors.QualityMonitorStream(spark, str(tmp_path))
     deliver(job, report(), report(delivered_at=NOON + timedelta(days=99)))
