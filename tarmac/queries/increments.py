@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from tarmac.config import DEFAULT_LIMITS
 from tarmac.functions.clock import instant
 from tarmac.operators import alerts, gold, merge
-from tarmac.operators.checks import QualityGateError
 from tarmac.operators.silver import flight_versions, flights_as_of, typed_rows
 from tarmac.plans.incremental import IncrementalLakehouse
 from tarmac.plans.incremental_tables import IncrementalGold, watermark
 from tarmac.queries.history import counted_flights
-from tarmac.queries.loads import STRICT_LIMITS
+from tarmac.queries.loads import STRICT_LIMITS, closed_gate_reported
 from tarmac.schemas import LOAD_TIMES
 from tarmac.sources.datasets import read_bronze, read_flights, read_table, table_path
 from tarmac.sources.records import from_records
@@ -120,15 +119,13 @@ def silver_publish_after_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     candidate = silver.rebuild(read_bronze(spark, data_dir))
     attempts = []
     for attempt, limits in enumerate([STRICT_LIMITS, DEFAULT_LIMITS], start=1):
-        failed = []
-        try:
+        with closed_gate_reported() as failed:
             IncrementalLakehouse(spark, root, limits=limits).publish_after_gate(candidate, attempt)
-        except QualityGateError as error:
-            failed = sorted(check.check_name for check in error.failed)
+        names = sorted(check.check_name for check in failed)
         attempts.append(
             silver.flights().agg(
                 F.lit(attempt).alias("attempt"),
-                F.lit(", ".join(failed)).alias("failed_checks"),
+                F.lit(", ".join(names)).alias("failed_checks"),
                 F.lit(not failed).alias("published"),
                 F.count("*").alias("table_rows"),
                 F.min("flight_date").alias("first_date"),

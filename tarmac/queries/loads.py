@@ -1,7 +1,8 @@
 """Full loads: each layer on its own, whole runs, and the settings that drive them."""
 
+import logging
 from collections.abc import Iterator
-from contextlib import contextmanager, suppress
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import datetime
 
@@ -13,10 +14,9 @@ from tarmac.operators import checks
 from tarmac.operators.checks import Check, QualityGateError
 from tarmac.operators.silver import typed_rows
 from tarmac.plans.medallion import Medallion, run_into_folders, run_medallion
-from tarmac.plans.run_log import StageResult
 from tarmac.schemas import LOAD_TIMES, TYPED_COLUMNS
 from tarmac.sources import files
-from tarmac.sources.csv import MULTI_LINE, write_csv
+from tarmac.sources.csv import write_csv
 from tarmac.sources.datasets import read_bronze, read_flights, read_source, read_table
 from tarmac.sources.records import from_records
 from tarmac.sources.scratch import passing_folder, scratch_folder
@@ -31,15 +31,16 @@ STRICT_LIMITS = Limits(min_silver_to_bronze_row_ratio=0.99)
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the feed, delivered as CSV, in Bronze with its text unchanged; returns that table."""
     medallion = _new_medallion(spark)
-    with feed_as_csv(spark, data_dir) as config:
-        _log(medallion, medallion.load_bronze(config.read_source(spark)))
+    with feed_as_csv(spark, data_dir) as config, closed_gate_reported():
+        medallion.gate(medallion.load_bronze(config.read_source(spark)))
     return _written(medallion, medallion.tables.bronze)
 
 
 def bronze_ingest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land many CSV files in Bronze, each by its own header, and log those that lack a column."""
     medallion = _new_medallion(spark)
-    _log(medallion, medallion.load_deliveries(read_table(spark, data_dir, "flight_files")))
+    with closed_gate_reported():
+        medallion.gate(medallion.load_deliveries(read_table(spark, data_dir, "flight_files")))
     return _written(medallion, medallion.tables.bronze)
 
 
@@ -51,14 +52,16 @@ def silver_typed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build Silver from the feed: one best, complete record per flight; returns that table."""
     medallion = _new_medallion(spark)
-    _log(medallion, medallion.load_silver(read_bronze(spark, data_dir)))
+    with closed_gate_reported():
+        medallion.gate(medallion.load_silver(read_bronze(spark, data_dir)))
     return _written(medallion, medallion.tables.silver)
 
 
 def gold_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build both Gold tables from stored Silver; returns the five checks that were logged."""
     medallion = replace(_new_medallion(spark), clock=lambda: HISTORY_RUN_TIME)
-    _log(medallion, medallion.load_gold(read_flights(spark, data_dir)))
+    with closed_gate_reported():
+        medallion.gate(medallion.load_gold(read_flights(spark, data_dir)))
     return medallion.store.read(medallion.tables.log).select(*Check._fields)
 
 
@@ -95,19 +98,16 @@ def medallion_resume_after_halt(spark: SparkSession, data_dir: str) -> DataFrame
 
 def lakehouse_folder_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all layers into folders and gate once at the end; returns the counts as one row."""
-    root, counts, failed = scratch_folder(spark, "lakehouse"), [], []
-    try:
-        with feed_as_csv(spark, data_dir) as source:
-            run_into_folders(spark, source.source_csv_path, root, counts.extend, **MULTI_LINE)
-    except QualityGateError as error:
-        if not counts:
-            raise
-        failed = error.failed
+    root, counts = scratch_folder(spark, "lakehouse"), []
+    with feed_as_csv(spark, data_dir) as feed, closed_gate_reported() as failed:
+        run_into_folders(spark, feed.source_csv_path, root, counts.append, **feed.source_options)
+    if not counts:
+        raise QualityGateError(failed)
     schema = (
         "bronze_rows bigint, silver_rows bigint, gold_daily_rows bigint, "
         "gold_hourly_rows bigint, anomalies bigint, failed_checks bigint"
     )
-    return from_records(spark, [(*counts, len(failed))], schema)
+    return from_records(spark, [(*counts[0], len(failed))], schema)
 
 
 def config_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,18 +119,24 @@ def config_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_as_csv(spark: SparkSession, data_dir: str) -> Iterator[RunConfig]:
     """Export the archived feed as the CSV it was delivered in; gives settings that read it."""
     with passing_folder(spark, "feed") as folder:
-        write_csv(read_source(spark, data_dir).drop("delivered_at"), f"{folder}/csv")
-        yield RunConfig(f"{folder}/csv", source_options=MULTI_LINE)
+        path = f"{folder}/csv"
+        options = write_csv(read_source(spark, data_dir).drop("delivered_at"), path)
+        yield RunConfig(path, source_options=options)
 
 
-def _new_medallion(spark: SparkSession) -> Medallion:
-    return Medallion(FolderStore(spark, scratch_folder(spark, "lakehouse")))
+@contextmanager
+def closed_gate_reported() -> Iterator[list[Check]]:
+    """Let a query go on after a closed gate. The failed checks are listed, with a warning."""
+    failed = []
+    try:
+        yield failed
+    except QualityGateError as error:
+        logging.getLogger(__name__).warning("%s", error)
+        failed.extend(error.failed)
 
 
-def _log(medallion: Medallion, result: StageResult) -> None:
-    """Pass a stage's gate. These jobs return what was written even if the gate closes."""
-    with suppress(QualityGateError):
-        medallion.gate(result)
+def _new_medallion(spark: SparkSession) -> Medallion:
+    return Medallion(FolderStore(spark, scratch_folder(spark, "lakehouse")))
 
 
 def _written(medallion: Medallion, table: str) -> DataFrame:
@@ -140,7 +146,7 @@ def _written(medallion: Medallion, table: str) -> DataFrame:
 def _attempt(store: FolderStore, config: RunConfig, file_name: str, resume: bool = False) -> None:
     path = f"{store.root}/{file_name}"
     files.create_text(store.spark, path, config.to_json())
-    with suppress(QualityGateError):
+    with closed_gate_reported():
         run_medallion(store, path, resume)
 
 

@@ -1,6 +1,6 @@
 """CSV files of flight reports: a header row, and every field as text."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.clock import in_utc
@@ -16,8 +16,8 @@ DIALECT = {
 # A file whose header is not the expected one fails the read rather than filling the wrong columns.
 READING = {**DIALECT, "enforceSchema": "false"}
 
-# Reader options for the output of ``write_csv``, whose quoted fields may hold line breaks. Spark
-# can't split such a file between tasks, which is why ``write_csv`` limits the size of its files.
+# Reader options for files whose quoted fields hold line breaks. Spark can't split such a file
+# between tasks, which is why ``write_csv`` limits the size of its files.
 MULTI_LINE = {"multiLine": "true", "lineSep": "\n"}
 ROWS_PER_FILE = 1_000_000
 
@@ -40,9 +40,13 @@ def stream_csv(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     return _with_delivery(reader.csv(folder))
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Export rows to a new folder so that ``read_csv`` with ``MULTI_LINE`` gets the text back."""
-    rows.write.options(**DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+def write_csv(rows: DataFrame, path: str) -> dict[str, str]:
+    """Export rows to a new folder; returns the options with which ``read_csv`` gets them back."""
+    text, observation = F.concat_ws("", *rows.columns), Observation()
+    line_breaks = F.count_if(text.contains("\n") | text.contains("\r")).alias("line_breaks")
+    writer = rows.observe(observation, line_breaks).write
+    writer.options(**DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    return MULTI_LINE if observation.get["line_breaks"] else {}
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,6 +25,16 @@ def test_a_csv_row_knows_its_file_and_when_that_landed(spark, tmp_path):
     assert found == [(f"file:{path}", NOON)]
 
 
+@pytest.mark.parametrize("line_breaks", [[], ["a\nb", "a\r\nb", "\r"]])
+def test_exported_text_is_read_back_exactly(spark, tmp_path, line_breaks):
+    # Made-up fields with every character that means something to a CSV parser.
+    texts = [None, " ", " a ", "#a", 'a,"b"', '"', '""', "\\", "\0", "\ufeffa", *line_breaks]
+    rows = pairs(spark, *((text, number) for number, text in enumerate(texts)))
+    options = csv.write_csv(rows, f"{tmp_path}/csv")
+    found = values(csv.read_csv(spark, f"{tmp_path}/csv", **options), "key")
+    assert (found, bool(options)) == (values(rows, "key"), bool(line_breaks))
+
+
 def test_csv_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
     (tmp_path / "a.csv").write_text("origin,dest\nAAA,BBB\n")
     (tmp_path / "b.csv").write_text("dest,origin\nBBB,AAA\n")
