@@ -1,12 +1,15 @@
 """The command line, started by ``python -m tarmac`` or ``spark-submit tarmac/__main__.py``."""
 
+import pkgutil
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from importlib import import_module
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
+from tarmac import queries
 from tarmac.config import DEFAULT_LIMITS, InvalidConfigError, Limits, load_config
 from tarmac.operators.checks import QualityGateError
 from tarmac.plans.dashboard import build_dashboard_model
@@ -71,7 +74,14 @@ def increment(spark: SparkSession, options: Namespace) -> None:
     """Take the files that have landed since the last run through all layers."""
     config = load_config(spark, options.config)
     lakehouse = IncrementalLakehouse(spark, options.root, config.tables, config.limits)
-    print(lakehouse.run(config.read_source(spark)))
+    try:
+        source = config.read_source(spark)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        print("The source folder holds no files")
+    else:
+        print(lakehouse.run(source))
     if options.compact:
         lakehouse.compact()
 
@@ -91,14 +101,21 @@ def dashboard(spark: SparkSession, options: Namespace) -> None:
 
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run one of the functions in tarmac.queries, and show or store its result."""
-    module, _, name = options.name.rpartition(".")
-    result = getattr(import_module(f"tarmac.queries.{module}"), name)(spark, options.data)
+    result = options.name(spark, options.data)
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show(truncate=False)
 
 
+def _query_named(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    for found in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
+        function = getattr(import_module(found.name), name, None)
+        if getattr(function, "__module__", None) == found.name:
+            return function
+    raise ArgumentTypeError(f"there is no query called {name!r}")
+
+
 def _limits(spark: SparkSession, options: Namespace) -> Limits:
     return load_config(spark, options.config).limits if options.config else DEFAULT_LIMITS
 
@@ -137,7 +154,7 @@ def _parser() -> ArgumentParser:
     _with_limits(add(dashboard, "--input", "--output"))
 
     querying = add(query, "--data")
-    querying.add_argument("name", help="module and function, such as dashboard.route_summary")
+    querying.add_argument("name", type=_query_named, help="such as route_summary")
     querying.add_argument("--output", help="a new folder for the result as Parquet")
     return parser
 

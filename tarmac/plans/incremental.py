@@ -95,8 +95,8 @@ class IncrementalLakehouse:
         self.silver.table.replace(candidate.staged, **candidate.state)
 
     def compact(self) -> None:
-        """Fold the upserts so far into Silver and Gold. Do this now and then, between runs."""
-        tables = (self.silver.table, self.daily.table, self.hourly.table)
+        """Rewrite Silver, Gold and the log as one folder each. Do it at times, between runs."""
+        tables = (self.silver.table, self.daily.table, self.hourly.table, self.log)
         in_parallel(self._spark, *(table.compact for table in tables))
 
     def _require_columns(self, source: DataFrame) -> None:

@@ -50,6 +50,7 @@ class IncrementalBronze:
         measured = {checks.REQUIRED_COLUMNS: 0, **observation.get}
         self.table.add(
             staged,
+            onto=before,
             watermark=measured.pop("watermark"),
             rows=before.state.get("rows", 0) + measured[checks.BRONZE_ROWS],
             loaded_at=str(loaded_at),
@@ -103,8 +104,9 @@ class IncrementalSilver:
 
     def merge(self, bronze: DataFrame, **progress: Any) -> None:
         """Upsert Bronze rows. The watermark and the caller's ``progress`` commit with them."""
-        candidate = self._prepare(bronze, self.table.latest())
-        self.table.add(candidate.staged, **candidate.state, **progress)
+        before = self.table.latest()
+        candidate = self._prepare(bronze, before)
+        self.table.add(candidate.staged, onto=before, **candidate.state, **progress)
 
     def rebuild(self, bronze: DataFrame) -> SilverCandidate:
         """Write a whole new Silver table beside the published one; see ``publish_after_gate``."""
@@ -179,15 +181,24 @@ class IncrementalGold:
         return self.table.latest().state["totals"]
 
     def refresh(self) -> Version:
-        """Catch up with Silver. It is rebuilt only the first time and if Silver was replaced."""
+        """Catch up with Silver. It is rebuilt only if Silver was replaced or a limit changed."""
         current = self.table.latest()
+        silver = self.silver.table.latest()
+        if silver.number > 0 and self._basis(silver) != current.state.get("basis"):
+            return self._rebuild(silver)
         pending = self.silver.table.versions_after(current.state.get("silver_version", 0))
-        if pending and pending[-1].state["built_at"] != current.state.get("built_at"):
-            return self._rebuild(pending[-1])
         if merges := [version for version in pending if version.added]:
             return self._apply(merges, current)
         return current
 
+    def _basis(self, silver: Version) -> dict[str, Any]:
+        """What must stay the same for changes to be added to the stored rows."""
+        return {
+            "silver_built_at": silver.state["built_at"],
+            "on_time_minutes": self.silver.limits.on_time_delay_threshold_minutes,
+            "z_score_threshold": self.silver.limits.z_score_threshold,
+        }
+
     def _rebuild(self, silver: Version) -> Version:
         counted = gold.contributions(self.silver.flights(silver), self.silver.limits)
         nothing_before = {f"was_{name}": F.lit(0) for name in self.tallies()}
@@ -204,7 +215,7 @@ class IncrementalGold:
         changes_of_key = F.count("changes").over(Window.partitionBy(*self.table.key))
         touched = summed.withColumn("changes", changes_of_key).where(F.col("changes") > 0)
         staged, state = self._stage(touched.drop("changes"), merges[-1], current.state["totals"])
-        return self.table.add(staged, **state)
+        return self.table.add(staged, onto=current, **state)
 
     def _stage(
         self, counters: DataFrame, silver: Version, totals: dict[str, int]
@@ -221,7 +232,7 @@ class IncrementalGold:
         staged = self.table.stage(stamped)
         return staged, {
             "silver_version": silver.number,
-            "built_at": silver.state["built_at"],
+            "basis": self._basis(silver),
             "totals": {name: totals.get(name, 0) + more for name, more in observation.get.items()},
         }
 

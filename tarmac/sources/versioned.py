@@ -110,9 +110,13 @@ class VersionedTable:
         """Make the staged rows the whole table, and update its state."""
         return self._commit(self.latest(), [staged.folder], None, staged.schema, state)
 
-    def add(self, staged: Staged, **state: Any) -> Version:
-        """Append or upsert the staged rows, and update the table's state."""
-        previous = self.latest()
+    def add(self, staged: Staged, onto: Version | None = None, **state: Any) -> Version:
+        """Append or upsert the staged rows, and update the table's state.
+
+        ``onto`` is the version that the rows were worked out from. If an overlapping run has
+        committed since then, ``FileExistsError`` is raised instead of doing its work twice.
+        """
+        previous = onto or self.latest()
         oldest, *later = *previous.folders, staged.folder
         if self.key and len(later) > self.max_upserts:
             changes = self.read(Version(folders=later, schema=staged.schema, key=self.key))

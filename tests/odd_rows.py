@@ -1,7 +1,6 @@
 """A small data set full of ties, repeats, nulls, extreme numbers and garbled text.
 
-All of it, the corrupted text included, is made up for the tests. Values are drawn from short
-lists, so that many reports tie and many selections match.
+Values are drawn from short lists, so that many reports tie and many selections match.
 """
 
 import json
@@ -17,6 +16,7 @@ from tarmac.schemas import REPORT_COLUMNS
 AIRPORTS = ["AAA", "BBB", "CCC", "DDD", "EEE", "É\tE", "Ｚ", "𝐀"]
 STATUSES = ["ON_TIME"] * 5 + ["DELAYED"] * 3 + ["CANCELLED", "DIVERTED", "", None]
 BLANKS = [None, "", "  "]
+# The corrupted values from here on are made up for the tests.
 ODD_TEXT = ['a,"b"', "two\nlines", "cr\r\nlf", "\t", "\u00a0AAA", "#x", "\\", "null", '"', "\\N"]
 ODD_NUMBERS = "12.7 -12.7 +005 -0.5 7. .5 1e1 12,5 n/a １２ 2147483647 2147483648 -2147483648".split()
 ODD_TIMES = [

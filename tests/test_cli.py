@@ -37,6 +37,13 @@ def test_each_increment_takes_only_the_new_files(tarmac, inbox, tmp_path, capsys
     assert "rows_appended=1, silver_rows=3" in capsys.readouterr().out
 
 
+def test_an_increment_without_files_does_nothing(tarmac, tmp_path):
+    empty, root = tmp_path / "empty", tmp_path / "tables"
+    empty.mkdir()
+    assert tarmac("increment", "--config", write_settings(empty), "--root", root) == 0
+    assert not root.exists()
+
+
 def test_a_stream_follows_a_folder_of_csv_files(spark, tarmac, inbox, tmp_path):
     command = ["stream", "silver", "--input", inbox, "--root", tmp_path]
     assert tarmac(*command) == 0
@@ -47,6 +54,7 @@ def test_a_stream_follows_a_folder_of_csv_files(spark, tarmac, inbox, tmp_path):
 
 
 def test_a_stream_of_deliveries_refuses_unreadable_files(spark, tarmac, inbox, tmp_path):
+    # Bytes that are not UTF-8, made up for the test.
     (inbox / "second.csv").write_bytes(b"\xff\xfe")
     assert tarmac("stream", "bronze", "--input", inbox, "--root", tmp_path) == 0
     outcomes = layers.BronzeStream(spark, str(tmp_path)).result()
@@ -54,6 +62,12 @@ def test_a_stream_of_deliveries_refuses_unreadable_files(spark, tarmac, inbox, t
 
 
 def test_a_query_result_can_be_stored(spark, tarmac, odd_data, tmp_path):
-    name, output = "dashboard.top_delay_routes", tmp_path / "routes"
-    assert tarmac("query", name, "--data", odd_data, "--output", output) == 0
+    output = tmp_path / "routes"
+    assert tarmac("query", "top_delay_routes", "--data", odd_data, "--output", output) == 0
     assert values(spark.read.parquet(str(output)), "delay_rank") == list(range(1, 11))
+
+
+def test_an_unknown_query_is_a_usage_error(tarmac, capsys):
+    with pytest.raises(SystemExit):
+        tarmac("query", "best_routes", "--data", "anywhere")
+    assert "no query called 'best_routes'" in capsys.readouterr().err

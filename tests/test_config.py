@@ -24,6 +24,7 @@ def test_every_faulty_setting_is_named(spark, tmp_path):
         load_config(spark, str(path))
 
 
+# The broken documents are made up for the test.
 @pytest.mark.parametrize("text", ["", "[]", '{"source_csv_path": "in'])
 def test_a_file_that_is_no_json_object_is_refused(spark, tmp_path, text):
     path = tmp_path / "settings.json"

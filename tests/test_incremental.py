@@ -103,6 +103,13 @@ def test_a_refresh_writes_only_the_touched_routes(spark, lakehouse):
         assert layer.refresh() == latest
 
 
+def test_gold_is_rebuilt_when_the_on_time_limit_changes(spark, lakehouse, tmp_path):
+    lakehouse.silver.merge(bronze_frame(spark, [report(delay_min="20")]))
+    lenient = Limits(on_time_delay_threshold_minutes=30)
+    tables = [lakehouse.daily, IncrementalLakehouse(spark, str(tmp_path), limits=lenient).daily]
+    assert [daily.rows(daily.refresh()).first().on_time_flights for daily in tables] == [0, 1]
+
+
 def test_a_source_that_lacks_a_column_is_logged_and_not_loaded(spark, lakehouse):
     with pytest.raises(QualityGateError):
         lakehouse.run(feed(spark, report()).drop("origin"))

@@ -1,4 +1,4 @@
-"""Typing raw reports and choosing each flight's best record. The garbled fields are made up."""
+"""Typing raw reports and choosing each flight's best record."""
 
 from datetime import datetime, timedelta
 
@@ -10,6 +10,7 @@ from tarmac.schemas import TYPED_COLUMNS
 from tarmac.sources.datasets import read_bronze
 from tests.support import NOON, assert_same_rows, bronze_frame, report, values
 
+# Garbled fields, made up for the tests, with what they are read as.
 NUMBERS = {
     "12.7": 12,
     "-12.7": -12,

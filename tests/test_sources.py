@@ -25,6 +25,14 @@ def test_a_csv_row_knows_its_file_and_when_that_landed(spark, tmp_path):
     assert found == [(f"file:{path}", NOON)]
 
 
+def test_files_from_before_a_watermark_are_not_opened(spark, tmp_path):
+    (tmp_path / "new.csv").write_text(csv_text(report()))
+    (tmp_path / "old.csv").write_text("another,header\n1,2\n")
+    os.utime(tmp_path / "old.csv", (0, 0))
+    new = csv.read_csv(spark, str(tmp_path)).where("delivered_at > timestamp_ntz '2000-01-01'")
+    assert values(new, "flight_id") == ["F1"]
+
+
 @pytest.mark.parametrize("line_breaks", [[], ["a\nb", "a\r\nb", "\r"]])
 def test_exported_text_is_read_back_exactly(spark, tmp_path, line_breaks):
     # Made-up fields with every character that means something to a CSV parser.
@@ -59,6 +67,15 @@ def test_an_upsert_replaces_all_rows_of_its_keys_null_included(spark, tmp_path):
     assert values(spark.read.parquet(table.location(folder)), "key", "n") == expected
 
 
+def test_of_two_overlapping_runs_only_the_first_commits(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    start, staged = table.latest(), table.stage(pairs(spark, ("a", 1)))
+    table.add(staged, onto=start, run="first")
+    with pytest.raises(FileExistsError):
+        table.add(staged, onto=start, run="second")
+    assert (table.read().count(), table.latest().state) == (1, {"run": "first"})
+
+
 def test_a_failed_write_leaves_the_table_and_its_neighbours_as_they_were(spark, tmp_path):
     store = FolderStore(spark, str(tmp_path))
     store.replace("flights", pairs(spark, ("a", 1)))
