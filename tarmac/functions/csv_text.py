@@ -19,18 +19,18 @@ def header_line(content: Column) -> Column:
 
 def body_lines(content: Column) -> Column:
     """The lines after the header, blank ones included, without their LF or CRLF."""
-    return F.split(F.regexp_replace(content, PREAMBLE + r"[^\n]*+", ""), r"\r?\n")
+    body = F.regexp_replace(content, PREAMBLE + r"[^\n]*+", "")
+    return F.split(F.replace(body, F.lit("\r\n"), F.lit("\n")), "\n")
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line. Quotes around a field protect its commas and are removed."""
-    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD))
-    return F.when(line.contains('"'), F.transform(quoted_fields, _unquote)).otherwise(
-        F.split(line, ",")
-    )
+    """The fields of a line. Quotes around a field protect its commas; see ``unquote``."""
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD))
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
-def _unquote(field: Column) -> Column:
+def unquote(field: Column) -> Column:
+    """A field without the quotes around it, if it has any."""
     is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
     inner = F.substring(field, 2, F.length(field) - 2)
     return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

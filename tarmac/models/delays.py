@@ -8,6 +8,7 @@ Fitting takes one pre-aggregated pass over the flights.
 
 from dataclasses import dataclass
 from datetime import datetime
+from typing import Self
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -32,7 +33,7 @@ class DelayModel:
     effects: DataFrame
 
     @classmethod
-    def fit(cls, flights: DataFrame, target: Column, default: float) -> "DelayModel":
+    def fit(cls, flights: DataFrame, target: Column, default: float) -> Self:
         """Learn ``target`` from flights with a scheduled time; ``default`` if there are none."""
         grouped = flights.groupBy(*ROUTE, _hour_of_week().alias("slot"))
         cells = materialize(

@@ -1,51 +1,54 @@
 """Route-days that are unusual in delay, cancellations and passenger load taken together.
 
-Each of the three is first scored against the route's own history. The model then learns how those
-scores vary together across the network, and measures a day by its Mahalanobis distance, which
-also exposes a combination that is rare although none of its parts is.
+Each of the three is first scored against the route's own history, on a scale on which ordinary
+days are about standard normal. The model then learns how those scores vary together across the
+network, and measures a day by its Mahalanobis distance, which also exposes a combination that is
+rare although none of its parts is.
 """
 
 from dataclasses import dataclass
 from itertools import product
+from typing import Self
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.functions.flights import ON_TIME_MINUTES
 from tarmac.functions.stats import ratio
 from tarmac.operators import gold
 from tarmac.operators.scores import MIN_SAMPLE
 from tarmac.schemas import ROUTE, ROUTE_DAY
 from tarmac.sources.scratch import materialize
 
-# Each factor is an amount per flight: the counter that holds it, and the flights it comes from.
-FACTORS = {
-    "delay": ("delay_minutes", "operated_flights"),
-    "cancellation": ("cancelled_flights", "scheduled_flights"),
-    "passenger": ("passengers", "flights_with_passengers"),
-}
+FACTORS = ("delay", "cancellation", "passenger")
 SCORES = [f"{factor}_score" for factor in FACTORS]
 # The distance that one in a thousand draws from a three-dimensional normal distribution exceeds.
 RARE_DISTANCE = 4.03
-# Added to each variance, so that a factor that never varies can't make the covariance singular.
-VARIANCE_FLOOR = 0.01
+# Added to each variance, so that scores that move in step can't make the covariance singular.
+RIDGE = 0.01
 
 
 @dataclass(frozen=True)
 class NormalDay:
-    """The centre and inverse covariance of the scores of ordinary route-days."""
+    """The centre and inverse covariance of the scores of route-days."""
 
     centre: np.ndarray
     precision: np.ndarray
 
     @classmethod
-    def fit(cls, scored: DataFrame) -> "NormalDay":
-        """Learn from all rows in one aggregate."""
+    def fit(cls, scored: DataFrame) -> Self:
+        """Learn from all rows in one aggregate.
+
+        No variance counts as less than 1. Most days have no cancellation at all, and so little
+        spread would make every single one look extreme.
+        """
         means = [F.avg(score) for score in SCORES]
         covariances = [F.covar_pop(*pair) for pair in product(SCORES, repeat=2)]
         moments = np.array([value or 0.0 for value in scored.agg(*means, *covariances).first()])
         size = len(SCORES)
-        covariance = moments[size:].reshape(size, size) + VARIANCE_FLOOR * np.eye(size)
+        covariance = moments[size:].reshape(size, size)
+        np.fill_diagonal(covariance, covariance.diagonal().clip(min=1) + RIDGE)
         return cls(moments[:size], np.linalg.inv(covariance))
 
     def distance(self) -> Column:
@@ -55,40 +58,41 @@ class NormalDay:
         return F.sqrt(F.abs(sum(left * right * weight for (left, right), weight in terms)))
 
 
-def route_day_outliers(days: DataFrame, max_share: float = 0.01) -> DataFrame:
+def route_day_outliers(days: DataFrame, min_distance: float = RARE_DISTANCE) -> DataFrame:
     """Score the dated rows of ``gold.route_days`` on routes with enough days to compare.
 
-    The model is fitted twice, the second time without the days that the first found rare, so that
-    outliers don't widen their own yardstick. A day ``is_outlier`` if it is rare under that model
-    and among about the furthest ``max_share`` of days. ``main_factor`` has its greatest score.
+    ``outlier_score`` is a day's distance, and ``main_factor`` names its greatest score.
     """
     scored = materialize(_factor_scores(days), "factor-scores")
-    rough = NormalDay.fit(scored)
-    model = NormalDay.fit(scored.where(rough.distance() <= RARE_DISTANCE))
-    measured = scored.withColumn("outlier_score", model.distance())
-    tail_start = measured.approxQuantile("outlier_score", [1 - max_share], max_share / 100)
-    strongest = F.greatest(
-        *(
-            F.struct(F.abs(score).alias("size"), F.lit(factor).alias("factor"))
-            for factor, score in zip(FACTORS, SCORES)
-        )
+    sizes = [
+        F.struct(F.abs(score).alias("size"), F.lit(factor).alias("factor"))
+        for factor, score in zip(FACTORS, SCORES)
+    ]
+    measured = scored.withColumn("outlier_score", NormalDay.fit(scored).distance())
+    return measured.select(
+        "*",
+        (F.col("outlier_score") >= min_distance).alias("is_outlier"),
+        F.greatest(*sizes)["factor"].alias("main_factor"),
     )
-    is_outlier = F.col("outlier_score") >= max([RARE_DISTANCE, *tail_start])
-    return measured.withColumns({"is_outlier": is_outlier, "main_factor": strongest["factor"]})
 
 
 def _factor_scores(days: DataFrame) -> DataFrame:
-    """How far each factor is from the route's usual rate, in the route's usual deviations.
+    """How far each factor is from what is usual on the route.
 
-    A difference counts with the square root of the flights behind it, so one late flight on a
-    quiet day is less remarkable than the same average on a busy one.
+    Delays have a long tail, so beyond the on-time limit they count by their logarithm.
     """
     route = Window.partitionBy(*ROUTE)
-    surprises = {}
-    for score, (amount, flights) in zip(SCORES, FACTORS.values()):
-        usual = ratio(F.sum(amount).over(route), F.sum(flights).over(route))
-        surprises[score] = (ratio(amount, flights) - usual) * F.sqrt(flights)
-    compared = gold.dated(days).withColumns({**surprises, "days": F.count("*").over(route)})
+    delay = F.signum(gold.mean_delay()) * F.log1p(F.abs(gold.mean_delay()) / ON_TIME_MINUTES)
+    load = ratio("passengers", "flights_with_passengers")
+    cancelled, scheduled = F.sum("cancelled_flights"), F.sum("scheduled_flights")
+    compared = gold.dated(days).withColumns(
+        {
+            "delay": _surprise(delay, "operated_flights"),
+            "load": _surprise(load, "flights_with_passengers"),
+            "usual_rate": (cancelled.over(route) + 1) / (scheduled.over(route) + 2),
+            "days": F.count("*").over(route),
+        }
+    )
     return compared.where(F.col("days") >= MIN_SAMPLE).select(
         *ROUTE_DAY,
         "scheduled_flights",
@@ -96,5 +100,34 @@ def _factor_scores(days: DataFrame) -> DataFrame:
         "cancellation_rate",
         "passenger_count",
         "delay_anomaly_flag",
-        *(ratio(name, F.stddev_samp(name).over(route), empty=0.0).alias(name) for name in SCORES),
+        _standardized("delay").alias("delay_score"),
+        _cancellation_score(F.col("usual_rate")).alias("cancellation_score"),
+        _standardized("load").alias("passenger_score"),
+    )
+
+
+def _surprise(per_flight: Column, flights: str) -> Column:
+    """A day's difference from the route's mean, weighted by the square root of its flights.
+
+    One late flight on a quiet day is less remarkable than the same average on a busy one.
+    """
+    route = Window.partitionBy(*ROUTE)
+    usual = ratio(F.sum(per_flight * F.col(flights)).over(route), F.sum(flights).over(route))
+    return (per_flight - usual) * F.sqrt(flights)
+
+
+def _standardized(surprise: str) -> Column:
+    """In units of the route's deviation; 0 on a route that varies only by rounding errors."""
+    deviation = F.stddev_samp(surprise).over(Window.partitionBy(*ROUTE))
+    return ratio(surprise, F.when(deviation > 1e-5, deviation), empty=0.0)
+
+
+def _cancellation_score(usual_rate: Column) -> Column:
+    """The binomial deviance residual, which unlike a standard score suits counts as low as 1."""
+    flights, cancelled = F.col("scheduled_flights"), F.col("cancelled_flights")
+    expected = flights * usual_rate
+    deviance = 2 * sum(
+        F.when(seen > 0, seen * F.log(seen / due)).otherwise(0.0)
+        for seen, due in ((cancelled, expected), (flights - cancelled, flights - expected))
     )
+    return F.signum(cancelled - expected) * F.sqrt(F.abs(deviance))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.config import DEFAULT_LIMITS, Limits
-from tarmac.functions.csv_text import body_lines, header_line, split_fields
+from tarmac.functions.csv_text import body_lines, header_line, split_fields, unquote
 from tarmac.functions.parsing import empty_as_null, is_blank
 from tarmac.operators import checks
 from tarmac.schemas import REPORT_COLUMNS
@@ -23,7 +23,7 @@ def with_headers(deliveries: DataFrame) -> DataFrame:
     positions = [(F.array_position(header, name) - 1).cast("int") for name in REPORT_COLUMNS]
     return (
         deliveries.withColumn("header", header_line(F.coalesce("content", F.lit(""))))
-        .withColumn("header", split_fields(header))
+        .withColumn("header", F.transform(split_fields(header), unquote))
         .withColumn("positions", F.array(*positions))
         .withColumn("missing", F.array_except(required, header))
         .drop("header")
@@ -94,11 +94,13 @@ def _data_lines(files: DataFrame, carried: Sequence[str]) -> DataFrame:
     split = files.select(*carried, "positions", line.alias("line")).withColumn(
         "fields", split_fields(F.col("line"))
     )
-    return split.select(
+    picked = split.select(
         *carried,
         (~is_blank(F.col("line"))).alias("is_report"),
         *(
-            empty_as_null(F.get("fields", F.col("positions")[index])).alias(name)
+            F.get("fields", F.col("positions")[index]).alias(name)
             for index, name in enumerate(REPORT_COLUMNS)
         ),
     )
+    texts = {name: empty_as_null(unquote(F.col(name))) for name in REPORT_COLUMNS}
+    return picked.withColumns(texts)

@@ -14,8 +14,6 @@ TUNING = {
     "spark.sql.files.openCostInBytes": "512k",
     # Sketches are kept per route; by default Spark sorts the rows once a task has 128 groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-    # The JVM's case mappings cover Unicode too and spare each executor loading ICU's tables.
-    "spark.sql.icu.caseMappings.enabled": "false",
     # Repeated runs and stream batches generate the same code; keep it compiled between them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -146,7 +146,7 @@ def test_outlier_model_finds_planted_days_and_names_their_cause(spark):
     flights = []
     for route, day, number in np.ndindex(10, 60, 6):
         usual = {
-            "delay_min": int(draw.normal(8, 10)),
+            "delay_min": 7 if route == 1 else int(draw.normal(8, 10)),
             "pax_count": int(draw.normal(150, 15)),
             "status": "CANCELLED" if draw.random() < 0.05 else "ON_TIME",
         }
@@ -162,6 +162,7 @@ def test_outlier_model_finds_planted_days_and_names_their_cause(spark):
         ("D0", date(2025, 1, 31), "passenger"),
     }
     assert all(row.is_outlier for row in scored[:3])
+    assert {row.delay_score for row in scored if row.dest == "D1"} == {0}
     assert not any(row.is_outlier for row in scored[12:])
 
 
@@ -170,3 +171,11 @@ def test_outlier_scores_are_finite_and_flag_few_days(spark, any_data):
     assert all(math.isfinite(row.outlier_score) for row in scored)
     assert all(isinstance(row.flight_date, date) for row in scored)
     assert sum(row.is_outlier for row in scored) <= 0.02 * len(scored)
+
+
+def test_a_single_cancellation_alone_makes_no_outlier(spark, supplied_data):
+    found = models.route_day_outlier_model(spark, supplied_data).where("is_outlier").collect()
+    assert {"delay", "cancellation"} <= {row.main_factor for row in found}
+    for row in found:
+        cancelled = round(row.cancellation_rate * row.scheduled_flights)
+        assert cancelled > 1 or math.hypot(row.delay_score, row.passenger_score) > 2
