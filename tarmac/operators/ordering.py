@@ -1,4 +1,8 @@
-"""Ranks and running totals over a whole table, without moving it into one task."""
+"""Ranks and running totals over a whole table, without moving it into one task.
+
+The rows are cut into consecutive slices of the order. Each slice is counted on its own and starts
+from the total of the slices before it, so only one number per slice is collected.
+"""
 
 from collections.abc import Sequence
 from itertools import accumulate
@@ -9,35 +13,25 @@ from pyspark.sql import functions as F
 from tarmac.functions.stats import total
 from tarmac.sources.scratch import materialize
 
-SLICE = "_slice"
+SLICE, BEFORE = "_slice", "_before"
+# The ids of ``monotonically_increasing_id`` start this far apart in successive partitions.
+IDS_PER_PARTITION = 2**33
 
 
-def with_running_total(rows: DataFrame, order: Sequence[Column], amount: Column) -> DataFrame:
-    """Add the ``running_total`` of a whole-number amount in a total order, and its ``grand_total``.
+def with_rank(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """Number all rows from 1 in a total order, without ties or gaps."""
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    in_slice = F.monotonically_increasing_id() % IDS_PER_PARTITION + 1
+    slices = _stored_slices(in_order.withColumn(name, in_slice), F.lit(1))
+    return slices.select(*rows.columns, (F.col(BEFORE) + F.col(name)).alias(name))
 
-    The rows are cut into consecutive slices of the order. Each slice is summed on its own and
-    starts from the total of the slices before it, so only one number per slice is collected. The
-    cut is stored because Spark samples its boundaries and a second run could choose others.
-    """
-    cut = rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
-    slices = materialize(cut, "ordered")
-    amounts = dict(slices.groupBy(SLICE).agg(total(amount)).collect())
-    slice_count = max(amounts, default=0) + 1
-    starts = list(accumulate((amounts.get(index, 0) for index in range(slice_count)), initial=0))
 
-    start = F.from_json(F.lit(str(starts)), "array<bigint>")[F.col(SLICE)]
+def with_running_total(rows: DataFrame, order: Sequence[Column], amount: Column) -> DataFrame:
+    """Add the ``running_total`` of whole numbers in a total order, and their ``grand_total``."""
+    slices = _stored_slices(rows.repartitionByRange(*order), amount)
     so_far = Window.partitionBy(SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return slices.select(
-        *rows.columns,
-        (start + F.sum(amount).over(so_far)).alias("running_total"),
-        F.lit(starts[-1]).cast("bigint").alias("grand_total"),
-    )
-
-
-def with_rank(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
-    """Number all rows from 1 in a total order, without ties or gaps."""
-    counted = with_running_total(rows, order, F.lit(1))
-    return counted.select(*rows.columns, F.col("running_total").alias(name))
+    running_total = (F.col(BEFORE) + F.sum(amount).over(so_far)).alias("running_total")
+    return slices.select(*rows.columns, running_total, "grand_total")
 
 
 def top(rows: DataFrame, order: Sequence[Column], count: int, name: str) -> DataFrame:
@@ -55,3 +49,16 @@ def top_per_group(
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("position", position).where(F.col("position") <= count)
+
+
+def _stored_slices(cut: DataFrame, amount: Column) -> DataFrame:
+    """Give each row its partition as ``SLICE``, the amount ``BEFORE`` it, and the ``grand_total``.
+
+    The rows are stored because Spark samples the boundaries, and a second run could choose others.
+    """
+    slices = materialize(cut.withColumn(SLICE, F.spark_partition_id()), "ordered")
+    amounts = dict(slices.groupBy(SLICE).agg(total(amount)).collect())
+    slice_count = max(amounts, default=0) + 1
+    starts = list(accumulate((amounts.get(index, 0) for index in range(slice_count)), initial=0))
+    before = F.from_json(F.lit(str(starts)), "array<bigint>")[F.col(SLICE)]
+    return slices.withColumns({BEFORE: before, "grand_total": F.lit(starts[-1]).cast("bigint")})

@@ -162,7 +162,8 @@ class IncrementalGold:
     @classmethod
     def daily(cls, path: str, silver: IncrementalSilver) -> Self:
         """The daily table, refreshed by route, because one day moves the scores of all others."""
-        table = VersionedTable(silver.table.spark, path, key=ROUTE)
+        # Most increments touch most routes, so only a few of their upserts may pile up.
+        table = VersionedTable(silver.table.spark, path, key=ROUTE, max_upserts=3)
         with_measures = partial(gold.with_daily_measures, limits=silver.limits)
         return cls(table, silver, ROUTE_DAY, with_measures, checks.GOLD.tallies)
 

@@ -5,6 +5,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -96,18 +97,17 @@ def add_state_once(table: VersionedTable, batch_id: int, rows: DataFrame) -> Non
 
 
 def fold_once(
-    table: VersionedTable,
-    batch_id: int,
-    rows: DataFrame,
-    *combine: Column,
-    within: Column | str = "true",
+    table: VersionedTable, batch_id: int, rows: DataFrame, *combine: Column, date: str | None = None
 ) -> None:
     """Aggregate a batch's rows together with the stored rows of the same keys, and upsert them.
 
     The table itself is the aggregation's state, so no watermark has to drop late rows to keep the
-    executors' memory bounded. ``within`` is a condition on the key that all of ``rows`` meet; it
-    lets the scan skip the stored files that the batch can't touch.
+    executors' memory bounded. If the key has a ``date`` column, stored files that are older than
+    the whole batch are skipped. Spark can do that for a date, but not for a ``timestamp_ntz``.
     """
     if table.latest().folders:
-        rows = rows.unionByName(table.candidates(rows).where(within))
+        stored = table.candidates(rows)
+        if date:
+            stored = stored.where(F.col(date) >= rows.agg(F.min(date)).scalar())
+        rows = rows.unionByName(stored)
     add_once(table, batch_id, rows.groupBy(*table.key).agg(*combine))

@@ -1,14 +1,9 @@
 """Replaying an archived table through a streaming job, to backfill the job's tables."""
 
-from datetime import datetime
-from functools import partial
-from itertools import pairwise
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.clock import instant
-from tarmac.session import in_parallel
 from tarmac.sources import files
 from tarmac.sources.stores import table_folder
 from tarmac.streaming.job import StreamJob
@@ -21,15 +16,17 @@ def replay(job: StreamJob, archive: DataFrame, arrival: str, batches: int = 3) -
     in the folder ``landing`` of the job's root. Before the last one the job is stopped and resumed
     from its checkpoint, just as it will be when it goes on watching that folder.
     """
+    if batches < 2:
+        raise ValueError("A replay needs at least two batches")
     waiting, landing = table_folder(job.root, "waiting"), table_folder(job.root, "landing")
-    exports = [
-        partial(period.select(*job.columns).write.parquet, f"{waiting}/{number}")
-        for number, period in enumerate(_periods(archive, arrival, batches))
-    ]
-    in_parallel(job.spark, *exports)
+    rows = archive.select(*job.columns, _period(archive, arrival, batches).alias("period"))
+    rows.write.partitionBy("period").parquet(waiting)
 
     def land(number: int) -> None:
-        files.move(job.spark, f"{waiting}/{number}", f"{landing}/{number}")
+        period = f"period={number}"
+        if not files.count_matching(job.spark, waiting, period):
+            rows.drop("period").where("false").write.parquet(f"{waiting}/{period}")
+        files.move(job.spark, f"{waiting}/{period}", f"{landing}/{number}")
 
     land(0)
     with job.running(job.watch(landing)) as query:
@@ -42,13 +39,11 @@ def replay(job: StreamJob, archive: DataFrame, arrival: str, batches: int = 3) -
     return job.result()
 
 
-def _periods(archive: DataFrame, arrival: str, count: int) -> list[DataFrame]:
-    if count < 2:
-        raise ValueError("A replay needs at least two batches")
-    arrived = F.col(arrival)
-    span = archive.agg(F.min(arrived), F.max(arrived)).first()
-    first, last = (end or datetime.max for end in span)
-    cuts = [instant(first + (last - first) / count * number) for number in range(1, count)]
-    between = [(arrived > start) & (arrived <= end) for start, end in pairwise(cuts)]
-    periods = [arrived.isNull() | (arrived <= cuts[0]), *between, arrived > cuts[-1]]
-    return [archive.where(period) for period in periods]
+def _period(archive: DataFrame, arrival: str, count: int) -> Column:
+    """In which of ``count`` equal periods a row arrived, counted from 0."""
+    first, last = archive.agg(F.min(arrival), F.max(arrival)).first()
+    period = F.lit(0)
+    for number in range(1, count if first else 1):
+        start = first + (last - first) / count * number
+        period = F.when(F.col(arrival) > instant(start), number).otherwise(period)
+    return period

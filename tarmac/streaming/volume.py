@@ -1,16 +1,16 @@
 """Route volume per scheduled hour, from a stream of flights in the order of their loading."""
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.config import Limits
-from tarmac.functions.clock import from_utc, hour_start, in_utc, instant
-from tarmac.functions.flights import ALLOWED_LATENESS, is_delayed
+from tarmac.functions.clock import from_utc, hour_start, in_utc
+from tarmac.functions.flights import ALLOWED_LATENESS, flight_date, is_delayed
 from tarmac.functions.stats import sums
-from tarmac.schemas import ROUTE, SILVER_SCHEMA
+from tarmac.schemas import ROUTE, ROUTE_DAY, SILVER_SCHEMA
 from tarmac.session import in_parallel
 from tarmac.sources.versioned import VersionedTable
 from tarmac.streaming.job import StreamJob, add_once, add_state_once, fold_once
@@ -31,7 +31,7 @@ class HourlyVolumeStream(StreamJob):
 
     @cached_property
     def hours(self) -> VersionedTable:
-        return self.table("hourly_volume", key=("hour_start", *ROUTE))
+        return self.table("hourly_volume", key=("hour_start", *ROUTE_DAY))
 
     @cached_property
     def set_aside(self) -> VersionedTable:
@@ -46,14 +46,13 @@ class HourlyVolumeStream(StreamJob):
 
     def result(self) -> DataFrame:
         """Every hour so far, those that may still grow included."""
-        return self.hours.read()
+        return self.hours.read().drop("flight_date")
 
     def _count(self, flights: DataFrame, batch_id: int) -> None:
         hour = hour_start(F.col("scheduled_dep_ts")).alias("hour_start")
-        counted = flights.select(hour, *ROUTE, *_volumes(self.limits))
-        earliest = counted.agg(F.min("hour_start")).first()[0] or datetime.max
-        still_open = F.col("hour_start") >= instant(earliest)
-        fold_once(self.hours, batch_id, counted, *sums(*VOLUMES), within=still_open)
+        date = flight_date().alias("flight_date")
+        counted = flights.select(hour, date, *ROUTE, *_volumes(self.limits))
+        fold_once(self.hours, batch_id, counted, *sums(*VOLUMES), date="flight_date")
 
 
 class ClosedHourStream(StreamJob):

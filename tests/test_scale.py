@@ -61,7 +61,7 @@ def test_best_records_take_one_shuffle_after_a_partial_maximum(spark, odd_data,
     assert "partial_max" in plan.partition("Exchange")[2]
 
 
-def test_the_watermark_reaches_the_scan(spark, odd_data, plan_of):
+def test_the_watermark_is_applied_at_the_scan(spark, odd_data, plan_of):
     plan = plan_of(increments.silver_merge_changes(spark, odd_data))
     assert "GreaterThan(bronze_loaded_at,2025-04-01T00:00)" in plan
 
@@ -91,6 +91,12 @@ def test_ranks_are_consecutive_across_many_tasks(spark, plan_of):
     assert "SinglePartition" not in plan_of(ranked)
 
 
+def test_running_totals_carry_over_from_task_to_task(spark):
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        summed = ordering.with_running_total(spark.range(100), [F.asc("id")], F.col("id"))
+    assert values(summed, *summed.columns) == [(n, n * (n + 1) // 2, 4950) for n in range(100)]
+
+
 def test_rows_of_a_task_that_is_lost_and_retried_count_once(spark, odd_data, tmp_path):
     def lose_first_attempt(batches):
         yield from batches
