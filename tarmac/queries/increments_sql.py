@@ -83,8 +83,10 @@ FROM daily was FULL JOIN {layers.daily("merged")} now
 WHERE coalesce(was.delay_anomaly_flag, false) <> coalesce(now.delay_anomaly_flag, false)"""
 
 SILVER_FLIGHT_VERSIONS = f"""
-WITH reports AS (SELECT * FROM {layers.typed("flight_feed")} WHERE flight_id <> ''),
-loads AS (SELECT DISTINCT flight_id, delivered_at AS valid_from FROM reports),
+WITH reports AS (
+    SELECT * FROM {layers.typed("flight_feed")} WHERE flight_id <> ''
+    QUALIFY row_number() OVER (PARTITION BY flight_id, delivered_at ORDER BY {BEST_FIRST}) = 1),
+loads AS (SELECT flight_id, delivered_at AS valid_from FROM reports),
 states AS (
     SELECT flight_id, {FIELDS}, valid_from, json_array({FIELDS}) AS fields
     FROM loads JOIN reports USING (flight_id) WHERE delivered_at <= valid_from
