@@ -110,8 +110,8 @@ def validate_configs(documents: DataFrame) -> DataFrame:
     """One row per ``config_id``: whether its document is ``valid`` and, if so, its settings."""
     names = [name for name, _, _ in SETTINGS]
     complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))
-    judged = _with_settings(documents).withColumn("valid", complete)
-    return judged.selectExpr(
+    assessed = _with_settings(documents).withColumn("valid", complete)
+    return assessed.selectExpr(
         "config_id", "valid", *(f"IF(valid, {name}, NULL) AS {name}" for name in names)
     )
 

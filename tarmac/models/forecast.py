@@ -33,7 +33,7 @@ def passenger_forecast(counted: DataFrame, start: date, days_ahead: int = 14) ->
     past = daily.where(age >= 0).withColumn("weighted", F.col("passengers") * DECAY**age)
     week, known_days = _network_week(past)
 
-    # An airport is judged from its first flight on, but over no less than one half-life.
+    # An airport is assessed from its first flight on, but over no less than one half-life.
     span = F.greatest(F.max(age) + 1, F.lit(min(HALF_LIFE_DAYS, known_days)))
     expected = sum(week[phase] * _weight_of_phase(phase, span) for phase in range(WEEK))
     level = ratio(F.sum("weighted"), expected, empty=0.0)

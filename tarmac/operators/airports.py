@@ -81,7 +81,7 @@ def freshness(flights: DataFrame, now: datetime, limits: Limits = DEFAULT_LIMITS
 def punctuality_by_config(flights: DataFrame, configs: DataFrame) -> DataFrame:
     """Each departure airport's punctuality under the on-time limit of every valid config.
 
-    Flights are reduced to a histogram of delays first. That is judged once per different limit,
+    Flights are reduced to a histogram of delays first. That is assessed once per different limit,
     and the configs then pick up the figures of their limit.
     """
     limit = F.col("on_time_delay_threshold_minutes").alias("limit_minutes")
@@ -95,8 +95,8 @@ def punctuality_by_config(flights: DataFrame, configs: DataFrame) -> DataFrame:
     )
     delayed = is_delayed(F.col("limit_minutes"))
     on_time = total(F.when(~delayed, F.col("operated")))
-    judged = reduce(DataFrame.unionByName, passes).groupBy("origin", "limit_minutes")
-    figures = judged.agg(
+    assessed = reduce(DataFrame.unionByName, passes).groupBy("origin", "limit_minutes")
+    figures = assessed.agg(
         F.sum("operated").alias("operated_flights"),
         on_time.alias("on_time_flights"),
         ratio(on_time, F.sum("operated")).alias("on_time_pct"),

@@ -1,4 +1,4 @@
-"""The 19 quality checks of the three layers, and the gate that judges them.
+"""The 19 quality checks of the three layers, and the gate that assesses them.
 
 A layer is measured in two steps. Its *tallies* are whole numbers per row, which may be summed
 early at any grain; its *measures* turn their grand totals into one value per check. That makes a
@@ -70,10 +70,10 @@ class QualityGateError(AssertionError):
 
 @dataclass(frozen=True)
 class Rule:
-    """How a measured value is judged; without ``compare`` it is only reported.
+    """How a measured value is assessed; without ``compare`` it is only reported.
 
     ``limit`` is a number, or a function of the run's settings. Values and settings may be numbers
-    or columns, so the same rule judges one run and a whole table of settings documents.
+    or columns, so the same rule assesses one run and a whole table of settings documents.
     """
 
     name: str
@@ -113,7 +113,7 @@ class Layer:
         tallied = rows.withColumns(self.tallies()).observe(observation, *self.measures(), *more)
         return tallied.select(*rows.columns), observation
 
-    def judge(self, measured: Mapping[str, float], limits: Limits) -> list[Check]:
+    def assess(self, measured: Mapping[str, float], limits: Limits) -> list[Check]:
         """The outcome of every check that has a value in ``measured``."""
         settings = asdict(limits)
         return [
@@ -130,7 +130,7 @@ class Layer:
         ]
 
     def outcomes(self, measured: DataFrame | Column, limits: Limits) -> list[Column]:
-        """Like ``judge``, but lazy: one struct per check, from a row or struct of their values."""
+        """Like ``assess``, but lazy: one struct per check, from a row or struct of their values."""
         settings = asdict(limits)
         return [
             F.struct(

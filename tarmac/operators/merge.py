@@ -43,8 +43,8 @@ def merge_reports(stored: DataFrame, typed: DataFrame) -> DataFrame:
         F.count("latest_load").alias("new_reports"),
         *(F.max(name).alias(name) for name in ("old_reports", "previous", "latest_load")),
     )
-    is_judged = (F.col("new_reports") > 0) | (F.isnotnull("previous") & ~has_keys())
-    return best.where(is_judged).select(
+    is_assessed = (F.col("new_reports") > 0) | (F.isnotnull("previous") & ~has_keys())
+    return best.where(is_assessed).select(
         *record,
         F.col("new_reports").alias("reports"),
         (F.col("new_reports") + F.coalesce("old_reports", F.lit(0))).alias("total_reports"),

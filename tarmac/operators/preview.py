@@ -104,7 +104,7 @@ def gate_outcomes(source: DataFrame, configs: DataFrame) -> DataFrame:
 
 
 def _gate(layer: checks.Layer, runs: DataFrame) -> Column:
-    """A stage and the sorted names of its failed checks. Freshness can't be judged in advance."""
+    """A stage and the sorted names of its failed checks. Freshness can't be assessed in advance."""
     failed = [
         F.when(~rule.passes(F.col(f"measured.{layer.stage}.{rule.name}"), runs), rule.name)
         for rule in sorted(layer.rules, key=lambda rule: rule.name)

@@ -52,7 +52,7 @@ def build_dashboard_model(
     days = materialize(observed.where(preview.is_gold_row()).drop(*preview.tallies), "route-days")
 
     measured = {layer: observation.get[layer.stage].asDict() for layer in checks.LAYERS}
-    outcomes = [check for layer in checks.LAYERS for check in layer.judge(measured[layer], limits)]
+    outcomes = [check for layer in checks.LAYERS for check in layer.assess(measured[layer], limits)]
     by_label = [F.asc("route"), F.asc("origin")]
     kpis, trend, routes, route_trends, anomalies = in_parallel(
         spark,

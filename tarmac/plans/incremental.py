@@ -89,9 +89,9 @@ class IncrementalLakehouse:
         """Log the checks of a rebuilt Silver table, and replace the published one if they pass.
 
         Otherwise ``QualityGateError`` is raised and readers keep the table they had. The candidate
-        stays on storage, so it can be judged again under other limits without being rebuilt.
+        stays on storage, so it can be assessed again under other limits without being rebuilt.
         """
-        self._gate(self._judge(checks.SILVER, candidate.state), attempt)
+        self._gate(self._assess(checks.SILVER, candidate.state), attempt)
         self.silver.table.replace(candidate.staged, **candidate.state)
 
     def compact(self) -> None:
@@ -118,7 +118,7 @@ class IncrementalLakehouse:
             now = utc_now()
             age = now - datetime.fromisoformat(silver.state["loaded_at"])
             of_gold[checks.FRESHNESS] = age / timedelta(minutes=1)
-            gold_result = self._judge(checks.GOLD, {"loaded_at": str(now), "measured": of_gold})
+            gold_result = self._assess(checks.GOLD, {"loaded_at": str(now), "measured": of_gold})
             self._log({checks.BRONZE: loads, checks.SILVER: merges}, gold_result)
         return RunReport(
             sum(load.state["measured"][checks.BRONZE_ROWS] for load in loads),
@@ -135,7 +135,7 @@ class IncrementalLakehouse:
     def _log(self, increments: Mapping[checks.Layer, list[Version]], *more: StageResult) -> None:
         """Append the checks of increments, noting in the same commit that they are now logged."""
         results = [
-            self._judge(layer, version.state)
+            self._assess(layer, version.state)
             for layer, versions in increments.items()
             for version in versions
         ]
@@ -143,10 +143,10 @@ class IncrementalLakehouse:
             logged = {layer.stage: found[-1].number for layer, found in increments.items() if found}
             self.log.add(self.log.stage(check_records(self._spark, [*results, *more])), **logged)
 
-    def _judge(self, layer: checks.Layer, state: Mapping[str, Any]) -> StageResult:
-        """Judge the measures that were taken, and stored, when an increment was written."""
+    def _assess(self, layer: checks.Layer, state: Mapping[str, Any]) -> StageResult:
+        """Assess the measures that were taken, and stored, when an increment was written."""
         started_at, measured = datetime.fromisoformat(state["loaded_at"]), state["measured"]
-        return StageResult(started_at, utc_now(), measured, layer.judge(measured, self._limits))
+        return StageResult(started_at, utc_now(), measured, layer.assess(measured, self._limits))
 
 
 def _additions(table: VersionedTable, after: int) -> list[Version]:

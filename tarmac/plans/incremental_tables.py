@@ -20,6 +20,7 @@ from tarmac.operators import checks, gold, merge
 from tarmac.operators.bronze import bronze_rows
 from tarmac.operators.silver import typed_rows, with_delay_classes
 from tarmac.schemas import ROUTE, ROUTE_DAY, ROUTE_HOUR
+from tarmac.session import shuffles_sized_for
 from tarmac.sources import files
 from tarmac.sources.records import from_records
 from tarmac.sources.versioned import Staged, Version, VersionedTable
@@ -110,7 +111,8 @@ class IncrementalSilver:
 
     def rebuild(self, bronze: DataFrame) -> SilverCandidate:
         """Write a whole new Silver table beside the published one; see ``publish_after_gate``."""
-        return self._prepare(bronze, Version())
+        with shuffles_sized_for(self.table.spark, bronze.count()):
+            return self._prepare(bronze, Version())
 
     def _prepare(self, bronze: DataFrame, onto: Version) -> SilverCandidate:
         loaded_at = utc_now()
@@ -134,7 +136,7 @@ class IncrementalSilver:
         return SilverCandidate(staged, state)
 
     def _contested(self, typed: DataFrame, version: Version) -> DataFrame:
-        """The stored flights that a merge of ``typed`` has to judge again."""
+        """The stored flights that a merge of ``typed`` has to assess again."""
         if version.number == 0:
             return from_records(self.table.spark, [], merge.STORED_SCHEMA)
         reported = self.table.candidates(typed, version)

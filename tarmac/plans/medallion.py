@@ -1,21 +1,21 @@
 """The full load: source CSV to Bronze, Silver and Gold, with logged checks and gates."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.config import DEFAULT_LIMITS, DEFAULT_TABLES, Limits, RunConfig, TableNames, load_config
-from tarmac.functions.clock import instant, minutes_between, utc_now
+from tarmac.functions.clock import instant, utc_now
 from tarmac.operators import checks, deliveries, gold, silver
 from tarmac.operators.bronze import bronze_rows, missing_columns
 from tarmac.operators.quality_log import is_blocking
 from tarmac.plans.run_log import StageResult, check_records, lacking_columns, refusal_records
-from tarmac.session import in_parallel
+from tarmac.session import in_parallel, shuffles_sized_for
 from tarmac.sources.csv import read_csv
 from tarmac.sources.stores import FolderStore, TableStore
 
@@ -57,17 +57,22 @@ class Medallion:
         best, observation = checks.SILVER.observe(silver.best_records(silver.typed_rows(bronze)))
         flights = silver.silver_rows(best, self.limits.on_time_delay_threshold_minutes)
         stamped = flights.withColumn("silver_loaded_at", instant(started_at))
-        self.store.replace(self.tables.silver, stamped)
+        with shuffles_sized_for(self.store.spark, bronze.count()):
+            self.store.replace(self.tables.silver, stamped)
         return self._result(checks.SILVER, started_at, observation.get)
 
-    def load_gold(self, flights: DataFrame, just_loaded: bool = False) -> StageResult:
-        """Replace both Gold tables from Silver, which counts as fresh if it was ``just_loaded``."""
+    def load_gold(self, flights: DataFrame, written_at: datetime | None = None) -> StageResult:
+        """Replace both Gold tables from Silver's ``flights``.
+
+        Their age counts from the latest ``silver_loaded_at``, which is when a load began. A run
+        that has just spent hours writing them says when it finished, as ``written_at``.
+        """
         started_at = self.clock()
         daily, hourly, age = in_parallel(
             self.store.spark,
             lambda: self.load_daily(flights),
             lambda: self.load_hourly(flights),
-            lambda: 0.0 if just_loaded else _age_in_minutes(flights, started_at),
+            lambda: _age_in_minutes(flights, written_at, started_at),
         )
         return self._result(checks.GOLD, started_at, daily | hourly | {checks.FRESHNESS: age})
 
@@ -95,7 +100,7 @@ class Medallion:
         self.store.replace(name, rows.withColumn("gold_loaded_at", instant(self.clock())))
 
     def _result(self, layer: checks.Layer, started_at: datetime, measured: dict) -> StageResult:
-        return StageResult(started_at, self.clock(), measured, layer.judge(measured, self.limits))
+        return StageResult(started_at, self.clock(), measured, layer.assess(measured, self.limits))
 
 
 class LayerCounts(NamedTuple):
@@ -115,16 +120,14 @@ def run_medallion(store: TableStore, config_path: str, resume: bool = False) ->
     reused, so a halted run can go on once its settings or its data have been corrected.
     """
     config = load_config(store.spark, config_path)
-    medallion = Medallion(store, config.tables, config.limits)
     passed, attempt = _resume_point(store, config.tables) if resume else (0, 1)
-    return [medallion.gate(stage(), attempt) for stage in _stages(medallion, config)[passed:]]
+    return _run_stages(store, config, STAGES[passed:], attempt)
 
 
 def run_stage(store: TableStore, config_path: str, stage: str) -> StageResult:
     """Run and gate one of ``STAGES`` alone, for a scheduler that starts each after the last."""
-    config = load_config(store.spark, config_path)
-    medallion = Medallion(store, config.tables, config.limits)
-    return medallion.gate(_stages(medallion, config)[STAGES.index(stage)]())
+    [result] = _run_stages(store, load_config(store.spark, config_path), [stage], attempt=1)
+    return result
 
 
 def run_into_folders(
@@ -145,7 +148,7 @@ def run_into_folders(
     has_columns = results[0].measured[checks.REQUIRED_COLUMNS] == 0
     if has_columns:
         results.append(medallion.load_silver(store.read(tables.bronze)))
-        results.append(medallion.load_gold(store.read(tables.silver), just_loaded=True))
+        results.append(medallion.load_gold(store.read(tables.silver), results[-1].checked_at))
     store.replace(tables.log, check_records(spark, results))
     if has_columns:
         report(layer_counts(*(result.measured for result in results)))
@@ -163,14 +166,24 @@ def layer_counts(of_bronze: dict, of_silver: dict, of_gold: dict) -> LayerCounts
     )
 
 
-def _stages(medallion: Medallion, config: RunConfig) -> list[Callable[[], StageResult]]:
-    """The three stages, each of which reads its input only when it is started."""
-    store, tables = medallion.store, config.tables
-    return [
-        lambda: medallion.load_bronze(config.read_source(store.spark)),
-        lambda: medallion.load_silver(store.read(tables.bronze)),
-        lambda: medallion.load_gold(store.read(tables.silver)),
-    ]
+def _run_stages(
+    store: TableStore, config: RunConfig, stages: Sequence[str], attempt: int
+) -> list[StageResult]:
+    """Run consecutive stages, each of which reads its input only after the gate before it."""
+    medallion, results = Medallion(store, config.tables, config.limits), []
+    for stage in stages:
+        match stage:
+            case "bronze":
+                result = medallion.load_bronze(config.read_source(store.spark))
+            case "silver":
+                result = medallion.load_silver(store.read(config.tables.bronze))
+            case "gold":
+                written_at = results[-1].checked_at if results else None
+                result = medallion.load_gold(store.read(config.tables.silver), written_at)
+            case _:
+                raise ValueError(f"Not a stage: {stage!r}")
+        results.append(medallion.gate(result, attempt))
+    return results
 
 
 def _resume_point(store: TableStore, tables: TableNames) -> tuple[int, int]:
@@ -196,7 +209,7 @@ def _resume_point(store: TableStore, tables: TableNames) -> tuple[int, int]:
     return passed, max(latest.values()).attempt + 1 if latest else 1
 
 
-def _age_in_minutes(flights: DataFrame, now: datetime) -> float:
-    """The time since the latest Silver load; a table without rows is infinitely stale."""
-    age = minutes_between(F.max("silver_loaded_at"), instant(now))
-    return flights.agg(F.coalesce(age, F.lit(math.inf))).first()[0]
+def _age_in_minutes(flights: DataFrame, written_at: datetime | None, now: datetime) -> float:
+    """How old Silver is; a table without any load is infinitely stale."""
+    latest = written_at or flights.agg(F.max("silver_loaded_at")).first()[0]
+    return (now - latest) / timedelta(minutes=1) if latest else math.inf

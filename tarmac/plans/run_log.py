@@ -32,7 +32,7 @@ def lacking_columns(missing: list[str], now: datetime) -> StageResult:
     """The result of a Bronze load that could not start."""
     measured = {REQUIRED_COLUMNS: len(missing)}
     details = {REQUIRED_COLUMNS: f"The source lacks: {', '.join(missing)}"}
-    return StageResult(now, now, measured, BRONZE.judge(measured, DEFAULT_LIMITS), details)
+    return StageResult(now, now, measured, BRONZE.assess(measured, DEFAULT_LIMITS), details)
 
 
 def run_id(stage: str, started_at: datetime) -> str:

@@ -103,7 +103,7 @@ _DELIVERED_BY_JULY = "(SELECT * FROM flight_feed WHERE delivered_at <= TIMESTAMP
 SILVER_AS_OF = f"SELECT flight_id, {FIELDS} FROM {layers.silver(layers.typed(_DELIVERED_BY_JULY))}"
 
 SILVER_PUBLISH_AFTER_GATE = f"""{layers.WITH_FEED},
-judged AS (
+assessed AS (
     SELECT 1 AS attempt, * FROM {layers.silver_checks("reports", "flights", max_loss=0.01)}
     UNION ALL SELECT 2, * FROM checks WHERE stage = 'silver'),
 attempts AS (
@@ -111,7 +111,7 @@ attempts AS (
            coalesce(string_agg(check_name, ', ' ORDER BY check_name) FILTER (NOT passed), '')
                AS failed_checks,
            bool_and(passed) AS published
-    FROM judged GROUP BY attempt),
+    FROM assessed GROUP BY attempt),
 tables AS (
     SELECT true AS replaced, count(*) AS table_rows, min(flight_date) AS first_date,
            max(flight_date) AS last_date FROM flights

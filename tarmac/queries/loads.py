@@ -22,7 +22,7 @@ from tarmac.sources.records import from_records
 from tarmac.sources.scratch import passing_folder, scratch_folder
 from tarmac.sources.stores import FolderStore
 
-# The time at which the stored Silver table is judged for freshness.
+# The time at which the stored Silver table is assessed for freshness.
 HISTORY_RUN_TIME = datetime(2025, 4, 1, 0, 45)
 # Limits that tolerate the loss of only one row in a hundred between Bronze and Silver.
 STRICT_LIMITS = Limits(min_silver_to_bronze_row_ratio=0.99)

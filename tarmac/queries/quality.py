@@ -63,9 +63,9 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = read_bronze(spark, data_dir)
     medallion = Medallion(FolderStore(spark, scratch_folder(spark, "lakehouse")))
     read, tables = medallion.store.read, medallion.tables
-    medallion.load_silver(bronze)
+    written_at = medallion.load_silver(bronze).checked_at
     silver = read(tables.silver)
-    medallion.load_gold(silver, just_loaded=True)
+    medallion.load_gold(silver, written_at)
     return audits.reconcile_layers(bronze, silver, read(tables.daily), read(tables.hourly))
 
 

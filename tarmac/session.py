@@ -1,13 +1,18 @@
 """The Spark session, and running independent Spark jobs side by side."""
 
+import math
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# This many flights make about 300 MB of shuffle data, which one task can sort with little spill.
+FLIGHTS_PER_PARTITION = 4_000_000
+
 # These only affect speed: every job gives the same rows in a session without them.
 TUNING = {
     # Let a table of a few small files still be read by several tasks.
@@ -47,6 +52,17 @@ def session_setting(spark: SparkSession, name: str, value: int | str) -> Iterato
         spark.conf.set(name, before)
 
 
+def shuffles_sized_for(spark: SparkSession, flights: int) -> AbstractContextManager[None]:
+    """Raise the number of shuffle partitions within a ``with`` block, if the flights need more.
+
+    Spark merges partitions that turn out small, but it can't split those of an aggregation.
+    """
+    needed = math.ceil(flights / FLIGHTS_PER_PARTITION)
+    if needed <= int(spark.conf.get(SHUFFLE_PARTITIONS)):
+        return nullcontext()
+    return session_setting(spark, SHUFFLE_PARTITIONS, needed)
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run actions that don't depend on each other at once, and return their results in order.
 

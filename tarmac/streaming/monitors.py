@@ -11,7 +11,7 @@ from tarmac.operators import checks, gold, sessions
 from tarmac.operators.scores import MIN_SAMPLE
 from tarmac.operators.silver import typed_rows
 from tarmac.schemas import BRONZE_SCHEMA, KEY_COLUMNS, ROUTE
-from tarmac.session import session_setting
+from tarmac.session import SHUFFLE_PARTITIONS, session_setting
 from tarmac.sources.versioned import VersionedTable
 from tarmac.streaming.job import StreamJob, add_once, add_state_once, fold_once
 
@@ -29,7 +29,7 @@ class QualityMonitorStream(StreamJob):
         return self.table("daily_quality", key=["delivery_date"])
 
     def start(self, stream: DataFrame, **trigger: bool | str) -> StreamingQuery:
-        with session_setting(self.spark, "spark.sql.shuffle.partitions", self.state_partitions):
+        with session_setting(self.spark, SHUFFLE_PARTITIONS, self.state_partitions):
             return super().start(stream, **trigger)
 
     def transform(self, stream: DataFrame) -> DataFrame:

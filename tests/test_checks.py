@@ -1,4 +1,4 @@
-"""Judging measured values, and the gate."""
+"""Assessing measured values, and the gate."""
 
 import pytest
 
@@ -23,19 +23,20 @@ from tests.support import bronze_frame, report, values
     ],
 )
 def test_each_error_check_closes_the_gate_at_its_limit(layer, name, passing, failing):
-    checks.enforce(layer.judge({name: passing}, DEFAULT_LIMITS))
+    checks.enforce(layer.assess({name: passing}, DEFAULT_LIMITS))
     with pytest.raises(QualityGateError, match=f"{layer.stage}.{name}"):
-        checks.enforce(layer.judge({name: failing}, DEFAULT_LIMITS))
+        checks.enforce(layer.assess({name: failing}, DEFAULT_LIMITS))
 
 
 @pytest.mark.parametrize("layer, name", [(SILVER, checks.DUPLICATES), (GOLD, checks.ANOMALIES)])
 def test_informational_checks_always_pass(layer, name):
-    [check] = layer.judge({name: 10**9}, DEFAULT_LIMITS)
+    [check] = layer.assess({name: 10**9}, DEFAULT_LIMITS)
     assert (check.passed, check.severity) == (True, "INFO")
 
 
 def test_losing_exactly_the_allowed_share_of_rows_passes():
-    [check] = SILVER.judge({checks.ROW_DIFFERENCE: 0.1}, Limits(min_silver_to_bronze_row_ratio=0.9))
+    limits = Limits(min_silver_to_bronze_row_ratio=0.9)
+    [check] = SILVER.assess({checks.ROW_DIFFERENCE: 0.1}, limits)
     assert (check.threshold, check.passed) == (0.1, True)
 
 

@@ -1,6 +1,7 @@
 """Full loads from CSV files: what is written, what is logged, and where a run halts."""
 
 import re
+from datetime import timedelta
 
 import pytest
 
@@ -11,7 +12,16 @@ from tarmac.plans.medallion import Medallion, run_into_folders, run_medallion, r
 from tarmac.schemas import REPORT_COLUMNS
 from tarmac.sources.csv import read_deliveries
 from tarmac.sources.stores import CatalogStore, FolderStore
-from tests.support import CSV_HEADER, csv_text, report, values, write_settings
+from tests.support import (
+    CSV_HEADER,
+    NOON,
+    csv_text,
+    flight,
+    report,
+    silver_frame,
+    values,
+    write_settings,
+)
 
 # One flight in twenty-one is reported twice, which the usual limits just allow.
 REPORTS = [*(report(f"F{number}") for number in range(20)), report("F0", delay_min="25")]
@@ -85,6 +95,15 @@ def test_a_halted_run_resumes_at_the_failed_stage(store, source):
     assert values(store.read(TABLES.daily), "scheduled_flights") == [20]
 
 
+def test_stale_silver_closes_the_gold_gate_unless_its_write_has_just_ended(spark, store):
+    now = NOON + timedelta(hours=3)
+    medallion, flights = Medallion(store, clock=lambda: now), silver_frame(spark, [flight()])
+    with pytest.raises(QualityGateError, match="freshness") as raised:
+        medallion.gate(medallion.load_gold(flights))
+    assert [check.check_value for check in raised.value.failed] == [180]
+    medallion.gate(medallion.load_gold(flights, written_at=now - timedelta(minutes=1)))
+
+
 def test_a_folder_run_replaces_everything_and_gates_last(spark, store, source):
     counts = []
     run_into_folders(spark, str(source), store.root, counts.append)

@@ -10,7 +10,7 @@ from tarmac.operators import gold, merge, ordering, silver
 from tarmac.operators.joins import split_by_keys
 from tarmac.plans.medallion import Medallion
 from tarmac.queries import dashboard, increments, quality, report
-from tarmac.session import session_setting
+from tarmac.session import SHUFFLE_PARTITIONS, session_setting, shuffles_sized_for
 from tarmac.sources.datasets import read_bronze, read_flights
 from tarmac.sources.stores import FolderStore
 from tests.support import values
@@ -81,6 +81,13 @@ def test_the_key_filter_keeps_every_wanted_row_even_when_full(spark, words, most
     assert len(candidates) <= most_candidates
 
 
+@pytest.mark.parametrize("flights, partitions", [(0, "8"), (10**12, "250000")])
+def test_shuffles_get_more_partitions_only_while_the_flights_need_them(spark, flights, partitions):
+    with shuffles_sized_for(spark, flights):
+        assert spark.conf.get(SHUFFLE_PARTITIONS) == partitions
+    assert spark.conf.get(SHUFFLE_PARTITIONS) == "8"
+
+
 def test_ranks_are_consecutive_across_many_tasks(spark, plan_of):
     rows = spark.range(1000).withColumn("score", F.col("id") % 3)
     with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
