@@ -85,10 +85,6 @@ class IncrementalSilver:
         reports = F.coalesce("total_reports", F.lit(1))
         return flights.withColumn("reports", reports).drop("total_reports", "deleted", "previous")
 
-    def counter_changes(self, *merges: Version) -> DataFrame:
-        """What the merges that made these versions do to Gold's counters."""
-        return merge.counter_changes(self.table.read_added(*merges), self.limits)
-
     def adopt(self, parquet_path: str, loaded_until: datetime) -> None:
         """Start from an existing Silver table where it lies; its files are only ever read."""
         spark = self.table.spark
@@ -177,7 +173,14 @@ class IncrementalGold:
 
     def rows(self, version: Version | None = None) -> DataFrame:
         """The table as readers see it. ``silver_version`` tells when each row was last derived."""
-        return self.table.read(version).where(gold.has_flights())
+        earlier_tallies = (f"was_{name}" for name in self.tallies())
+        return self.table.read(version).where(gold.has_flights()).drop(*earlier_tallies)
+
+    def last_refreshed(self) -> DataFrame:
+        """The rows that the latest refresh wrote, emptied ones too, and what each tally ``was``."""
+        latest = self.table.latest()
+        rows = self.table.read_added(latest) if latest.added else self.table.read(latest)
+        return rows.where(F.col("silver_version") == latest.state["silver_version"])
 
     def totals(self) -> dict[str, int]:
         """The sum of each of the ``tallies`` over all rows, without reading them."""
@@ -204,13 +207,14 @@ class IncrementalGold:
 
     def _rebuild(self, silver: Version) -> Version:
         counted = gold.contributions(self.silver.flights(silver), self.silver.limits)
-        nothing_before = {f"was_{name}": F.lit(0) for name in self.tallies()}
+        nothing_before = {f"was_{name}": F.lit(0).cast("bigint") for name in self.tallies()}
         counters = gold.roll_up(counted, *self.grain).withColumns(nothing_before)
         staged, state = self._stage(counters, silver, {})
         return self.table.replace(staged, **state)
 
     def _apply(self, merges: list[Version], current: Version) -> Version:
-        changes = self.silver.counter_changes(*merges).withColumn("changes", F.lit(1))
+        merged = self.silver.table.read_added(*merges)
+        changes = merge.counter_changes(merged, self.silver.limits).withColumn("changes", F.lit(1))
         before = {f"was_{name}": tally for name, tally in self.tallies().items()}
         stored = self.table.candidates(changes, current).where(gold.has_flights())
         both = changes.unionByName(stored.withColumns(before), allowMissingColumns=True)
@@ -231,8 +235,7 @@ class IncrementalGold:
         ]
         rows = self.with_measures(counters).observe(observation, *growth)
         stamps = {"silver_version": F.lit(silver.number), "gold_loaded_at": instant(utc_now())}
-        stamped = rows.drop(*(f"was_{name}" for name in tallies)).withColumns(stamps)
-        staged = self.table.stage(stamped)
+        staged = self.table.stage(rows.withColumns(stamps))
         return staged, {
             "silver_version": silver.number,
             "basis": self._basis(silver),

@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager, nullcontext
+from threading import RLock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -26,6 +27,8 @@ TUNING = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SETTING_LOCK = RLock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -43,13 +46,20 @@ def build_session(
 
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: int | str) -> Iterator[None]:
-    """Change a session setting for the length of a ``with`` block."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
+    """Change a session setting for the length of a ``with`` block.
+
+    Threads take turns, or one could take another's passing value for the one to restore.
+    """
+    with _SETTING_LOCK:
+        before = spark.conf.get(name, None)
+        spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            if before is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before)
 
 
 def shuffles_sized_for(spark: SparkSession, flights: int) -> AbstractContextManager[None]:

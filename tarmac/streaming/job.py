@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tarmac.config import DEFAULT_LIMITS, Limits
+from tarmac.session import SHUFFLE_PARTITIONS, session_setting
 from tarmac.sources.stores import table_folder
 from tarmac.sources.versioned import VersionedTable
 
@@ -75,6 +77,37 @@ class StreamJob(ABC):
         """What the job has found in the batches so far."""
 
 
+class AggregationJob(StreamJob):
+    """A job whose ``transform`` is a streaming aggregation, with its state in Spark's state store.
+
+    Every task sums its own rows first, so the state is small and needs few ``state_partitions``;
+    by default one per core. Their number is fixed when the job first starts.
+    """
+
+    table_name: str
+    key: Sequence[str] = ()
+    state_partitions: int | None = None
+
+    @cached_property
+    def output(self) -> VersionedTable:
+        return self.table(self.table_name, self.key)
+
+    def start(self, stream: DataFrame, **trigger: bool | str) -> StreamingQuery:
+        partitions = self.state_partitions or self.spark.sparkContext.defaultParallelism
+        with session_setting(self.spark, SHUFFLE_PARTITIONS, partitions):
+            return super().start(stream, **trigger)
+
+    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # Even a batch that the table already has must be computed, or its state would not be saved.
+        staged = self.output.stage(batch)
+        if lacks_batch(self.output, batch_id):
+            self.output.add(staged, batch_id=batch_id)
+
+    def result(self) -> DataFrame:
+        """The aggregates that have been emitted so far."""
+        return self.output.read()
+
+
 def lacks_batch(table: VersionedTable, batch_id: int) -> bool:
     """Whether a batch has yet to be applied to a table."""
     return table.latest().state.get("batch_id", -1) < batch_id
@@ -86,16 +119,6 @@ def add_once(table: VersionedTable, batch_id: int, rows: DataFrame) -> None:
         table.add(table.stage(rows), batch_id=batch_id)
 
 
-def add_state_once(table: VersionedTable, batch_id: int, rows: DataFrame) -> None:
-    """Like ``add_once``, for the output of a streaming aggregation.
-
-    Such a batch must be computed even if the table has it, or Spark would not save its state.
-    """
-    staged = table.stage(rows)
-    if lacks_batch(table, batch_id):
-        table.add(staged, batch_id=batch_id)
-
-
 def fold_once(
     table: VersionedTable, batch_id: int, rows: DataFrame, *combine: Column, date: str | None = None
 ) -> None:

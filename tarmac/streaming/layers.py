@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tarmac.config import DEFAULT_TABLES
 from tarmac.functions.clock import utc_now
 from tarmac.functions.flights import ALLOWED_LATENESS
-from tarmac.operators import alerts, deliveries, gold
+from tarmac.operators import deliveries, gold
 from tarmac.operators.bronze import bronze_rows
 from tarmac.plans.incremental_tables import IncrementalGold, IncrementalSilver
 from tarmac.plans.run_log import refusal_records
@@ -110,15 +110,17 @@ class ProvisionalAnomalyStream(GoldDailyStream):
         as_of = F.lit(self.silver.table.latest().state["watermark"]).cast("timestamp_ntz")
         day_end = F.date_add("flight_date", 1).cast("timestamp_ntz")
         is_settled = (as_of >= day_end + F.lit(ALLOWED_LATENESS)).eqNullSafe(True)
-        event = F.when(F.col("change_type") == "raised", "raised").otherwise("withdrawn")
-        events = self._latest_flag_changes().select(
+        is_flagged = F.col("delay_anomaly_flag") & gold.has_flights()
+        was_flagged = F.col("was_anomalies").eqNullSafe(1)
+        changed = self.daily.last_refreshed().where(is_flagged != was_flagged)
+        events = changed.select(
             F.lit(batch_id + 1).alias("batch_no"),
             as_of.alias("as_of"),
             *ROUTE_DAY,
-            event.alias("event"),
-            F.col("new_avg_delay_min").alias("avg_delay_min"),
-            F.col("new_z_score").alias("delay_z_score"),
-            F.col("old_z_score").alias("previous_z_score"),
+            F.when(is_flagged, "raised").otherwise("withdrawn").alias("event"),
+            "operated_flights",
+            "avg_delay_min",
+            "delay_z_score",
             (~is_settled).alias("provisional"),
         )
         add_once(self.events, batch_id, events)
@@ -131,11 +133,3 @@ class ProvisionalAnomalyStream(GoldDailyStream):
         the flagged rows of the daily table.
         """
         return self.events.read()
-
-    def _latest_flag_changes(self) -> DataFrame:
-        """What the latest merge did to the daily table as it stood before its refresh."""
-        changes = self.silver.counter_changes(self.silver.table.latest())
-        table = self.daily.table
-        earlier = table.version(table.latest().number - 1)
-        before = table.candidates(changes, earlier) if earlier.folders else changes.where("false")
-        return alerts.flag_changes(before, changes, self.limits)

@@ -4,34 +4,25 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.functions.flights import has_id, is_operated
 from tarmac.operators import checks, gold, sessions
 from tarmac.operators.scores import MIN_SAMPLE
 from tarmac.operators.silver import typed_rows
 from tarmac.schemas import BRONZE_SCHEMA, KEY_COLUMNS, ROUTE
-from tarmac.session import SHUFFLE_PARTITIONS, session_setting
 from tarmac.sources.versioned import VersionedTable
-from tarmac.streaming.job import StreamJob, add_once, add_state_once, fold_once
+from tarmac.streaming.job import AggregationJob, StreamJob, add_once, fold_once
 
 
-class QualityMonitorStream(StreamJob):
+class QualityMonitorStream(AggregationJob):
     """The Bronze blank rates of each delivery day. A failed day does not stop the stream."""
 
     schema = "flight_id string, origin string, dest string, delivered_at timestamp_ntz"
     output_mode = "update"
-    # The state is one row per day, and every task sums its own rows before the shuffle.
+    table_name = "daily_quality"
+    key = ("delivery_date",)
     state_partitions = 2
 
-    @cached_property
-    def days(self) -> VersionedTable:
-        return self.table("daily_quality", key=["delivery_date"])
-
-    def start(self, stream: DataFrame, **trigger: bool | str) -> StreamingQuery:
-        with session_setting(self.spark, SHUFFLE_PARTITIONS, self.state_partitions):
-            return super().start(stream, **trigger)
-
     def transform(self, stream: DataFrame) -> DataFrame:
         delivery_date = F.col("delivered_at").cast("date").alias("delivery_date")
         measured = checks.BRONZE.measure(stream, delivery_date)
@@ -42,13 +33,6 @@ class QualityMonitorStream(StreamJob):
             checks.BRONZE.all_pass(measured, self.limits).alias("passed"),
         )
 
-    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        add_state_once(self.days, batch_id, batch)
-
-    def result(self) -> DataFrame:
-        """One row per delivery day so far."""
-        return self.days.read()
-
 
 class DelayAlertStream(StreamJob):
     """Alerts on reports whose delay is far above their route's history, once per flight and route.

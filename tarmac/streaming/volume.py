@@ -13,7 +13,7 @@ from tarmac.functions.stats import sums
 from tarmac.schemas import ROUTE, ROUTE_DAY, SILVER_SCHEMA
 from tarmac.session import in_parallel
 from tarmac.sources.versioned import VersionedTable
-from tarmac.streaming.job import StreamJob, add_once, add_state_once, fold_once
+from tarmac.streaming.job import AggregationJob, StreamJob, add_once, fold_once
 
 # How long before its scheduled departure a flight, such as a cancelled one, may be reported.
 ALLOWED_NOTICE = timedelta(hours=24)
@@ -55,7 +55,7 @@ class HourlyVolumeStream(StreamJob):
         fold_once(self.hours, batch_id, counted, *sums(*VOLUMES), date="flight_date")
 
 
-class ClosedHourStream(StreamJob):
+class ClosedHourStream(AggregationJob):
     """Appends each hour's volume once, when it is final, for consumers that can't take revisions.
 
     The watermark follows the scheduled times. Only flights that are loaded within the allowed
@@ -63,10 +63,7 @@ class ClosedHourStream(StreamJob):
     """
 
     schema = SILVER_SCHEMA
-
-    @cached_property
-    def hours(self) -> VersionedTable:
-        return self.table("closed_hours")
+    table_name = "closed_hours"
 
     def transform(self, stream: DataFrame) -> DataFrame:
         scheduled = F.col("scheduled_dep_ts")
@@ -81,13 +78,6 @@ class ClosedHourStream(StreamJob):
             .select(in_utc("window.start").alias("hour_start"), *ROUTE, *VOLUMES)
         )
 
-    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        add_state_once(self.hours, batch_id, batch)
-
-    def result(self) -> DataFrame:
-        """The hours that have closed so far."""
-        return self.hours.read()
-
 
 def _in_time() -> Column:
     deadline = F.col("scheduled_dep_ts") + F.lit(ALLOWED_LATENESS)

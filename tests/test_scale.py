@@ -1,6 +1,7 @@
 """What must hold on a cluster: narrow scans, no hot tasks, bounded broadcasts, safe retries."""
 
 import re
+import time
 
 import pytest
 from pyspark import TaskContext
@@ -10,7 +11,7 @@ from tarmac.operators import gold, merge, ordering, silver
 from tarmac.operators.joins import split_by_keys
 from tarmac.plans.medallion import Medallion
 from tarmac.queries import dashboard, increments, quality, report
-from tarmac.session import SHUFFLE_PARTITIONS, session_setting, shuffles_sized_for
+from tarmac.session import SHUFFLE_PARTITIONS, in_parallel, session_setting, shuffles_sized_for
 from tarmac.sources.datasets import read_bronze, read_flights
 from tarmac.sources.stores import FolderStore
 from tests.support import values
@@ -88,6 +89,16 @@ def test_shuffles_get_more_partitions_only_while_the_flights_need_them(spark, fl
     assert spark.conf.get(SHUFFLE_PARTITIONS) == "8"
 
 
+def test_overlapping_jobs_leave_the_session_settings_as_they_were(spark):
+    def job(partitions, start, length):
+        time.sleep(start)
+        with session_setting(spark, SHUFFLE_PARTITIONS, partitions):
+            time.sleep(length)
+
+    in_parallel(spark, lambda: job(2, 0, 0.2), lambda: job(3, 0.1, 0.3))
+    assert spark.conf.get(SHUFFLE_PARTITIONS) == "8"
+
+
 def test_ranks_are_consecutive_across_many_tasks(spark, plan_of):
     rows = spark.range(1000).withColumn("score", F.col("id") % 3)
     with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):

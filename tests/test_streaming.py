@@ -122,7 +122,7 @@ def test_an_hour_closes_once_and_not_because_of_a_flight_far_ahead(spark, tmp_pa
         job,
         flight("just in time", bronze_loaded_at=NOON + timedelta(days=2)),
         flight("days later", day=4, bronze_loaded_at=NOON + timedelta(days=4)),
-        stop_at=job.hours,
+        stop_at=job.output,
     )
     assert job.result().collect() == [(NOON, "AAA", "BBB", 2, 200, 0)]
 
@@ -130,7 +130,7 @@ def test_an_hour_closes_once_and_not_because_of_a_flight_far_ahead(spark, tmp_pa
 def test_quality_monitor_counts_a_repeated_batch_once(spark, tmp_path, deliver):
     job = monitors.QualityMonitorStream(spark, str(tmp_path))
     deliver(job, report(), report(delivered_at=NOON + timedelta(days=99)))
-    deliver(job, report(origin=" "), stop_at=job.days)
+    deliver(job, report(origin=" "), stop_at=job.output)
     found = values(job.result(), "row_count", "origin_null_rate", "passed")
     assert found == [(1, 0, True), (2, 0.5, False)]
 
