@@ -46,15 +46,13 @@ def best_records(typed: DataFrame, *aggregates: Column) -> DataFrame:
     a flight's reports are computed in the same pass. ``LINEAGE`` is kept if the reports have it.
     """
     lineage = [name for name in LINEAGE if name in typed.columns]
-    # Spark sorts by the grouping key, comparing its first eight bytes before the rest. Ids tend to
-    # begin alike, so leading with their hash spares most of the full comparisons.
-    per_flight = typed.groupBy(F.xxhash64("flight_id"), "flight_id").agg(
+    per_flight = typed.groupBy("flight_id").agg(
         F.max(F.struct(*PRECEDENCE, *lineage)).alias("best"),
         F.count("*").alias("reports"),
         *aggregates,
     )
     record = [f"best.{name}" for name in (*FLIGHT_FIELDS, *lineage)]
-    return per_flight.select("flight_id", *record, *per_flight.columns[3:])
+    return per_flight.select("flight_id", *record, *per_flight.columns[2:])
 
 
 def silver_rows(best: DataFrame, on_time_minutes: int = ON_TIME_MINUTES) -> DataFrame:
