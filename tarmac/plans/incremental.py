@@ -80,6 +80,8 @@ class IncrementalLakehouse:
         seen = self.silver.table.latest().state.get("bronze_version", 0)
         if loads := _additions(self.bronze.table, seen):
             self.silver.merge(self.bronze.table.read_added(*loads), bronze_version=loads[-1].number)
+        else:
+            self.silver.delete_keyless()
 
     def refresh_gold(self) -> None:
         """Bring both Gold tables up to date with Silver."""

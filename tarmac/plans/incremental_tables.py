@@ -19,7 +19,7 @@ from tarmac.functions.stats import sums, total
 from tarmac.operators import checks, gold, merge
 from tarmac.operators.bronze import bronze_rows
 from tarmac.operators.silver import typed_rows, with_delay_classes
-from tarmac.schemas import ROUTE, ROUTE_DAY, ROUTE_HOUR
+from tarmac.schemas import BRONZE_SCHEMA, ROUTE, ROUTE_DAY, ROUTE_HOUR
 from tarmac.session import shuffles_sized_for
 from tarmac.sources import files
 from tarmac.sources.records import from_records
@@ -105,6 +105,12 @@ class IncrementalSilver:
         candidate = self._prepare(bronze, before)
         self.table.add(candidate.staged, onto=before, **candidate.state, **progress)
 
+    def delete_keyless(self) -> None:
+        """Delete adopted flights that lack a key, without waiting for the first merge to do so."""
+        latest = self.table.latest()
+        if latest.folders and not latest.added and not merge.keyless(self.table.read()).isEmpty():
+            self.merge(from_records(self.table.spark, [], BRONZE_SCHEMA))
+
     def rebuild(self, bronze: DataFrame) -> SilverCandidate:
         """Write a whole new Silver table beside the published one; see ``publish_after_gate``."""
         with shuffles_sized_for(self.table.spark, bronze.count()):

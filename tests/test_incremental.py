@@ -17,8 +17,10 @@ from tests.support import (
     Stopped,
     assert_same_rows,
     bronze_frame,
+    flight,
     frame,
     report,
+    silver_frame,
     stop_before_commit,
     values,
 )
@@ -110,6 +112,15 @@ def test_gold_is_rebuilt_when_the_on_time_limit_changes(spark, lakehouse, tmp_pa
     assert [daily.rows(daily.refresh()).first().on_time_flights for daily in tables] == [0, 1]
 
 
+def test_even_a_run_without_new_rows_deletes_adopted_flights_that_lack_a_key(spark, tmp_path):
+    stored = f"{tmp_path}/stored"
+    silver_frame(spark, [flight("F1"), flight("F2", origin="")]).write.parquet(stored)
+    lakehouse = IncrementalLakehouse(spark, str(tmp_path))
+    lakehouse.adopt(stored, loaded_until=NOON)
+    assert lakehouse.run(feed(spark, report("already loaded"))) == (0, 1, 1, 1, 0)
+    assert spark.read.parquet(stored).count() == 2
+
+
 def test_a_source_that_lacks_a_column_is_logged_and_not_loaded(spark, lakehouse):
     with pytest.raises(QualityGateError):
         lakehouse.run(feed(spark, report()).drop("origin"))
