@@ -1,7 +1,9 @@
 """Working space in the cluster's shared checkpoint folder, which outlives any executor."""
 
 import tempfile
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +11,8 @@ from tarmac.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder that all executors can reach. It lasts until the application ends."""
@@ -26,10 +30,20 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     This cuts the lineage, fixes any partition-dependent values, and lets Spark choose between
     broadcast and shuffle joins by the real size of the rows.
     """
-    spark = frame.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
+    return _stored(frame, f"{scratch_folder(frame.sparkSession, label)}/rows")
+
+
+@contextmanager
+def workspace(spark: SparkSession, label: str) -> Iterator[Store]:
+    """Yield a function like ``materialize`` whose files are removed when the block ends."""
+    numbers = count()
+    with passing_folder(spark, label) as folder:
+        yield lambda frame: _stored(frame, f"{folder}/{next(numbers)}")
+
+
+def _stored(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def _shared_folder(spark: SparkSession) -> str:
