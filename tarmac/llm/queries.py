@@ -3,8 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import licenses, mixing, packing, secrets
+from tarmac.llm import jaccard, licenses, mixing, packing, quality, secrets
 from tarmac.llm.columns import text_of, word_count
+from tarmac.llm.embedding_dedup import link_near_duplicates
+from tarmac.llm.search import top_inner_products
+from tarmac.llm.substring_dedup import remove_repeated_words
+from tarmac.llm.suffix_dedup import remove_repeated_bytes
+from tarmac.llm.vectors import on_grid
 from tarmac.sources.datasets import table_path
 
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -27,6 +32,11 @@ def with_mix(docs: DataFrame) -> DataFrame:
     return mixing.mix_sources(docs, word_count(text_of("text")), weigh, share=1.5, max_epochs=2)
 
 
+def with_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Resample towards the documents that are labelled as good."""
+    return quality.importance_resample(docs, labels.where("quality = 1").select("doc_id"))
+
+
 def packed(docs: DataFrame) -> DataFrame:
     """Pack the documents' words into sequences of 512 to 8,192."""
     costs = packing.training_costs(SEQUENCE_LENGTHS)
@@ -74,6 +84,56 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its five-word shingles, and its component and links at a similarity of 0.75."""
+    joined = jaccard.jaccard_join(read(spark, data_dir, "documents"), 0.75, shingle_words=5)
+    return joined.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def quality_resample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its log importance weight against the good examples, and whether it is drawn."""
+    drawn = with_quality(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+    return drawn.select("doc_id", "log_weight", "kept")
+
+
+def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the bytes that repeated 400-byte strings cover, and a digest of the others."""
+    return remove_repeated_bytes(read(spark, data_dir, "documents"), window=400).select(
+        "doc_id",
+        F.octet_length(text_of("text")).cast("long").alias("n_bytes"),
+        _covered("removed").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the words that repeated 35-word passages cover, and a digest of the others."""
+    return remove_repeated_words(read(spark, data_dir, "documents"), window=35).select(
+        "doc_id",
+        word_count(text_of("text")).alias("n_words"),
+        _covered("removed").alias("n_removed"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector: its links at a cosine of 0.93 within its label, and whether it is the one kept."""
+    linked = link_near_duplicates(read(spark, data_dir, "embeddings"), threshold=0.93)
+    kept = F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept")
+    return linked.select("vec_id", "n_links", F.col("component_id").cast("long"), kept, "recall")
+
+
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per piece of a document: the training sequence that holds it, and where."""
     return packed(read(spark, data_dir, "documents"))
+
+
+def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the 20 others with the greatest inner product on a 1/64 grid."""
+    vectors = read(spark, data_dir, "embeddings").select("vec_id", on_grid(F.col("embedding"), 64))
+    return top_inner_products(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
+
+
+def _covered(spans: str) -> Column:
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda total, one: total + one.end - one.start)
