@@ -1,11 +1,12 @@
 """Route-days that are unusual in delay, cancellations and passenger load taken together.
 
-Each of the three is first scored against the route's own history, on a scale on which ordinary
-days are about standard normal. The model then learns how those scores vary together across the
-network, and measures a day by its Mahalanobis distance, which also exposes a combination that is
-rare although none of its parts is.
+Each of the three is first scored against the route's own history, or against the network's if the
+route has too few days, on a scale on which ordinary days are about standard normal. The model then
+learns how those scores vary together, and measures a day by its Mahalanobis distance, which also
+exposes a combination that is rare although none of its parts is.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import product
 from typing import Self
@@ -19,7 +20,7 @@ from tarmac.functions.stats import ratio
 from tarmac.operators import gold
 from tarmac.operators.scores import MIN_SAMPLE
 from tarmac.schemas import ROUTE, ROUTE_DAY
-from tarmac.sources.scratch import materialize
+from tarmac.sources.scratch import materialize, workspace
 
 FACTORS = ("delay", "cancellation", "passenger")
 SCORES = [f"{factor}_score" for factor in FACTORS]
@@ -27,6 +28,9 @@ SCORES = [f"{factor}_score" for factor in FACTORS]
 RARE_DISTANCE = 4.03
 # Added to each variance, so that scores that move in step can't make the covariance singular.
 RIDGE = 0.01
+# The factors that are means per flight, each with the counter of those flights.
+WEIGHTS = {"delay": "operated_flights", "load": "flights_with_passengers"}
+MIN_VARIANCE = 1e-6
 
 
 @dataclass(frozen=True)
@@ -59,11 +63,13 @@ class NormalDay:
 
 
 def route_day_outliers(days: DataFrame, min_distance: float = RARE_DISTANCE) -> DataFrame:
-    """Score the dated rows of ``gold.route_days`` on routes with enough days to compare.
+    """Score every row of ``gold.route_days``.
 
-    ``outlier_score`` is a day's distance, and ``main_factor`` names its greatest score.
+    ``outlier_score`` is a day's distance, ``main_factor`` names its greatest score, and
+    ``compared_with`` says whether the ``route`` or the ``network`` set the standard.
     """
-    scored = materialize(_factor_scores(days), "factor-scores")
+    with workspace(days.sparkSession, "route-days") as store:
+        scored = materialize(_factor_scores(store(days)), "factor-scores")
     sizes = [
         F.struct(F.abs(score).alias("size"), F.lit(factor).alias("factor"))
         for factor, score in zip(FACTORS, SCORES)
@@ -77,49 +83,61 @@ def route_day_outliers(days: DataFrame, min_distance: float = RARE_DISTANCE) ->
 
 
 def _factor_scores(days: DataFrame) -> DataFrame:
-    """How far each factor is from what is usual on the route.
+    """How far each factor is from what is usual.
 
     Delays have a long tail, so beyond the on-time limit they count by their logarithm.
     """
     route = Window.partitionBy(*ROUTE)
+    has_history = F.count("*").over(route) >= MIN_SAMPLE
     delay = F.signum(gold.mean_delay()) * F.log1p(F.abs(gold.mean_delay()) / ON_TIME_MINUTES)
-    load = ratio("passengers", "flights_with_passengers")
-    cancelled, scheduled = F.sum("cancelled_flights"), F.sum("scheduled_flights")
-    compared = gold.dated(days).withColumns(
+    factors = days.withColumns(
+        {"delay": delay, "load": ratio("passengers", "flights_with_passengers")}
+    )
+    of_network = factors.agg(_usual(F.sum)).scalar()
+    of_route = _usual(lambda term: F.sum(term).over(route))
+    compared = factors.withColumn("network", of_network).withColumns(
         {
-            "delay": _surprise(delay, "operated_flights"),
-            "load": _surprise(load, "flights_with_passengers"),
-            "usual_rate": (cancelled.over(route) + 1) / (scheduled.over(route) + 2),
-            "days": F.count("*").over(route),
+            "usual": F.when(has_history, of_route).otherwise(F.col("network")),
+            "compared_with": F.when(has_history, "route").otherwise("network"),
         }
     )
-    return compared.where(F.col("days") >= MIN_SAMPLE).select(
+    return compared.select(
         *ROUTE_DAY,
         "scheduled_flights",
         "avg_delay_min",
         "cancellation_rate",
         "passenger_count",
         "delay_anomaly_flag",
+        "compared_with",
         _standardized("delay").alias("delay_score"),
-        _cancellation_score(F.col("usual_rate")).alias("cancellation_score"),
+        _cancellation_score(F.col("usual.cancellation_rate")).alias("cancellation_score"),
         _standardized("load").alias("passenger_score"),
     )
 
 
-def _surprise(per_flight: Column, flights: str) -> Column:
-    """A day's difference from the route's mean, weighted by the square root of its flights.
+def _usual(total: Callable[[Column], Column]) -> Column:
+    """What is usual among the days that ``total`` sums over."""
+    figures = []
+    for factor, weight in WEIGHTS.items():
+        value, flights = F.col(factor), F.col(weight)
+        mean = ratio(total(value * flights), total(flights))
+        squares = total(value * value * flights) - mean * total(value * flights)
+        variance = ratio(squares, total(value.isNotNull().cast("int")) - 1)
+        figures.append(F.struct(mean.alias("mean"), variance.alias("variance")).alias(factor))
+    cancelled, scheduled = total(F.col("cancelled_flights")), total(F.col("scheduled_flights"))
+    return F.struct(*figures, ((cancelled + 1) / (scheduled + 2)).alias("cancellation_rate"))
 
-    One late flight on a quiet day is less remarkable than the same average on a busy one.
-    """
-    route = Window.partitionBy(*ROUTE)
-    usual = ratio(F.sum(per_flight * F.col(flights)).over(route), F.sum(flights).over(route))
-    return (per_flight - usual) * F.sqrt(flights)
 
+def _standardized(factor: str) -> Column:
+    """A day's difference from the usual in deviations; 0 where only rounding errors vary.
 
-def _standardized(surprise: str) -> Column:
-    """In units of the route's deviation; 0 on a route that varies only by rounding errors."""
-    deviation = F.stddev_samp(surprise).over(Window.partitionBy(*ROUTE))
-    return ratio(surprise, F.when(deviation > 1e-5, deviation), empty=0.0)
+    It is weighted by the square root of the day's flights: one late flight on a quiet day is less
+    remarkable than the same average on a busy one.
+    """
+    usual = F.col("usual")[factor]
+    surprise = (F.col(factor) - usual["mean"]) * F.sqrt(WEIGHTS[factor])
+    deviation = F.when(usual["variance"] > MIN_VARIANCE, F.sqrt(usual["variance"]))
+    return ratio(surprise, deviation, empty=0.0)
 
 
 def _cancellation_score(usual_rate: Column) -> Column:

@@ -166,13 +166,25 @@ def test_outlier_model_finds_planted_days_and_names_their_cause(spark):
     assert not any(row.is_outlier for row in scored[12:])
 
 
-def test_outlier_scores_are_finite_and_flag_few_days(spark, any_data):
+def test_every_route_day_gets_a_finite_score_and_few_are_flagged(spark, any_data):
     scored = models.route_day_outlier_model(spark, any_data).collect()
     assert all(math.isfinite(row.outlier_score) for row in scored)
-    assert all(isinstance(row.flight_date, date) for row in scored)
+    flown = {
+        (row["scheduled_dep_ts"] and row["scheduled_dep_ts"].date(), row["origin"], row["dest"])
+        for row in stored_rows(any_data, "flight_history")
+    }
+    assert (len(scored), {row[:3] for row in scored}) == (len(flown), flown)
     assert sum(row.is_outlier for row in scored) <= 0.02 * len(scored)
 
 
+def test_a_route_without_history_is_compared_with_the_network(spark):
+    usual = [flight(f"F{day}", day, delay_min=day % 10) for day in range(60)]
+    new = [flight("calm", dest="CALM"), flight("stuck", dest="STUCK", delay_min=900)]
+    days = gold.route_days(gold.contributions(silver_frame(spark, usual + new)))
+    found = values(outliers.route_day_outliers(days), "dest", "compared_with", "is_outlier")
+    assert found[-3:] == [("BBB", "route", False), ("CALM", "network", False), ("STUCK", "network", True)]
+
+
 def test_a_single_cancellation_alone_makes_no_outlier(spark, supplied_data):
     found = models.route_day_outlier_model(spark, supplied_data).where("is_outlier").collect()
     assert {"delay", "cancellation"} <= {row.main_factor for row in found}
