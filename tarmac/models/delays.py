@@ -54,15 +54,22 @@ class DelayModel:
         return cls(week, materialize(effects, "delay-effects"))
 
     def predict(self, flights: DataFrame) -> DataFrame:
-        """Add a ``prediction`` that depends only on origin, dest and ``scheduled_dep_ts``."""
+        """Add a ``prediction`` that depends only on origin, dest and ``scheduled_dep_ts``.
+
+        Both effects are resolved per route and stored, so that the flights take part in a single
+        join, which Spark can split where a route is hot.
+        """
         origins = self.effects.groupBy("origin").agg(F.max("origin_effect").alias("origin_effect"))
-        routes = self.effects.drop("origin_effect")
-        known = flights.join(origins, "origin", "left").join(routes, list(ROUTE), "left")
-        prediction = (
-            _lookup(self.week, _hour_of_week())
-            + F.coalesce("origin_effect", F.lit(0.0))
-            + F.coalesce("route_effect", F.lit(0.0))
+        effect = F.coalesce("origin_effect", F.lit(0.0)) + F.coalesce("route_effect", F.lit(0.0))
+        routes = (
+            flights.select(*ROUTE)
+            .distinct()
+            .join(origins, "origin", "left")
+            .join(self.effects.drop("origin_effect"), list(ROUTE), "left")
+            .select(*ROUTE, effect.alias("effect"))
         )
+        known = flights.join(materialize(routes, "route-effects"), list(ROUTE), "left")
+        prediction = _lookup(self.week, _hour_of_week()) + F.coalesce("effect", F.lit(0.0))
         return known.select(*flights.columns, prediction.alias("prediction"))
 
 

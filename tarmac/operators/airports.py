@@ -1,8 +1,6 @@
 """Figures per airport. Flights are always summed before a hub's rows come together."""
 
-from collections.abc import Iterator
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,8 +11,6 @@ from tarmac.functions.flights import delay_bucket, is_delayed, is_operated
 from tarmac.functions.stats import ratio, total
 from tarmac.operators import gold
 
-LIMITS_PER_PASS = 1000
-
 
 def daily_performance(daily: DataFrame) -> DataFrame:
     """Outbound and inbound traffic, punctuality and anomalous routes per airport and date."""
@@ -81,36 +77,21 @@ def freshness(flights: DataFrame, now: datetime, limits: Limits = DEFAULT_LIMITS
 def punctuality_by_config(flights: DataFrame, configs: DataFrame) -> DataFrame:
     """Each departure airport's punctuality under the on-time limit of every valid config.
 
-    Flights are reduced to a histogram of delays first. That is assessed once per different limit,
-    and the configs then pick up the figures of their limit.
+    Flights are reduced to a histogram of delays first. The result has a row for every airport and
+    limit, so the histogram meets each different limit, and the configs then pick up their figures.
     """
     limit = F.col("on_time_delay_threshold_minutes").alias("limit_minutes")
     config_limits = configs.where("valid").select("config_id", limit)
     histogram = flights.groupBy("origin", "delay_min").agg(
         F.count("*").alias("flights"), F.count_if(is_operated()).alias("operated")
     )
-    passes = (
-        histogram.withColumn("limit_minutes", F.explode(F.lit(page).cast("array<int>")))
-        for page in _pages(config_limits.select("limit_minutes").distinct())
-    )
     delayed = is_delayed(F.col("limit_minutes"))
     on_time = total(F.when(~delayed, F.col("operated")))
-    assessed = reduce(DataFrame.unionByName, passes).groupBy("origin", "limit_minutes")
-    figures = assessed.agg(
+    assessed = histogram.crossJoin(config_limits.select("limit_minutes").distinct())
+    figures = assessed.groupBy("origin", "limit_minutes").agg(
         F.sum("operated").alias("operated_flights"),
         on_time.alias("on_time_flights"),
         ratio(on_time, F.sum("operated")).alias("on_time_pct"),
         total(F.when(delayed, F.col("flights"))).alias("delayed_flights"),
     )
     return figures.join(config_limits, "limit_minutes").select("config_id", *figures.columns)
-
-
-def _pages(limits: DataFrame) -> Iterator[list[int]]:
-    """All limits in ascending lists of at most ``LIMITS_PER_PASS``; the last may be empty."""
-    remaining = limits
-    while True:
-        page = [row[0] for row in remaining.orderBy("limit_minutes").take(LIMITS_PER_PASS)]
-        yield page
-        if len(page) < LIMITS_PER_PASS:
-            return
-        remaining = limits.where(F.col("limit_minutes") > page[-1])

@@ -106,9 +106,11 @@ def flag_changes(
 ) -> DataFrame:
     """The alerts that are raised or cleared when ``changes`` are added to the counters ``before``.
 
-    Both states are summed and scored side by side. A route-day without flights in one of them has
-    no figures there, and counts as not flagged.
+    Both states of the touched routes are summed and scored side by side. A route-day without
+    flights in one of them has no figures there, and counts as not flagged.
     """
+    changes = materialize(gold.roll_up(changes, *ROUTE_DAY), "counter-changes")
+    before = gold.roll_up(before, *ROUTE_DAY).join(changes.select(*ROUTE), list(ROUTE), "semi")
     counters = ("scheduled_flights", "operated_flights", "delay_minutes")
     old, new = ([f"{name} AS {side}_{name}" for name in counters] for side in ("old", "new"))
     both = before.selectExpr(*ROUTE_DAY, *old, *new).unionByName(

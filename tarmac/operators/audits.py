@@ -9,7 +9,6 @@ from tarmac.functions import flights as flight
 from tarmac.functions import parsing
 from tarmac.functions.clock import hours_between, minutes_between
 from tarmac.functions.stats import ratio, total
-from tarmac.operators.joins import split_by_keys
 from tarmac.operators.ordering import with_running_total
 from tarmac.operators.silver import PRECEDENCE
 from tarmac.schemas import FLIGHT_FIELDS, REPORT_COLUMNS, TYPED_COLUMNS
@@ -22,7 +21,7 @@ def rejected_rows(typed: DataFrame) -> DataFrame:
     The suspect reports are numbered and stored. They meet their flight's winner on that number, so
     the copies of a much-resent report stay spread out.
     """
-    suspects = _reports_of_flights(typed, (F.count("*") > 1) | ~F.every(flight.has_keys()))
+    suspects = reports_of_flights(typed, (F.count("*") > 1) | ~F.every(flight.has_keys()))
     row_id = F.monotonically_increasing_id().alias("row_id")
     numbered = materialize(suspects.select(*TYPED_COLUMNS, row_id), "suspect-reports")
     best = F.max(F.struct(*PRECEDENCE, "source_file", "row_id"))["row_id"].alias("row_id")
@@ -39,7 +38,7 @@ def rejected_rows(typed: DataFrame) -> DataFrame:
 
 def duplicate_conflicts(typed: DataFrame) -> DataFrame:
     """Flights with several reports: how many, in how many versions, and where they disagree."""
-    repeated = _reports_of_flights(typed.where(flight.has_id()), F.count("*") > 1)
+    repeated = reports_of_flights(typed.where(flight.has_id()), F.count("*") > 1)
     versions = repeated.groupBy("flight_id", *FLIGHT_FIELDS).count()
     # Inside a struct a null compares like any other value.
     conflicts = [
@@ -142,15 +141,17 @@ def contradictions(flights: DataFrame, on_time_minutes: int = flight.ON_TIME_MIN
     )
 
 
-def _reports_of_flights(typed: DataFrame, having: Column) -> DataFrame:
+def reports_of_flights(typed: DataFrame, having: Column) -> DataFrame:
     """All reports of the flights that meet an aggregate condition, and of a few other flights.
 
     Most flights are reported once and correctly. Only a hash of their id is shuffled to rule them
-    out, so ``having`` must stay true if two flights share a hash and count as one.
+    out, so ``having`` must stay true if two flights share a hash and count as one. The wanted
+    hashes are stored, so that Spark broadcasts them if they are few and else splits a hot flight.
     """
     hashed = typed.withColumn("id_hash", F.xxhash64("flight_id"))
     wanted = hashed.groupBy("id_hash").agg(having.alias("is_wanted")).where("is_wanted")
-    return split_by_keys(hashed, wanted, ["id_hash"]).candidates.drop("id_hash")
+    stored = materialize(wanted.select("id_hash"), "wanted-flights")
+    return hashed.join(stored, "id_hash", "semi").drop("id_hash")
 
 
 def _parse_faults(name: str, text: Column) -> tuple[Column, Column]:

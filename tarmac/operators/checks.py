@@ -40,10 +40,16 @@ BLANK_RATES = {
     "origin": "origin_null_rate",
     "dest": "destination_null_rate",
 }
-NULL_RATES = {
-    column: f"{column}_null_rate"
-    for column in "flight_id origin dest scheduled_dep_ts delay_min status pax_count".split()
-}
+REQUIRED_FIELDS = (
+    "flight_id",
+    "origin",
+    "dest",
+    "scheduled_dep_ts",
+    "delay_min",
+    "status",
+    "pax_count",
+)
+NULL_RATES = {column: f"{column}_null_rate" for column in REQUIRED_FIELDS}
 
 Number = float | Column
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tarmac.config import DEFAULT_LIMITS, Limits
 from tarmac.functions.flights import has_keys
 from tarmac.operators import gold
-from tarmac.operators.joins import split_by_keys
+from tarmac.operators.joins import join_null_safe
 from tarmac.operators.silver import best_records
 from tarmac.schemas import FLIGHT_FIELDS, SILVER_SCHEMA, TYPED_COLUMNS
 
@@ -59,11 +59,17 @@ def keyless(stored: DataFrame) -> DataFrame:
     return stored.where(is_live() & ~has_keys())
 
 
+def contested(stored: DataFrame, typed: DataFrame) -> DataFrame:
+    """The stored flights that have new reports, and any that another writer stored without a key."""
+    reported = typed.select("flight_id", F.lit(True).alias("reported")).distinct()
+    marked = join_null_safe(stored, reported, ["flight_id"], "left")
+    return marked.where(F.col("reported") | (is_live() & ~has_keys())).drop("reported")
+
+
 def trial_merge(silver: DataFrame, typed: DataFrame) -> DataFrame:
     """What ``merge_reports`` would decide against a plain Silver table, without changing it."""
     stored = silver.withColumns({"total_reports": F.lit(1), "deleted": F.lit(False)})
-    reported = split_by_keys(stored, typed, ["flight_id"]).candidates
-    return merge_reports(reported.unionByName(keyless(stored)), typed)
+    return merge_reports(contested(stored, typed), typed)
 
 
 def flight_changes(merged: DataFrame) -> DataFrame:

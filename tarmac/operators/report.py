@@ -5,7 +5,7 @@ route-day weighs the same however many flights it has. For figures weighted by f
 ``summaries``. Facts are summed to the grain of a visual before they meet the saved selections.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.flights import route_label
@@ -92,20 +92,25 @@ def measure_cube(daily: DataFrame) -> DataFrame:
     return _finish(groups.agg(level.alias("level"), *sums(*PARTS)), "level", *ROUTE_DAY)
 
 
-def calendar_model(daily: DataFrame, hourly: DataFrame) -> DataFrame:
-    """A gapless calendar with the measures of both Gold tables.
+def calendar_model(days: DataFrame) -> DataFrame:
+    """A gapless calendar with the measures of both Gold tables, from ``gold.route_days``.
 
-    Each table is summed by date before it meets the calendar, so neither multiplies the other.
+    A date's hours add up to its route-days, so those hold every figure. Each date brings along the
+    empty ones up to the next; the window that finds it sees one row per date.
     """
-    span = hourly.agg(F.sequence(F.min("flight_date"), F.max("flight_date")).alias("dates"))
-    calendar = span.select(F.explode("dates").alias("flight_date"))
-    of_daily = _sum_parts(_parts(daily), "flight_date").drop("passenger_throughput")
-    of_hourly = hourly.groupBy("flight_date").agg(*sums(*VOLUMES))
-    related = calendar.join(of_daily, "flight_date", "left").join(of_hourly, "flight_date", "left")
     flights = ["scheduled_flights", "delayed_flights"]
-    return _finish(related.fillna(0, flights), "flight_date", *flights).select(
-        F.col("flight_date").alias("calendar_date"),
-        (F.weekday("flight_date") + 1).alias("iso_weekday"),
+    dates = _parts(gold.dated(days)).groupBy("flight_date").agg(*sums(*PARTS, *flights))
+    before_next = F.date_sub(F.lead("flight_date").over(Window.orderBy("flight_date")), 1)
+    calendar = dates.withColumn("until", F.coalesce(before_next, "flight_date")).withColumn(
+        "calendar_date", F.explode(F.sequence("flight_date", "until"))
+    )
+    has_flights = F.col("calendar_date") == F.col("flight_date")
+    related = calendar.withColumns(
+        {name: F.when(has_flights, F.col(name)) for name in (*PARTS, *flights)}
+    )
+    return _finish(related.fillna(0, flights), "calendar_date", *flights).select(
+        "calendar_date",
+        (F.weekday("calendar_date") + 1).alias("iso_weekday"),
         "route_days",
         "anomalous_route_days",
         *MEANS,

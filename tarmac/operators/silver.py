@@ -104,6 +104,13 @@ def flight_versions(typed: DataFrame) -> DataFrame:
     )
 
 
+def flights_loaded_by(bronze: DataFrame, moment: Column) -> DataFrame:
+    """Silver as it stood at ``moment``, from the Bronze rows that had been loaded by then."""
+    loaded = bronze.where(F.col("bronze_loaded_at") <= moment).select(*REPORT_COLUMNS)
+    best = best_records(typed_rows(loaded))
+    return best.where(flights.has_keys()).select("flight_id", *FLIGHT_FIELDS)
+
+
 def flights_as_of(versions: DataFrame, moment: Column) -> DataFrame:
     """Silver as it stood at ``moment``, from the rows of ``flight_versions``."""
     still_valid = F.col("valid_to").isNull() | (F.col("valid_to") > moment)

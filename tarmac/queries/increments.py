@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tarmac.config import DEFAULT_LIMITS
 from tarmac.functions.clock import instant
 from tarmac.operators import alerts, gold, merge
-from tarmac.operators.silver import flight_versions, flights_as_of, typed_rows
+from tarmac.operators.silver import flight_versions, flights_loaded_by, typed_rows
 from tarmac.plans.incremental import IncrementalLakehouse
 from tarmac.plans.incremental_tables import IncrementalGold, watermark
 from tarmac.queries.history import counted_flights
@@ -105,7 +105,7 @@ def silver_flight_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_as_of(spark: SparkSession, data_dir: str, moment: datetime = END_OF_JUNE) -> DataFrame:
     """Silver as it stood at an earlier time, to reproduce a report from before some corrections."""
-    return flights_as_of(silver_flight_versions(spark, data_dir), instant(moment))
+    return flights_loaded_by(read_bronze(spark, data_dir), instant(moment))
 
 
 def silver_publish_after_gate(spark: SparkSession, data_dir: str) -> DataFrame:

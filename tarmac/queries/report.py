@@ -34,7 +34,7 @@ def bi_measure_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gapless calendar related to both Gold tables, so that one date slicer drives them all."""
-    return report.calendar_model(route_days(spark, data_dir), _volumes(spark, data_dir))
+    return report.calendar_model(route_days(spark, data_dir))
 
 
 def _filters(spark: SparkSession, data_dir: str) -> DataFrame:

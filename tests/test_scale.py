@@ -2,15 +2,17 @@
 
 import re
 import time
+from collections import Counter
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tarmac.operators import gold, merge, ordering, silver
+from tarmac.operators import audits, gold, ordering, silver
 from tarmac.operators.joins import split_by_keys
 from tarmac.plans.medallion import Medallion
-from tarmac.queries import dashboard, increments, quality, report
+from tarmac.queries import airports, dashboard, increments, models, quality, report
+from tarmac.schemas import REPORT_COLUMNS
 from tarmac.session import SHUFFLE_PARTITIONS, in_parallel, session_setting, shuffles_sized_for
 from tarmac.sources.datasets import read_bronze, read_flights
 from tarmac.sources.stores import FolderStore
@@ -67,10 +69,48 @@ def test_the_watermark_is_applied_at_the_scan(spark, odd_data, plan_of):
     assert "GreaterThan(bronze_loaded_at,2025-04-01T00:00)" in plan
 
 
-def test_a_merge_filters_stored_flights_where_they_lie(spark, odd_data, plan_of):
-    new = silver.typed_rows(read_bronze(spark, odd_data))
-    plan = plan_of(merge.trial_merge(read_flights(spark, odd_data), new))
-    assert re.findall(r"\w+Join", plan) == ["BroadcastHashJoin"]
+@pytest.mark.parametrize("query", [increments.silver_merge_changes, report.calendar_model])
+def test_the_stored_flights_are_scanned_once(spark, odd_data, plan_of, query):
+    assert plan_of(query(spark, odd_data)).count("flight_history.parquet") == 1
+
+
+def test_an_earlier_silver_is_filtered_at_the_scan_and_takes_one_shuffle(spark, odd_data, plan_of):
+    plan = plan_of(increments.silver_as_of(spark, odd_data))
+    assert "LessThanOrEqual(delivered_at,2025-07-01T00:00)" in plan
+    assert plan.count("Exchange") == 1
+
+
+@pytest.mark.parametrize("query", [models.delay_risk_model, models.delay_minutes_model])
+def test_flights_meet_a_delay_model_in_one_join_on_their_route(spark, odd_data, plan_of, query):
+    [keys] = re.findall(r"Join \[(.*?)\]", plan_of(query(spark, odd_data)))
+    assert re.fullmatch(r"origin#\d+, dest#\d+", keys)
+
+
+def test_limits_meet_the_flights_without_being_collected(spark, odd_data):
+    spark.sparkContext.setJobGroup("planning", "")
+    try:
+        airports.on_time_by_config(spark, odd_data)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup("planning") == []
+
+
+def test_the_reports_of_a_much_resent_flight_stay_spread_over_tasks(spark, plan_of):
+    resent = F.when(F.col("id") % 3 == 0, "resent").otherwise(F.expr("string(id div 2)"))
+    fields = {name: F.col("id").cast("string") for name in (*REPORT_COLUMNS, "source_file")}
+    bronze = spark.range(0, 60_000, 1, 12).withColumns(fields | {"flight_id": resent}).drop("id")
+    adaptive = "spark.sql.adaptive"
+    with (
+        session_setting(spark, f"{adaptive}.advisoryPartitionSizeInBytes", "100k"),
+        session_setting(spark, f"{adaptive}.coalescePartitions.enabled", "false"),
+        session_setting(spark, f"{adaptive}.skewJoin.skewedPartitionFactor", 2),
+        session_setting(spark, f"{adaptive}.skewJoin.skewedPartitionThresholdInBytes", "100k"),
+    ):
+        repeated = audits.reports_of_flights(silver.typed_rows(bronze), F.count("*") > 1)
+        tasks = values(repeated.withColumn("task", F.spark_partition_id()), "task", *repeated.columns)
+    per_task = Counter(task for task, flight_id, *_ in tasks if flight_id == "resent")
+    assert per_task.total() == 20_000
+    assert max(per_task.values()) <= 7_000
 
 
 @pytest.mark.parametrize("words, most_candidates", [(1, 30_000), (2**20, 10_010)])
