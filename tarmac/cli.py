@@ -4,33 +4,39 @@ import pkgutil
 import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from importlib import import_module
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac import queries
-from tarmac.config import DEFAULT_LIMITS, InvalidConfigError, Limits, load_config
+from tarmac.config import DEFAULT_LIMITS, DEFAULT_TABLES, InvalidConfigError, Limits, load_config
+from tarmac.functions.clock import utc_now
 from tarmac.operators.checks import QualityGateError
-from tarmac.plans.dashboard import build_dashboard_model
+from tarmac.operators.deliveries import delivered_reports
+from tarmac.plans.dashboard import build_dashboard_model, publish_from_gold
 from tarmac.plans.incremental import IncrementalLakehouse
 from tarmac.plans.medallion import STAGES, Medallion, run_into_folders, run_medallion, run_stage
+from tarmac.plans.scheduled import run_scheduled
 from tarmac.session import build_session
 from tarmac.sources import csv
+from tarmac.sources.records import from_records
 from tarmac.sources.stores import CatalogStore, FolderStore, TableStore
 from tarmac.streaming import layers, monitors
 
-# The streaming jobs that start from CSV files, each with its way of reading them.
+# The streaming jobs that start from CSV files.
 STREAMS = {
-    "bronze": (layers.BronzeStream, csv.stream_deliveries),
-    "silver": (layers.SilverStream, csv.stream_csv),
-    "gold": (layers.GoldDailyStream, csv.stream_csv),
-    "anomalies": (layers.ProvisionalAnomalyStream, csv.stream_csv),
-    "quality": (monitors.QualityMonitorStream, csv.stream_csv),
+    "bronze": layers.BronzeStream,
+    "silver": layers.SilverStream,
+    "gold": layers.GoldDailyStream,
+    "anomalies": layers.ProvisionalAnomalyStream,
+    "quality": monitors.QualityMonitorStream,
 }
 OPTIONS = {
     "--config": "the JSON settings file",
     "--data": "the folder that holds the input tables as NAME.parquet",
+    "--database": "the catalog database that holds the tables",
     "--input": "the CSV file or folder",
     "--output": "the folder to write to",
     "--root": "the folder that holds one folder per table",
@@ -61,7 +67,7 @@ def run(spark: SparkSession, options: Namespace) -> None:
 
 def folders(spark: SparkSession, options: Namespace) -> None:
     """Load all layers whatever the checks say, print their sizes, and gate at the end."""
-    run_into_folders(spark, options.input, options.root)
+    run_into_folders(spark, options.input, options.root, **options.dialect)
 
 
 def deliveries(spark: SparkSession, options: Namespace) -> None:
@@ -79,24 +85,56 @@ def increment(spark: SparkSession, options: Namespace) -> None:
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-        print("The source folder holds no files")
+        print(lakehouse.finish_run(options.at))
     else:
-        print(lakehouse.run(source))
-    if options.compact:
-        lakehouse.compact()
+        print(lakehouse.run(source, options.at))
+    if options.database:
+        lakehouse.register(options.database)
+
+
+def scheduled(spark: SparkSession, options: Namespace) -> None:
+    """Take new files, each with its own header, through all gates to catalog tables."""
+    run_scheduled(spark, options.config, options.root, options.database, options.at or utc_now())
+
+
+def withdraw(spark: SparkSession, options: Namespace) -> None:
+    """Take bad deliveries back out of the incremental Silver and Gold tables."""
+    config = load_config(spark, options.config)
+    lakehouse = IncrementalLakehouse(spark, options.root, config.tables, config.limits)
+    lakehouse.withdraw(from_records(spark, zip(options.files), "source_file string"))
+    if options.database:
+        lakehouse.register(options.database)
 
 
 def stream(spark: SparkSession, options: Namespace) -> None:
-    """Keep tables current from a folder in which CSV files land."""
-    job_type, read = STREAMS[options.job]
+    """Keep tables current from a folder in which CSV files land, each read by its own header."""
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
-    job = job_type(spark, options.root, _limits(spark, options))
-    job.start(read(spark, options.input), **trigger).awaitTermination()
+    settings = spark, options.root, _limits(spark, options), options.database
+    job, files = STREAMS[options.job](*settings), csv.stream_deliveries(spark, options.input)
+    if isinstance(job, layers.BronzeStream):
+        running = [job.start(files, **trigger)]
+    else:
+        reports = delivered_reports(files, "delivered_at")
+        running = [job.start(reports, **trigger), layers.RefusalStream(*settings).start(files, **trigger)]
+    try:
+        while not all([query.awaitTermination(1) for query in running]):
+            pass
+    finally:
+        for query in running:
+            query.stop()
 
 
 def dashboard(spark: SparkSession, options: Namespace) -> None:
-    """Write the dashboard's JSON model, and print where it is."""
-    print(build_dashboard_model(spark, options.input, options.output, _limits(spark, options)).path)
+    """Publish the dashboard's JSON model straight from the reports, and print its counts."""
+    limits = _limits(spark, options)
+    print(build_dashboard_model(spark, options.input, options.output, limits, **options.dialect).counts)
+
+
+def publish(spark: SparkSession, options: Namespace) -> None:
+    """Publish the dashboard's JSON model from stored Gold, and print its counts."""
+    tables = load_config(spark, options.config).tables if options.config else DEFAULT_TABLES
+    store = FolderStore(spark, options.root) if options.root else CatalogStore(spark, options.database)
+    print(publish_from_gold(store, options.output, tables).counts)
 
 
 def query(spark: SparkSession, options: Namespace) -> None:
@@ -141,17 +179,21 @@ def _parser() -> ArgumentParser:
     stages.add_argument("--resume", action="store_true", help="skip the stages that have passed")
     stages.add_argument("--stage", choices=STAGES, help="run this stage alone")
 
-    add(folders, "--input", "--root")
+    _with_dialect(add(folders, "--input", "--root"))
     _with_store(add(deliveries, "--input"))
+    _with_catalog(_with_time(add(increment, "--config", "--root")))
+    _with_time(add(scheduled, "--config", "--root", "--database"))
 
-    scheduled = add(increment, "--config", "--root")
-    scheduled.add_argument("--compact", action="store_true", help="then rewrite Silver and Gold")
+    withdrawing = _with_catalog(add(withdraw, "--config", "--root"))
+    withdrawing.add_argument("files", nargs="+", help="values of Bronze's source_file")
 
-    streaming = _with_limits(add(stream, "--input", "--root"))
+    streaming = _with_catalog(_with_limits(add(stream, "--input", "--root")))
     streaming.add_argument("job", choices=STREAMS)
     streaming.add_argument("--every", help="such as '5 minutes'; by default it stops when done")
 
-    _with_limits(add(dashboard, "--input", "--output"))
+    _with_dialect(_with_limits(add(dashboard, "--input", "--output")))
+    publishing = _with_place(add(publish, "--output"))
+    publishing.add_argument("--config", help="a settings file that names the tables")
 
     querying = add(query, "--data")
     querying.add_argument("name", type=_query_named, help="such as route_summary")
@@ -159,10 +201,15 @@ def _parser() -> ArgumentParser:
     return parser
 
 
-def _with_store(command: ArgumentParser) -> ArgumentParser:
+def _with_place(command: ArgumentParser) -> ArgumentParser:
     place = command.add_mutually_exclusive_group(required=True)
-    place.add_argument("--root", help=OPTIONS["--root"])
-    place.add_argument("--database", help="the catalog database that holds the tables")
+    for option in ("--root", "--database"):
+        place.add_argument(option, help=OPTIONS[option])
+    return command
+
+
+def _with_store(command: ArgumentParser) -> ArgumentParser:
+    _with_place(command)
     command.add_argument("--format", default="parquet", help="the format of catalog tables")
     command.add_argument("--by-date", action="store_true", help="partition Silver and Gold by date")
     return command
@@ -171,3 +218,26 @@ def _with_store(command: ArgumentParser) -> ArgumentParser:
 def _with_limits(command: ArgumentParser) -> ArgumentParser:
     command.add_argument("--config", help="a settings file whose limits replace the usual ones")
     return command
+
+
+def _with_catalog(command: ArgumentParser) -> ArgumentParser:
+    command.add_argument("--database", help="a catalog database in which to register the tables")
+    return command
+
+
+def _with_time(command: ArgumentParser) -> ArgumentParser:
+    purpose = "the UTC time for which the run was scheduled; a restart must name the same"
+    command.add_argument("--at", type=datetime.fromisoformat, help=purpose)
+    return command
+
+
+def _with_dialect(command: ArgumentParser) -> ArgumentParser:
+    command.add_argument(
+        "--single-line",
+        dest="dialect",
+        action="store_const",
+        const=csv.SINGLE_LINE,
+        default={},
+        help="no field holds a line break, so large files can be split between tasks",
+    )
+    return command

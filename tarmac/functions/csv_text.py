@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 PREAMBLE = r"\A\uFEFF?+(?: *+\r?\n)*+"
 # One field with the comma before it: either quoted as a whole, or anything up to the next comma.
 FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
+# One record with the line end before it. Only a field that is quoted as a whole spans lines.
+_IN_RECORD = r'(?:"(?:[^"]++|"")*+"(?=,|\r?\n|\z)|(?:[^,\r\n]++|\r(?!\n))*+)'
+RECORD = rf"\n({_IN_RECORD}(?:,{_IN_RECORD})*+)"
 
 
 def header_line(content: Column) -> Column:
@@ -18,9 +21,10 @@ def header_line(content: Column) -> Column:
 
 
 def body_lines(content: Column) -> Column:
-    """The lines after the header, blank ones included, without their LF or CRLF."""
+    """The records after the header, blank ones included, without their LF or CRLF."""
     body = F.regexp_replace(content, PREAMBLE + r"[^\n]*+", "")
-    return F.split(F.replace(body, F.lit("\r\n"), F.lit("\n")), "\n")
+    plain = F.split(F.replace(body, F.lit("\r\n"), F.lit("\n")), "\n")
+    return F.when(content.contains('"'), F.regexp_extract_all(body, F.lit(RECORD))).otherwise(plain)
 
 
 def split_fields(line: Column) -> Column:

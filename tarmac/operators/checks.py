@@ -6,6 +6,7 @@ layer's checks a single aggregate, which can ride along with the write of its ta
 """
 
 import operator
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass
 from functools import reduce
@@ -193,17 +194,40 @@ def hourly_tallies() -> dict[str, Column]:
     return {"hourly_rows": F.lit(1)}
 
 
+def bronze_measures_of(totals: Mapping[str, int]) -> dict[str, float]:
+    """Bronze's measures from the known totals of its tallies; a missing total is 0."""
+    known = Counter(totals)
+    rates = {name: _share(known, f"blank_{key}", "bronze_rows") for key, name in BLANK_RATES.items()}
+    return {REQUIRED_COLUMNS: 0, BRONZE_ROWS: known["bronze_rows"], **rates}
+
+
+def silver_measures_of(totals: Mapping[str, int]) -> dict[str, float]:
+    """Silver's measures from the known totals of its tallies."""
+    known = Counter(totals)
+    known["lost"] = known["reports"] - known["silver_rows"]
+    return {
+        "silver_rows": known["silver_rows"],
+        ROW_DIFFERENCE: _share(known, "lost", "reports"),
+        DUPLICATES: known["reports"] - known["flight_ids"],
+        **{name: _share(known, f"null_{key}", "silver_rows") for key, name in NULL_RATES.items()},
+    }
+
+
 def gold_measures_of(totals: Mapping[str, int]) -> dict[str, float]:
     """Gold's measures, apart from freshness, from the known totals of both tables' tallies."""
-    days = totals["daily_rows"]
+    known = Counter(totals)
     return {
-        DAILY_ROWS: days,
-        HOURLY_ROWS: totals["hourly_rows"],
-        NULL_AVERAGES: totals["null_averages"] / days if days else 1.0,
-        ANOMALIES: totals["anomalies"],
+        DAILY_ROWS: known["daily_rows"],
+        HOURLY_ROWS: known["hourly_rows"],
+        NULL_AVERAGES: _share(known, "null_averages", "daily_rows"),
+        ANOMALIES: known["anomalies"],
     }
 
 
+def _share(totals: Mapping[str, int], part: str, whole: str) -> float:
+    return totals[part] / totals[whole] if totals[whole] else 1.0
+
+
 def _rate(part: str, whole: str) -> Column:
     """The share of two tallies. It is 1 without rows, so that an empty table fails its checks."""
     return ratio(F.sum(part), F.sum(whole), empty=1.0)

@@ -35,10 +35,10 @@ def refused_files(deliveries: DataFrame) -> DataFrame:
     return with_headers(deliveries).where(~_is_accepted()).select("file_id", "file_name", "missing")
 
 
-def delivered_reports(deliveries: DataFrame) -> DataFrame:
-    """One row per data line of every accepted file, with ``file_id`` and ``source_file``."""
-    lines = _data_lines(with_headers(deliveries), ["file_id", "file_name"]).where("is_report")
-    return lines.select("file_id", *REPORT_COLUMNS, F.col("file_name").alias("source_file"))
+def delivered_reports(deliveries: DataFrame, carried: str = "file_id") -> DataFrame:
+    """One row per record of every accepted file, with ``source_file`` and one ``carried`` column."""
+    lines = _data_lines(with_headers(deliveries), [carried, "file_name"]).where("is_report")
+    return lines.select(carried, *REPORT_COLUMNS, F.col("file_name").alias("source_file"))
 
 
 def delivery_checks(deliveries: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:

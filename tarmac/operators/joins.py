@@ -1,21 +1,10 @@
-"""Joins on keys that may be null, and narrowing a large table to some keys without a shuffle."""
+"""Joins on keys that may be null."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The 64-bit words of a key filter, and so the most rows that it ever broadcasts.
-FILTER_WORDS = 2**20
-
-
-class KeySplit(NamedTuple):
-    """The rows that may have a wanted key, and those that certainly don't."""
-
-    candidates: DataFrame
-    others: DataFrame
-
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -24,20 +13,3 @@ def join_null_safe(
     renamed = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
-
-
-def split_by_keys(
-    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int = FILTER_WORDS
-) -> KeySplit:
-    """Split ``rows`` where they lie by a Bloom filter of the keys in ``wanted``.
-
-    Every row with a wanted key is a candidate, and so are some others: one in two thousand for a
-    million wanted keys, and more as the filter fills up. Rows with the same key stay together.
-    An exact join would have to shuffle all of ``rows`` once the keys are too many to broadcast.
-    """
-    digest = f"xxhash64({', '.join(keys)})"
-    word = F.expr(f"pmod({digest}, {words})")
-    bits = F.expr(" | ".join(f"(1L << int({digest} >> {shift} & 63))" for shift in (46, 52, 58)))
-    key_filter = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
-    hit = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return KeySplit(rows.join(key_filter, hit, "semi"), rows.join(key_filter, hit, "anti"))

@@ -10,24 +10,28 @@ from pyspark.sql import functions as F
 
 from tarmac.config import DEFAULT_LIMITS, Limits
 from tarmac.functions.flights import has_keys
-from tarmac.operators import gold
+from tarmac.operators import checks, gold
 from tarmac.operators.joins import join_null_safe
 from tarmac.operators.silver import best_records
 from tarmac.schemas import FLIGHT_FIELDS, SILVER_SCHEMA, TYPED_COLUMNS
 
-# A Silver table that was never merged into has nulls in the last two columns.
 STORED_SCHEMA = f"{SILVER_SCHEMA}, total_reports bigint, deleted boolean"
 
 
 def is_live() -> Column:
     """True for the stored flights that readers see."""
-    return ~F.col("deleted").eqNullSafe(True)
+    return ~F.col("deleted")
+
+
+def is_keyless() -> Column:
+    """True for a flight that another writer stored without a key. The next merge deletes it."""
+    return is_live() & ~has_keys()
 
 
 def merge_reports(stored: DataFrame, typed: DataFrame) -> DataFrame:
     """The best record of every flight that has new reports, with the one it replaces.
 
-    ``stored`` needs to hold only those flights, and any that are ``keyless``. Next to the record
+    ``stored`` needs to hold only those flights, and any that are keyless. Next to the record
     come ``reports`` (the new ones), ``total_reports``, ``deleted``, the flight's ``previous``
     fields (null if readers didn't see it) and the ``latest_load`` among its new reports.
     """
@@ -35,7 +39,7 @@ def merge_reports(stored: DataFrame, typed: DataFrame) -> DataFrame:
     old = stored.select(
         *record,
         F.coalesce("total_reports", F.lit(1)).alias("old_reports"),
-        F.when(is_live(), F.struct(*FLIGHT_FIELDS)).alias("previous"),
+        _previous(),
     )
     new = typed.select(*record, F.col("bronze_loaded_at").alias("latest_load"))
     best = best_records(
@@ -54,22 +58,62 @@ def merge_reports(stored: DataFrame, typed: DataFrame) -> DataFrame:
     )
 
 
-def keyless(stored: DataFrame) -> DataFrame:
-    """Flights that another writer stored without a key. The next merge deletes them."""
-    return stored.where(is_live() & ~has_keys())
+def rejudge(stored: DataFrame, typed: DataFrame) -> DataFrame:
+    """Like ``merge_reports``, but ``typed`` is all that is left of the stored flights' reports.
+
+    A flight without any is deleted and has no ``total_reports``. Lost reports count negatively.
+    """
+    old = stored.select("flight_id", F.col("total_reports").alias("old_reports"), _previous())
+    total_reports = F.coalesce("reports", F.lit(0))
+    return join_null_safe(old, best_records(typed), ["flight_id"], "left").select(
+        *TYPED_COLUMNS,
+        "bronze_loaded_at",
+        (total_reports - F.col("old_reports")).alias("reports"),
+        total_reports.alias("total_reports"),
+        (~has_keys()).alias("deleted"),
+        "previous",
+        F.lit(None).cast("timestamp_ntz").alias("latest_load"),
+    )
+
+
+def adopted(flights: DataFrame) -> DataFrame:
+    """The rows of a plain Silver table as if each had just been merged in from one report."""
+    one, nothing = F.lit(1).cast("bigint"), F.when(F.lit(False), F.struct(*FLIGHT_FIELDS))
+    return flights.withColumns(
+        {"reports": one, "total_reports": one, "deleted": F.lit(False), "previous": nothing}
+    )
 
 
 def contested(stored: DataFrame, typed: DataFrame) -> DataFrame:
-    """The stored flights that have new reports, and any that another writer stored without a key."""
-    reported = typed.select("flight_id", F.lit(True).alias("reported")).distinct()
+    """The stored flights that a merge has to assess: those with new reports, and keyless ones."""
+    reported = typed.select("flight_id").distinct().withColumn("reported", F.lit(True))
     marked = join_null_safe(stored, reported, ["flight_id"], "left")
-    return marked.where(F.col("reported") | (is_live() & ~has_keys())).drop("reported")
+    return marked.where(F.col("reported") | is_keyless()).drop("reported")
 
 
 def trial_merge(silver: DataFrame, typed: DataFrame) -> DataFrame:
     """What ``merge_reports`` would decide against a plain Silver table, without changing it."""
-    stored = silver.withColumns({"total_reports": F.lit(1), "deleted": F.lit(False)})
-    return merge_reports(contested(stored, typed), typed)
+    return merge_reports(contested(adopted(silver), typed), typed)
+
+
+def tally_changes() -> dict[str, Column]:
+    """What a merged flight does to each of Silver's tallies."""
+
+    def change(before: Column, after: Column) -> Column:
+        return after.cast("int") - before.cast("int")
+
+    was_live, reports = F.isnotnull("previous"), F.col("total_reports")
+    nulls = {
+        f"null_{name}": change(was_live & F.isnull(f"previous.{name}"), is_live() & F.isnull(name))
+        for name in checks.REQUIRED_FIELDS
+        if name in FLIGHT_FIELDS
+    }
+    return {
+        "reports": F.col("reports"),
+        "flight_ids": change(reports > F.col("reports"), reports > 0),
+        "silver_rows": change(was_live, is_live()),
+        **nulls,
+    }
 
 
 def flight_changes(merged: DataFrame) -> DataFrame:
@@ -91,6 +135,10 @@ def counter_changes(merged: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataF
     )
 
 
+def _previous() -> Column:
+    return F.when(is_live(), F.struct(*FLIGHT_FIELDS)).alias("previous")
+
+
 def _changed(merged: DataFrame) -> DataFrame:
     """The flights that readers see differently now. A new source file alone is no change."""
     sides = merged.select(

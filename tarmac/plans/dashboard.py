@@ -1,32 +1,77 @@
-"""The dashboard's data as one nested JSON model, built straight from the raw reports."""
+"""The dashboard's data as JSON, from stored Gold or straight from the raw reports.
 
+The output folder gets ``summary.json`` with ``kpis``, ``counts`` and ``checks``, and a folder of JSON
+Lines for each list that can grow: ``trend`` (by date), ``routes`` (by delay rank), ``route_trends``
+(by label) and ``anomalies`` (by rank). Each file parses by itself, and the files of a list are in
+order by name. A failed check is shown and stops nothing. A new model replaces the earlier one.
+"""
+
+import json
+import math
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.config import DEFAULT_LIMITS, Limits
-from tarmac.functions.clock import utc_now
+from tarmac.config import DEFAULT_LIMITS, DEFAULT_TABLES, Limits, TableNames
 from tarmac.operators import alerts, checks, summaries
-from tarmac.operators.ordering import with_rank
+from tarmac.operators.checks import Check
 from tarmac.operators.preview import Preview
 from tarmac.operators.quality_log import display_type
-from tarmac.plans.medallion import layer_counts
 from tarmac.session import in_parallel
 from tarmac.sources.csv import read_csv
-from tarmac.sources.json_document import POSITION, write_json_document
+from tarmac.sources.publishing import PublishedFolder
 from tarmac.sources.records import from_records
-from tarmac.sources.scratch import materialize
+from tarmac.sources.scratch import workspace
+from tarmac.sources.stores import TableStore
+
+SUMMARY = "summary.json"
+JSON_OPTIONS = {"dateFormat": "yyyy-MM-dd", "ignoreNullFields": "false"}
+_ROUTE = "origin string, dest string, route string"
+_FIGURES = (
+    "scheduled_flights bigint, operated_flights bigint, cancelled_flights bigint, "
+    "on_time_flights bigint, passenger_count bigint, avg_delay_min double, on_time_pct double, "
+    "cancellation_rate double"
+)
+# What a client finds in each part of a model; of the summary, only the headline figures.
+SCHEMAS = {
+    SUMMARY: f"kpis struct<{_FIGURES}>",
+    "trend": "flight_date date, operated_flights bigint, on_time_flights bigint, on_time_pct double",
+    "routes": f"{_ROUTE}, {_FIGURES}, delay_rank bigint",
+    "route_trends": f"{_ROUTE}, points int, trend array<struct<flight_date date, on_time_pct double>>",
+    "anomalies": (
+        f"flight_date date, {_ROUTE}, avg_delay_min double, delay_z_score double, "
+        "cancellation_rate double, scheduled_flights bigint, alert_rank bigint"
+    ),
+}
+LISTS: dict[str, tuple[Callable[[DataFrame], DataFrame], Sequence[str]]] = {
+    "trend": (summaries.on_time_trend, ["flight_date"]),
+    "routes": (summaries.route_summary, ["delay_rank"]),
+    "route_trends": (summaries.route_trends, ["route", "origin"]),
+    "anomalies": (alerts.ranked_alerts, ["alert_rank"]),
+}
 
 
 class DashboardModel(NamedTuple):
-    """Where a model was written, and its two small members."""
+    """The two small members of a published model."""
 
-    path: str
     kpis: dict[str, Any]
     counts: dict[str, int]
 
 
+def publish_from_gold(
+    store: TableStore, output_path: str, tables: TableNames = DEFAULT_TABLES
+) -> DashboardModel:
+    """Publish from the stored daily table and the latest logged checks; no flight is read."""
+    known = [f"{layer.stage}.{rule.name}" for layer in checks.LAYERS for rule in layer.rules]
+    place = F.array_position(F.lit(known), F.concat_ws(".", "stage", "check_name")).alias("place")
+    newest = F.max_by(F.struct(*Check._fields), F.struct("checked_at", "attempt"))
+    latest = store.read(tables.log).where(place > 0).groupBy(place).agg(newest).collect()
+    outcomes = [Check(*record) for _, record in sorted(latest)]
+    return _publish(store.read(tables.daily), outcomes, output_path)
+
+
 def build_dashboard_model(
     spark: SparkSession,
     input_path: str,
@@ -34,60 +79,69 @@ def build_dashboard_model(
     limits: Limits = DEFAULT_LIMITS,
     **source_options: str,
 ) -> DashboardModel:
-    """Write the model to a folder below ``output_path`` that is named after the current UTC time.
-
-    Next to ``kpis`` and ``counts`` it has the arrays ``trend`` (by date), ``routes`` (by delay
-    rank), ``route_trends`` (by label), ``anomalies`` (by rank) and ``checks``. A failed check is
-    shown in the model and stops nothing. Earlier models stay, so one can be served while the next
-    is built.
-
-    The source is CSV, or Parquet if its name ends in ``.parquet``. It is read once; every part of
-    the model comes from the route-days.
-    """
-    path = f"{output_path.rstrip('/')}/model-{utc_now():%Y%m%dT%H%M%S%fZ}"
-    preview = Preview(_read_reports(spark, input_path, source_options), limits)
+    """Publish from reports in CSV, or in Parquet if the name ends in ``.parquet``, read once."""
+    if input_path.rstrip("/").endswith(".parquet"):
+        preview = Preview(spark.read.parquet(input_path), limits)
+    else:
+        preview = Preview(read_csv(spark, input_path, **source_options), limits)
     observation = Observation()
-    trend_points = F.count_if(preview.is_gold_row() & summaries.is_trend_point())
-    observed = preview.days.observe(observation, *preview.measures(), trend_points.alias("points"))
-    days = materialize(observed.where(preview.is_gold_row()).drop(*preview.tallies), "route-days")
-
-    measured = {layer: observation.get[layer.stage].asDict() for layer in checks.LAYERS}
-    outcomes = [check for layer in checks.LAYERS for check in layer.assess(measured[layer], limits)]
-    by_label = [F.asc("route"), F.asc("origin")]
-    kpis, trend, routes, route_trends, anomalies = in_parallel(
-        spark,
+    observed = preview.days.observe(observation, *preview.measures())
+    with workspace(spark, "route-days") as store:
+        days = store(observed.where(preview.is_gold_row()).drop(*preview.tallies))
+        outcomes = [
+            check
+            for layer in checks.LAYERS
+            for check in layer.assess(observation.get[layer.stage].asDict(), limits)
+        ]
+        return _publish(days, outcomes, output_path)
+
+
+def read_published(spark: SparkSession, path: str, part: str) -> DataFrame:
+    """One of the ``SCHEMAS`` of a published model, as a client reads it."""
+    reader = spark.read.schema(SCHEMAS[part]).options(**JSON_OPTIONS, mode="FAILFAST")
+    return reader.json(f"{path}/{part}")
+
+
+def _publish(days: DataFrame, outcomes: Sequence[Check], output_path: str) -> DashboardModel:
+    folder = PublishedFolder(days.sparkSession, output_path)
+    after, staged = folder.begin()
+
+    def writer(name: str) -> Callable[[], None]:
+        derive, order = LISTS[name]
+        path = f"{folder.files.path}/{staged}/{name}"
+        return lambda: derive(days).orderBy(*order).write.options(**JSON_OPTIONS).json(path)
+
+    kpis, points, *_ = in_parallel(
+        days.sparkSession,
         lambda: summaries.network_kpis(days).first().asDict(),
-        lambda: with_rank(summaries.on_time_trend(days), [F.asc("flight_date")], POSITION),
-        lambda: summaries.route_summary(days).withColumn(POSITION, F.col("delay_rank")),
-        lambda: with_rank(summaries.route_trends(days), by_label, POSITION),
-        lambda: alerts.ranked_alerts(days).withColumn(POSITION, F.col("alert_rank")),
+        days.where(summaries.is_trend_point()).count,
+        *map(writer, LISTS),
     )
+    measured = {check.check_name: check.check_value for check in outcomes}
     counts = {
-        **layer_counts(*measured.values())._asdict(),
-        "route_trend_points": observation.get["points"],
+        "bronze_rows": int(measured[checks.BRONZE_ROWS]),
+        "silver_rows": kpis["scheduled_flights"],
+        "gold_daily_rows": int(measured[checks.DAILY_ROWS]),
+        "gold_hourly_rows": int(measured[checks.HOURLY_ROWS]),
+        "anomalies": int(measured[checks.ANOMALIES]),
+        "route_trend_points": points,
         "checks_passed": sum(check.passed for check in outcomes),
     }
-    arrays = {
-        "trend": trend,
-        "routes": routes,
-        "route_trends": route_trends,
-        "anomalies": anomalies,
-        "checks": _check_rows(spark, outcomes),
-    }
-    write_json_document(spark, path, {"kpis": kpis, "counts": counts}, arrays)
-    return DashboardModel(path, kpis, counts)
-
-
-def _read_reports(spark: SparkSession, path: str, csv_options: dict[str, str]) -> DataFrame:
-    if path.rstrip("/").endswith(".parquet"):
-        return spark.read.parquet(path)
-    return read_csv(spark, path, **csv_options)
+    summary = {"kpis": kpis, "counts": counts, "checks": _for_display(days.sparkSession, outcomes)}
+    folder.files.create_text(f"{staged}/{SUMMARY}", json.dumps(summary, default=str))
+    folder.publish(after, staged, list(SCHEMAS), list(filter(folder.files.has, SCHEMAS)), {})
+    return DashboardModel(kpis, counts)
 
 
-def _check_rows(spark: SparkSession, outcomes: list[checks.Check]) -> DataFrame:
-    numbered = [(position, *check) for position, check in enumerate(outcomes, start=1)]
+def _for_display(spark: SparkSession, outcomes: Sequence[Check]) -> list[Mapping[str, Any]]:
+    """JSON has no infinity, so the age of a table without any load is null."""
     schema = (
-        f"{POSITION} bigint, layer string, check_name string, check_value double, "
-        "threshold double, passed boolean, severity string"
+        "layer string, check_name string, check_value double, threshold double, passed boolean, "
+        "severity string"
     )
-    return from_records(spark, numbered, schema).withColumn("display_type", display_type())
+    finite = [
+        check if math.isfinite(check.check_value) else check._replace(check_value=None)
+        for check in outcomes
+    ]
+    shown = from_records(spark, finite, schema).withColumn("display_type", display_type())
+    return [row.asDict() for row in shown.collect()]

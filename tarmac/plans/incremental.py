@@ -1,5 +1,6 @@
 """Scheduled runs that append to Bronze, merge into Silver and refresh Gold."""
 
+import math
 from collections.abc import Mapping
 from datetime import datetime, timedelta
 from typing import Any, NamedTuple
@@ -11,6 +12,7 @@ from tarmac.functions.clock import utc_now
 from tarmac.operators import checks
 from tarmac.operators.bronze import missing_columns
 from tarmac.plans.incremental_tables import (
+    Clock,
     IncrementalBronze,
     IncrementalGold,
     IncrementalSilver,
@@ -18,8 +20,8 @@ from tarmac.plans.incremental_tables import (
 )
 from tarmac.plans.run_log import StageResult, check_records, lacking_columns
 from tarmac.session import in_parallel
-from tarmac.sources.stores import table_folder
-from tarmac.sources.versioned import Version, VersionedTable
+from tarmac.sources.stores import register_tables, table_folder
+from tarmac.sources.tables import ParquetTable
 
 
 class RunReport(NamedTuple):
@@ -33,7 +35,7 @@ class RunReport(NamedTuple):
 
 
 class IncrementalLakehouse:
-    """The incremental tables under one root. All state is in the tables, none in this object."""
+    """The incremental tables under one root. All progress is in the tables, none in this object."""
 
     def __init__(
         self,
@@ -41,45 +43,67 @@ class IncrementalLakehouse:
         root: str,
         tables: TableNames = DEFAULT_TABLES,
         limits: Limits = DEFAULT_LIMITS,
+        clock: Clock = utc_now,
     ):
-        self._spark = spark
-        self._limits = limits
-        self.bronze = IncrementalBronze(spark, table_folder(root, tables.bronze))
-        self.silver = IncrementalSilver(spark, table_folder(root, tables.silver), limits)
+        self._spark, self._limits, self._clock = spark, limits, clock
+        self.bronze = IncrementalBronze(spark, table_folder(root, tables.bronze), clock)
+        self.silver = IncrementalSilver(spark, table_folder(root, tables.silver), limits, clock)
         self.daily = IncrementalGold.daily(table_folder(root, tables.daily), self.silver)
         self.hourly = IncrementalGold.hourly(table_folder(root, tables.hourly), self.silver)
-        self.log = VersionedTable(spark, table_folder(root, tables.log))
+        self.log = ParquetTable(spark, table_folder(root, tables.log))
 
-    def adopt(self, silver_path: str, loaded_until: datetime) -> None:
+    def register(self, database: str) -> None:
+        """Make the tables written so far readable by name. Call it after each run."""
+        layers = (self.bronze, self.silver, self.daily, self.hourly)
+        register_tables(database, self.log, *(layer.table for layer in layers))
+
+    def adopt(self, flights: DataFrame, loaded_until: datetime) -> None:
         """Start from a Silver table that holds everything delivered up to ``loaded_until``."""
-        self.bronze.table.set_state(watermark=str(loaded_until))
-        self.silver.adopt(silver_path, loaded_until)
+        self.bronze.table.draft().publish(watermark=str(loaded_until))
+        self.silver.adopt(flights, loaded_until)
         self.refresh_gold()
 
-    def run(self, source: DataFrame) -> RunReport:
+    def run(self, source: DataFrame, scheduled_at: datetime | None = None) -> RunReport:
         """Take in what was delivered since the last run, and finish whatever a stopped run left.
 
-        Checks are logged but stop nothing: holding back one increment would hold back all later
-        ones. Only a source that lacks a column raises ``QualityGateError``.
+        Every run logs Gold's checks, so a stalled feed fails freshness; one that is started again
+        with the same ``scheduled_at`` doesn't log them twice. Checks stop nothing: holding back one
+        increment would hold back all later ones. Only a source that lacks a column raises
+        ``QualityGateError``.
         """
         self._require_columns(source)
         self.bronze.load(source)
+        return self.finish_run(scheduled_at)
+
+    def finish_run(self, scheduled_at: datetime | None = None) -> RunReport:
+        """The part of ``run`` after Bronze, which is all there is to do while the source is empty."""
         self.merge_bronze()
         self.refresh_gold()
-        return self._close_run()
+        logged, silver = self.log.draft().state, self.silver.table.state()
+        appended, results = self._unlogged_loads(logged)
+        of_silver, of_gold = self.silver_result(), self.gold_result(silver.get("loaded_at"))
+        progress = {"run": str(scheduled_at or self._clock()), "merges": silver.get("merges", 0)}
+        if logged.get("merges", 0) != progress["merges"]:
+            results.append(of_silver)
+        if results or logged.get("run") != progress["run"]:
+            self._log([*results, of_gold], **progress)
+        sizes = (of_gold.measured[name] for name in (checks.DAILY_ROWS, checks.HOURLY_ROWS, checks.ANOMALIES))
+        return RunReport(appended, of_silver.measured["silver_rows"], *sizes)
 
     def run_bronze(self, source: DataFrame) -> int:
         """A run of the Bronze stage alone; returns the number of rows appended."""
         self._require_columns(source)
-        appended = self.bronze.load(source)
-        self._log({checks.BRONZE: self._unlogged(checks.BRONZE, self.bronze.table)})
+        self.bronze.load(source)
+        appended, results = self._unlogged_loads(self.log.draft().state)
+        if results:
+            self._log(results)
         return appended
 
     def merge_bronze(self) -> None:
         """Merge the Bronze loads that Silver has not seen yet."""
-        seen = self.silver.table.latest().state.get("bronze_version", 0)
-        if loads := _additions(self.bronze.table, seen):
-            self.silver.merge(self.bronze.table.read_added(*loads), bronze_version=loads[-1].number)
+        seen = self.silver.table.draft().state.get("loads", 0)
+        if loads := range(seen + 1, self.bronze.table.state().get("loads", 0) + 1):
+            self.silver.merge(self.bronze.table.read(loads), loads=loads[-1])
         else:
             self.silver.delete_keyless()
 
@@ -87,69 +111,71 @@ class IncrementalLakehouse:
         """Bring both Gold tables up to date with Silver."""
         in_parallel(self._spark, self.daily.refresh, self.hourly.refresh)
 
+    def withdraw(self, files: DataFrame, bronze: DataFrame | None = None) -> None:
+        """Take the deliveries with these ``source_file`` names back out of Silver and Gold.
+
+        Their flights fall back on the best remaining report. Bronze stays as it is; pass ``bronze``
+        if Silver was merged from other rows than this lakehouse's own.
+        """
+        if bronze is None:
+            bronze = self.bronze.table.read(range(1, self.silver.table.state()["loads"] + 1))
+        self.silver.withdraw(bronze, files)
+        self.refresh_gold()
+
     def publish_after_gate(self, candidate: SilverCandidate, attempt: int = 1) -> None:
         """Log the checks of a rebuilt Silver table, and replace the published one if they pass.
 
         Otherwise ``QualityGateError`` is raised and readers keep the table they had. The candidate
         stays on storage, so it can be assessed again under other limits without being rebuilt.
         """
-        self._gate(self._assess(checks.SILVER, candidate.state), attempt)
-        self.silver.table.replace(candidate.staged, **candidate.state)
-
-    def compact(self) -> None:
-        """Rewrite Silver, Gold and the log as one folder each. Do it at times, between runs."""
-        tables = (self.silver.table, self.daily.table, self.hourly.table, self.log)
-        in_parallel(self._spark, *(table.compact for table in tables))
-
-    def _require_columns(self, source: DataFrame) -> None:
-        if missing := missing_columns(source):
-            self._gate(lacking_columns(missing, utc_now()))
-
-    def _gate(self, result: StageResult, attempt: int = 1) -> None:
-        self.log.add(self.log.stage(check_records(self._spark, [result], attempt)))
+        measured = checks.silver_measures_of(candidate.state["totals"])
+        self.gate(self._result(checks.SILVER, measured), attempt=attempt)
+        if self.silver.table.state().get("built_at") != candidate.state["built_at"]:
+            candidate.publish()
+
+    def gate(self, result: StageResult, occasion: str | None = None, attempt: int = 1) -> None:
+        """Log a stage's checks, but only once per ``occasion``, and raise if an ERROR check failed."""
+        draft, stage = self.log.draft(), result.checks[0].stage
+        if occasion is None or draft.state.get(stage) != occasion:
+            draft.append(check_records(self._spark, [result], attempt)).publish(**{stage: occasion})
         checks.enforce(result.checks)
 
-    def _close_run(self) -> RunReport:
-        loads = self._unlogged(checks.BRONZE, self.bronze.table)
-        merges = self._unlogged(checks.SILVER, self.silver.table)
-        silver = self.silver.table.latest()
-        if silver.number == 0:
-            return RunReport(0, 0, 0, 0, 0)
-        of_gold = checks.gold_measures_of(self.daily.totals() | self.hourly.totals())
-        if merges:
-            now = utc_now()
-            age = now - datetime.fromisoformat(silver.state["loaded_at"])
-            of_gold[checks.FRESHNESS] = age / timedelta(minutes=1)
-            gold_result = self._assess(checks.GOLD, {"loaded_at": str(now), "measured": of_gold})
-            self._log({checks.BRONZE: loads, checks.SILVER: merges}, gold_result)
-        return RunReport(
-            sum(load.state["measured"][checks.BRONZE_ROWS] for load in loads),
-            silver.state["rows"],
-            of_gold[checks.DAILY_ROWS],
-            of_gold[checks.HOURLY_ROWS],
-            of_gold[checks.ANOMALIES],
-        )
-
-    def _unlogged(self, layer: checks.Layer, table: VersionedTable) -> list[Version]:
-        """The increments of a table whose checks are not in the log yet."""
-        return _additions(table, self.log.latest().state.get(layer.stage, 0))
-
-    def _log(self, increments: Mapping[checks.Layer, list[Version]], *more: StageResult) -> None:
-        """Append the checks of increments, noting in the same commit that they are now logged."""
-        results = [
-            self._assess(layer, version.state)
-            for layer, versions in increments.items()
-            for version in versions
-        ]
-        if results:
-            logged = {layer.stage: found[-1].number for layer, found in increments.items() if found}
-            self.log.add(self.log.stage(check_records(self._spark, [*results, *more])), **logged)
+    def bronze_result(self) -> StageResult:
+        """The checks of all of Bronze."""
+        return self._result(checks.BRONZE, checks.bronze_measures_of(self._bronze_totals()))
 
-    def _assess(self, layer: checks.Layer, state: Mapping[str, Any]) -> StageResult:
-        """Assess the measures that were taken, and stored, when an increment was written."""
-        started_at, measured = datetime.fromisoformat(state["loaded_at"]), state["measured"]
-        return StageResult(started_at, utc_now(), measured, layer.assess(measured, self._limits))
+    def silver_result(self) -> StageResult:
+        """The checks of all of Silver."""
+        totals = self.silver.table.state().get("totals", {})
+        return self._result(checks.SILVER, checks.silver_measures_of(totals))
 
+    def gold_result(self, loaded_at: str | None) -> StageResult:
+        """The checks of both Gold tables, whose newest rows came in at ``loaded_at``, if ever."""
+        age = self._clock() - datetime.fromisoformat(loaded_at) if loaded_at else None
+        measured = checks.gold_measures_of(self.daily.totals() | self.hourly.totals())
+        measured[checks.FRESHNESS] = math.inf if age is None else age / timedelta(minutes=1)
+        return self._result(checks.GOLD, measured)
 
-def _additions(table: VersionedTable, after: int) -> list[Version]:
-    return [version for version in table.versions_after(after) if version.added]
+    def _require_columns(self, source: DataFrame) -> None:
+        if missing := missing_columns(source):
+            self.gate(lacking_columns(missing, self._clock()))
+
+    def _bronze_totals(self) -> Mapping[str, int]:
+        return self.bronze.table.state().get("totals", {})
+
+    def _unlogged_loads(self, logged: Mapping[str, Any]) -> tuple[int, list[StageResult]]:
+        """The number of rows that Bronze has gained since the log's last entry, and their checks."""
+        known = logged.get("bronze_totals", {})
+        gained = {name: count - known.get(name, 0) for name, count in self._bronze_totals().items()}
+        measured = checks.bronze_measures_of(gained)
+        rows = measured[checks.BRONZE_ROWS]
+        return rows, [self._result(checks.BRONZE, measured)] if rows else []
+
+    def _log(self, results: list[StageResult], **progress: Any) -> None:
+        """Append checks, noting in the same step how far the log has got."""
+        draft = self.log.draft().append(check_records(self._spark, results))
+        draft.publish(bronze_totals=self._bronze_totals(), **progress)
+
+    def _result(self, layer: checks.Layer, measured: Mapping[str, float]) -> StageResult:
+        now = self._clock()
+        return StageResult(now, now, measured, layer.assess(measured, self._limits))

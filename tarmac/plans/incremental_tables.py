@@ -1,150 +1,246 @@
 """Bronze, Silver and Gold tables that are kept current by increments.
 
-Each table commits its rows together with how far it has got, so any step can be repeated after a
-stop without losing or doubling work. What a step writes grows with the increment, not the table.
+Each is a plain, partitioned Parquet folder, of which a step rewrites only the partitions that it
+touches. It publishes them together with how far it has got, so any step can be repeated after a
+stop without losing or doubling work. It also keeps the ``totals`` of its layer's tallies, so the
+whole table can be checked without being read.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
-from typing import Any, Self
+from typing import Any, NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.config import DEFAULT_LIMITS, Limits
 from tarmac.functions.clock import instant, utc_now
+from tarmac.functions.flights import flight_date
 from tarmac.functions.stats import sums, total
 from tarmac.operators import checks, gold, merge
 from tarmac.operators.bronze import bronze_rows
+from tarmac.operators.joins import join_null_safe
 from tarmac.operators.silver import typed_rows, with_delay_classes
-from tarmac.schemas import BRONZE_SCHEMA, ROUTE, ROUTE_DAY, ROUTE_HOUR
-from tarmac.session import shuffles_sized_for
-from tarmac.sources import files
+from tarmac.schemas import BRONZE_SCHEMA, ROUTE, ROUTE_DAY, ROUTE_HOUR, SILVER_COLUMNS
+from tarmac.session import in_parallel, with_shuffles_for
+from tarmac.sources import csv
 from tarmac.sources.records import from_records
-from tarmac.sources.versioned import Staged, Version, VersionedTable
+from tarmac.sources.tables import (
+    Draft,
+    ParquetTable,
+    by_partition,
+    distinct_values,
+    observed_values,
+    upserted,
+)
 
+Clock = Callable[[], datetime]
+State = Mapping[str, Any]
 
-def watermark(version: Version) -> datetime | None:
-    """The latest arrival time that a version of a table has taken in."""
-    stored = version.state.get("watermark")
+# Changing this makes every daily table rebuild itself at its next refresh.
+ROUTE_BUCKETS = 16
+
+
+def watermark(state: State) -> datetime | None:
+    """The latest arrival time that a table has taken in."""
+    stored = state.get("watermark")
     return datetime.fromisoformat(stored) if stored else None
 
 
 class IncrementalBronze:
-    """An append-only Bronze table that remembers the latest ``delivered_at`` it has loaded."""
+    """An append-only Bronze table, with a partition for each of its numbered ``loads``."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = VersionedTable(spark, path)
+    def __init__(self, spark: SparkSession, path: str, clock: Clock = utc_now):
+        self.table = ParquetTable(spark, path, "load_no")
+        self._clock = clock
 
     def load(self, source: DataFrame) -> int:
-        """Append the rows delivered after the watermark, if any, and return their number."""
-        before, loaded_at = self.table.latest(), utc_now()
-        new = _after_watermark(source, "delivered_at", before)
-        if new.isEmpty():
+        """Append what is new in the source, if anything, and return the number of rows.
+
+        Of a folder read by ``read_csv``, that is every file which is not in the table's ledger,
+        whatever its time. Of a table it is the rows with a ``delivered_at`` after the watermark.
+        """
+        draft = self.table.draft()
+        if csv.FILE_PATH not in source.columns:
+            new = _after_watermark(source, "delivered_at", draft.state)
+            return 0 if new.isEmpty() else self.append(draft, new, "delivered_at")
+        files = csv.source_files(source)
+        if "loads" in draft.state:
+            files = files.join(self.table.read_side("files"), csv.FILE_PATH, "anti")
+        # These are no more than the paths that Spark holds anyway to plan the scan.
+        if not (paths := files.collect()):
             return 0
+        draft.append_side("files", from_records(self.table.spark, paths, f"{csv.FILE_PATH} string"))
+        return self.append(draft, source.where(F.col(csv.FILE_PATH).isin([path for [path] in paths])))
+
+    def append(self, draft: Draft, reports: DataFrame, *carried: str, **progress: Any) -> int:
+        """Publish reports as the next load, with the caller's ``progress``; returns their number."""
+        number, loaded_at = draft.state.get("loads", 0) + 1, self._clock()
+        more = [total(name).alias(name) for name in checks.BRONZE.tallies()]
+        arrival = "delivered_at" if "delivered_at" in carried else F.lit(None)
         rows, observation = checks.BRONZE.observe(
-            bronze_rows(new, loaded_at, "delivered_at"), _next_watermark("delivered_at")
-        )
-        staged = self.table.stage(rows)
-        measured = {checks.REQUIRED_COLUMNS: 0, **observation.get}
-        self.table.add(
-            staged,
-            onto=before,
-            watermark=measured.pop("watermark"),
-            rows=before.state.get("rows", 0) + measured[checks.BRONZE_ROWS],
-            loaded_at=str(loaded_at),
-            measured=measured,
+            bronze_rows(reports, loaded_at, *carried),
+            F.struct(*more).alias("growth"),
+            F.max(arrival).cast("string").alias("watermark"),
         )
-        return measured[checks.BRONZE_ROWS]
+        draft.append(rows.withColumn("load_no", F.lit(number)))
+        appended = observation.get[checks.BRONZE_ROWS]
+        stamp = {"loaded_at": str(loaded_at)} if appended else {}
+        draft.publish(loads=number, **_advanced(draft.state, observation.get), **stamp, **progress)
+        return appended
 
 
-@dataclass(frozen=True)
-class SilverCandidate:
+class SilverCandidate(NamedTuple):
     """Silver records that are written and measured, but not visible to readers yet."""
 
-    staged: Staged
-    state: dict[str, Any]
+    draft: Draft
+    state: State
+
+    def publish(self, **progress: Any) -> None:
+        """Make them visible, together with the caller's ``progress``."""
+        self.draft.publish(**self.state, **progress)
 
 
 class IncrementalSilver:
-    """A Silver table that takes upserts. Each upsert also records what it replaced, for Gold.
+    """A Silver table by ``flight_date`` that takes upserts, and counts each flight's ``reports``.
 
-    ``built_at`` in the table's state changes only when all its flights are replaced.
+    Beside it lie the ``deleted`` flights (see ``merge``), the ``changes`` of each of its numbered
+    ``merges`` for Gold to follow, and the ``withdrawn`` files. ``built_at`` in its state changes only
+    when all flights are replaced.
     """
 
-    def __init__(self, spark: SparkSession, path: str, limits: Limits = DEFAULT_LIMITS):
-        self.table = VersionedTable(spark, path, key=["flight_id"])
+    def __init__(
+        self, spark: SparkSession, path: str, limits: Limits = DEFAULT_LIMITS, clock: Clock = utc_now
+    ):
+        self.table = ParquetTable(spark, path, "flight_date")
         self.limits = limits
-
-    def flights(self, version: Version | None = None) -> DataFrame:
-        """Silver as readers see it, with each flight's number of ``reports`` so far."""
-        live = self.table.read(version).where(merge.is_live())
-        flights = with_delay_classes(live, self.limits.on_time_delay_threshold_minutes)
-        reports = F.coalesce("total_reports", F.lit(1))
-        return flights.withColumn("reports", reports).drop("total_reports", "deleted", "previous")
-
-    def adopt(self, parquet_path: str, loaded_until: datetime) -> None:
-        """Start from an existing Silver table where it lies; its files are only ever read."""
-        spark = self.table.spark
-        rows = spark.read.schema(merge.STORED_SCHEMA).parquet(parquet_path).count()
-        stored = Staged(files.qualified(spark, parquet_path), merge.STORED_SCHEMA)
-        self.table.replace(stored, watermark=str(loaded_until), rows=rows, built_at=str(utc_now()))
+        self._spark, self._clock = spark, clock
+
+    def flights(self) -> DataFrame:
+        """The table's rows."""
+        return self.table.read()
+
+    def changes(self, merges: range) -> DataFrame:
+        """What some merges have decided, as rows of ``merge.merge_reports``."""
+        return self.table.read_side("changes", "merge_no", merges)
+
+    def adopt(self, flights: DataFrame, loaded_until: datetime) -> None:
+        """Start from a copy of the flights of another Silver table, taken as they are."""
+        draft, observation = self.table.draft(), Observation()
+        dated = by_partition(flights.withColumn("flight_date", flight_date()), "flight_date")
+        keyless = F.bool_or(merge.is_keyless()).alias("keyless")
+        draft.replace(self._as_rows(merge.adopted(dated).observe(observation, _growth(), keyless)))
+        draft.replace_side("deleted", self._as_rows(merge.adopted(flights.limit(0))))
+        draft.publish(
+            merges=draft.state.get("merges", 0),
+            totals=observation.get["growth"].asDict(),
+            keyless=observation.get["keyless"],
+            on_time_minutes=self.limits.on_time_delay_threshold_minutes,
+            watermark=str(loaded_until),
+            loaded_at=str(loaded_until),
+            built_at=str(utc_now()),
+        )
 
     def merge_new(self, bronze: DataFrame) -> None:
         """Merge the Bronze rows loaded after the watermark. Doing so again changes nothing."""
-        before = self.table.latest()
-        new = _after_watermark(bronze, "bronze_loaded_at", before)
-        if not (before.added and new.isEmpty()):
+        state = self.table.draft().state
+        new = _after_watermark(bronze, "bronze_loaded_at", state)
+        if state.get("keyless", True) or not new.isEmpty():
             self.merge(new)
 
     def merge(self, bronze: DataFrame, **progress: Any) -> None:
-        """Upsert Bronze rows. The watermark and the caller's ``progress`` commit with them."""
-        before = self.table.latest()
-        candidate = self._prepare(bronze, before)
-        self.table.add(candidate.staged, onto=before, **candidate.state, **progress)
+        """Upsert Bronze rows. The watermark and the caller's ``progress`` are published with them."""
+        draft = self.table.draft()
+        typed = self._not_withdrawn(typed_rows(bronze), draft.state)
+        merged = merge.merge_reports(self._contested(typed, draft.state), typed)
+        self._stage(draft, merged, draft.state).publish(**progress)
 
     def delete_keyless(self) -> None:
         """Delete adopted flights that lack a key, without waiting for the first merge to do so."""
-        latest = self.table.latest()
-        if latest.folders and not latest.added and not merge.keyless(self.table.read()).isEmpty():
-            self.merge(from_records(self.table.spark, [], BRONZE_SCHEMA))
+        if self.table.draft().state.get("keyless"):
+            self.merge(from_records(self._spark, [], BRONZE_SCHEMA))
 
     def rebuild(self, bronze: DataFrame) -> SilverCandidate:
         """Write a whole new Silver table beside the published one; see ``publish_after_gate``."""
-        with shuffles_sized_for(self.table.spark, bronze.count()):
-            return self._prepare(bronze, Version())
-
-    def _prepare(self, bronze: DataFrame, onto: Version) -> SilverCandidate:
-        loaded_at = utc_now()
-        typed = typed_rows(bronze)
-        merged, observation = checks.SILVER.observe(
-            merge.merge_reports(self._contested(typed, onto), typed),
-            _next_watermark("latest_load"),
-            (F.count_if(merge.is_live()) - F.count("previous")).alias("growth"),
+        draft = self.table.draft()
+        typed = self._not_withdrawn(typed_rows(with_shuffles_for(bronze)), draft.state)
+        return self._stage(draft, merge.merge_reports(self._contested(typed, {}), typed), {})
+
+    def withdraw(self, bronze: DataFrame, files: DataFrame) -> None:
+        """Take back the reports of some ``source_file`` names, now and in all later merges.
+
+        ``bronze`` must hold all that has been merged. Withdrawing a file again changes nothing.
+        """
+        draft = self.table.draft()
+        files = self._not_withdrawn(files.select("source_file").dropna().distinct(), draft.state)
+        if files.isEmpty():
+            return
+        files = draft.append_side("withdrawn", files)
+        typed = self._not_withdrawn(typed_rows(bronze), draft.state)
+        hit = typed.join(files, "source_file", "semi").select("flight_id").distinct()
+        affected = draft.replace_side("last_repaired", hit)
+        remaining = join_null_safe(typed, affected, ["flight_id"], "semi")
+        repaired = merge.rejudge(
+            self._contested(affected, draft.state), remaining.join(files, "source_file", "anti")
+        )
+        self._stage(draft, repaired, draft.state).publish(has_withdrawn=True)
+
+    def _not_withdrawn(self, rows: DataFrame, state: State) -> DataFrame:
+        if not state.get("has_withdrawn"):
+            return rows
+        return rows.join(self.table.read_side("withdrawn"), "source_file", "anti")
+
+    def _contested(self, typed: DataFrame, state: State) -> DataFrame:
+        """The stored flights to assess again. Their dates are found first, from the keys alone."""
+        if "merges" not in state:
+            return from_records(self._spark, [], merge.STORED_SCHEMA)
+        everywhere = merge.contested(_as_stored(self.table.read(), deleted=False), typed)
+        dates = observed_values(everywhere.agg(distinct_values("flight_date")).first()[0])
+        live = _as_stored(self.table.read(dates), deleted=False)
+        gone = _as_stored(self.table.read_side("deleted"), deleted=True)
+        return merge.contested(live.unionByName(gone), typed)
+
+    def _stage(self, draft: Draft, merged: DataFrame, before: State) -> SilverCandidate:
+        """Write the change set, and apply it to the table as it was ``before``, or to an empty one."""
+        number, observation = draft.state.get("merges", 0) + 1, Observation()
+        observed = merged.observe(
+            observation,
+            _growth(),
+            F.max("latest_load").cast("string").alias("watermark"),
+            distinct_values("old_dates", F.col("previous.scheduled_dep_ts").cast("date"), F.isnotnull("previous")),
+            distinct_values("new_dates", flight_date(), merge.is_live()),
+        )
+        stamps = {"silver_loaded_at": instant(self._clock()), "merge_no": F.lit(number)}
+        changes = draft.append_side("changes", observed.withColumns(stamps), "merge_no")
+        seen, on_time_minutes = observation.get, self.limits.on_time_delay_threshold_minutes
+        live, gone = changes.where(merge.is_live()), changes.where("deleted and total_reports > 0")
+        live, gone, dates = self._as_rows(live), self._as_rows(gone), None
+        if "merges" in before:
+            if before["on_time_minutes"] == on_time_minutes:
+                dates = observed_values(seen["old_dates"] + seen["new_dates"])
+            stored = with_delay_classes(self.table.read(dates), on_time_minutes)
+            live = upserted(stored, live, ["flight_id"], changes)
+            gone = upserted(self.table.read_side("deleted"), gone, ["flight_id"], changes)
+        in_parallel(
+            self._spark,
+            lambda: draft.replace(by_partition(live, "flight_date"), dates),
+            lambda: draft.replace_side("deleted", gone.hint("rebalance")),
         )
-        records = merged.drop("reports", "latest_load")
-        staged = self.table.stage(records.withColumn("silver_loaded_at", instant(loaded_at)))
-        measured = observation.get
-        watermarks = filter(None, [measured.pop("watermark"), onto.state.get("watermark")])
         state = {
-            "watermark": max(watermarks, key=datetime.fromisoformat, default=None),
-            "rows": onto.state.get("rows", 0) + measured.pop("growth"),
-            "built_at": onto.state.get("built_at", str(loaded_at)),
-            "loaded_at": str(loaded_at),
-            "measured": measured,
+            **_advanced(before, seen),
+            "merges": number,
+            "keyless": False,
+            "on_time_minutes": on_time_minutes,
+            "built_at": before.get("built_at", str(utc_now())),
+            "loaded_at": str(self._clock()) if seen["growth"].reports > 0 else before.get("loaded_at"),
         }
-        return SilverCandidate(staged, state)
+        return SilverCandidate(draft, state)
 
-    def _contested(self, typed: DataFrame, version: Version) -> DataFrame:
-        """The stored flights that a merge of ``typed`` has to assess again."""
-        if version.number == 0:
-            return from_records(self.table.spark, [], merge.STORED_SCHEMA)
-        reported = self.table.candidates(typed, version)
-        if version.added:
-            return reported
-        return reported.unionByName(merge.keyless(self.table.read(version)))
+    def _as_rows(self, records: DataFrame) -> DataFrame:
+        rows = records.select(*SILVER_COLUMNS, F.col("total_reports").alias("reports"))
+        return with_delay_classes(rows, self.limits.on_time_delay_threshold_minutes)
 
 
 @dataclass(frozen=True)
@@ -153,106 +249,118 @@ class IncrementalGold:
 
     Rows are stored with their counters. A refresh subtracts what the changed flights used to add
     and adds what they add now, so it reads Silver's change sets but never Silver itself. All rows
-    that share a touched key are derived again; one that lost its last flight is stored with zero
-    counters, so that it hides its older self. The table's ``totals`` are kept up in the same way.
+    that share a touched ``key`` are derived again, and their ``silver_merge`` says after which merge.
     """
 
-    table: VersionedTable
+    table: ParquetTable
     silver: IncrementalSilver
     grain: Sequence[str]
+    key: Sequence[str]
+    partition: Column
     with_measures: Callable[[DataFrame], DataFrame]
     tallies: Callable[[], dict[str, Column]]
 
     @classmethod
     def daily(cls, path: str, silver: IncrementalSilver) -> Self:
-        """The daily table, refreshed by route, because one day moves the scores of all others."""
-        # Most increments touch most routes, so only a few of their upserts may pile up.
-        table = VersionedTable(silver.table.spark, path, key=ROUTE, max_upserts=3)
+        """The daily table. It goes by route, because one day moves the scores of all others."""
+        table = ParquetTable(silver.table.spark, path, "route_bucket")
+        bucket = F.pmod(F.hash(*ROUTE), ROUTE_BUCKETS)
         with_measures = partial(gold.with_daily_measures, limits=silver.limits)
-        return cls(table, silver, ROUTE_DAY, with_measures, checks.GOLD.tallies)
+        return cls(table, silver, ROUTE_DAY, ROUTE, bucket, with_measures, checks.GOLD.tallies)
 
     @classmethod
     def hourly(cls, path: str, silver: IncrementalSilver) -> Self:
-        """The hourly table, refreshed by route-day."""
-        table = VersionedTable(silver.table.spark, path, key=ROUTE_DAY)
-        return cls(table, silver, ROUTE_HOUR, gold.with_hourly_measures, checks.hourly_tallies)
-
-    def rows(self, version: Version | None = None) -> DataFrame:
-        """The table as readers see it. ``silver_version`` tells when each row was last derived."""
-        earlier_tallies = (f"was_{name}" for name in self.tallies())
-        return self.table.read(version).where(gold.has_flights()).drop(*earlier_tallies)
+        """The hourly table, stored by date and refreshed by route-day."""
+        table = ParquetTable(silver.table.spark, path, "flight_date")
+        layout = ROUTE_HOUR, ROUTE_DAY, F.col("flight_date")
+        return cls(table, silver, *layout, gold.with_hourly_measures, checks.hourly_tallies)
 
-    def last_refreshed(self) -> DataFrame:
-        """The rows that the latest refresh wrote, emptied ones too, and what each tally ``was``."""
-        latest = self.table.latest()
-        rows = self.table.read_added(latest) if latest.added else self.table.read(latest)
-        return rows.where(F.col("silver_version") == latest.state["silver_version"])
+    def rows(self) -> DataFrame:
+        """The table's rows."""
+        return self.table.read()
 
     def totals(self) -> dict[str, int]:
         """The sum of each of the ``tallies`` over all rows, without reading them."""
-        return self.table.latest().state["totals"]
+        return self.table.state().get("totals", {})
 
-    def refresh(self) -> Version:
+    def refresh(self) -> None:
         """Catch up with Silver. It is rebuilt only if Silver was replaced or a limit changed."""
-        current = self.table.latest()
-        silver = self.silver.table.latest()
-        if silver.number > 0 and self._basis(silver) != current.state.get("basis"):
-            return self._rebuild(silver)
-        pending = self.silver.table.versions_after(current.state.get("silver_version", 0))
-        if merges := [version for version in pending if version.added]:
-            return self._apply(merges, current)
-        return current
-
-    def _basis(self, silver: Version) -> dict[str, Any]:
-        """What must stay the same for changes to be added to the stored rows."""
-        return {
-            "silver_built_at": silver.state["built_at"],
-            "on_time_minutes": self.silver.limits.on_time_delay_threshold_minutes,
-            "z_score_threshold": self.silver.limits.z_score_threshold,
-        }
+        draft, silver = self.table.draft(), self.silver.table.state()
+        if "merges" not in silver:
+            return
+        limits, merges, growth = self.silver.limits, silver["merges"], []
+        basis = [
+            silver["built_at"],
+            limits.on_time_delay_threshold_minutes,
+            limits.z_score_threshold,
+            ROUTE_BUCKETS,
+        ]
+        before = draft.state if draft.state.get("basis") == basis else {}
+
+        def measured(rows: DataFrame) -> DataFrame:
+            growth.append(Observation())
+            return self._measured(by_partition(rows, self.table.partition), growth[0])
+
+        if not before:
+            counters = self._summed(gold.contributions(self.silver.flights(), limits))
+            draft.replace(measured(self._derived(counters, merges)))
+        elif pending := range(before["merges"] + 1, merges + 1):
+            changes = self._summed(merge.counter_changes(self.silver.changes(pending), limits))
+            draft.merge(changes, lambda stored, new: measured(self._changed(stored, new, merges)))
+        else:
+            return
+        totals = _added(before.get("totals", {}), growth[0].get if growth else {})
+        draft.publish(basis=basis, merges=merges, totals=totals)
+
+    def _summed(self, counted: DataFrame) -> DataFrame:
+        return gold.roll_up(counted, *self.grain).withColumn(self.table.partition, self.partition)
+
+    def _derived(self, counters: DataFrame, merges: int) -> DataFrame:
+        stamps = {"silver_merge": F.lit(merges), "gold_loaded_at": instant(utc_now())}
+        return self.with_measures(counters).withColumns(stamps)
+
+    def _changed(self, stored: DataFrame, changes: DataFrame, merges: int) -> DataFrame:
+        """Some partitions after the changes, emptied rows too, and what each row's tallies ``was``."""
+        before = {f"was_{name}": tally for name, tally in self.tallies().items()}
+        stored, keys = stored.withColumns(before), changes.select(*self.key).distinct()
+        touched = join_null_safe(stored, keys, self.key, "semi")
+        both = changes.unionByName(touched, allowMissingColumns=True)
+        summed = both.groupBy(*self.grain).agg(*sums(*gold.COUNTERS, *before))
+        derived = self._derived(summed.withColumn(self.table.partition, self.partition), merges)
+        return upserted(stored, derived, self.key, keys)
 
-    def _rebuild(self, silver: Version) -> Version:
-        counted = gold.contributions(self.silver.flights(silver), self.silver.limits)
-        nothing_before = {f"was_{name}": F.lit(0).cast("bigint") for name in self.tallies()}
-        counters = gold.roll_up(counted, *self.grain).withColumns(nothing_before)
-        staged, state = self._stage(counters, silver, {})
-        return self.table.replace(staged, **state)
+    def _measured(self, rows: DataFrame, observation: Observation) -> DataFrame:
+        """The rows that still have flights, which tell while they are written how the totals grow."""
+        growth = []
+        for name, tally in self.tallies().items():
+            before = total(f"was_{name}") if f"was_{name}" in rows.columns else 0
+            growth.append((total(F.when(gold.has_flights(), tally)) - before).alias(name))
+        earlier = (f"was_{name}" for name in self.tallies())
+        return rows.observe(observation, *growth).where(gold.has_flights()).drop(*earlier)
 
-    def _apply(self, merges: list[Version], current: Version) -> Version:
-        merged = self.silver.table.read_added(*merges)
-        changes = merge.counter_changes(merged, self.silver.limits).withColumn("changes", F.lit(1))
-        before = {f"was_{name}": tally for name, tally in self.tallies().items()}
-        stored = self.table.candidates(changes, current).where(gold.has_flights())
-        both = changes.unionByName(stored.withColumns(before), allowMissingColumns=True)
-        summed = both.groupBy(*self.grain).agg(*sums(*gold.COUNTERS, *before, "changes"))
-        changes_of_key = F.count("changes").over(Window.partitionBy(*self.table.key))
-        touched = summed.withColumn("changes", changes_of_key).where(F.col("changes") > 0)
-        staged, state = self._stage(touched.drop("changes"), merges[-1], current.state["totals"])
-        return self.table.add(staged, onto=current, **state)
-
-    def _stage(
-        self, counters: DataFrame, silver: Version, totals: dict[str, int]
-    ) -> tuple[Staged, dict[str, Any]]:
-        """Write the rows of these counters, which also say what each tally ``was`` before."""
-        tallies, observation = self.tallies(), Observation()
-        growth = [
-            (total(F.when(gold.has_flights(), tally)) - total(f"was_{name}")).alias(name)
-            for name, tally in tallies.items()
-        ]
-        rows = self.with_measures(counters).observe(observation, *growth)
-        stamps = {"silver_version": F.lit(silver.number), "gold_loaded_at": instant(utc_now())}
-        staged = self.table.stage(rows.withColumns(stamps))
-        return staged, {
-            "silver_version": silver.number,
-            "basis": self._basis(silver),
-            "totals": {name: totals.get(name, 0) + more for name, more in observation.get.items()},
-        }
 
+def _as_stored(rows: DataFrame, deleted: bool) -> DataFrame:
+    return rows.withColumnRenamed("reports", "total_reports").withColumn("deleted", F.lit(deleted))
 
-def _after_watermark(rows: DataFrame, arrival: str, version: Version) -> DataFrame:
-    loaded_until = watermark(version)
+
+def _growth() -> Column:
+    changes = merge.tally_changes()
+    return F.struct(*(total(change).alias(name) for name, change in changes.items())).alias("growth")
+
+
+def _after_watermark(rows: DataFrame, arrival: str, state: State) -> DataFrame:
+    loaded_until = watermark(state)
     return rows.where(F.col(arrival) > instant(loaded_until)) if loaded_until else rows
 
 
-def _next_watermark(arrival: str) -> Column:
-    return F.max(arrival).cast("string").alias("watermark")
+def _advanced(before: State, observed: Mapping[str, Any]) -> dict[str, Any]:
+    """The totals and the watermark after a step that observed their ``growth`` and ``watermark``."""
+    watermarks = filter(None, [observed["watermark"], before.get("watermark")])
+    return {
+        "totals": _added(before.get("totals", {}), observed["growth"].asDict()),
+        "watermark": max(watermarks, key=datetime.fromisoformat, default=None),
+    }
+
+
+def _added(totals: Mapping[str, int], growth: Mapping[str, int]) -> dict[str, int]:
+    return {name: totals.get(name, 0) + growth.get(name, 0) for name in {**totals, **growth}}

@@ -15,7 +15,7 @@ from tarmac.operators import checks, deliveries, gold, silver
 from tarmac.operators.bronze import bronze_rows, missing_columns
 from tarmac.operators.quality_log import is_blocking
 from tarmac.plans.run_log import StageResult, check_records, lacking_columns, refusal_records
-from tarmac.session import in_parallel, shuffles_sized_for
+from tarmac.session import in_parallel, with_shuffles_for
 from tarmac.sources.csv import read_csv
 from tarmac.sources.stores import FolderStore, TableStore
 
@@ -51,14 +51,17 @@ class Medallion:
         )
         return result
 
-    def load_silver(self, bronze: DataFrame) -> StageResult:
-        """Replace Silver with the best complete record of each flight in ``bronze``."""
+    def load_silver(self, bronze: DataFrame, reports: int | None = None) -> StageResult:
+        """Replace Silver with the best complete record of each flight in ``bronze``.
+
+        Its rows are counted first to size the shuffle, unless their number is given.
+        """
         started_at = self.clock()
-        best, observation = checks.SILVER.observe(silver.best_records(silver.typed_rows(bronze)))
+        typed = silver.typed_rows(with_shuffles_for(bronze, reports))
+        best, observation = checks.SILVER.observe(silver.best_records(typed))
         flights = silver.silver_rows(best, self.limits.on_time_delay_threshold_minutes)
         stamped = flights.withColumn("silver_loaded_at", instant(started_at))
-        with shuffles_sized_for(self.store.spark, bronze.count()):
-            self.store.replace(self.tables.silver, stamped)
+        self.store.replace(self.tables.silver, stamped)
         return self._result(checks.SILVER, started_at, observation.get)
 
     def load_gold(self, flights: DataFrame, written_at: datetime | None = None) -> StageResult:
@@ -77,8 +80,13 @@ class Medallion:
         return self._result(checks.GOLD, started_at, daily | hourly | {checks.FRESHNESS: age})
 
     def load_daily(self, flights: DataFrame) -> dict[str, float]:
-        """Replace the daily route table alone, and return its measures."""
-        days, observation = checks.GOLD.observe(gold.daily_route_performance(flights, self.limits))
+        """Replace the daily route table alone, and return its measures.
+
+        It is stored with its counters, so that every summary can be made from it.
+        """
+        days = gold.route_days(gold.contributions(flights, self.limits), self.limits)
+        columns = dict.fromkeys((*gold.DAILY_COLUMNS, *gold.COUNTERS))
+        days, observation = checks.GOLD.observe(days.select(*columns))
         self._replace_gold(self.tables.daily, days)
         return observation.get
 
@@ -147,7 +155,8 @@ def run_into_folders(
     results = [medallion.load_bronze(read_csv(spark, input_path, **source_options))]
     has_columns = results[0].measured[checks.REQUIRED_COLUMNS] == 0
     if has_columns:
-        results.append(medallion.load_silver(store.read(tables.bronze)))
+        reports = results[0].measured[checks.BRONZE_ROWS]
+        results.append(medallion.load_silver(store.read(tables.bronze), reports))
         results.append(medallion.load_gold(store.read(tables.silver), results[-1].checked_at))
     store.replace(tables.log, check_records(spark, results))
     if has_columns:
@@ -176,7 +185,8 @@ def _run_stages(
             case "bronze":
                 result = medallion.load_bronze(config.read_source(store.spark))
             case "silver":
-                result = medallion.load_silver(store.read(config.tables.bronze))
+                reports = results[-1].measured[checks.BRONZE_ROWS] if results else None
+                result = medallion.load_silver(store.read(config.tables.bronze), reports)
             case "gold":
                 written_at = results[-1].checked_at if results else None
                 result = medallion.load_gold(store.read(config.tables.silver), written_at)

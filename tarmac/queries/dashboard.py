@@ -1,13 +1,20 @@
 """The dashboard's data: figures weighted by flight, saved selections and the nested model."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarmac.operators import selections, summaries
-from tarmac.plans.dashboard import build_dashboard_model
+from tarmac.operators.ordering import with_rank
+from tarmac.plans.dashboard import SUMMARY, build_dashboard_model, publish_from_gold, read_published
+from tarmac.plans.medallion import run_into_folders
 from tarmac.queries.history import counted_flights, route_days
+from tarmac.queries.loads import closed_gate_reported, feed_as_csv
 from tarmac.sources.datasets import read_table, table_path
 from tarmac.sources.records import from_records
-from tarmac.sources.scratch import scratch_folder
+from tarmac.sources.scratch import passing_folder, scratch_folder
+from tarmac.sources.stores import FolderStore
 
 MODEL_SUMMARY = {
     "first_date": "date",
@@ -30,6 +37,20 @@ MODEL_SUMMARY = {
     "anomalies": "bigint",
     "checks_passed": "bigint",
 }
+ENTRY_COLUMNS = (
+    "section",
+    "origin",
+    "dest",
+    "position",
+    "route",
+    "flight_date",
+    *summaries.FLIGHT_COUNTS,
+    "passenger_count",
+    "avg_delay_min",
+    "on_time_pct",
+    "cancellation_rate",
+    "delay_z_score",
+)
 
 
 def dashboard_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +62,27 @@ def dashboard_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return from_records(spark, [[figures[name] for name in MODEL_SUMMARY]], schema)
 
 
+def dashboard_publish_from_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed, publish the model from stored Gold, and list its entries as a client reads them."""
+    output = scratch_folder(spark, "dashboard")
+    with passing_folder(spark, "lakehouse") as root:
+        with feed_as_csv(spark, data_dir) as feed, closed_gate_reported():
+            run_into_folders(spark, feed.source_csv_path, root, report=lambda counts: None)
+        publish_from_gold(FolderStore(spark, root), output)
+
+    read = partial(read_published, spark, output)
+    points = read("route_trends").select("*", F.posexplode("trend").alias("index", "point"))
+    sections = {
+        "network_kpis": read(SUMMARY).select("kpis.*", F.lit(1).alias("position")),
+        "on_time_trend": with_rank(read("trend"), [F.asc("flight_date")], "position"),
+        "route_summary": read("routes").withColumnRenamed("delay_rank", "position"),
+        "anomaly_alerts": read("anomalies").withColumnRenamed("alert_rank", "position"),
+        "route_trends": points.selectExpr("origin", "dest", "route", "index + 1 AS position", "point.*"),
+    }
+    named = (rows.withColumn("section", F.lit(name)) for name, rows in sections.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named).select(*ENTRY_COLUMNS)
+
+
 def network_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network's headline figures, and the dates and routes that the data covers."""
     return summaries.network_kpis(counted_flights(spark, data_dir))

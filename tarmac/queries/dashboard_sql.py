@@ -44,6 +44,28 @@ SELECT origin, dest, route, count(*)::INTEGER AS points,
        list(struct_pack(flight_date, on_time_pct) ORDER BY flight_date) AS trend
 FROM daily WHERE {_IS_POINT} GROUP BY origin, dest, route"""
 
+_POINTS = f"""
+    SELECT origin, dest, route, generate_subscripts(trend, 1) AS position,
+           unnest(trend, recursive := true)
+    FROM ({ROUTE_TRENDS})"""
+
+DASHBOARD_PUBLISH_FROM_GOLD = f"""
+WITH flight_history AS MATERIALIZED {layers.silver(layers.typed("flight_feed"))}
+SELECT section, origin, dest, position, route, flight_date, scheduled_flights, operated_flights,
+       cancelled_flights, on_time_flights, passenger_count, avg_delay_min, on_time_pct,
+       cancellation_rate, delay_z_score
+FROM (
+    SELECT 'network_kpis' AS section, 1 AS position, * FROM ({NETWORK_KPIS})
+    UNION ALL BY NAME
+    SELECT 'on_time_trend' AS section, row_number() OVER (ORDER BY flight_date) AS position, *
+    FROM ({ON_TIME_TREND})
+    UNION ALL BY NAME
+    SELECT 'route_summary' AS section, delay_rank AS position, * FROM ({ROUTE_SUMMARY})
+    UNION ALL BY NAME
+    SELECT 'anomaly_alerts' AS section, alert_rank AS position, * FROM ({ANOMALY_ALERTS})
+    UNION ALL BY NAME
+    SELECT 'route_trends' AS section, * FROM ({_POINTS}))"""
+
 ROLLING_ROUTE_ON_TIME = f"""{WITH_HISTORY},
 pairs AS (
     SELECT origin, dest, today.flight_date, today.flight_date - earlier.flight_date < 7 AS recent,

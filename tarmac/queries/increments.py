@@ -1,23 +1,28 @@
 """Incremental loads: watermarked appends, Silver merges, Gold refreshes and their change sets."""
 
-from datetime import datetime
-from functools import reduce
+import uuid
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.config import DEFAULT_LIMITS
-from tarmac.functions.clock import instant
-from tarmac.operators import alerts, gold, merge
+from tarmac.config import DEFAULT_LIMITS, DEFAULT_TABLES, RunConfig
+from tarmac.functions.clock import instant, utc_now
+from tarmac.operators import alerts, checks, gold, merge, report
+from tarmac.operators.joins import join_null_safe
 from tarmac.operators.silver import flight_versions, flights_loaded_by, typed_rows
 from tarmac.plans.incremental import IncrementalLakehouse
 from tarmac.plans.incremental_tables import IncrementalGold, watermark
+from tarmac.plans.scheduled import run_scheduled
 from tarmac.queries.history import counted_flights
 from tarmac.queries.loads import STRICT_LIMITS, closed_gate_reported
-from tarmac.schemas import LOAD_TIMES
-from tarmac.sources.datasets import read_bronze, read_flights, read_table, table_path
+from tarmac.schemas import LOAD_TIMES, ROUTE_DAY
+from tarmac.session import in_parallel
+from tarmac.sources.datasets import read_bronze, read_flights, read_table
+from tarmac.sources.files import Folder
 from tarmac.sources.records import from_records
-from tarmac.sources.scratch import scratch_folder
+from tarmac.sources.scratch import materialize, passing_folder, scratch_folder
+from tarmac.sources.stores import CatalogStore
 
 # The stored Silver table holds everything that was loaded up to this time.
 HISTORY_WATERMARK = datetime(2025, 4, 1)
@@ -26,6 +31,10 @@ BRONZE_SCHEDULE = (datetime(2025, 6, 1), datetime(2025, 7, 1), datetime(2025, 7,
 MERGE_SCHEDULE = (datetime(2025, 4, 3), datetime(2025, 4, 6), None)
 INTERRUPTED_RUN = 2
 END_OF_JUNE = datetime(2025, 7, 1)
+# The first and last day of the deliveries that have landed by the first hourly run.
+FIRST_LANDING = (date(2025, 8, 11), date(2025, 8, 20))
+# The days whose deliveries turned out to be bad.
+BAD_DELIVERY_DAYS = (date(2025, 5, 31), date(2025, 7, 7))
 
 
 def bronze_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,8 +44,8 @@ def bronze_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
     for run_no, now in enumerate(BRONZE_SCHEDULE, start=1):
         lakehouse = IncrementalLakehouse(spark, root)
         appended = lakehouse.run_bronze(_arrived_by(feed, now))
-        stored = lakehouse.bronze.table.latest()
-        runs.append((run_no, appended, stored.state.get("rows", 0), watermark(stored)))
+        rows = lakehouse.bronze_result().measured[checks.BRONZE_ROWS]
+        runs.append((run_no, appended, rows, watermark(lakehouse.bronze.table.state())))
     schema = "run_no int, rows_appended bigint, bronze_rows bigint, watermark timestamp_ntz"
     return from_records(spark, runs, schema)
 
@@ -73,8 +82,7 @@ def medallion_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     One run gets no further than Silver and is started again, which changes no figure.
     """
     root = scratch_folder(spark, "lakehouse")
-    history = table_path(data_dir, "flight_history")
-    IncrementalLakehouse(spark, root).adopt(history, HISTORY_WATERMARK)
+    IncrementalLakehouse(spark, root).adopt(read_flights(spark, data_dir), HISTORY_WATERMARK)
     updates = read_table(spark, data_dir, "flight_updates")
     deliveries = updates.withColumnRenamed("bronze_loaded_at", "delivered_at")
     runs = []
@@ -92,6 +100,54 @@ def medallion_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return from_records(spark, runs, schema)
 
 
+def scheduled_catalog_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three hourly runs from delivered files to catalog tables; one row per run, read from these.
+
+    The second run finds the remaining files, older ones among them, and the third a stalled feed.
+    """
+    files = read_table(spark, data_dir, "flight_files")
+    lands_first = F.col("delivered_at").cast("date").between(*FIRST_LANDING).eqNullSafe(True)
+    store, start, runs = CatalogStore(spark, f"tarmac_{uuid.uuid4().hex}"), utc_now(), []
+    with passing_folder(spark, "lakehouse") as root:
+        folder, inbox = Folder(spark, root), f"{root}/inbox.parquet"
+        folder.create_text("settings.json", RunConfig(inbox).to_json())
+        place = f"{folder.qualified_path()}/database"
+        spark.sql(f"CREATE DATABASE {store.database} LOCATION {{place}}", place=place)
+        try:
+            for run_no, landing in enumerate([lands_first, ~lands_first, None], start=1):
+                if landing is not None:
+                    files.where(landing).write.parquet(inbox, mode="append")
+                scheduled_at = start + timedelta(hours=run_no - 1)
+                with closed_gate_reported() as failed:
+                    run_scheduled(spark, f"{root}/settings.json", root, store.database, scheduled_at)
+                halted_stage = failed[0].stage if failed else None
+                runs.append((run_no, halted_stage, _names(failed), *_as_the_report_sees(store)))
+        finally:
+            spark.sql(f"DROP DATABASE {store.database} CASCADE")
+    schema = (
+        "run_no int, halted_stage string, failed_checks string, bronze_rows bigint, "
+        "silver_rows bigint, gold_daily_rows bigint, gold_hourly_rows bigint, avg_delay_min double, "
+        "on_time_pct double, cancellation_rate double, anomalous_route_days bigint, "
+        "passenger_throughput bigint"
+    )
+    return from_records(spark, runs, schema)
+
+
+def delivery_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily table after two days' deliveries are withdrawn, with each row's flights before."""
+    bronze = read_bronze(spark, data_dir)
+    lakehouse = IncrementalLakehouse(spark, scratch_folder(spark, "lakehouse"))
+    lakehouse.silver.rebuild(bronze).publish()
+    lakehouse.refresh_gold()
+    flights_before = F.col("scheduled_flights").alias("flights_before")
+    before = materialize(lakehouse.daily.rows().select(*ROUTE_DAY, flights_before), "route-days")
+
+    is_bad = F.col("bronze_loaded_at").cast("date").isin(*BAD_DELIVERY_DAYS)
+    lakehouse.withdraw(bronze.where(is_bad), bronze)
+    after = lakehouse.daily.rows().select(*gold.DAILY_COLUMNS)
+    return join_null_safe(after, before, ROUTE_DAY, "left").fillna(0, "flights_before")
+
+
 def anomaly_flag_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that merging the updates raises or clears, on old days as well as new ones."""
     changes = merge.counter_changes(_trial_merge(spark, data_dir))
@@ -115,24 +171,35 @@ def silver_publish_after_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     root = scratch_folder(spark, "lakehouse")
     silver = IncrementalLakehouse(spark, root).silver
-    silver.adopt(table_path(data_dir, "flight_history"), HISTORY_WATERMARK)
+    silver.adopt(read_flights(spark, data_dir), HISTORY_WATERMARK)
     candidate = silver.rebuild(read_bronze(spark, data_dir))
     attempts = []
     for attempt, limits in enumerate([STRICT_LIMITS, DEFAULT_LIMITS], start=1):
         with closed_gate_reported() as failed:
             IncrementalLakehouse(spark, root, limits=limits).publish_after_gate(candidate, attempt)
-        names = sorted(check.check_name for check in failed)
-        attempts.append(
-            silver.flights().agg(
-                F.lit(attempt).alias("attempt"),
-                F.lit(", ".join(names)).alias("failed_checks"),
-                F.lit(not failed).alias("published"),
-                F.count("*").alias("table_rows"),
-                F.min("flight_date").alias("first_date"),
-                F.max("flight_date").alias("last_date"),
-            )
-        )
-    return reduce(DataFrame.unionByName, attempts)
+        seen = silver.flights().agg(F.count("*"), F.min("flight_date"), F.max("flight_date")).first()
+        attempts.append((attempt, _names(failed), not failed, *seen))
+    schema = (
+        "attempt int, failed_checks string, published boolean, table_rows bigint, first_date date, "
+        "last_date date"
+    )
+    return from_records(spark, attempts, schema)
+
+
+def _names(failed: list[checks.Check]) -> str:
+    return ", ".join(sorted(check.check_name for check in failed))
+
+
+def _as_the_report_sees(store: CatalogStore) -> list:
+    """The sizes of the four layers, 0 for one that no run has reached, and the report's totals."""
+    tables = DEFAULT_TABLES
+    totals = (*report.MEANS, "anomalous_route_days", "passenger_throughput")
+    names = (tables.bronze, tables.silver, tables.daily, tables.hourly)
+    counts = (store.read(name).count if store.exists(name) else int for name in names)
+    sizes = in_parallel(store.spark, *counts)
+    if not sizes[names.index(tables.daily)]:
+        return [*sizes, *[None] * len(totals)]
+    return [*sizes, *report.measures(store.read(tables.daily)).select(*totals).first()]
 
 
 def _arrived_by(source: DataFrame, now: datetime | None) -> DataFrame:
@@ -141,7 +208,7 @@ def _arrived_by(source: DataFrame, now: datetime | None) -> DataFrame:
 
 def _from_history(spark: SparkSession, data_dir: str) -> IncrementalLakehouse:
     lakehouse = IncrementalLakehouse(spark, scratch_folder(spark, "lakehouse"))
-    lakehouse.silver.adopt(table_path(data_dir, "flight_history"), HISTORY_WATERMARK)
+    lakehouse.silver.adopt(read_flights(spark, data_dir), HISTORY_WATERMARK)
     return lakehouse
 
 
@@ -155,6 +222,7 @@ def _refresh_after_merge(
     spark: SparkSession, data_dir: str, lakehouse: IncrementalLakehouse, table: IncrementalGold
 ) -> DataFrame:
     """Store a Gold table, merge the updates into Silver, and refresh the table."""
-    built_from = table.refresh().state["silver_version"]
+    table.refresh()
     lakehouse.silver.merge_new(read_table(spark, data_dir, "flight_updates"))
-    return table.rows(table.refresh()).withColumn("refreshed", F.col("silver_version") > built_from)
+    table.refresh()
+    return table.rows().withColumn("refreshed", F.col("silver_merge") > 0)

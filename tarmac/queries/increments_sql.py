@@ -121,3 +121,15 @@ tables AS (
 SELECT * EXCLUDE (replaced)
 FROM (SELECT *, bool_or(published) OVER (ORDER BY attempt) AS replaced FROM attempts)
 JOIN tables USING (replaced)"""
+
+_NOT_WITHDRAWN = """(
+    SELECT * FROM flight_feed
+    WHERE source_file NOT IN (
+        SELECT source_file FROM flight_feed
+        WHERE delivered_at::DATE IN (DATE '2025-05-31', DATE '2025-07-07')))"""
+
+DELIVERY_ROLLBACK = f"""{layers.WITH_FEED}
+SELECT repaired.*, coalesce(daily.scheduled_flights, 0) AS flights_before
+FROM {layers.daily(layers.silver(layers.typed(_NOT_WITHDRAWN)))} repaired
+LEFT JOIN daily ON (repaired.origin, repaired.dest) = (daily.origin, daily.dest)
+               AND repaired.flight_date IS NOT DISTINCT FROM daily.flight_date"""

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from tarmac.config import Limits, RunConfig, validate_configs
 from tarmac.operators import checks
 from tarmac.operators.checks import Check, QualityGateError
+from tarmac.operators.gold import DAILY_COLUMNS
 from tarmac.operators.silver import typed_rows
 from tarmac.plans.medallion import Medallion, run_into_folders, run_medallion
 from tarmac.schemas import LOAD_TIMES, TYPED_COLUMNS
-from tarmac.sources import files
 from tarmac.sources.csv import write_csv
 from tarmac.sources.datasets import read_bronze, read_flights, read_source, read_table
+from tarmac.sources.files import Folder
 from tarmac.sources.records import from_records
 from tarmac.sources.scratch import passing_folder, scratch_folder
 from tarmac.sources.stores import FolderStore
@@ -31,8 +32,10 @@ STRICT_LIMITS = Limits(min_silver_to_bronze_row_ratio=0.99)
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the feed, delivered as CSV, in Bronze with its text unchanged; returns that table."""
     medallion = _new_medallion(spark)
-    with feed_as_csv(spark, data_dir) as config, closed_gate_reported():
+    with feed_as_csv(spark, data_dir) as config, closed_gate_reported() as failed:
         medallion.gate(medallion.load_bronze(config.read_source(spark)))
+    if not medallion.store.exists(medallion.tables.bronze):
+        raise QualityGateError(failed)
     return _written(medallion, medallion.tables.bronze)
 
 
@@ -69,7 +72,7 @@ def gold_daily_route_performance(spark: SparkSession, data_dir: str) -> DataFram
     """Build the table of flights, punctuality and delay anomalies per day and route."""
     medallion = _new_medallion(spark)
     medallion.load_daily(read_flights(spark, data_dir))
-    return _written(medallion, medallion.tables.daily)
+    return medallion.store.read(medallion.tables.daily).select(*DAILY_COLUMNS)
 
 
 def gold_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +103,7 @@ def lakehouse_folder_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all layers into folders and gate once at the end; returns the counts as one row."""
     root, counts = scratch_folder(spark, "lakehouse"), []
     with feed_as_csv(spark, data_dir) as feed, closed_gate_reported() as failed:
-        run_into_folders(spark, feed.source_csv_path, root, counts.append, **feed.source_options)
+        run_into_folders(spark, feed.source_csv_path, root, counts.append)
     if not counts:
         raise QualityGateError(failed)
     schema = (
@@ -120,8 +123,8 @@ def feed_as_csv(spark: SparkSession, data_dir: str) -> Iterator[RunConfig]:
     """Export the archived feed as the CSV it was delivered in; gives settings that read it."""
     with passing_folder(spark, "feed") as folder:
         path = f"{folder}/csv"
-        options = write_csv(read_source(spark, data_dir).drop("delivered_at"), path)
-        yield RunConfig(path, source_options=options)
+        write_csv(read_source(spark, data_dir).drop("delivered_at"), path)
+        yield RunConfig(path)
 
 
 @contextmanager
@@ -144,10 +147,9 @@ def _written(medallion: Medallion, table: str) -> DataFrame:
 
 
 def _attempt(store: FolderStore, config: RunConfig, file_name: str, resume: bool = False) -> None:
-    path = f"{store.root}/{file_name}"
-    files.create_text(store.spark, path, config.to_json())
+    Folder(store.spark, store.root).create_text(file_name, config.to_json())
     with closed_gate_reported():
-        run_medallion(store, path, resume)
+        run_medallion(store, f"{store.root}/{file_name}", resume)
 
 
 def _logged_checks(store: FolderStore, config: RunConfig, *leading: str) -> DataFrame:

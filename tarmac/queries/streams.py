@@ -1,7 +1,11 @@
 """The streaming jobs, each backfilled from a stored table in several batches with a restart."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tarmac.functions.clock import EPOCH
 from tarmac.sources.datasets import read_flights, read_table
 from tarmac.sources.scratch import scratch_folder
 from tarmac.streaming import layers, monitors, volume
@@ -27,9 +31,16 @@ def stream_gold_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_provisional_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise and withdraw route-day alerts while reports are arriving; returns all such events."""
+    """Raise and withdraw route-day alerts while reports are arriving; returns all such events.
+
+    Most of the feed is backfilled at once. One day near its end is followed six hours at a time.
+    """
     job = layers.ProvisionalAnomalyStream(spark, scratch_folder(spark, "stream"))
-    return replay(job, read_table(spark, data_dir, "flight_feed"), "delivered_at")
+    feed = read_table(spark, data_dir, "flight_feed")
+    day = F.unix_date(F.col("delivered_at").cast("date"))
+    followed = EPOCH + timedelta(days=int(feed.agg(F.percentile(day, 0.9)).first()[0] or 0))
+    cuts = [followed + timedelta(hours=hour) for hour in (10, 16, 22)]
+    return replay(job, feed, "delivered_at", cuts)
 
 
 def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +50,7 @@ def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly route volume, each hour written once when the event-time watermark has passed it."""
+    """Hourly route volume, each hour written once when loads have gone 48 hours beyond it."""
     job = volume.ClosedHourStream(spark, scratch_folder(spark, "stream"))
     return replay(job, read_flights(spark, data_dir), "bronze_loaded_at")
 

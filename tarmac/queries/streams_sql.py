@@ -29,12 +29,8 @@ _IN_TIME = "bronze_loaded_at <= scheduled_dep_ts + INTERVAL 48 HOURS"
 STREAM_HOURLY_VOLUME = f"SELECT {_HOURLY_VOLUME} FROM flight_history WHERE {_IN_TIME} GROUP BY ALL"
 
 STREAM_CLOSED_HOURS = f"""
-WITH counted AS (
-    SELECT * FROM flight_history
-    WHERE {_IN_TIME} AND bronze_loaded_at >= scheduled_dep_ts - INTERVAL 24 HOURS)
-SELECT * FROM (SELECT {_HOURLY_VOLUME} FROM counted GROUP BY ALL)
-WHERE hour_start + INTERVAL 1 HOUR <= (SELECT max(scheduled_dep_ts) - INTERVAL 3 DAYS FROM counted)
-"""
+SELECT * FROM ({STREAM_HOURLY_VOLUME})
+WHERE hour_start + INTERVAL 49 HOURS <= (SELECT max(bronze_loaded_at) FROM flight_history)"""
 
 STREAM_QUALITY_MONITOR = f"""
 SELECT delivered_at::DATE AS delivery_date, {BLANK_RATES}, {RATES_PASS} AS passed

@@ -29,6 +29,7 @@ FLIGHT_FIELDS = (
 
 KEY_COLUMNS = ("flight_id", "origin", "dest")
 TYPED_COLUMNS = ("flight_id", *FLIGHT_FIELDS, "source_file")
+SILVER_COLUMNS = (*TYPED_COLUMNS, "bronze_loaded_at", "silver_loaded_at")
 LOAD_TIMES = ("bronze_loaded_at", "silver_loaded_at", "gold_loaded_at")
 
 ROUTE = ("origin", "dest")

@@ -1,14 +1,15 @@
 """The Spark session, and running independent Spark jobs side by side."""
 
 import math
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager, nullcontext
+from contextlib import contextmanager
 from threading import RLock
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # This many flights make about 300 MB of shuffle data, which one task can sort with little spill.
@@ -18,6 +19,8 @@ FLIGHTS_PER_PARTITION = 4_000_000
 TUNING = {
     # Let a table of a few small files still be read by several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    # Listing a year of date partitions directly is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
     # Sketches are kept per route; by default Spark sorts the rows once a task has 128 groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Repeated runs and stream batches generate the same code; keep it compiled between them.
@@ -46,7 +49,7 @@ def build_session(
 
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: int | str) -> Iterator[None]:
-    """Change a session setting for the length of a ``with`` block.
+    """Change a session setting for the length of a short ``with`` block.
 
     Threads take turns, or one could take another's passing value for the one to restore.
     """
@@ -62,15 +65,25 @@ def session_setting(spark: SparkSession, name: str, value: int | str) -> Iterato
                 spark.conf.set(name, before)
 
 
-def shuffles_sized_for(spark: SparkSession, flights: int) -> AbstractContextManager[None]:
-    """Raise the number of shuffle partitions within a ``with`` block, if the flights need more.
+def with_shuffles_for(flights: DataFrame, count: int | None = None) -> DataFrame:
+    """The same rows, in a session of their own if their ``count`` needs more shuffle partitions.
 
     Spark merges partitions that turn out small, but it can't split those of an aggregation.
     """
-    needed = math.ceil(flights / FLIGHTS_PER_PARTITION)
+    spark = flights.sparkSession
+    needed = math.ceil((flights.count() if count is None else count) / FLIGHTS_PER_PARTITION)
     if needed <= int(spark.conf.get(SHUFFLE_PARTITIONS)):
-        return nullcontext()
-    return session_setting(spark, SHUFFLE_PARTITIONS, needed)
+        return flights
+    own = spark.newSession()
+    for name, value in {**spark.conf.getAll, SHUFFLE_PARTITIONS: needed}.items():
+        if own.conf.isModifiable(name):
+            own.conf.set(name, value)
+    view = f"tarmac_{uuid.uuid4().hex}"
+    flights.createGlobalTempView(view)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}").select("*")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -1,10 +1,10 @@
 """CSV files of flight reports: a header row, and every field as text."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.clock import in_utc
-from tarmac.schemas import REPORT_SCHEMA
+from tarmac.sources.records import from_records
 
 # RFC 4180 quoting, with the spaces around a field kept.
 DIALECT = {
@@ -13,40 +13,39 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# A file whose header is not the expected one fails the read rather than filling the wrong columns.
-READING = {**DIALECT, "enforceSchema": "false"}
-
-# Reader options for files whose quoted fields hold line breaks. Spark can't split such a file
-# between tasks, which is why ``write_csv`` limits the size of its files.
-MULTI_LINE = {"multiLine": "true", "lineSep": "\n"}
+# A quoted field may hold line breaks, so each file is read by one task. A file whose header is not
+# the expected one fails the read rather than filling the wrong columns.
+READING = {**DIALECT, "multiLine": "true", "enforceSchema": "false"}
+# The options for a source that never has such line breaks: its files can be split between tasks.
+SINGLE_LINE = {"multiLine": "false"}
 ROWS_PER_FILE = 1_000_000
 
+FILE_PATH = "_file_path"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# By default a stream skips any new file whose time is a week before that of the newest one.
+ANY_AGE = {"maxFileAge": "365000d"}
 
 
 def read_csv(spark: SparkSession, path: str, **options: str) -> DataFrame:
-    """Read a file, or a folder of files with one header, with each row's origin and arrival.
+    """Read a file, or a folder of files with one header, with each row's ``FILE_PATH``.
 
-    ``source_file`` and ``delivered_at`` are the path and modification time of the row's file; a
-    source that has a ``source_file`` column of its own keeps it. For folders with mixed headers,
-    see ``read_deliveries``.
+    That is also its ``source_file``, unless the source has such a column of its own. For folders
+    with mixed headers, see ``read_deliveries``.
     """
-    return _with_delivery(spark.read.options(**{**READING, **options}).csv(path))
+    rows = spark.read.options(**{**READING, **options}).csv(path)
+    source_file = "source_file" if "source_file" in rows.columns else "_metadata.file_path"
+    return rows.withColumns({"source_file": F.col(source_file), FILE_PATH: F.col("_metadata.file_path")})
 
 
-def stream_csv(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """Like ``read_csv``, for files with just the required columns as they land in a folder."""
-    reader = spark.readStream.schema(REPORT_SCHEMA).options(**{**READING, **options})
-    return _with_delivery(reader.csv(folder))
+def source_files(source: DataFrame) -> DataFrame:
+    """The ``FILE_PATH`` of every file behind ``read_csv``, without opening any."""
+    paths = ([path.replace(":///", ":/", 1)] for path in source.inputFiles())
+    return from_records(source.sparkSession, paths, f"{FILE_PATH} string")
 
 
-def write_csv(rows: DataFrame, path: str) -> dict[str, str]:
-    """Export rows to a new folder; returns the options with which ``read_csv`` gets them back."""
-    text, observation = F.concat_ws("", *rows.columns), Observation()
-    line_breaks = F.count_if(text.contains("\n") | text.contains("\r")).alias("line_breaks")
-    writer = rows.observe(observation, line_breaks).write
-    writer.options(**DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
-    return MULTI_LINE if observation.get["line_breaks"] else {}
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Export rows to a new folder, in files that are small enough for one task each."""
+    rows.write.options(**DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,17 +54,11 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """Like ``read_deliveries``, for files as they land."""
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+    """Like ``read_deliveries``, for files as they land, whatever their modification time."""
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).options(**ANY_AGE)
     return _as_deliveries(reader.load(folder))
 
 
-def _with_delivery(rows: DataFrame) -> DataFrame:
-    source_file = "source_file" if "source_file" in rows.columns else "_metadata.file_path"
-    delivered_at = in_utc("_metadata.file_modification_time")
-    return rows.withColumns({"source_file": F.col(source_file), "delivered_at": delivered_at})
-
-
 def _as_deliveries(binary_files: DataFrame) -> DataFrame:
     return binary_files.select(
         F.xxhash64("path", "modificationTime").alias("file_id"),

@@ -5,75 +5,92 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The path with its file system and from its root, so that it means the same in any job."""
-    file_system, location = _resolve(spark, path)
-    return file_system.makeQualified(location).toString()
+class Folder:
+    """A folder, which need not exist. Its entries are named relative to it."""
 
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path.rstrip("/")
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._system = self._entry("").getFileSystem(spark._jsc.hadoopConfiguration())
 
-def count_matching(spark: SparkSession, folder: str, pattern: str) -> int:
-    """The number of a folder's entries whose name matches a glob pattern; 0 without the folder."""
-    file_system, location = _resolve(spark, folder)
-    if not file_system.exists(location):
-        return 0
-    return len(file_system.listStatus(location, _hadoop(spark, "GlobFilter")(pattern)))
+    def qualified_path(self) -> str:
+        """The path with its file system and from its root, so that it means the same in any job."""
+        return self._system.makeQualified(self._entry("")).toString()
 
+    def has(self, name: str) -> bool:
+        """Whether there is such a file or folder."""
+        return self._system.exists(self._entry(name))
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small UTF-8 file."""
-    file_system, location = _resolve(spark, path)
-    with closing(file_system.open(location)) as stream:
-        return bytes(stream.readAllBytes()).decode()
+    def names(self, subfolder: str = "") -> list[str]:
+        """The sorted names in the folder or in one below it; none if that doesn't exist."""
+        if not self.has(subfolder):
+            return []
+        found = self._system.listStatus(self._entry(subfolder))
+        return sorted(status.getPath().getName() for status in found)
 
+    def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
+        with closing(self._system.open(self._entry(name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file that appears whole or not at all. The path must be free."""
-    folder, _, name = path.rpartition("/")
-    draft = f"{folder}/.{name}.{uuid.uuid4().hex}.draft"
-    file_system, location = _resolve(spark, draft)
-    with closing(file_system.create(location, False)) as stream:
-        stream.write(text.encode())
-    move(spark, draft, path)
+    def create_text(self, name: str, text: str) -> None:
+        """Create a small UTF-8 file exclusively: of two writers, one gets ``FileExistsError``."""
+        try:
+            stream = self._system.create(self._entry(name), False)
+        except Py4JJavaError as error:
+            if self.has(name):
+                raise FileExistsError(f"{self.path}/{name}") from error
+            raise
+        with closing(stream):
+            stream.write(text.encode())
 
+    def create_folder(self, name: str) -> None:
+        """Create a folder below this one, unless it exists."""
+        self._system.mkdirs(self._entry(name))
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file or folder to a path that must be free."""
-    file_system, origin = _resolve(spark, source)
-    _, destination = _resolve(spark, target)
-    if file_system.exists(destination):
-        raise FileExistsError(target)
-    file_system.mkdirs(destination.getParent())
-    if not file_system.rename(origin, destination):
-        raise OSError(f"Could not rename {source} to {target}")
+    def move(self, source: str, target: str) -> None:
+        """Rename an entry. The new name must be free, and in a folder that exists."""
+        destination = self._entry(target)
+        if self._system.exists(destination):
+            raise FileExistsError(f"{self.path}/{target}")
+        if not self._system.rename(self._entry(source), destination):
+            raise OSError(f"Could not rename {source} to {target} in {self.path}")
+
+    def discard(self, name: str) -> None:
+        """Delete an entry. Callers pass only what they have written themselves in this run."""
+        self._system.delete(self._entry(name), True)
+
+    def discard_at_exit(self, name: str) -> None:
+        """Like ``discard``, once the application ends."""
+        self._system.deleteOnExit(self._entry(name))
+
+    def _entry(self, name: str) -> JavaObject:
+        return self._new_path(f"{self.path}/{name}")
+
+
+def unique_name(label: str) -> str:
+    """A name that nothing has had before."""
+    return f"{label}-{uuid.uuid4().hex}"
 
 
 def create_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Create a folder with a new name under ``parent``. It lasts until the application ends."""
-    path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
-    file_system, location = _resolve(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+    folder, name = Folder(spark, parent), unique_name(label)
+    folder.create_folder(name)
+    folder.discard_at_exit(name)
+    return f"{folder.path}/{name}"
 
 
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
     """Create a folder with a new name under ``parent`` for the length of a ``with`` block."""
-    path = create_temporary_folder(spark, parent, label)
+    folder, name = Folder(spark, parent), unique_name(label)
+    folder.create_folder(name)
     try:
-        yield path
+        yield f"{folder.path}/{name}"
     finally:
-        file_system, location = _resolve(spark, path)
-        file_system.delete(location, True)
-
-
-def _hadoop(spark: SparkSession, name: str) -> JavaObject:
-    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
-
-
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = _hadoop(spark, "Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+        folder.discard(name)

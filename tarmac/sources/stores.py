@@ -6,7 +6,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.sources.versioned import VersionedTable
+from tarmac.sources.tables import ParquetTable
 
 TABLE_NAME = re.compile(r"\w[\w.-]*")
 
@@ -41,30 +41,34 @@ def table_folder(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
+def register_tables(database: str, *tables: ParquetTable) -> None:
+    """Make tables in folders readable from a database of the catalog, under their folders' names."""
+    for table in tables:
+        table.register(_catalog_name(database, table.path.rpartition("/")[2]))
+
+
 @dataclass(frozen=True)
 class FolderStore:
-    """One ``VersionedTable`` per name under ``root``. A write that fails changes no table."""
+    """One plain Parquet folder per name under ``root``. A write that fails changes no table."""
 
     spark: SparkSession
     root: str
     by_date: bool = False
 
     def exists(self, name: str) -> bool:
-        return bool(self._table(name).latest().folders)
+        return self._table(name).exists()
 
     def read(self, name: str) -> DataFrame:
         return self._table(name).read()
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        table = self._table(name)
-        table.replace(table.stage(rows, _partition_columns(self, rows)))
+        self._table(name, _partition_column(self, rows)).draft().replace(rows).publish()
 
     def append(self, name: str, rows: DataFrame) -> None:
-        table = self._table(name)
-        table.add(table.stage(rows))
+        self._table(name).draft().append(rows).publish()
 
-    def _table(self, name: str) -> VersionedTable:
-        return VersionedTable(self.spark, table_folder(self.root, name))
+    def _table(self, name: str, partition: str | None = None) -> ParquetTable:
+        return ParquetTable(self.spark, table_folder(self.root, name), partition)
 
 
 @dataclass(frozen=True)
@@ -84,15 +88,19 @@ class CatalogStore:
 
     def replace(self, name: str, rows: DataFrame) -> None:
         writer = rows.write.format(self.table_format).option("overwriteSchema", "true")
-        layout = _partition_columns(self, rows) or None
+        layout = _partition_column(self, rows)
         writer.saveAsTable(self._qualified(name), mode="overwrite", partitionBy=layout)
 
     def append(self, name: str, rows: DataFrame) -> None:
         rows.write.format(self.table_format).saveAsTable(self._qualified(name), mode="append")
 
     def _qualified(self, name: str) -> str:
-        return name if "." in name else f"{self.database}.{name}"
+        return _catalog_name(self.database, name)
+
+
+def _catalog_name(database: str, name: str) -> str:
+    return name if "." in name else f"{database}.{name}"
 
 
-def _partition_columns(store: TableStore, rows: DataFrame) -> list[str]:
-    return ["flight_date"] if store.by_date and "flight_date" in rows.columns else []
+def _partition_column(store: TableStore, rows: DataFrame) -> str | None:
+    return "flight_date" if store.by_date and "flight_date" in rows.columns else None

@@ -1,35 +1,40 @@
 """What all streaming jobs share: a checkpoint, tables, and applying each batch exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tarmac.config import DEFAULT_LIMITS, Limits
-from tarmac.session import SHUFFLE_PARTITIONS, session_setting
-from tarmac.sources.stores import table_folder
-from tarmac.sources.versioned import VersionedTable
+from tarmac.sources.csv import ANY_AGE
+from tarmac.sources.stores import register_tables, table_folder
+from tarmac.sources.tables import Draft, ParquetTable, by_partition
 
 
 class StreamJob(ABC):
     """A streaming job that keeps its checkpoint and its tables together under one root.
 
-    After a stop Spark delivers the unfinished batch again under the same id. Every table commits
-    that id with its rows and skips a batch it already has, so each row counts exactly once.
+    After a stop Spark delivers the unfinished batch again under the same id. Every table publishes
+    that id with its rows and skips a batch it already has, so each row counts exactly once. With a
+    ``database``, the tables can also be read by name from the catalog.
     """
 
     schema: str
     output_mode = "append"
-
-    def __init__(self, spark: SparkSession, root: str, limits: Limits = DEFAULT_LIMITS):
-        self.spark = spark
-        self.root = root
-        self.limits = limits
+    checkpoint = "checkpoint"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        limits: Limits = DEFAULT_LIMITS,
+        database: str | None = None,
+    ):
+        self.spark, self.root, self.limits, self.database = spark, root, limits, database
+        self._tables: list[ParquetTable] = []
 
     @property
     def columns(self) -> list[str]:
@@ -39,13 +44,19 @@ class StreamJob(ABC):
     def watch(self, folder: str, file_format: str = "parquet", **options: str) -> DataFrame:
         """The files that land anywhere below ``folder``, as a stream with the job's schema."""
         reader = self.spark.readStream.format(file_format).schema(self.schema)
-        return reader.options(recursiveFileLookup="true", **options).load(folder)
+        return reader.options(recursiveFileLookup="true", **ANY_AGE, **options).load(folder)
 
     def start(self, stream: DataFrame, **trigger: bool | str) -> StreamingQuery:
         """Start or resume the job; ``trigger`` is that of ``DataStreamWriter.trigger``."""
+
+        def apply(batch: DataFrame, batch_id: int) -> None:
+            self.process_batch(batch, batch_id)
+            if self.database:
+                self.register(self.database)
+
         writer = self.transform(stream).writeStream.outputMode(self.output_mode)
-        writer = writer.option("checkpointLocation", table_folder(self.root, "checkpoint"))
-        return writer.foreachBatch(self.process_batch).trigger(**trigger).start()
+        writer = writer.option("checkpointLocation", table_folder(self.root, self.checkpoint))
+        return writer.foreachBatch(apply).trigger(**trigger).start()
 
     @contextmanager
     def running(self, stream: DataFrame, every: str = "0 seconds") -> Iterator[StreamingQuery]:
@@ -60,9 +71,14 @@ class StreamJob(ABC):
         """Process everything that has arrived so far, then stop."""
         self.start(stream, availableNow=True).awaitTermination()
 
-    def table(self, name: str, key: Sequence[str] = ()) -> VersionedTable:
-        """One of the job's tables."""
-        return VersionedTable(self.spark, table_folder(self.root, name), key)
+    def table(self, name: str, partition: str | None = None) -> ParquetTable:
+        """Add a table to the job's."""
+        self._tables.append(ParquetTable(self.spark, table_folder(self.root, name), partition))
+        return self._tables[-1]
+
+    def register(self, database: str) -> None:
+        """Make the tables written so far readable by name."""
+        register_tables(database, *self._tables)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs as a streaming query, before ``process_batch``."""
@@ -77,60 +93,40 @@ class StreamJob(ABC):
         """What the job has found in the batches so far."""
 
 
-class AggregationJob(StreamJob):
-    """A job whose ``transform`` is a streaming aggregation, with its state in Spark's state store.
+def draft_for_batch(table: ParquetTable, batch_id: int) -> Draft | None:
+    """A draft for applying a batch, unless the table already has the batch."""
+    draft = table.draft()
+    return draft if draft.state.get("batch_id", -1) < batch_id else None
 
-    Every task sums its own rows first, so the state is small and needs few ``state_partitions``;
-    by default one per core. Their number is fixed when the job first starts.
-    """
 
-    table_name: str
-    key: Sequence[str] = ()
-    state_partitions: int | None = None
+def append_once(table: ParquetTable, batch_id: int, rows: DataFrame) -> None:
+    """Append a batch's rows, unless the table already has the batch."""
+    if draft := draft_for_batch(table, batch_id):
+        draft.append(rows).publish(batch_id=batch_id)
 
-    @cached_property
-    def output(self) -> VersionedTable:
-        return self.table(self.table_name, self.key)
-
-    def start(self, stream: DataFrame, **trigger: bool | str) -> StreamingQuery:
-        partitions = self.state_partitions or self.spark.sparkContext.defaultParallelism
-        with session_setting(self.spark, SHUFFLE_PARTITIONS, partitions):
-            return super().start(stream, **trigger)
-
-    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Even a batch that the table already has must be computed, or its state would not be saved.
-        staged = self.output.stage(batch)
-        if lacks_batch(self.output, batch_id):
-            self.output.add(staged, batch_id=batch_id)
 
-    def result(self) -> DataFrame:
-        """The aggregates that have been emitted so far."""
-        return self.output.read()
-
-
-def lacks_batch(table: VersionedTable, batch_id: int) -> bool:
-    """Whether a batch has yet to be applied to a table."""
-    return table.latest().state.get("batch_id", -1) < batch_id
-
-
-def add_once(table: VersionedTable, batch_id: int, rows: DataFrame) -> None:
-    """Append or upsert a batch's rows, unless the table already has the batch."""
-    if lacks_batch(table, batch_id):
-        table.add(table.stage(rows), batch_id=batch_id)
+def merge_once(
+    table: ParquetTable,
+    batch_id: int,
+    rows: DataFrame,
+    combine: Callable[[DataFrame, DataFrame], DataFrame],
+) -> None:
+    """``Draft.merge`` a batch's rows, unless the table already has the batch."""
+    if draft := draft_for_batch(table, batch_id):
+        draft.merge(rows, lambda stored, new: by_partition(combine(stored, new), table.partition))
+        draft.publish(batch_id=batch_id)
 
 
 def fold_once(
-    table: VersionedTable, batch_id: int, rows: DataFrame, *combine: Column, date: str | None = None
+    table: ParquetTable, batch_id: int, rows: DataFrame, key: Sequence[str], *combine: Column
 ) -> None:
-    """Aggregate a batch's rows together with the stored rows of the same keys, and upsert them.
+    """Aggregate a batch's rows by key, and then with the stored rows of the partitions they touch.
 
     The table itself is the aggregation's state, so no watermark has to drop late rows to keep the
-    executors' memory bounded. If the key has a ``date`` column, stored files that are older than
-    the whole batch are skipped. Spark can do that for a date, but not for a ``timestamp_ntz``.
+    executors' memory bounded.
     """
-    if table.latest().folders:
-        stored = table.candidates(rows)
-        if date:
-            stored = stored.where(F.col(date) >= rows.agg(F.min(date)).scalar())
-        rows = rows.unionByName(stored)
-    add_once(table, batch_id, rows.groupBy(*table.key).agg(*combine))
+
+    def folded(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*key, table.partition).agg(*combine)
+
+    merge_once(table, batch_id, folded(rows), lambda stored, new: folded(stored.unionByName(new)))

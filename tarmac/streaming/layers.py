@@ -2,128 +2,158 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.config import DEFAULT_TABLES
+from tarmac.config import DEFAULT_LIMITS, DEFAULT_TABLES, Limits
 from tarmac.functions.clock import utc_now
 from tarmac.functions.flights import ALLOWED_LATENESS
-from tarmac.operators import deliveries, gold
-from tarmac.operators.bronze import bronze_rows
-from tarmac.plans.incremental_tables import IncrementalGold, IncrementalSilver
+from tarmac.operators import alerts, deliveries, gold
+from tarmac.operators.joins import join_null_safe
+from tarmac.plans.incremental import IncrementalLakehouse
 from tarmac.plans.run_log import refusal_records
 from tarmac.schemas import DELIVERY_SCHEMA, FEED_SCHEMA, LOAD_TIMES, ROUTE_DAY
 from tarmac.session import in_parallel
-from tarmac.sources.stores import table_folder
-from tarmac.sources.versioned import VersionedTable
-from tarmac.streaming.job import StreamJob, add_once, lacks_batch
+from tarmac.sources.tables import ParquetTable
+from tarmac.streaming.job import StreamJob, append_once, draft_for_batch
 
 
-class BronzeStream(StreamJob):
-    """Appends delivered CSV files to Bronze, each once, and keeps a ledger of all deliveries."""
+class LayerStream(StreamJob):
+    """A job that feeds the tables of a lakehouse, by default those under its own root."""
 
-    schema = DELIVERY_SCHEMA
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        limits: Limits = DEFAULT_LIMITS,
+        database: str | None = None,
+        lakehouse: IncrementalLakehouse | None = None,
+    ):
+        super().__init__(spark, root, limits, database)
+        self.lakehouse = lakehouse or IncrementalLakehouse(spark, root, limits=limits)
 
-    @cached_property
-    def ledger(self) -> VersionedTable:
-        return self.table("deliveries")
+    def register(self, database: str) -> None:
+        super().register(database)
+        self.lakehouse.register(database)
 
-    @cached_property
-    def bronze(self) -> VersionedTable:
-        return self.table(DEFAULT_TABLES.bronze)
+
+class BronzeStream(LayerStream):
+    """Appends delivered CSV files to Bronze, each once, and keeps a ledger of all deliveries."""
+
+    schema = DELIVERY_SCHEMA
 
     @cached_property
-    def log(self) -> VersionedTable:
-        return self.table(DEFAULT_TABLES.log)
+    def ledger(self) -> ParquetTable:
+        return self.table("deliveries", "batch_id")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # The ledger is committed first and then followed, so that a batch which is delivered again
+        # The ledger is published first and then followed, so that a batch which is delivered again
         # does not take its own files for repeats.
-        seen = self.ledger.read() if self.ledger.latest().number > 0 else None
-        add_once(self.ledger, batch_id, deliveries.file_outcomes(batch, seen))
-        outcomes = self.ledger.read_added(self.ledger.latest())
+        seen = self.ledger.read() if self.ledger.exists() else None
+        outcomes = deliveries.file_outcomes(batch, seen).withColumn("batch_id", F.lit(batch_id))
+        append_once(self.ledger, batch_id, outcomes)
+        outcomes = self.ledger.read([batch_id])
+
+        def load() -> None:
+            bronze, skipped = self.lakehouse.bronze, F.col("outcome") != deliveries.LOADED
+            if draft := draft_for_batch(bronze.table, batch_id):
+                new = batch.join(outcomes.where(skipped), "file_id", "anti")
+                bronze.append(draft, deliveries.delivered_reports(new), "file_id", batch_id=batch_id)
 
-        now = utc_now()
         refused = outcomes.where(F.col("outcome") == deliveries.REFUSED)
-        new = batch.join(outcomes.where(F.col("outcome") != deliveries.LOADED), "file_id", "anti")
-        rows = bronze_rows(deliveries.delivered_reports(new), now, "file_id")
-        in_parallel(
-            self.spark,
-            lambda: add_once(self.bronze, batch_id, rows),
-            lambda: add_once(self.log, batch_id, refusal_records(refused, now)),
-        )
+        records = refusal_records(refused, utc_now())
+        in_parallel(self.spark, load, lambda: append_once(self.lakehouse.log, batch_id, records))
 
     def result(self) -> DataFrame:
         """Each file's outcome, and how many rows Bronze holds from it."""
-        held = self.bronze.read().groupBy("file_id").agg(F.count("*").alias("bronze_rows"))
+        bronze = self.lakehouse.bronze.table.read()
+        held = bronze.groupBy("file_id").agg(F.count("*").alias("bronze_rows"))
         files = self.ledger.read().select("file_id", "file_name", "outcome")
         return files.join(held, "file_id", "left").fillna(0, "bronze_rows")
 
 
-class SilverStream(StreamJob):
-    """Keeps the best record of every flight, in whatever order and however late reports arrive."""
+class RefusalStream(StreamJob):
+    """Logs the delivered files that lack a column, beside a job that takes the others' reports."""
 
-    schema = FEED_SCHEMA
+    schema = DELIVERY_SCHEMA
+    checkpoint = "refusals_checkpoint"
 
     @cached_property
-    def silver(self) -> IncrementalSilver:
-        path = table_folder(self.root, DEFAULT_TABLES.silver)
-        return IncrementalSilver(self.spark, path, self.limits)
+    def log(self) -> ParquetTable:
+        return self.table(DEFAULT_TABLES.log)
+
+    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        append_once(self.log, batch_id, refusal_records(deliveries.refused_files(batch), utc_now()))
+
+    def result(self) -> DataFrame:
+        """One log record for each refused file."""
+        return self.log.read()
+
+
+class SilverStream(LayerStream):
+    """Keeps the best record of every flight, in whatever order and however late reports arrive."""
+
+    schema = FEED_SCHEMA
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.withColumnRenamed("delivered_at", "bronze_loaded_at")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if lacks_batch(self.silver.table, batch_id):
-            self.silver.merge(batch, batch_id=batch_id)
+        if draft_for_batch(self.lakehouse.silver.table, batch_id):
+            self.lakehouse.silver.merge(batch, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         """Silver, with each flight's number of reports."""
-        return self.silver.flights().drop(*LOAD_TIMES)
+        flights = self.lakehouse.silver.flights()
+        return flights.select(*flights.drop(*LOAD_TIMES, "reports").columns, "reports")
 
 
 class GoldDailyStream(SilverStream):
     """Keeps Silver current, and after each batch refreshes the daily table's touched routes."""
 
-    @cached_property
-    def daily(self) -> IncrementalGold:
-        return IncrementalGold.daily(table_folder(self.root, DEFAULT_TABLES.daily), self.silver)
-
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         super().process_batch(batch, batch_id)
-        self.daily.refresh()
+        self.lakehouse.daily.refresh()
 
     def result(self) -> DataFrame:
         """The daily Gold table."""
-        return self.daily.rows().select(*gold.DAILY_COLUMNS)
+        return self.lakehouse.daily.rows().select(*gold.DAILY_COLUMNS)
 
 
 class ProvisionalAnomalyStream(GoldDailyStream):
     """Raises and withdraws route-day alerts as reports and corrections move the scores."""
 
     @cached_property
-    def events(self) -> VersionedTable:
+    def events(self) -> ParquetTable:
         return self.table("alert_events")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         super().process_batch(batch, batch_id)
-        as_of = F.lit(self.silver.table.latest().state["watermark"]).cast("timestamp_ntz")
+        if not (draft := draft_for_batch(self.events, batch_id)):
+            return
+        daily = self.lakehouse.daily.rows()
+        flagged = draft.replace_side("standing", alerts.flagged(daily))
+        standing = self.events.read_side("standing") if self.events.exists() else flagged.limit(0)
+        raised = join_null_safe(flagged, standing.select(*ROUTE_DAY), ROUTE_DAY, "anti")
+        cleared = standing.select(*ROUTE_DAY).subtract(flagged.select(*ROUTE_DAY))
+        changed = raised.withColumn("event", F.lit("raised")).unionByName(
+            join_null_safe(cleared, daily, ROUTE_DAY, "left").withColumn("event", F.lit("withdrawn"))
+        )
+
+        as_of = F.lit(self.lakehouse.silver.table.state()["watermark"]).cast("timestamp_ntz")
         day_end = F.date_add("flight_date", 1).cast("timestamp_ntz")
         is_settled = (as_of >= day_end + F.lit(ALLOWED_LATENESS)).eqNullSafe(True)
-        is_flagged = F.col("delay_anomaly_flag") & gold.has_flights()
-        was_flagged = F.col("was_anomalies").eqNullSafe(1)
-        changed = self.daily.last_refreshed().where(is_flagged != was_flagged)
         events = changed.select(
             F.lit(batch_id + 1).alias("batch_no"),
             as_of.alias("as_of"),
             *ROUTE_DAY,
-            F.when(is_flagged, "raised").otherwise("withdrawn").alias("event"),
-            "operated_flights",
+            "event",
+            F.coalesce("operated_flights", F.lit(0)).alias("operated_flights"),
             "avg_delay_min",
-            "delay_z_score",
+            F.coalesce("delay_z_score", F.lit(0.0)).alias("delay_z_score"),
             (~is_settled).alias("provisional"),
         )
-        add_once(self.events, batch_id, events)
+        draft.append(events).publish(batch_id=batch_id)
 
     def result(self) -> DataFrame:
         """Every ``event`` so far: an alert was raised, or one raised earlier was withdrawn.

@@ -4,25 +4,38 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.functions.flights import has_id, is_operated
 from tarmac.operators import checks, gold, sessions
+from tarmac.operators.joins import join_null_safe
 from tarmac.operators.scores import MIN_SAMPLE
 from tarmac.operators.silver import typed_rows
 from tarmac.schemas import BRONZE_SCHEMA, KEY_COLUMNS, ROUTE
-from tarmac.sources.versioned import VersionedTable
-from tarmac.streaming.job import AggregationJob, StreamJob, add_once, fold_once
+from tarmac.session import SHUFFLE_PARTITIONS, session_setting
+from tarmac.sources.tables import ParquetTable, upserted
+from tarmac.streaming.job import StreamJob, draft_for_batch, merge_once
 
 
-class QualityMonitorStream(AggregationJob):
-    """The Bronze blank rates of each delivery day. A failed day does not stop the stream."""
+class QualityMonitorStream(StreamJob):
+    """The Bronze blank rates of each delivery day. A failed day does not stop the stream.
+
+    The sums are kept in Spark's state store. Every task sums its own rows first, so the state is
+    small and needs few ``state_partitions``; their number is fixed when the job first starts.
+    """
 
     schema = "flight_id string, origin string, dest string, delivered_at timestamp_ntz"
     output_mode = "update"
-    table_name = "daily_quality"
-    key = ("delivery_date",)
     state_partitions = 2
 
+    @cached_property
+    def days(self) -> ParquetTable:
+        return self.table("daily_quality", "delivery_month")
+
+    def start(self, stream: DataFrame, **trigger: bool | str) -> StreamingQuery:
+        with session_setting(self.spark, SHUFFLE_PARTITIONS, self.state_partitions):
+            return super().start(stream, **trigger)
+
     def transform(self, stream: DataFrame) -> DataFrame:
         delivery_date = F.col("delivered_at").cast("date").alias("delivery_date")
         measured = checks.BRONZE.measure(stream, delivery_date)
@@ -31,8 +44,19 @@ class QualityMonitorStream(AggregationJob):
             F.col(checks.BRONZE_ROWS).alias("row_count"),
             *checks.BLANK_RATES.values(),
             checks.BRONZE.all_pass(measured, self.limits).alias("passed"),
+            F.trunc("delivery_date", "month").alias("delivery_month"),
         )
 
+    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        if not draft_for_batch(self.days, batch_id):
+            # Even a batch that the table already has must be computed, for its state to be saved.
+            batch.write.format("noop").mode("append").save()
+        merge_once(self.days, batch_id, batch, lambda old, new: upserted(old, new, ["delivery_date"], new))
+
+    def result(self) -> DataFrame:
+        """Every delivery day so far."""
+        return self.days.read().drop("delivery_month")
+
 
 class DelayAlertStream(StreamJob):
     """Alerts on reports whose delay is far above their route's history, once per flight and route.
@@ -43,12 +67,12 @@ class DelayAlertStream(StreamJob):
     schema = BRONZE_SCHEMA
 
     @cached_property
-    def baselines(self) -> VersionedTable:
+    def baselines(self) -> ParquetTable:
         return self.table("route_baselines")
 
     @cached_property
-    def alerts(self) -> VersionedTable:
-        return self.table("delay_alerts", key=KEY_COLUMNS)
+    def alerts(self) -> ParquetTable:
+        return self.table("delay_alerts", "filed_on")
 
     def learn_baselines(self, history: DataFrame) -> None:
         """Store each route's mean and deviation of delay; they apply from the next start on."""
@@ -58,7 +82,7 @@ class DelayAlertStream(StreamJob):
             F.avg("delay_min").alias("mean"),
             F.when(is_usable, F.stddev_samp("delay_min")).alias("deviation"),
         )
-        self.baselines.replace(self.baselines.stage(learned.dropna(subset="deviation")))
+        self.baselines.draft().replace(learned.dropna(subset="deviation")).publish()
 
     def transform(self, stream: DataFrame) -> DataFrame:
         reports = typed_rows(stream).where(has_id() & is_operated())
@@ -74,11 +98,22 @@ class DelayAlertStream(StreamJob):
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         earliest = F.min("first_alert_at").alias("first_alert_at")
         worst = [F.max(name).alias(name) for name in ("max_delay_min", "z_score")]
-        fold_once(self.alerts, batch_id, batch, earliest, *worst)
+
+        def folded(rows: DataFrame, *more: str) -> DataFrame:
+            return rows.groupBy(*KEY_COLUMNS, *more).agg(earliest, *worst)
+
+        # An alert stays under the date on which it was first filed.
+        new, filed_on = folded(batch), F.col("first_alert_at").cast("date")
+        if self.alerts.exists():
+            filed = self.alerts.read().select(*KEY_COLUMNS, F.struct("filed_on").alias("known"))
+            new = join_null_safe(new, filed, KEY_COLUMNS, "left")
+            filed_on = F.when(F.isnull("known"), filed_on).otherwise(F.col("known.filed_on"))
+        new = new.withColumn("filed_on", filed_on).drop("known")
+        merge_once(self.alerts, batch_id, new, lambda old, new: folded(old.unionByName(new), "filed_on"))
 
     def result(self) -> DataFrame:
         """Every alert so far, with its first report and its greatest delay."""
-        return self.alerts.read()
+        return self.alerts.read().drop("filed_on")
 
 
 class DisruptionSessionStream(StreamJob):
@@ -92,14 +127,24 @@ class DisruptionSessionStream(StreamJob):
     )
 
     @cached_property
-    def sessions(self) -> VersionedTable:
-        return self.table("disruption_sessions", key=sessions.SESSION_KEY)
+    def sessions(self) -> ParquetTable:
+        return self.table("disruption_sessions", "first_date")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.result() if self.sessions.latest().number > 0 else None
-        updates = sessions.session_updates(sessions.hourly_pieces(batch), stored)
-        add_once(self.sessions, batch_id, updates)
+        pieces, stored = sessions.hourly_pieces(batch), None
+        if draft_for_batch(self.sessions, batch_id) and self.sessions.exists():
+            # Spark skips the files of long-ended sessions by a date, but not by a ``timestamp_ntz``.
+            eve = pieces.agg(F.date_sub(F.min("first_dep_ts").cast("date"), 1)).scalar()
+            stored = self.sessions.read().where(F.col("last_date") >= eve).select(*pieces.columns)
+        updates = sessions.session_updates(pieces, stored).withColumns(
+            {f"{end}_date": F.col(f"{end}_dep_ts").cast("date") for end in ("first", "last")}
+        )
+
+        def apply(old: DataFrame, new: DataFrame) -> DataFrame:
+            return upserted(old, new.where(F.col("flights") > 0), sessions.SESSION_KEY, new)
+
+        merge_once(self.sessions, batch_id, updates, apply)
 
     def result(self) -> DataFrame:
         """Every session so far, those that may still grow included."""
-        return self.sessions.read().where(F.col("flights") > 0)
+        return self.sessions.read().drop("first_date", "last_date")

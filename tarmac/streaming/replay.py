@@ -1,49 +1,45 @@
 """Replaying an archived table through a streaming job, to backfill the job's tables."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.functions.clock import instant
-from tarmac.sources import files
-from tarmac.sources.stores import table_folder
+from tarmac.functions.clock import EPOCH, instant
+from tarmac.sources.files import Folder
 from tarmac.streaming.job import StreamJob
 
 
-def replay(job: StreamJob, archive: DataFrame, arrival: str, batches: int = 3) -> DataFrame:
+def replay(
+    job: StreamJob, archive: DataFrame, arrival: str, cuts: Sequence[datetime] = ()
+) -> DataFrame:
     """Feed all rows to a new job in order of their ``arrival`` time, and return the job's result.
 
-    The archive's time span is cut into two or more equal periods, which land one after the other
-    in the folder ``landing`` of the job's root. Before the last one the job is stopped and resumed
-    from its checkpoint, just as it will be when it goes on watching that folder.
+    The archive is cut at the ascending times ``cuts``, or else into three equal periods. These land
+    one after the other in the folder ``landing`` of the job's root. Before the last one the job is
+    stopped and resumed from its checkpoint, just as it will be when it goes on watching that folder.
     """
-    if batches < 2:
-        raise ValueError("A replay needs at least two batches")
-    waiting, landing = table_folder(job.root, "waiting"), table_folder(job.root, "landing")
-    rows = archive.select(*job.columns, _period(archive, arrival, batches).alias("period"))
-    rows.write.partitionBy("period").parquet(waiting)
+    if not cuts:
+        first, last = (moment or EPOCH for moment in archive.agg(F.min(arrival), F.max(arrival)).first())
+        cuts = [first + (last - first) / 3 * number for number in (1, 2)]
+    period = sum((F.col(arrival) > instant(cut)).eqNullSafe(True).cast("int") for cut in cuts)
+    root, rows = Folder(job.spark, job.root), archive.select(*job.columns, period.alias("period"))
+    rows.write.partitionBy("period").parquet(f"{root.path}/waiting")
+    root.create_folder("landing")
 
     def land(number: int) -> None:
-        period = f"period={number}"
-        if not files.count_matching(job.spark, waiting, period):
-            rows.drop("period").where("false").write.parquet(f"{waiting}/{period}")
-        files.move(job.spark, f"{waiting}/{period}", f"{landing}/{number}")
+        waiting = f"waiting/period={number}"
+        if not root.has(waiting):
+            rows.drop("period").where("false").write.parquet(f"{root.path}/{waiting}")
+        root.move(waiting, f"landing/{number}")
 
     land(0)
-    with job.running(job.watch(landing)) as query:
+    with job.running(job.watch(f"{root.path}/landing")) as query:
         query.processAllAvailable()
-        for number in range(1, batches - 1):
+        for number in range(1, len(cuts)):
             land(number)
             query.processAllAvailable()
-    land(batches - 1)
-    job.catch_up(job.watch(landing))
+    land(len(cuts))
+    job.catch_up(job.watch(f"{root.path}/landing"))
     return job.result()
-
-
-def _period(archive: DataFrame, arrival: str, count: int) -> Column:
-    """In which of ``count`` equal periods a row arrived, counted from 0."""
-    first, last = archive.agg(F.min(arrival), F.max(arrival)).first()
-    period = F.lit(0)
-    for number in range(1, count if first else 1):
-        start = first + (last - first) / count * number
-        period = F.when(F.col(arrival) > instant(start), number).otherwise(period)
-    return period

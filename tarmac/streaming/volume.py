@@ -1,22 +1,19 @@
 """Route volume per scheduled hour, from a stream of flights in the order of their loading."""
 
-from datetime import timedelta
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.config import Limits
-from tarmac.functions.clock import from_utc, hour_start, in_utc
+from tarmac.functions.clock import hour_start, instant
 from tarmac.functions.flights import ALLOWED_LATENESS, flight_date, is_delayed
 from tarmac.functions.stats import sums
-from tarmac.schemas import ROUTE, ROUTE_DAY, SILVER_SCHEMA
+from tarmac.schemas import ROUTE, SILVER_SCHEMA
 from tarmac.session import in_parallel
-from tarmac.sources.versioned import VersionedTable
-from tarmac.streaming.job import AggregationJob, StreamJob, add_once, fold_once
+from tarmac.sources.tables import ParquetTable
+from tarmac.streaming.job import StreamJob, append_once, draft_for_batch, fold_once
 
-# How long before its scheduled departure a flight, such as a cancelled one, may be reported.
-ALLOWED_NOTICE = timedelta(hours=24)
 VOLUMES = ("scheduled_flights", "passenger_throughput", "delayed_flights")
 
 
@@ -30,62 +27,75 @@ class HourlyVolumeStream(StreamJob):
     schema = SILVER_SCHEMA
 
     @cached_property
-    def hours(self) -> VersionedTable:
-        return self.table("hourly_volume", key=("hour_start", *ROUTE_DAY))
+    def hours(self) -> ParquetTable:
+        return self.table("hourly_volume", "flight_date")
 
     @cached_property
-    def set_aside(self) -> VersionedTable:
+    def set_aside(self) -> ParquetTable:
         return self.table("flights_set_aside")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        counts, hours, set_aside = self._counts(), self.hours, self.set_aside
+        delayed = is_delayed(self.limits.on_time_delay_threshold_minutes).cast("int")
+        counted = batch.where(counts).withColumns(
+            {
+                "hour_start": hour_start(F.col("scheduled_dep_ts")),
+                "flight_date": flight_date(),
+                **dict(zip(VOLUMES, (F.lit(1), F.col("pax_count"), delayed))),
+            }
+        )
         in_parallel(
             self.spark,
-            lambda: self._count(batch.where(_in_time()), batch_id),
-            lambda: add_once(self.set_aside, batch_id, batch.where(~_in_time())),
+            lambda: fold_once(hours, batch_id, counted, ("hour_start", *ROUTE), *sums(*VOLUMES)),
+            lambda: append_once(set_aside, batch_id, batch.where(~counts)),
         )
 
     def result(self) -> DataFrame:
         """Every hour so far, those that may still grow included."""
         return self.hours.read().drop("flight_date")
 
-    def _count(self, flights: DataFrame, batch_id: int) -> None:
-        hour = hour_start(F.col("scheduled_dep_ts")).alias("hour_start")
-        date = flight_date().alias("flight_date")
-        counted = flights.select(hour, date, *ROUTE, *_volumes(self.limits))
-        fold_once(self.hours, batch_id, counted, *sums(*VOLUMES), date="flight_date")
+    def _counts(self) -> Column:
+        deadline = F.col("scheduled_dep_ts") + F.lit(ALLOWED_LATENESS)
+        return (F.col("bronze_loaded_at") <= deadline).eqNullSafe(True)
 
 
-class ClosedHourStream(AggregationJob):
-    """Appends each hour's volume once, when it is final, for consumers that can't take revisions.
+class ClosedHourStream(HourlyVolumeStream):
+    """Also appends each hour's volume once, when it is final, for those who can't take revisions.
 
-    The watermark follows the scheduled times. Only flights that are loaded within the allowed
-    notice and lateness count, so one that is scheduled far ahead can't close any hour too soon.
+    An hour closes when loads have gone on for the allowed lateness beyond its end. Scheduled times
+    close nothing, so a flight counts however early it is reported. One that is in time by its own
+    stamp but comes after its hour has closed is set aside like a late one.
     """
 
-    schema = SILVER_SCHEMA
-    table_name = "closed_hours"
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        scheduled = F.col("scheduled_dep_ts")
-        is_near = F.col("bronze_loaded_at") >= scheduled - F.lit(ALLOWED_NOTICE)
-        delay = ALLOWED_NOTICE + ALLOWED_LATENESS
-        return (
-            stream.where(_in_time() & is_near)
-            .select(from_utc(scheduled).alias("event_time"), *ROUTE, *_volumes(self.limits))
-            .withWatermark("event_time", f"{delay.total_seconds():.0f} seconds")
-            .groupBy(F.window("event_time", "1 hour"), *ROUTE)
-            .agg(*sums(*VOLUMES))
-            .select(in_utc("window.start").alias("hour_start"), *ROUTE, *VOLUMES)
+    @cached_property
+    def closed(self) -> ParquetTable:
+        return self.table("closed_hours")
+
+    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        super().process_batch(batch, batch_id)
+        if not (draft := draft_for_batch(self.closed, batch_id)):
+            return
+        since = until = self._closed_until()
+        if latest := batch.agg(F.max("bronze_loaded_at")).first()[0]:
+            until = max(since, (latest - ALLOWED_LATENESS).replace(minute=0, second=0, microsecond=0))
+        hour = F.col("hour_start")
+        final = self.hours.read().where(
+            F.col("flight_date").between(instant(since).cast("date"), instant(until).cast("date"))
+            & (hour >= instant(since))
+            & (hour < instant(until))
         )
+        draft.append(final.drop("flight_date")).publish(batch_id=batch_id, until=str(until))
 
+    def result(self) -> DataFrame:
+        """The hours that are final."""
+        return self.closed.read()
 
-def _in_time() -> Column:
-    deadline = F.col("scheduled_dep_ts") + F.lit(ALLOWED_LATENESS)
-    return (F.col("bronze_loaded_at") <= deadline).eqNullSafe(True)
+    def open_hours(self) -> DataFrame:
+        """The hours that may still grow."""
+        return super().result().where(F.col("hour_start") >= instant(self._closed_until()))
 
+    def _closed_until(self) -> datetime:
+        return datetime.fromisoformat(self.closed.state().get("until", str(datetime.min)))
 
-def _volumes(limits: Limits) -> list[Column]:
-    """What one flight adds to each of ``VOLUMES``."""
-    delayed = is_delayed(limits.on_time_delay_threshold_minutes).cast("int")
-    amounts = (F.lit(1), F.col("pax_count"), delayed)
-    return [amount.alias(name) for name, amount in zip(VOLUMES, amounts)]
+    def _counts(self) -> Column:
+        return super()._counts() & (F.col("scheduled_dep_ts") >= instant(self._closed_until()))

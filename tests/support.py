@@ -2,6 +2,7 @@
 
 import math
 from datetime import datetime, timedelta
+from pathlib import Path
 from unittest import mock
 
 import duckdb
@@ -10,8 +11,8 @@ import pyarrow.parquet as pq
 
 from tarmac import schemas
 from tarmac.config import DEFAULT_TABLES, Limits, RunConfig
-from tarmac.sources import files
 from tarmac.sources.datasets import SCHEMAS, table_path
+from tarmac.sources.files import Folder
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -32,14 +33,20 @@ class Stopped(Exception):
 
 def stop_before_commit(table):
     """Within this context, a job is stopped after writing the table's rows, before they count."""
-    create_text = files.create_text
+    create_text = Folder.create_text
 
-    def create_unless_stopped(spark, path, text):
-        if path.startswith(f"{table.path}/"):
+    def create_unless_stopped(folder, name, text):
+        if folder.path == table.path:
             raise Stopped
-        create_text(spark, path, text)
+        create_text(folder, name, text)
 
-    return mock.patch.object(files, "create_text", create_unless_stopped)
+    return mock.patch.object(Folder, "create_text", create_unless_stopped)
+
+
+def partition_files(table):
+    """The names of the data files in each partition folder of a table."""
+    folders = Path(table.path).glob("*=*")
+    return {folder.name: {file.name for file in folder.glob("part-*")} for folder in folders}
 
 
 def report(flight_id="F1", **fields):

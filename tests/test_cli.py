@@ -1,5 +1,8 @@
 """The command line, from CSV files on disk to tables."""
 
+import os
+import re
+
 import pytest
 
 from tarmac import cli
@@ -21,6 +24,11 @@ def inbox(tmp_path):
     return folder
 
 
+def land_backdated(path, text, seconds):
+    path.write_text(text)
+    os.utime(path, ns=(0, path.with_name("first.csv").stat().st_mtime_ns - seconds * 10**9))
+
+
 def test_the_exit_status_tells_whether_the_gate_closed(tarmac, inbox, tmp_path, capsys):
     command = ["run", "--config", write_settings(inbox), "--root", tmp_path, "--stage", "bronze"]
     assert tarmac(*command) == 0
@@ -29,26 +37,75 @@ def test_the_exit_status_tells_whether_the_gate_closed(tarmac, inbox, tmp_path,
     assert "bronze.destination_null_rate" in capsys.readouterr().err
 
 
-def test_each_increment_takes_only_the_new_files(tarmac, inbox, tmp_path, capsys):
+@pytest.mark.parametrize("age", [0, 10**9], ids=["same time", "far older"])
+def test_an_increment_takes_each_new_file_once_whatever_its_time(tarmac, inbox, tmp_path, capsys, age):
     command = ["increment", "--config", write_settings(inbox), "--root", tmp_path]
     assert tarmac(*command) == 0
-    (inbox / "second.csv").write_text(csv_text(report("F3")))
-    assert tarmac(*command, "--compact") == 0
-    assert "rows_appended=1, silver_rows=3" in capsys.readouterr().out
+    land_backdated(inbox / "second.csv", csv_text(report("F3")), age)
+    assert tarmac(*command) == tarmac(*command) == 0
+    runs = re.findall(r"rows_appended=(\d), silver_rows=(\d)", capsys.readouterr().out)
+    assert runs == [("2", "2"), ("1", "3"), ("0", "3")]
 
 
-def test_an_increment_without_files_does_nothing(tarmac, tmp_path):
+def test_an_increment_without_files_only_logs_that_gold_is_empty(spark, tarmac, tmp_path):
     empty, root = tmp_path / "empty", tmp_path / "tables"
     empty.mkdir()
     assert tarmac("increment", "--config", write_settings(empty), "--root", root) == 0
-    assert not root.exists()
+    assert [table.name for table in root.iterdir()] == ["quality_log"]
+    assert values(spark.read.parquet(f"{root}/quality_log"), "stage") == ["gold"] * 5
+
+
+def test_the_hourly_job_halts_catches_up_and_notices_a_stalled_feed(spark, tarmac, inbox, tmp_path, capsys):
+    def run_at(hour):
+        place = ["--root", tmp_path / "tables", "--database", "hourly"]
+        status = tarmac("scheduled", "--config", write_settings(inbox), *place, "--at", f"2025-01-01T{hour}")
+        return status, capsys.readouterr().err.rpartition(" ")[2].strip()
+
+    spark.sql("CREATE DATABASE hourly")
+    (inbox / "correction.csv").write_text(csv_text(report("F2", delay_min="9")))
+    assert run_at(13) == (1, "silver.silver_to_bronze_row_difference_rate")
+    assert not spark.catalog.tableExists("hourly.gold_hourly_volume")
+
+    land_backdated(inbox / "more.csv", csv_text(*(report(f"G{n}") for n in range(30))), 10**9)
+    (inbox / "short.csv").write_text("flight_id\nF9\n")
+    assert run_at(14) == run_at(14) == (0, "")
+    assert values(spark.table("hourly.gold_hourly_volume"), "scheduled_flights") == [32]
+    assert run_at(15) == (1, "gold.silver_to_gold_freshness_minutes")
+    assert spark.table("hourly.quality_log").count() == 14 + 1 + 19 + 19
+
+
+def test_a_handwritten_file_gives_the_same_flights_at_every_entry_point(spark, tarmac, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "odd.csv").write_bytes(
+        "\ufeffdest,remarks,flight_id,origin,status,scheduled_dep,actual_dep,delay_min,pax_count\r\n"
+        'BBB,"de-iced,\r\n""twice""\nat the gate",F1,AAA,DELAYED,2025-01-01 12:00:00,,20,7\r\n'
+        "CCC,,F2,AAA,ON_TIME,2025-01-01 13:00:00,,0,9\r\n".encode()
+    )
+    commands = {
+        "run": ["--config", write_settings(inbox)],
+        "increment": ["--config", write_settings(inbox)],
+        "folders": ["--input", inbox],
+        "stream": ["silver", "--input", inbox],
+    }
+    for command, arguments in commands.items():
+        assert tarmac(command, *arguments, "--root", tmp_path / command) == 0
+        flights = spark.read.parquet(f"{tmp_path}/{command}/silver_flights")
+        assert values(flights, "flight_id", "dest", "pax_count") == [("F1", "BBB", 7), ("F2", "CCC", 9)]
+    for source in ["dashboard", "--input", inbox], ["publish", "--root", tmp_path / "increment"]:
+        assert tarmac(*source, "--output", tmp_path / "model") == 0
+        routes = spark.read.json(f"{tmp_path}/model/routes")
+        assert values(routes, "dest", "passenger_count") == [("BBB", 7), ("CCC", 9)]
 
 
 def test_a_stream_follows_a_folder_of_csv_files(spark, tarmac, inbox, tmp_path):
     command = ["stream", "silver", "--input", inbox, "--root", tmp_path]
     assert tarmac(*command) == 0
     (inbox / "second.csv").write_text(csv_text(report("F2", delay_min="9")))
+    (inbox / "short.csv").write_text("flight_id\nF9\n")
     assert tarmac(*command) == 0
+    [refusal] = values(layers.RefusalStream(spark, str(tmp_path)).result(), "details")
+    assert "short.csv" in refusal
     flights = layers.SilverStream(spark, str(tmp_path)).result()
     assert values(flights, "delay_min", "reports") == [(5, 1), (9, 2)]
 

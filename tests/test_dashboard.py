@@ -5,23 +5,28 @@ from pathlib import Path
 
 import pytest
 
-from tarmac.plans.dashboard import build_dashboard_model
+from tarmac.plans.dashboard import LISTS, build_dashboard_model
 from tarmac.session import session_setting
 from tarmac.sources.datasets import table_path
-from tests.support import csv_text
+from tests.support import csv_text, report
 
 
 def read_model(path):
-    return json.loads("".join(part.read_text() for part in sorted(Path(path).glob("part-*"))))
+    """The model as a client without Spark reads it, one file at a time."""
+    model = json.loads(Path(path, "summary.json").read_bytes())
+    for name in LISTS:
+        parts = sorted(Path(path, name).glob("part-*"))
+        model[name] = [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
+    return model
 
 
 @pytest.fixture(scope="module")
 def model(spark, odd_data, tmp_path_factory):
     feed, output = table_path(odd_data, "flight_feed"), tmp_path_factory.mktemp("dashboard")
     with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
-        path = build_dashboard_model(spark, feed, str(output)).path
-    assert len(list(Path(path).glob("part-*"))) > 1
-    return read_model(path)
+        build_dashboard_model(spark, feed, str(output))
+    assert len(list(output.glob("routes/part-*"))) > 1
+    return read_model(output)
 
 
 def test_trends_routes_and_anomalies_keep_their_order(model):
@@ -59,10 +64,12 @@ def test_every_check_is_ready_for_display(model):
     }
 
 
-def test_a_source_without_rows_gives_a_model_with_empty_arrays(spark, tmp_path):
+def test_a_source_without_rows_replaces_the_model_with_empty_lists(spark, tmp_path):
     source = tmp_path / "flights.csv"
-    source.write_text(csv_text())
-    empty = read_model(build_dashboard_model(spark, str(source), str(tmp_path)).path)
+    for reports in [report()], []:
+        source.write_text(csv_text(*reports))
+        build_dashboard_model(spark, str(source), str(tmp_path))
+    empty = read_model(tmp_path)
     assert [empty[name] for name in ("trend", "routes", "route_trends", "anomalies")] == [[]] * 4
     assert empty["kpis"]["first_date"] is None
     assert source.exists()

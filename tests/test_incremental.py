@@ -1,12 +1,12 @@
 """Increments give the tables of a full load, however they are cut and wherever they are stopped."""
 
 import random
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 
 from tarmac.config import Limits
-from tarmac.operators import gold, silver
+from tarmac.operators import checks, gold, silver
 from tarmac.operators.checks import QualityGateError
 from tarmac.plans.incremental import IncrementalLakehouse
 from tarmac.plans.incremental_tables import watermark
@@ -19,6 +19,7 @@ from tests.support import (
     bronze_frame,
     flight,
     frame,
+    partition_files,
     report,
     silver_frame,
     stop_before_commit,
@@ -41,9 +42,7 @@ def test_merges_in_any_batches_equal_one_full_load(spark, lakehouse):
     reports = odd_reports(random.Random(1), 1500, 400, bronze_loaded_at=[NOON])
     for part in range(4):
         lakehouse.silver.merge(bronze_frame(spark, reports[part::4]))
-        if part == 1:
-            lakehouse.compact()
-        else:
+        if part != 1:
             lakehouse.refresh_gold()
 
     typed = silver.typed_rows(bronze_frame(spark, reports))
@@ -59,6 +58,38 @@ def test_merges_in_any_batches_equal_one_full_load(spark, lakehouse):
         "anomalies": sum(day.delay_anomaly_flag for day in days),
         "hourly_rows": hourly.count(),
     }
+    from_scratch = checks.silver_checks(bronze_frame(spark, reports))
+    assert lakehouse.silver_result().checks == from_scratch.collect()
+
+
+def test_thirty_increments_never_rewrite_a_partition_that_they_do_not_touch(spark, lakehouse):
+    def on_day(day, name, delay):
+        return report(name, scheduled_dep=str(NOON + timedelta(days=day)), delay_min=str(delay))
+
+    tables = lakehouse.silver.table, lakehouse.hourly.table
+    for day in range(30):
+        before = list(map(partition_files, tables))
+        reports = [on_day(day, f"F{day}", 0), on_day(day // 2, f"F{day // 2}", day)]
+        lakehouse.silver.merge(bronze_frame(spark, reports))
+        lakehouse.hourly.refresh()
+        touched = {f"flight_date={row['scheduled_dep'][:10]}" for row in reports}
+        for old, new in zip(before, map(partition_files, tables)):
+            assert {name for name in new if new[name] != old.get(name)} == touched
+    assert [spark.read.parquet(table.path).count() for table in tables] == [30, 30]
+
+
+def test_readers_get_one_scan_of_a_folder_or_a_catalog_table(spark, lakehouse, capsys):
+    spark.sql("CREATE DATABASE increments")
+    moved = report(scheduled_dep="2025-01-02 12:00:00", delay_min="9", delivered_at=LATER)
+    for reports in [report(), report("F2", scheduled_dep="")], [moved]:
+        lakehouse.run(feed(spark, *reports))
+        lakehouse.register("increments")
+    for name in "silver_flights", "gold_daily_route_performance", "gold_hourly_volume":
+        assert values(spark.table(f"increments.{name}"), "flight_date") == [None, date(2025, 1, 2)]
+    for rows in lakehouse.silver.flights(), lakehouse.daily.rows(), lakehouse.hourly.rows():
+        rows.explain()
+        plan = capsys.readouterr().out
+        assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 0)
 
 
 def test_a_run_that_is_stopped_before_each_commit_loses_and_doubles_nothing(spark, lakehouse):
@@ -76,23 +107,59 @@ def test_a_run_that_is_stopped_before_each_commit_loses_and_doubles_nothing(spar
 
     assert values(lakehouse.bronze.table.read(), "flight_id") == ["F1", "F2", "F2", "F3"]
     assert values(lakehouse.daily.rows(), "dest", "avg_delay_min") == [("BBB", 6.33)]
-    assert lakehouse.log.read().count() == 2 * 19
+    logged = lakehouse.log.read().groupBy("stage").count()
+    assert values(logged, "stage", "count") == [("bronze", 2 * 5), ("gold", 3 * 5), ("silver", 2 * 9)]
+
+
+def test_a_stalled_feed_fails_freshness_once_however_often_the_run_starts(spark, tmp_path):
+    stalled = NOON + timedelta(minutes=61)
+    for now in NOON, stalled, stalled:
+        lakehouse = IncrementalLakehouse(spark, str(tmp_path), clock=lambda: now)
+        lakehouse.run(feed(spark, report()), scheduled_at=now)
+    failed = lakehouse.log.read().where("not passed")
+    assert values(failed, "check_name", "check_value") == [(checks.FRESHNESS, 61)]
+
+
+def test_withdrawn_deliveries_leave_the_best_remaining_reports(spark, lakehouse):
+    bad = {"source_file": "bad.csv", "delay_min": "50"}
+    reports = [report("falls back"), report("falls back", dest="CCC", **bad), report("vanishes", **bad)]
+    reports += [report("returns"), report("returns", origin="", **bad), report("untouched")]
+    lakehouse.run(feed(spark, *reports))
+    for _ in range(2):
+        lakehouse.withdraw(feed(spark, report(**bad)))
+    found = values(lakehouse.silver.flights(), "flight_id", "reports")
+    assert found == [("falls back", 1), ("returns", 1), ("untouched", 1)]
+    for table in lakehouse.daily, lakehouse.hourly:
+        assert values(table.rows(), "dest", "scheduled_flights") == [("BBB", 3)]
+    assert lakehouse.silver_result().measured[checks.DUPLICATES] == 0
+
+    resent = [report("resent", delivered_at=LATER, **bad), report("vanishes", delivered_at=LATER)]
+    assert lakehouse.run(feed(spark, *resent)) == (2, 4, 1, 1, 0)
+    assert lakehouse.bronze.table.read().count() == 8
 
 
 def test_only_rows_after_the_watermark_are_merged_and_only_once(spark, lakehouse):
     table = lakehouse.silver
     table.merge_new(bronze_frame(spark, [report("F1")]))
-    before = table.flights()
     bronze = bronze_frame(spark, [report("at watermark"), report("F2", bronze_loaded_at=LATER)])
     table.merge_new(bronze)
     table.merge_new(bronze)
 
     assert values(table.flights(), "flight_id", "reports") == [("F1", 1), ("F2", 1)]
-    assert (table.table.latest().number, watermark(table.table.latest())) == (2, LATER)
+    assert (table.table.state()["merges"], watermark(table.table.state())) == (2, LATER)
+
+
+def test_a_reader_from_before_a_merge_fails_rather_than_see_a_mix(spark, lakehouse):
+    lakehouse.silver.merge(bronze_frame(spark, [report("F1")]))
+    before = lakehouse.silver.flights()
+    lakehouse.silver.merge(bronze_frame(spark, [report("F2", scheduled_dep="")]))
     assert values(before, "flight_id") == ["F1"]
+    lakehouse.silver.merge(bronze_frame(spark, [report("F3")]))
+    with pytest.raises(Exception, match="FILE_NOT_EXIST"):
+        before.collect()
 
 
-def test_a_refresh_writes_only_the_touched_routes(spark, lakehouse):
+def test_a_refresh_derives_only_the_touched_routes(spark, lakehouse):
     other_day = {"scheduled_dep": "2025-01-02 12:00:00"}
     stored = [report("F1"), report("F2", **other_day), report("F3", dest="CCC")]
     for reports in (stored, [report("F1", delay_min="9"), report("F3", dest="CCC")]):
@@ -100,23 +167,26 @@ def test_a_refresh_writes_only_the_touched_routes(spark, lakehouse):
         lakehouse.refresh_gold()
 
     for layer, rows in ((lakehouse.daily, 2), (lakehouse.hourly, 1)):
-        latest = layer.table.latest()
-        assert values(layer.table.read_added(latest), "dest") == ["BBB"] * rows
-        assert layer.refresh() == latest
+        assert values(layer.rows().where("silver_merge = 2"), "dest") == ["BBB"] * rows
+        written = partition_files(layer.table)
+        layer.refresh()
+        assert partition_files(layer.table) == written
 
 
 def test_gold_is_rebuilt_when_the_on_time_limit_changes(spark, lakehouse, tmp_path):
     lakehouse.silver.merge(bronze_frame(spark, [report(delay_min="20")]))
     lenient = Limits(on_time_delay_threshold_minutes=30)
     tables = [lakehouse.daily, IncrementalLakehouse(spark, str(tmp_path), limits=lenient).daily]
-    assert [daily.rows(daily.refresh()).first().on_time_flights for daily in tables] == [0, 1]
+    for on_time, daily in enumerate(tables):
+        daily.refresh()
+        assert daily.rows().first().on_time_flights == on_time
 
 
 def test_even_a_run_without_new_rows_deletes_adopted_flights_that_lack_a_key(spark, tmp_path):
     stored = f"{tmp_path}/stored"
     silver_frame(spark, [flight("F1"), flight("F2", origin="")]).write.parquet(stored)
     lakehouse = IncrementalLakehouse(spark, str(tmp_path))
-    lakehouse.adopt(stored, loaded_until=NOON)
+    lakehouse.adopt(spark.read.parquet(stored), loaded_until=NOON)
     assert lakehouse.run(feed(spark, report("already loaded"))) == (0, 1, 1, 1, 0)
     assert spark.read.parquet(stored).count() == 2
 
@@ -125,7 +195,7 @@ def test_a_source_that_lacks_a_column_is_logged_and_not_loaded(spark, lakehouse)
     with pytest.raises(QualityGateError):
         lakehouse.run(feed(spark, report()).drop("origin"))
     assert values(lakehouse.log.read(), "details") == ["The source lacks: origin"]
-    assert lakehouse.bronze.table.latest().number == 0
+    assert not lakehouse.bronze.table.exists()
 
 
 def test_readers_keep_the_published_table_until_a_rebuild_passes_its_gate(spark, tmp_path):
@@ -140,5 +210,6 @@ def test_readers_keep_the_published_table_until_a_rebuild_passes_its_gate(spark,
     limits = Limits(min_silver_to_bronze_row_ratio=0.5)
     IncrementalLakehouse(spark, str(tmp_path), limits=limits).publish_after_gate(candidate)
     assert values(strict.silver.flights(), "flight_id") == ["new"]
-    assert values(strict.daily.rows(strict.daily.refresh()), "dest") == ["CCC"]
+    strict.daily.refresh()
+    assert values(strict.daily.rows(), "dest") == ["CCC"]
     assert strict.log.read().count() == 2 * 9

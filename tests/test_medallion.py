@@ -1,6 +1,7 @@
 """Full loads from CSV files: what is written, what is logged, and where a run halts."""
 
 import re
+from dataclasses import astuple
 from datetime import timedelta
 
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from tarmac.config import DEFAULT_TABLES as TABLES
 from tarmac.config import TableNames
 from tarmac.operators.checks import QualityGateError
+from tarmac.operators.summaries import route_summary
 from tarmac.plans.medallion import Medallion, run_into_folders, run_medallion, run_stage
 from tarmac.schemas import REPORT_COLUMNS
 from tarmac.sources.csv import read_deliveries
@@ -113,7 +115,9 @@ def test_a_folder_run_replaces_everything_and_gates_last(spark, store, source):
 
     assert counts == [(21, 20, 1, 1, 0), (2, 1, 1, 1, 0)]
     assert [check.stage for check in raised.value.failed] == ["bronze", "silver"]
-    assert (store.read(TABLES.silver).count(), store.read(TABLES.log).count()) == (1, 19)
+    tables = [spark.read.parquet(f"{store.root}/{name}") for name in astuple(TABLES)]
+    assert [table.count() for table in tables] == [2, 1, 1, 1, 19]
+    assert values(route_summary(tables[2]), "route", "avg_delay_min") == [("AAA → BBB", 5)]
 
 
 def test_deliveries_are_read_by_their_own_header_and_refusals_are_logged(spark, store, tmp_path):

@@ -9,11 +9,10 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tarmac.operators import audits, gold, ordering, silver
-from tarmac.operators.joins import split_by_keys
 from tarmac.plans.medallion import Medallion
 from tarmac.queries import airports, dashboard, increments, models, quality, report
 from tarmac.schemas import REPORT_COLUMNS
-from tarmac.session import SHUFFLE_PARTITIONS, in_parallel, session_setting, shuffles_sized_for
+from tarmac.session import SHUFFLE_PARTITIONS, in_parallel, session_setting, with_shuffles_for
 from tarmac.sources.datasets import read_bronze, read_flights
 from tarmac.sources.stores import FolderStore
 from tests.support import values
@@ -113,20 +112,17 @@ def test_the_reports_of_a_much_resent_flight_stay_spread_over_tasks(spark, plan_
     assert max(per_task.values()) <= 7_000
 
 
-@pytest.mark.parametrize("words, most_candidates", [(1, 30_000), (2**20, 10_010)])
-def test_the_key_filter_keeps_every_wanted_row_even_when_full(spark, words, most_candidates):
-    split = split_by_keys(spark.range(30_000), spark.range(0, 60_000, 3), ["id"], words)
-    candidates, others = (values(side, "id") for side in split)
-    assert sorted(candidates + others) == list(range(30_000))
-    assert set(candidates) >= set(range(0, 30_000, 3))
-    assert len(candidates) <= most_candidates
+@pytest.mark.parametrize("flights, partitions", [(0, 8), (10**8, 25)])
+def test_a_large_load_gets_more_partitions_and_changes_no_setting(spark, plan_of, flights, partitions):
+    grouped = with_shuffles_for(spark.range(9), flights).groupBy(F.col("id") % 2).count()
+    assert f", {partitions}), ENSURE_REQUIREMENTS" in plan_of(grouped)
+    assert values(grouped, "count") == [4, 5]
+    assert spark.conf.get(SHUFFLE_PARTITIONS) == "8"
 
 
-@pytest.mark.parametrize("flights, partitions", [(0, "8"), (10**12, "250000")])
-def test_shuffles_get_more_partitions_only_while_the_flights_need_them(spark, flights, partitions):
-    with shuffles_sized_for(spark, flights):
-        assert spark.conf.get(SHUFFLE_PARTITIONS) == partitions
-    assert spark.conf.get(SHUFFLE_PARTITIONS) == "8"
+def test_a_load_in_a_session_of_its_own_is_measured_alike(spark, odd_data, tmp_path):
+    medallion, bronze = Medallion(FolderStore(spark, str(tmp_path))), read_bronze(spark, odd_data)
+    assert medallion.load_silver(bronze, 10**8).measured == medallion.load_silver(bronze).measured
 
 
 def test_overlapping_jobs_leave_the_session_settings_as_they_were(spark):

@@ -1,36 +1,36 @@
-"""CSV files, versioned tables and scratch space."""
+"""CSV files, Parquet tables and scratch space."""
 
-import os
-from datetime import UTC
+from contextlib import suppress
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
-from tarmac.sources import csv, files, scratch
+from tarmac.sources import csv, scratch
+from tarmac.sources.files import Folder
 from tarmac.sources.stores import CatalogStore, FolderStore
-from tarmac.sources.versioned import VersionedTable
-from tests.support import NOON, csv_text, frame, report, values
+from tarmac.sources.tables import ParquetTable, upserted
+from tests.support import NOON, Stopped, csv_text, frame, partition_files, report, values
 
 
 def pairs(spark, *rows):
     return frame(spark, ({"key": key, "n": n} for key, n in rows), "key string, n int")
 
 
-def test_a_csv_row_knows_its_file_and_when_that_landed(spark, tmp_path):
+def test_a_csv_row_knows_its_file(spark, tmp_path):
     path = tmp_path / "flights.csv"
     path.write_text(csv_text(report()))
-    os.utime(path, (0, NOON.replace(tzinfo=UTC).timestamp()))
-    found = values(csv.read_csv(spark, str(path)), "source_file", "delivered_at")
-    assert found == [(f"file:{path}", NOON)]
+    assert values(csv.read_csv(spark, str(path)), "source_file") == [f"file:{path}"]
 
 
-def test_files_from_before_a_watermark_are_not_opened(spark, tmp_path):
-    (tmp_path / "new.csv").write_text(csv_text(report()))
+def test_files_that_are_not_wanted_are_not_opened(spark, tmp_path):
+    (tmp_path / "new 100% é.csv").write_text(csv_text(report()))
     (tmp_path / "old.csv").write_text("another,header\n1,2\n")
-    os.utime(tmp_path / "old.csv", (0, 0))
-    new = csv.read_csv(spark, str(tmp_path)).where("delivered_at > timestamp_ntz '2000-01-01'")
-    assert values(new, "flight_id") == ["F1"]
+    source = csv.read_csv(spark, str(tmp_path), **csv.SINGLE_LINE)
+    new, _ = values(csv.source_files(source), csv.FILE_PATH)
+    assert values(source.where(F.col(csv.FILE_PATH) == new), "flight_id") == ["F1"]
 
 
 @pytest.mark.parametrize("line_breaks", [[], ["a\nb", "a\r\nb", "\r"]])
@@ -38,9 +38,8 @@ def test_exported_text_is_read_back_exactly(spark, tmp_path, line_breaks):
     # Made-up fields with every character that means something to a CSV parser.
     texts = [None, " ", " a ", "#a", 'a,"b"', '"', '""', "\\", "\0", "\ufeffa", *line_breaks]
     rows = pairs(spark, *((text, number) for number, text in enumerate(texts)))
-    options = csv.write_csv(rows, f"{tmp_path}/csv")
-    found = values(csv.read_csv(spark, f"{tmp_path}/csv", **options), "key")
-    assert (found, bool(options)) == (values(rows, "key"), bool(line_breaks))
+    csv.write_csv(rows, f"{tmp_path}/csv")
+    assert values(csv.read_csv(spark, f"{tmp_path}/csv"), "key") == values(rows, "key")
 
 
 def test_csv_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
@@ -50,30 +49,65 @@ def test_csv_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
         csv.read_csv(spark, str(tmp_path)).collect()
 
 
-def test_an_upsert_replaces_all_rows_of_its_keys_null_included(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), key=["key"], max_upserts=2)
-    table.add(table.stage(pairs(spark, ("a", 1), ("a", 2), ("b", 1), (None, 1))))
-    for change in [("a", 3), (None, 4), ("a", 5), ("c", 6)]:
-        table.add(table.stage(pairs(spark, change)))
+def test_an_upsert_rewrites_only_its_partitions_the_null_one_included(spark, tmp_path):
+    table = ParquetTable(spark, str(tmp_path), "n")
+    table.draft().append(pairs(spark, ("a", 1), ("a", 1), ("b", 2), (None, None), ("c", None))).publish()
+    before, changes = partition_files(table), pairs(spark, ("a", 1), (None, None), ("d", 3))
+    table.draft().merge(changes, lambda old, new: upserted(old, new, ["key"], new)).publish()
 
-    expected = [(None, 4), ("a", 5), ("b", 1), ("c", 6)]
-    assert len(table.latest().folders) == 3
-    assert values(VersionedTable(spark, table.path).read(), "key", "n") == expected
-    assert values(table.candidates(pairs(spark, ("a", 0), (None, 0))), "n") == [4, 5]
-    assert values(table.read(table.version(2)), "n") == [1, 1, 3]
+    expected = [(None, None), ("a", 1), ("b", 2), ("c", None), ("d", 3)]
+    assert values(table.read(), "key", "n") == expected
+    assert values(spark.read.parquet(table.path), "key", "n") == expected
+    assert values(table.read([None, 3, 4]), "key") == [None, "c", "d"]
+    assert [name for name, files in before.items() if partition_files(table)[name] == files] == ["n=2"]
 
-    table.compact()
-    [folder] = table.latest().folders
-    assert values(spark.read.parquet(table.location(folder)), "key", "n") == expected
 
+def test_a_run_deletes_only_what_it_has_written_itself(spark, tmp_path):
+    first, second = (ParquetTable(spark, str(tmp_path), "n") for _ in range(2))
+    for table, key in (first, "a"), (first, "b"), (second, "c"), (second, "d"), (first, "e"):
+        table.draft().replace(pairs(spark, (key, 1))).publish()
+    retired = spark.read.option("recursiveFileLookup", "true").parquet(f"{tmp_path}/_retired/*")
+    assert (values(first.read(), "key"), values(retired, "key")) == (["e"], ["b", "d"])
 
-def test_of_two_overlapping_runs_only_the_first_commits(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path))
-    start, staged = table.latest(), table.stage(pairs(spark, ("a", 1)))
-    table.add(staged, onto=start, run="first")
+
+@pytest.mark.parametrize("moves", range(5))
+def test_a_stop_between_two_moves_shows_no_mix_and_is_finished_later(spark, tmp_path, moves):
+    def table():
+        return ParquetTable(spark, str(tmp_path), "n")
+
+    table().draft().append(pairs(spark, ("kept", 0), ("old", 1), ("old", 2))).publish(run=1)
+    draft = table().draft().replace(pairs(spark, ("new", 2), ("new", 3)), [1, 2, 3])
+    steps, move = iter(range(moves)), Folder.move
+
+    def move_until_stopped(*arguments):
+        if next(steps, None) is None:
+            raise Stopped
+        move(*arguments)
+
+    with mock.patch.object(Folder, "move", move_until_stopped), suppress(Stopped):
+        draft.publish(run=2)
+    expected = [("kept", 0), ("new", 2), ("new", 3)]
+    assert values(table().read(), "key", "n") == expected
+    assert table().draft().state["run"] == 2
+    assert values(spark.read.parquet(str(tmp_path)), "key", "n") == expected
+
+
+def test_a_marker_that_was_cut_short_changes_nothing(spark, tmp_path):
+    table = ParquetTable(spark, str(tmp_path))
+    table.draft().append(pairs(spark, ("a", 1))).publish(run=1)
+    table.folder.files.create_text("_markers/0000000002.json", '{"numb')
+    assert table.state()["run"] == 1
+    table.draft().append(pairs(spark, ("b", 2))).publish(run=2)
+    assert (values(table.read(), "key"), table.state()["run"]) == (["a", "b"], 2)
+
+
+def test_of_two_overlapping_runs_only_the_first_publishes(spark, tmp_path):
+    table = ParquetTable(spark, str(tmp_path))
+    first, second = (table.draft().append(pairs(spark, ("a", 1))) for _ in range(2))
+    first.publish(run="first")
     with pytest.raises(FileExistsError):
-        table.add(staged, onto=start, run="second")
-    assert (table.read().count(), table.latest().state) == (1, {"run": "first"})
+        second.publish(run="second")
+    assert (table.read().count(), table.state()["run"]) == (1, "first")
 
 
 def test_a_failed_write_leaves_the_table_and_its_neighbours_as_they_were(spark, tmp_path):
@@ -112,12 +146,12 @@ def test_a_table_name_cannot_leave_the_root(spark, tmp_path, name):
         FolderStore(spark, str(tmp_path)).exists(name)
 
 
-def test_a_committed_file_is_never_overwritten(spark, tmp_path):
-    path = f"{tmp_path}/1.json"
-    files.create_text(spark, path, "première")
+def test_a_created_file_is_never_overwritten(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    folder.create_text("1.json", "première")
     with pytest.raises(FileExistsError):
-        files.create_text(spark, path, "second")
-    assert files.read_text(spark, path) == "première"
+        folder.create_text("1.json", "second")
+    assert folder.read_text("1.json") == "première"
 
 
 def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):

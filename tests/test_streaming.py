@@ -51,21 +51,21 @@ def test_files_reach_bronze_once_although_their_batch_is_repeated(spark, tmp_pat
     job = layers.BronzeStream(spark, str(tmp_path))
     original, changed = csv_text(report()), csv_text(report(), report("F2"))
     deliver(job, delivery(1, original))
-    deliver(job, delivery(2, original), delivery(3, changed), delivery(4, ""), stop_at=job.bronze)
+    deliver(job, delivery(2, original), delivery(3, changed), delivery(4, ""), stop_at=job.lakehouse.bronze.table)
     assert values(job.result(), "file_id", "outcome", "bronze_rows") == [
         (1, "loaded", 1),
         (2, "repeat", 0),
         (3, "loaded", 2),
         (4, "refused", 0),
     ]
-    assert job.log.read().count() == 1
+    assert job.lakehouse.log.read().count() == 1
 
 
 def test_a_correction_takes_back_what_its_flight_added_to_gold(spark, tmp_path, deliver):
     job = layers.GoldDailyStream(spark, str(tmp_path))
     deliver(job, report("moved", dest="CCC"), report("deleted", origin=None, delay_min="9"))
-    deliver(job, report("moved", delay_min="7"), report("deleted"), stop_at=job.daily.table)
-    assert values(job.silver.flights(), "flight_id", "reports") == [("moved", 2)]
+    deliver(job, report("moved", delay_min="7"), report("deleted"), stop_at=job.lakehouse.daily.table)
+    assert values(job.lakehouse.silver.flights(), "flight_id", "reports") == [("moved", 2)]
     assert values(job.result(), "dest", "scheduled_flights", "avg_delay_min") == [("BBB", 1, 7)]
 
 
@@ -96,6 +96,12 @@ def test_the_alerts_left_standing_are_the_anomalies_of_the_whole_feed(spark, odd
     assert standing == flagged != set()
 
 
+def test_the_supplied_feed_raises_and_withdraws_an_alert_within_its_day(spark, supplied_data):
+    events = streams.stream_provisional_anomalies(spark, supplied_data)
+    same_day = events.where("provisional and flight_date = date(as_of)")
+    assert not same_day.groupBy("flight_date", "origin", "dest").count().where("count > 1").isEmpty()
+
+
 def test_hourly_volume_sets_late_and_unscheduled_flights_aside(spark, tmp_path, deliver):
     job = volume.HourlyVolumeStream(spark, str(tmp_path))
     deadline = NOON + timedelta(hours=48)
@@ -114,23 +120,27 @@ def test_hourly_volume_sets_late_and_unscheduled_flights_aside(spark, tmp_path,
     assert values(job.set_aside.read(), "flight_id") == ["late", "unscheduled"]
 
 
-def test_an_hour_closes_once_and_not_because_of_a_flight_far_ahead(spark, tmp_path, deliver):
+def test_hours_close_once_by_load_time_and_no_flight_is_lost(spark, tmp_path, deliver):
     job = volume.ClosedHourStream(spark, str(tmp_path))
+    deliver(job, flight("a week ahead", bronze_loaded_at=NOON - timedelta(days=7)))
     deliver(job, flight("first"), flight("far ahead", day=30))
     assert job.result().isEmpty()
     deliver(
         job,
         flight("just in time", bronze_loaded_at=NOON + timedelta(days=2)),
         flight("days later", day=4, bronze_loaded_at=NOON + timedelta(days=4)),
-        stop_at=job.output,
+        stop_at=job.closed,
     )
-    assert job.result().collect() == [(NOON, "AAA", "BBB", 2, 200, 0)]
+    deliver(job, flight("after closing"), flight("unscheduled", scheduled_dep_ts=None))
+    assert job.result().collect() == [(NOON, "AAA", "BBB", 3, 300, 0)]
+    assert values(job.open_hours(), "scheduled_flights") == [1, 1]
+    assert values(job.set_aside.read(), "flight_id") == ["after closing", "unscheduled"]
 
 
 def test_quality_monitor_counts_a_repeated_batch_once(spark, tmp_path, deliver):
     job = monitors.QualityMonitorStream(spark, str(tmp_path))
     deliver(job, report(), report(delivered_at=NOON + timedelta(days=99)))
-    deliver(job, report(origin=" "), stop_at=job.output)
+    deliver(job, report(origin=" "), stop_at=job.days)
     found = values(job.result(), "row_count", "origin_null_rate", "passed")
     assert found == [(1, 0, True), (2, 0.5, False)]
 
