@@ -25,6 +25,9 @@ BUCKET_BITS = 16
 SLAB_BYTES = 4 * 2**20
 # Log weights are summed as whole multiples of 1 / UNIT, so that every pass gets exactly the same.
 UNIT = 2**20
+# A longer text weighs as much as its average passage of this many words. Otherwise the slightest
+# difference from the target, such as a rarer language, would add up and decide by length alone.
+PASSAGE_WORDS = 64
 # A bucket counts as seen this often at the corpus's average rate before any evidence.
 PRIOR_COUNT = 100
 # The shape of a word says which of these it holds. All bytes outside ASCII count as lower case.
@@ -58,11 +61,11 @@ def importance_resample(
 
     @F.arrow_udf("long")
     def weigh(texts: pa.Array) -> pa.Array:
-        sums = [
-            np.diff(offsets_of(log_ratios[buckets].sum(axis=0))[offsets])
-            for buckets, offsets in _hashed_ngrams(texts)
-        ]
-        return pa.chunked_array(sums, pa.int64()).combine_chunks()
+        weights = []
+        for buckets, offsets in _hashed_ngrams(texts):
+            sums = np.diff(offsets_of(log_ratios[buckets].sum(axis=0))[offsets])
+            weights.append(sums * PASSAGE_WORDS // np.maximum(np.diff(offsets), PASSAGE_WORDS))
+        return pa.chunked_array(weights, pa.int64()).combine_chunks()
 
     weight = unused_name(docs, "_weight")
     weighed = docs.withColumn(weight, weigh(content))
