@@ -33,7 +33,9 @@ from tarmac.sources.scratch import Store, materialize, workspace
 
 PLACED = ("shard", "node", "luck", "copies", "vector", "home", "member", "asks")
 LINKS = "node long, root long, n_links long"
-OVERLAP, MAX_CENTRES, MEDOIDS = 2, 1024, 8
+OVERLAP, MAX_CENTRES, MEDOIDS = 2, 1000, 8
+# About this many members per centre are drawn, so that only they have to be ranked in one task.
+OVERSAMPLING = 16
 ROWS_PER_SLICE = 4096
 ATTEMPTS = 3
 # Far above the rounding of a cosine in single precision, and far below any useful radius.
@@ -146,21 +148,28 @@ def _shards(nodes: DataFrame, threshold: float, effort: Effort, store: Store) ->
     ready, shards = [], 0
     while True:
         sizes = rows.groupBy("shard").agg(
-            F.ceil(F.count_if("member") * OVERLAP / effort.shard_members).alias("parts"),
+            F.count_if("member").alias("members"),
             F.ceil(F.count("*") / ROWS_PER_SLICE).alias("slices"),
             F.bool_or("home").alias("is_home"),
         )
         sizes = store(sizes.where("is_home"))
-        sized, fits = rows.join(sizes, "shard"), F.col("parts") <= 2 * OVERLAP
+        sized, fits = rows.join(sizes, "shard"), F.col("members") <= 2 * effort.shard_members
         ready.append(sized.where(fits).select(*PLACED, "slices"))
-        fitting, large = sizes.agg(F.count_if(fits), F.count_if(~fits)).first()
+        fitting, large = sizes.agg(F.count_if(fits), F.sum(F.when(~fits, F.col("slices")))).first()
         shards += fitting
         if not large:
             return store(reduce(DataFrame.unionByName, ready)), shards
-        draw = [F.xxhash64("luck", "shard")]
-        centres = top_per_group(sized.where(~fits & F.col("member")), ["shard"], draw, MAX_CENTRES)
-        centres = centres.where(F.col("position") <= F.col("parts"))
-        rows = store(slices_with_shared_rows(sized.where(~fits), centres, "shard", cut, rows.schema))
+        centres = _centres(sized.where(~fits & F.col("member")), effort.shard_members)
+        rows = slices_with_shared_rows(sized.where(~fits), centres, "shard", cut, rows.schema, large)
+        rows = store(rows)
+
+
+def _centres(members: DataFrame, shard_members: int) -> DataFrame:
+    """Draw as many of each shard's members as it needs parts."""
+    parts = F.least(F.ceil(F.col("members") * OVERLAP / shard_members), F.lit(MAX_CENTRES))
+    luck = F.xxhash64("luck", "shard")
+    drawn = members.where(F.pmod(luck, "members") < OVERSAMPLING * parts)
+    return top_per_group(drawn, ["shard"], [luck], MAX_CENTRES).where(F.col("position") <= parts)
 
 
 def _cut(rows: pa.Table, centres: pa.Table, threshold: float, margin: float) -> pa.Table:
