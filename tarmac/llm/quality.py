@@ -57,7 +57,7 @@ def importance_resample(
     are returned; existing columns with the two names are replaced.
     """
     content = text_of(text).cast("binary")
-    log_ratios = _fit(docs.select(F.col(identifier).alias("id"), content.alias("text")), target_ids, max_examples)
+    log_ratios = _fit(docs.select(identifier, content).toDF("id", "text"), target_ids, max_examples)
 
     @F.arrow_udf("long")
     def weigh(texts: pa.Array) -> pa.Array:
@@ -81,7 +81,9 @@ def importance_resample(
 def _fit(texts: DataFrame, target_ids: DataFrame, max_examples: int) -> np.ndarray:
     """Each bucket's log ratio of target to raw probability, in units of 1 / ``UNIT``."""
     ids = target_ids.toDF("id").dropna().distinct()
-    examples = ids.orderBy(F.xxhash64("id"), "id").limit(max_examples).withColumn("example", F.lit(True))
+    luck = F.pmod(F.xxhash64("id"), ids.count() + 1)
+    drawn = ids.where(luck <= 2 * max_examples).orderBy(luck, "id").limit(max_examples)
+    examples = drawn.withColumn("example", F.lit(True))
     marked = texts.join(F.broadcast(examples), "id", "left").select("text", "example")
     per_task = marked.mapInArrow(_count, "bucket long, raw long, target long")
     counts = per_task.groupBy("bucket").agg(F.sum("raw"), F.sum("target")).toArrow()
