@@ -5,8 +5,9 @@ near a border, and the regions are cut again until they are small enough to comp
 While a region is too large for one task, Spark does the cutting; after that the task goes on.
 
 Pivots can't make the first cut: unrelated texts are at distance 1 from all of them. So the first
-regions are neighbourhoods. Two similar sets must share one of the rarest shingles of each, and a
-neighbourhood is what such shingles connect. No link leaves it, and most texts are in none.
+regions are neighbourhoods. Two similar sets must share one of the rarest shingles of each, and all
+texts with such a shingle are put into one neighbourhood. A text may be in a few, and most are in
+none; a pair counts in the first that holds both.
 """
 
 from fractions import Fraction
@@ -15,7 +16,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm import regions
@@ -29,7 +30,7 @@ from tarmac.operators.ordering import top_per_group
 from tarmac.sources.scratch import Store, materialize, workspace
 
 TEXTS = f"{regions.MEMBERS}, key binary, rarest array<long>"
-MEMBER_COLUMNS = ("region", *Sets._fields[:5])
+MEMBER_COLUMNS = ("region", "earlier", *Sets._fields[:5])
 MEMBER_BYTES, REGION_BYTES = 256, 8 * 2**20
 # Spark cuts a region by pivots at most this often, and then into tiles.
 SPARK_DEPTH = 8
@@ -174,12 +175,23 @@ def _described(block: Block, frequencies: Frequencies, width: int, threshold: Fr
 
 
 def _neighbourhoods(texts: DataFrame, store: Store) -> DataFrame:
+    """Each text once per ``region`` that it is in, with those of its regions that come ``earlier``.
+
+    A shingle's region is named after the smallest node two steps from it. That gathers a group of
+    near copies in one, but doesn't follow chance overlaps from group to group through the corpus.
+    """
     listed = texts.select("node", F.explode("rarest").alias("shingle"))
     firsts = listed.groupBy("shingle").agg(F.min("node").alias("first"), F.count("*").alias("n"))
-    edges = listed.join(store(firsts.where("n > 1")), "shingle").select("node", "first")
-    placed = texts.where(F.size("rarest") > 0).join(connected_components(edges, store), "node", "left")
-    region = F.coalesce("root", "node").cast("string")
-    return placed.withColumn("region", region).select(*MEMBER_COLUMNS)
+    shared = listed.join(store(firsts.where("n > 1")), "shingle")
+    edges = store(shared.select("node", "first").distinct())
+    reached = edges.withColumn("reached", F.min("first").over(Window.partitionBy("node")))
+    names = store(reached.groupBy("first").agg(F.min("reached").alias("name")))
+    in_order = F.sort_array(F.collect_set("name")).alias("names")
+    placed = texts.join(edges.join(names, "first").groupBy("node").agg(in_order), "node")
+    members = placed.select("*", F.posexplode("names").alias("index", "name")).withColumns(
+        {"region": F.col("name").cast("string"), "earlier": F.slice("names", 1, F.col("index"))}
+    )
+    return members.select(*MEMBER_COLUMNS)
 
 
 def _links(members: DataFrame, threshold: Fraction, region_bytes: int, store: Store) -> DataFrame:
@@ -225,23 +237,29 @@ def _cut(large: DataFrame, threshold: Fraction, region_bytes: int, depth: int) -
         sample = Sets.read(drawn)
         centre = sample.centre()
         members, sample = Sets.read(rows).relative_to(centre), sample.relative_to(centre)
+        members = members._replace(node=np.arange(len(rows)))
         if not depth:
             # Two sets link if they differ in at most this share of their summed sizes.
             share = (1 - threshold) / (1 + threshold)
-            in_core = np.diff(members.offsets) * share.denominator <= members.size * share.numerator
-            members = members._replace(apart=in_core * CORE)
-        region, before = rows["region"][0].as_py(), rows["load"][0]
-        return pa.concat_tables(
-            part.table()
-            .append_column("region", pa.repeat(f"{region}/{name}", len(part.node)))
-            .append_column("before", pa.repeat(before, len(part.node)))
-            for name, part in regions.parts(members, sample, float(1 - threshold), depth)
-        )
+            is_near = np.diff(members.offsets) * share.denominator <= members.size * share.numerator
+            at_home = pc.list_value_length(rows["earlier"]).to_numpy() == 0
+            members = members._replace(apart=(is_near & at_home) * CORE)
+        tables = []
+        for name, part in regions.parts(members, sample, float(1 - threshold), depth):
+            carried = rows.select(["node", "earlier", "load"]).take(part.node)
+            tables.append(
+                part._replace(node=carried["node"])
+                .table()
+                .append_column("region", pa.repeat(f"{rows['region'][0]}/{name}", len(carried)))
+                .append_column("earlier", carried["earlier"])
+                .append_column("before", carried["load"])
+            )
+        return pa.concat_tables(tables)
 
     sliced = large.withColumn("slices", F.ceil(F.col("load") / region_bytes))
     luck = [F.xxhash64("node", "region"), F.col("node")]
     drawn = top_per_group(sliced, ["region"], luck, regions.PIVOT_SAMPLE)
-    schema = f"{regions.MEMBERS}, region string, before long"
+    schema = f"{regions.MEMBERS}, region string, earlier array<long>, before long"
     return slices_with_shared_rows(sliced, drawn, "region", cut_slice, schema)
 
 

@@ -8,7 +8,7 @@ the sets this near their border. Each pair is then examined in exactly one of th
 
 from collections.abc import Iterator
 from fractions import Fraction
-from itertools import combinations, combinations_with_replacement
+from itertools import combinations, combinations_with_replacement, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -82,10 +82,7 @@ def side_bits(depth: int) -> tuple[int, int]:
 
 def overlaps(left: Sets, right: Sets) -> tuple[np.ndarray, np.ndarray]:
     """The sizes of the intersection and the union of each left set with each right one."""
-    columns = np.intersect1d(_distinct(left.shingles), _distinct(right.shingles), True)
-    shared = np.zeros((len(left.node), len(right.node)), np.int64)
-    for own, other in zip(_incidence(left, columns), _incidence(right, columns), strict=True):
-        shared += (own @ other.T).astype(np.int64)
+    shared = _shared(left.shingles, left.offsets, right.shingles, right.offsets)
     differing = np.diff(left.offsets)[:, None] + np.diff(right.offsets) - 2 * shared
     sizes = left.size[:, None] + right.size
     return (sizes - differing) // 2, (sizes + differing) // 2
@@ -116,26 +113,32 @@ def parts(members: Sets, sample: Sets, radius: float, depth: int) -> Iterator[tu
 
 
 def join_regions(table: pa.Table, threshold: Fraction, depth: int) -> pa.Table:
-    """Join each ``region`` of some members. Gives ``LINKS``: counts, and stars instead of pairs."""
+    """Join each ``region`` of some members, leaving out the pairs that share an ``earlier`` one.
+
+    Gives ``LINKS``: counts, and stars instead of pairs.
+    """
     table = table.sort_by("region")
-    members = Sets.read(table)
-    nodes, numbers = np.unique(members.node, return_inverse=True)
-    members = members._replace(node=numbers)
-    n_links, edges = np.zeros(len(nodes), np.int64), [np.empty((2, 0), np.int64)]
-    bounds = run_offsets(table["region"].to_numpy())
-    for first, end in zip(bounds[:-1], bounds[1:], strict=True):
-        region = members.take(np.arange(first, end))
-        for left, right in _tiles(region, float(1 - threshold), depth):
+    members = Sets.read(table)._replace(node=np.arange(len(table)))
+    earlier = table["earlier"].combine_chunks()
+    has_earlier = np.diff(earlier.offsets) > 0
+    n_links, edges = np.zeros(len(table), np.int64), [np.empty((2, 0), np.int64)]
+    for first, end in pairwise(run_offsets(table["region"].to_numpy())):
+        for left, right in _tiles(members.take(np.arange(first, end)), float(1 - threshold), depth):
             common, union = overlaps(left, right)
             linked = common * threshold.denominator >= union * threshold.numerator
             linked &= left.apart[:, None] & right.apart == 0
+            if has_earlier[left.node].any() and has_earlier[right.node].any():
+                lists = (earlier.take(side.node) for side in (left, right))
+                flat = (part.to_numpy() for own in lists for part in (own.values, own.offsets))
+                linked &= _shared(*flat) == 0
             rows, columns = np.nonzero(np.triu(linked, 1) if left is right else linked)
             np.add.at(n_links, left.node[rows], right.copies[columns])
             np.add.at(n_links, right.node[columns], left.copies[rows])
             pairs = left.node[rows], right.node[columns]
             edges.append(smallest_connected(*pairs) if len(rows) > LEAF_SETS else pairs)
     linked, roots = smallest_connected(*np.concatenate(edges, axis=1))
-    return pa.table({"node": nodes[linked], "root": nodes[roots], "n_links": n_links[linked]})
+    node = table["node"].to_numpy()
+    return pa.table({"node": node[linked], "root": node[roots], "n_links": n_links[linked]})
 
 
 def _tiles(region: Sets, radius: float, depth: int) -> Iterator[tuple[Sets, Sets]]:
@@ -163,21 +166,33 @@ def _distances(left: Sets, right: Sets) -> np.ndarray:
     return 1 - common / union
 
 
+def _shared(
+    left: np.ndarray, left_offsets: np.ndarray, right: np.ndarray, right_offsets: np.ndarray
+) -> np.ndarray:
+    """How many values each of the left lists has in common with each of the right ones."""
+    columns = np.intersect1d(_distinct(left), _distinct(right), assume_unique=True)
+    shared = np.zeros((len(left_offsets) - 1, len(right_offsets) - 1), np.int64)
+    sides = _incidence(left, left_offsets, columns), _incidence(right, right_offsets, columns)
+    for own, other in zip(*sides, strict=True):
+        shared += (own @ other.T).astype(np.int64)
+    return shared
+
+
 def _distinct(values: np.ndarray) -> np.ndarray:
     values = np.sort(values)
     return values[run_offsets(values)[:-1]]
 
 
-def _incidence(sets: Sets, columns: np.ndarray) -> Iterator[np.ndarray]:
-    """Which set lists which of the sorted ``columns``, as matrices of bounded width."""
+def _incidence(values: np.ndarray, offsets: np.ndarray, columns: np.ndarray) -> Iterator[np.ndarray]:
+    """Which list holds which of the sorted ``columns``, as matrices of bounded width."""
     if not columns.size:
         return
-    column = np.searchsorted(columns, sets.shingles)
-    listed = columns.take(column, mode="clip") == sets.shingles
-    row, column = owners(sets.offsets)[listed], column[listed]
+    column = np.searchsorted(columns, values)
+    listed = columns.take(column, mode="clip") == values
+    row, column = owners(offsets)[listed], column[listed]
     for first in range(0, len(columns), TILE_COLUMNS):
         width = min(TILE_COLUMNS, len(columns) - first)
         inside = (column >= first) & (column < first + width)
-        marks = np.zeros((len(sets.node), width), np.float32)
+        marks = np.zeros((len(offsets) - 1, width), np.float32)
         marks[row[inside], column[inside] - first] = 1
         yield marks

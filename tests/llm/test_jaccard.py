@@ -89,6 +89,7 @@ def test_cells_and_windows_count_each_link_once(seed):
     flat = np.concatenate(list(map(sorted, sets)))
     members = regions.Sets(np.arange(300), np.ones(300, int), sizes, 0 * sizes, flat, offsets_of(sizes))
     table = members.table().append_column("region", pa.repeat("all", 300))
+    table = table.append_column("earlier", pa.array([[]] * 300, pa.list_(pa.int64())))
     joined = regions.join_regions(table, Fraction(3, 4), depth=0).to_pydict()
     pairs = links(sets)
     roots = components(300, pairs)
