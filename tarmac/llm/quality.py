@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tarmac.llm.arrays import GOLDEN, offsets_of, scramble, slabs, split_words, unpack
 from tarmac.llm.columns import text_of, unused_name
 from tarmac.llm.thresholds import KEY_BITS, budget_thresholds
+from tarmac.sources.records import from_records
 from tarmac.sources.scratch import Store, workspace
 
 BUCKET_BITS = 16
@@ -72,7 +73,7 @@ def importance_resample(
     noisy = F.col(weight) + (_gumbel(F.xxhash64(F.lit(seed), identifier, content)) * UNIT).cast("long")
     key = 2 ** (KEY_BITS - 1) - noisy
     with workspace(docs.sparkSession, "quality") as store:
-        drawn = store(weighed.select(key.alias("key"), F.col(weight).alias("weight")))
+        drawn = store(weighed.select(F.lit(0), key, weight).toDF("group", "key", "weight"))
         threshold = _top_threshold(drawn, keep, min_log_weight, store)
     outputs = {"log_weight": F.col(weight) / UNIT, "kept": key < threshold}
     return weighed.withColumns(outputs).drop(weight)
@@ -145,8 +146,7 @@ def _top_threshold(drawn: DataFrame, keep: int | None, min_log_weight: float, st
     if not 0 < keep < rows:
         return 2**KEY_BITS if keep > 0 else 0
     stretch = 2**KEY_BITS // (greatest - least + 1)
-    one = F.lit(1)
-    keys = drawn.select(one, (F.col("key") - least) * stretch, one).toDF("group", "key", "amount")
-    budget = drawn.sparkSession.range(1).select(one.alias("group"), F.lit(keep).alias("budget"))
+    keys = drawn.withColumns({"key": (F.col("key") - least) * stretch, "amount": F.lit(1)})
+    budget = from_records(drawn.sparkSession, [(0, keep)], "group int, budget long")
     threshold = budget_thresholds(keys, budget, store).first()["threshold"]
-    return least - -threshold // stretch
+    return least + (threshold + stretch - 1) // stretch
