@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.llm.columns import SPACE, WORD, text_of, word_count
+from tarmac.operators.joins import join_null_safe
 from tarmac.sources.scratch import materialize
 
 SEQUENCES_PER_GROUP = 2**32
@@ -30,24 +32,24 @@ def pack_sequences(
     docs: DataFrame,
     size: Column,
     costs: Mapping[int, float],
-    identifier: str = "doc_id",
+    identity: Sequence[str] = ("doc_id",),
     group_pieces: int = 20_000,
 ) -> DataFrame:
     """Place every token of every document; ``costs`` gives the cost of each permitted length.
 
-    There is one row per piece: ``identifier``, ``copy``, the piece's ``start`` and ``length`` in
+    There is one row per piece: the ``identity``, ``copy``, the piece's ``start`` and ``length`` in
     the document, and its ``sequence_id``, ``offset`` and that sequence's ``capacity``. Only a
     document longer than the greatest length is cut, into pieces of that length and a rest.
 
     A document whose size is null, 0 or negative has one row of length 0 without a sequence. Rows
-    with the same id, null included, and size are all packed, and numbered by ``copy`` from 0. Ties
-    go by id, so the result doesn't depend on the order of rows. Other columns are ignored.
+    with the same identity, nulls included, and size are all packed, and numbered by ``copy`` from 0. Ties
+    go by identity, so the result doesn't depend on the order of rows. Other columns are ignored.
     """
     if not costs or min(costs) < 1:
         raise ValueError("costs must name at least one sequence length, and only positive ones")
     longest, costs = max(costs), dict(costs)
     tokens = F.greatest(size.cast("long"), F.lit(0))
-    sizes = docs.groupBy(F.col(identifier).alias("id"), tokens.alias("size")).count()
+    sizes = docs.groupBy(F.struct(*identity).alias("id"), tokens.alias("size")).count()
     sizes = materialize(sizes, "packing")
     total = sizes.agg(F.sum(F.col("count") * F.ceil(F.col("size") / longest))).first()[0]
     groups = max(1, math.ceil((total or 0) / group_pieces))
@@ -73,7 +75,40 @@ def pack_sequences(
         .groupBy("group")
         .applyInArrow(pack_group, empty.schema)
     )
-    return placed.unionByName(empty).withColumnRenamed("id", identifier)
+    return placed.unionByName(empty).select("id.*", *empty.drop("id").columns)
+
+
+def pack_texts(
+    docs: DataFrame, costs: Mapping[int, float], identifier: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """Pack documents by their words, and put the sequences together.
+
+    There is one row per ``sequence_id``, with its ``capacity``, its ``n_words``, and in order its
+    pieces' ``doc_ids``, ``starts`` in words, and ``texts``. White space is kept, so a document's
+    pieces add up to its text. Documents without words are left out; otherwise rows are treated as
+    in ``pack_sequences``.
+    """
+    content = text_of(text)
+    named = docs.select(identifier, F.xxhash64(content), content).toDF("id", "variant", "text")
+    size = word_count(F.col("text"))
+    pieces = pack_sequences(named, size, costs, ["id", "variant"]).where("length > 0")
+    with_text = join_null_safe(
+        materialize(pieces, "packing"), named.dropDuplicates(["id", "variant"]), ["id", "variant"]
+    )
+    spaced = F.regexp_extract_all("text", F.lit(f"{SPACE}*+{WORD}{SPACE}*"), 0)
+    cut_out = F.array_join(F.slice(spaced, F.col("start") + 1, F.col("length")), "")
+    is_whole = (F.col("start") == 0) & (F.col("length") < max(costs))
+    own_text = F.when(is_whole, F.col("text")).otherwise(cut_out).alias("text")
+    # Lists don't shrink by being begun before the shuffle, so the pieces are shuffled as they are.
+    together = with_text.select(
+        "sequence_id", "capacity", "length", F.struct("offset", "id", "start", own_text).alias("piece")
+    ).repartition("sequence_id")
+    sequences = together.groupBy("sequence_id", "capacity").agg(
+        F.sum("length").alias("n_words"), F.sort_array(F.collect_list("piece")).alias("pieces")
+    )
+    lists = {"doc_ids": "id", "starts": "start", "texts": "text"}
+    unzipped = {name: F.col("pieces")[field] for name, field in lists.items()}
+    return sequences.withColumns(unzipped).drop("pieces")
 
 
 def best_fit(

@@ -13,7 +13,7 @@ from tarmac.llm.vectors import on_grid
 from tarmac.sources.datasets import table_path
 
 SOURCE_WEIGHTS = (3, 1, 2)
-SEQUENCE_LENGTHS = (512, 1024, 2048, 4096, 8192)
+SEQUENCE_COSTS = packing.training_costs([512, 1024, 2048, 4096, 8192])
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -37,12 +37,6 @@ def with_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return quality.importance_resample(docs, labels.where("quality = 1").select("doc_id"))
 
 
-def packed(docs: DataFrame) -> DataFrame:
-    """Pack the documents' words into sequences of 512 to 8,192."""
-    costs = packing.training_costs(SEQUENCE_LENGTHS)
-    return packing.pack_sequences(docs, word_count(text_of("text")), costs)
-
-
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the count of each certain kind of secret, all spans, and how many look live.
 
@@ -125,8 +119,9 @@ def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per piece of a document: the training sequence that holds it, and where."""
-    return packed(read(spark, data_dir, "documents"))
+    """Per piece of a document: the sequence of 512 to 8,192 words that holds it, and where."""
+    docs = read(spark, data_dir, "documents")
+    return packing.pack_sequences(docs, word_count(text_of("text")), SEQUENCE_COSTS)
 
 
 def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:

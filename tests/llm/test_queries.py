@@ -90,7 +90,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     [changed] = set(redacted) - set(distinct)
     assert (changed.doc_id, words_of(changed.text)[9], changed.n_chars) == (5, "[SECRET]", len(changed.text))
     assert Counter(row.source for row in mixed) == {"source 0": 40, "source 1": 17, "source 2": 33}
-    assert sum(row.length for row in packed) == sum(len(words_of(row.text)) for row in mixed)
+    held = Counter(piece for row in packed for piece in zip(row.doc_ids, row.texts))
+    assert held == Counter((row.doc_id, row.text) for row in mixed)
 
 
 def test_no_documents_give_no_sequences(spark, tmp_path):

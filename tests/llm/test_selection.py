@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from tarmac.llm import queries
 from tarmac.llm.mixing import cyclic_weights, mix_sources, repeat_copies
-from tarmac.llm.packing import best_fit, pack_sequences, training_costs
+from tarmac.llm.packing import best_fit, pack_sequences, pack_texts, training_costs
 from tarmac.llm.quality import importance_resample
 from tarmac.llm.thresholds import KEY_BITS, budget_thresholds
 from tarmac.sources.records import from_records
 from tarmac.sources.scratch import workspace
-from tests.llm.corpus import documents
+from tests.llm.corpus import documents, words_of
 
 SIZED = "doc_id long, text string, source string, size long"
 
@@ -113,6 +113,16 @@ def test_every_token_has_one_place_and_little_room_is_wasted(spark):
     assert placed.total() >= 0.99 * sum(held[0].capacity for held in sequences.values())
 
 
+def test_the_pieces_in_the_sequences_add_up_to_the_texts(spark):
+    long = " \n" + "é\tb  c\n" * 9
+    rows = [(1, long), (2, "a b c d e f g h"), (3, "same id"), (3, "other text"), (None, "x"), (4, None)]
+    sequences = pack_texts(documents(spark, rows), {4: 5, 8: 9}).collect()
+    assert all(len(words_of(" ".join(row.texts))) == row.n_words <= row.capacity for row in sequences)
+    pieces = [piece for row in sequences for piece in zip(row.doc_ids, row.starts, row.texts)]
+    assert "".join(text for *_, text in sorted(piece for piece in pieces if piece[0] == 1)) == long
+    assert Counter((doc_id, text) for doc_id, _, text in pieces if doc_id != 1) == Counter(rows[1:-1])
+
+
 def test_the_cheapest_length_is_opened_and_the_tightest_room_is_used():
     assert best_fit([6, 5, 3, 2, 1], {4: 5, 8: 9, 16: 30}) == ([0, 1, 1, 0, 2], [0, 0, 5, 6, 0], [8, 8, 4])
     assert best_fit([6, 5, 3, 2, 1], {4: 5, 8: 9, 16: 12})[2] == [16, 4]
