@@ -11,7 +11,7 @@ texts are never shortened, and no documents give no sequences.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import jaccard, mixing, queries, secrets
+from tarmac.llm import jaccard, mixing, packing, queries, secrets
 from tarmac.sources.scratch import materialize, workspace
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -43,8 +43,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every word of the mix its place in a training sequence."""
-    return queries.packed(docs)
+    """Pack the texts of the mix into training sequences, and return one row for each."""
+    return packing.pack_texts(docs, queries.SEQUENCE_COSTS)
 
 
 STAGES = [
