@@ -1,6 +1,6 @@
 """Helpers for the numpy arrays that tasks work on.
 
-Many short lists are held as one flat array and ``offsets``: list i is ``offsets[i]:offsets[i + 1]``.
+Many short lists are held as one flat array, and ``offsets`` at which each begins and the last ends.
 """
 
 from collections.abc import Iterator

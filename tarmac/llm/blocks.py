@@ -48,9 +48,9 @@ def visit_blocks(
 ) -> DataFrame:
     """The rows of ``visit(block, frequencies)`` for all blocks; ``text`` must not be null.
 
-    ``frequencies`` tells how often ``fingerprints`` gives each 64-bit value over all distinct texts.
-    Only 32 bits of a value travel to its bucket, so a few values share a sum: a frequency may be
-    too high but never too low, and it is the same in every block.
+    ``frequencies`` tells how often ``fingerprints`` gives each 64-bit value over all distinct
+    texts. Only 32 bits of a value travel to its bucket, so a few values share a sum: a frequency
+    may be too high but never too low, and it is the same in every block.
     """
     texts = rows.select(text.cast("binary").alias("text"))
     total = texts.agg(F.sum(F.length("text") + DIGEST_BYTES)).first()[0]

@@ -25,7 +25,9 @@ def connected_components(edges: DataFrame, store: Store, task_edges: int = 1_000
         if count <= task_edges:
             return store(stars)
         stars = store(stars.distinct())
-        best = store(stars.groupBy("node").agg(F.min("root").alias("ahead"), F.count("*").alias("n")))
+        best = store(
+            stars.groupBy("node").agg(F.min("root").alias("ahead"), F.count("*").alias("n"))
+        )
         links = store(stars.join(best.select(F.col("node").alias("root"), "ahead"), "root", "left"))
         if best.where("n > 1").isEmpty() and links.where("ahead is not null").isEmpty():
             return stars

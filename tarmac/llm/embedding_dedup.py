@@ -80,12 +80,11 @@ def link_near_duplicates(
     usable = F.col(label).isNotNull() & all_below(values) & F.exists(values, lambda one: one != 0)
     key = F.struct(F.col(label).alias("label"), values.alias("vector"))
     distinct = vectors.where(usable).groupBy(key.alias("key"))
-    nodes = distinct.agg(F.count("*").alias("copies"), F.min(identifier).alias("least")).withColumns(
-        {
-            "node": F.monotonically_increasing_id(),
-            "luck": F.xxhash64("key"),
-            "shard": F.to_json(F.struct("key.label", F.size("key.vector").alias("length"))),
-        }
+    nodes = distinct.agg(F.count("*").alias("copies"), F.min(identifier).alias("least")).select(
+        "*",
+        F.monotonically_increasing_id().alias("node"),
+        F.xxhash64("key").alias("luck"),
+        F.to_json(F.struct("key.label", F.size("key.vector").alias("length"))).alias("shard"),
     )
     with workspace(vectors.sparkSession, "embeddings") as store:
         nodes = store(nodes).withColumn("vector", F.col("key.vector"))
@@ -103,7 +102,9 @@ def link_near_duplicates(
         least = store(rooted.groupBy("root").agg(F.min("least").alias("component_id")))
         n_links = (F.coalesce("to_others", F.lit(0)) + F.col("copies") - 1).alias("n_links")
         classes = rooted.join(counts, "node", "left").join(least, "root")
-        classes = materialize(classes.select("key", n_links, "component_id").where("n_links > 0"), "embeddings")
+        classes = materialize(
+            classes.select("key", n_links, "component_id").where("n_links > 0"), "embeddings"
+        )
 
     def outputs(_, found: Column) -> dict[str, Column]:
         return {
@@ -121,7 +122,9 @@ def _links(nodes: DataFrame, threshold: float, effort: Effort, store: Store) ->
         points, node = _unit(members["vector"]).astype(np.float32), members["node"].to_numpy()
         lists = graph.build(points, graph.medoids(points, MEDOIDS), effort.degree, effort.beam)
         offsets = np.arange(len(node) + 1) * effort.degree
-        return pa.table({"node": node, "to": pa.ListArray.from_arrays(offsets, node[lists].ravel())})
+        return pa.table(
+            {"node": node, "to": pa.ListArray.from_arrays(offsets, node[lists].ravel())}
+        )
 
     def search(asking: pa.Table, members: pa.Table) -> pa.Table:
         if not len(asking) or not len(members):
@@ -131,13 +134,17 @@ def _links(nodes: DataFrame, threshold: float, effort: Effort, store: Store) ->
     placed, shards = _shards(nodes, threshold, effort, store)
     members = placed.where("member")
     lists = spread(members, shards, "shard").applyInArrow(build, "node long, to array<long>")
-    united = lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("to"))).alias("to"))
+    united = lists.groupBy("node").agg(
+        F.array_distinct(F.flatten(F.collect_list("to"))).alias("to")
+    )
     members = members.join(store(united), "node")
     return slices_with_shared_rows(placed.where("asks"), members, "shard", search, LINKS, shards)
 
 
-def _shards(nodes: DataFrame, threshold: float, effort: Effort, store: Store) -> tuple[DataFrame, int]:
-    """A row for each shard that a vector is a ``member`` of or ``asks``, and the number of shards."""
+def _shards(
+    nodes: DataFrame, threshold: float, effort: Effort, store: Store
+) -> tuple[DataFrame, int]:
+    """A row for each shard that a vector is a ``member`` of or ``asks``; and how many there are."""
 
     def cut(rows: pa.Table, centres: pa.Table) -> pa.Table:
         if not len(rows):
@@ -160,7 +167,9 @@ def _shards(nodes: DataFrame, threshold: float, effort: Effort, store: Store) ->
         if not large:
             return store(reduce(DataFrame.unionByName, ready)), shards
         centres = _centres(sized.where(~fits & F.col("member")), effort.shard_members)
-        rows = slices_with_shared_rows(sized.where(~fits), centres, "shard", cut, rows.schema, large)
+        rows = slices_with_shared_rows(
+            sized.where(~fits), centres, "shard", cut, rows.schema, large
+        )
         rows = store(rows)
 
 
@@ -192,8 +201,8 @@ def _cut(rows: pa.Table, centres: pa.Table, threshold: float, margin: float) ->
     }
     row, part = np.nonzero(roles["member"] | roles["asks"])
     names = pa.array(f"{rows['shard'][0]}/{number}" for number in range(len(means)))
-    columns = {name: rows[name].take(row) for name in PLACED}
-    return pa.table(columns | {"shard": names.take(part)} | {name: role[row, part] for name, role in roles.items()})
+    placed = {"shard": names.take(part), **{name: role[row, part] for name, role in roles.items()}}
+    return pa.table({name: rows[name].take(row) for name in PLACED} | placed)
 
 
 def _search_shard(asking: pa.Table, members: pa.Table, threshold: float, beam: int) -> pa.Table:
@@ -215,7 +224,9 @@ def _search_shard(asking: pa.Table, members: pa.Table, threshold: float, beam: i
         some = slice(first, first + graph.POINTS_PER_STEP)
         nearest = graph.greedy_search(points, lists, queries[some], starts[some], beam)
         # Twice the radius lets the search pass through near misses to the links behind them.
-        found = graph.expand_range(points, adjacent, queries[some], nearest, 2 * (1 - threshold) + TOLERANCE)
+        found = graph.expand_range(
+            points, adjacent, queries[some], nearest, 2 * (1 - threshold) + TOLERANCE
+        )
         found &= members["home"].to_numpy() & (own.T < counts_below[some, None])
         rows, columns = np.flatnonzero(found.any(axis=1)), np.flatnonzero(found.any(axis=0))
         verified = exact_queries[first + rows] @ exact[columns].T >= threshold
@@ -253,7 +264,9 @@ def _audit(nodes: DataFrame, counts: DataFrame, threshold: float, audited: int)
     return true.join(counts, "node", "left").agg(F.coalesce(F.avg(share), F.lit(1.0))).first()[0]
 
 
-def _true_counts(sample: pa.Table, rows: pa.RecordBatch, threshold: float) -> Iterator[pa.RecordBatch]:
+def _true_counts(
+    sample: pa.Table, rows: pa.RecordBatch, threshold: float
+) -> Iterator[pa.RecordBatch]:
     for shard in pc.unique(rows["shard"].filter(pc.is_in(rows["shard"], sample["shard"]))):
         probes, others = (table.filter(pc.equal(table["shard"], shard)) for table in (sample, rows))
         node = probes["node"].to_numpy()

@@ -76,7 +76,8 @@ def greedy_search(
         once = seen[query, point] == column + 1
         distance = np.maximum(1 - np.einsum("ij,ij->i", points[point], queries[query]), 0)
         fresh = np.full(reached.shape, NO_CANDIDATE)
-        fresh[row[once], column[once]] = (distance.view(np.int32).astype(np.int64) << 32 | point << 1)[once]
+        ranked = distance.view(np.int32).astype(np.int64) << 32 | point << 1
+        fresh[row[once], column[once]] = ranked[once]
         best[active] = np.sort(np.hstack([best[active], fresh]))[:, :beam]
         active = active[(best[active] & 1 == 0).any(axis=1)]
         nearest = (best[active] & 1).argmin(axis=1)

@@ -59,7 +59,9 @@ def jaccard_join(
     All rows are kept; existing columns with the three names are replaced.
     """
     content = text_of(text)
-    classes = _classes(docs, content, identifier, threshold, shingle_words, block_bytes, region_bytes)
+    classes = _classes(
+        docs, content, identifier, threshold, shingle_words, block_bytes, region_bytes
+    )
 
     def outputs(_, found: Column) -> dict[str, Column]:
         component = F.when(found["size"] > 0, found["least"]).otherwise(F.col(identifier))
@@ -81,13 +83,15 @@ def drop_near_duplicates(
     without words link with nothing, so they all stay.
     """
     content, group = text_of(text), unused_name(docs, "_group")
-    classes = _classes(docs, content, identifier, threshold, shingle_words, BLOCK_BYTES, REGION_BYTES)
+    classes = _classes(
+        docs, content, identifier, threshold, shingle_words, BLOCK_BYTES, REGION_BYTES
+    )
     linked = classes.where("n_links > 0").select("key", "root", "least")
     grouped = attach(docs, {"key": digest(content)}, linked, lambda _, found: {group: found})
     root = F.col(group)["root"]
     leading = grouped.where(root.isNotNull() & F.col(identifier).eqNullSafe(F.col(group)["least"]))
-    chosen = leading.groupBy(root).agg(F.min_by(F.struct("*"), content).alias("row")).select("row.*")
-    return grouped.where(root.isNull()).unionByName(chosen).drop(group)
+    chosen = leading.groupBy(root).agg(F.min_by(F.struct("*"), content).alias("row"))
+    return grouped.where(root.isNull()).unionByName(chosen.select("row.*")).drop(group)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -117,7 +121,7 @@ def _classes(
     block_bytes: int,
     region_bytes: int,
 ) -> DataFrame:
-    """By the ``key`` of each text: ``size``, ``n_links``, its component's ``root`` and ``least`` id."""
+    """By each text's ``key``: ``size``, ``n_links``, its component's ``root`` and ``least`` id."""
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("The threshold must be in (0, 1], and a shingle at least one word long")
     exact = Fraction(threshold).limit_denominator(10**6)
@@ -133,9 +137,10 @@ def _classes(
         links = store(_links(_neighbourhoods(texts, store), exact, region_bytes, store))
         roots = connected_components(links.select("node", "root"), store)
         ids = docs.groupBy(digest(content).alias("key")).agg(F.min(identifier).alias("least"))
+        counts = links.groupBy("node").agg(F.sum("n_links").alias("to_others"))
         n_links = F.coalesce("to_others", F.lit(0)) + F.col("copies") - 1
         classes = store(
-            texts.join(links.groupBy("node").agg(F.sum("n_links").alias("to_others")), "node", "left")
+            texts.join(counts, "node", "left")
             .join(roots, "node", "left")
             .join(ids, "key")
             .withColumn("root", F.coalesce("root", "node"))
@@ -201,11 +206,12 @@ def _links(members: DataFrame, threshold: Fraction, region_bytes: int, store: St
     members = store(members.withColumn("before", F.lit(None).cast("long")))
     ready, cores = [], []
     for depth in range(SPARK_DEPTH + 1):
+        stuck = (F.sum(load) > regions.MIN_SHRINK * F.max("before")).eqNullSafe(True)
         has_pairs = (F.count("*") > 1) & (F.bit_and("apart") == 0)
         loads = members.groupBy("region").agg(
             F.sum(load).alias("load"),
             F.sum(load * F.col("apart").bitwiseAND(CORE)).alias("core_load"),
-            F.coalesce(F.sum(load) > regions.MIN_SHRINK * F.max("before"), F.lit(False)).alias("stuck"),
+            stuck.alias("stuck"),
             has_pairs.alias("has_pairs"),
         )
         loads = store(loads.where("has_pairs"))
@@ -274,11 +280,11 @@ def _core_links(members: DataFrame, store: Store) -> DataFrame:
 
 
 def _tiled(large: DataFrame, region_bytes: int) -> DataFrame:
-    """Deal a region that pivots can't part into shares, and pair these, but never two of the core."""
+    """Deal a region that pivots can't part into shares, and pair all but two of the core."""
     core_shares = F.ceil(2 * F.col("core_load") / region_bytes)
     other_shares = F.ceil(2 * (F.col("load") - F.col("core_load")) / region_bytes)
     in_core, luck = F.col("apart").bitwiseAND(CORE) != 0, F.xxhash64("node")
-    share = F.when(in_core, F.pmod(luck, core_shares) - core_shares).otherwise(F.pmod(luck, other_shares))
+    share = F.when(in_core, -1 - F.pmod(luck, core_shares)).otherwise(F.pmod(luck, other_shares))
     partners = F.sequence(F.when(in_core, 0).otherwise(-core_shares), other_shares - 1)
     own, partner = F.col("share"), F.col("partner")
     lower, upper = regions.side_bits(SPARK_DEPTH)

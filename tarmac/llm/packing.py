@@ -23,7 +23,9 @@ COPIES_PER_ROW = 10_000
 PLACEMENT = {"sequence_id": "long", "offset": "int", "capacity": "int"}
 
 
-def training_costs(lengths: Sequence[int], overhead: int = 32, width: int = 4096) -> dict[int, float]:
+def training_costs(
+    lengths: Sequence[int], overhead: int = 32, width: int = 4096
+) -> dict[int, float]:
     """The cost of each length in tokens: an overhead, its tokens, and attention between them."""
     return {length: overhead + length + length**2 / (12 * width) for length in lengths}
 
@@ -42,8 +44,9 @@ def pack_sequences(
     document longer than the greatest length is cut, into pieces of that length and a rest.
 
     A document whose size is null, 0 or negative has one row of length 0 without a sequence. Rows
-    with the same identity, nulls included, and size are all packed, and numbered by ``copy`` from 0. Ties
-    go by identity, so the result doesn't depend on the order of rows. Other columns are ignored.
+    with the same identity, nulls included, and size are all packed, and numbered by ``copy`` from
+    0. Ties go by identity, so the result doesn't depend on the order of rows. Other columns are
+    ignored.
     """
     if not costs or min(costs) < 1:
         raise ValueError("costs must name at least one sequence length, and only positive ones")
@@ -99,11 +102,10 @@ def pack_texts(
     cut_out = F.array_join(F.slice(spaced, F.col("start") + 1, F.col("length")), "")
     is_whole = (F.col("start") == 0) & (F.col("length") < max(costs))
     own_text = F.when(is_whole, F.col("text")).otherwise(cut_out).alias("text")
+    piece = F.struct("offset", "id", "start", own_text).alias("piece")
     # Lists don't shrink by being begun before the shuffle, so the pieces are shuffled as they are.
-    together = with_text.select(
-        "sequence_id", "capacity", "length", F.struct("offset", "id", "start", own_text).alias("piece")
-    ).repartition("sequence_id")
-    sequences = together.groupBy("sequence_id", "capacity").agg(
+    placed = with_text.select("sequence_id", "capacity", "length", piece).repartition("sequence_id")
+    sequences = placed.groupBy("sequence_id", "capacity").agg(
         F.sum("length").alias("n_words"), F.sort_array(F.collect_list("piece")).alias("pieces")
     )
     lists = {"doc_ids": "id", "starts": "start", "texts": "text"}

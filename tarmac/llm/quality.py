@@ -32,7 +32,12 @@ PASSAGE_WORDS = 64
 # A bucket counts as seen this often at the corpus's average rate before any evidence.
 PRIOR_COUNT = 100
 # The shape of a word says which of these it holds. All bytes outside ASCII count as lower case.
-CHARACTER_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, *string.punctuation)
+CHARACTER_CLASSES = (
+    string.ascii_lowercase,
+    string.ascii_uppercase,
+    string.digits,
+    *string.punctuation,
+)
 
 
 def importance_resample(
@@ -70,8 +75,8 @@ def importance_resample(
 
     weight = unused_name(docs, "_weight")
     weighed = docs.withColumn(weight, weigh(content))
-    noisy = F.col(weight) + (_gumbel(F.xxhash64(F.lit(seed), identifier, content)) * UNIT).cast("long")
-    key = 2 ** (KEY_BITS - 1) - noisy
+    noise = _gumbel(F.xxhash64(F.lit(seed), identifier, content)) * UNIT
+    key = 2 ** (KEY_BITS - 1) - F.col(weight) - noise.cast("long")
     with workspace(docs.sparkSession, "quality") as store:
         drawn = store(weighed.select(F.lit(0), key, weight).toDF("group", "key", "weight"))
         threshold = _top_threshold(drawn, keep, min_log_weight, store)
@@ -103,7 +108,8 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for buckets, _ in _hashed_ngrams(batch["text"].filter(chosen(batch["example"]))):
                 counts += np.bincount(buckets.ravel(), minlength=len(counts))
     raw = others + target
-    yield pa.record_batch({"bucket": np.arange(len(raw)), "raw": raw, "target": target}).filter(raw > 0)
+    seen = np.flatnonzero(raw)
+    yield pa.record_batch({"bucket": seen, "raw": raw[seen], "target": target[seen]})
 
 
 def _hashed_ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -123,7 +129,11 @@ def _hashed_ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         word_before = _predecessors(word, found.offsets)
         shape = classes << 1 | (word == word_before)
         shape_before = _predecessors(shape, found.offsets)
-        ngrams = [word, scramble(word_before * GOLDEN + word), scramble(shape_before * GOLDEN + shape)]
+        ngrams = [
+            word,
+            scramble(word_before * GOLDEN + word),
+            scramble(shape_before * GOLDEN + shape),
+        ]
         yield (np.stack(ngrams) >> 64 - BUCKET_BITS).view(np.int64), found.offsets
 
 
@@ -141,7 +151,8 @@ def _gumbel(hashed: Column) -> Column:
 def _top_threshold(drawn: DataFrame, keep: int | None, min_log_weight: float, store: Store) -> int:
     """The key below which ``keep`` rows lie, from histograms over the range that the keys take."""
     plausible = F.count_if(F.col("weight") >= min_log_weight * UNIT)
-    rows, least, greatest, room = drawn.agg(F.count("*"), F.min("key"), F.max("key"), plausible).first()
+    overview = drawn.agg(F.count("*"), F.min("key"), F.max("key"), plausible)
+    rows, least, greatest, room = overview.first()
     keep = room if keep is None else keep
     if not 0 < keep < rows:
         return 2**KEY_BITS if keep > 0 else 0

@@ -62,7 +62,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its licences and the rules that found them, joined by commas, and their kind."""
+    """Per document: its licences, the rules that found them, and their category."""
     return licenses.scan_licenses(read(spark, data_dir, "documents")).select(
         "doc_id",
         F.array_join("licenses", ",").alias("licenses"),
@@ -85,7 +85,7 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_resample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its log importance weight against the good examples, and whether it is drawn."""
+    """Per document: its log importance weight against the good examples, and whether it stays."""
     drawn = with_quality(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
     return drawn.select("doc_id", "log_weight", "kept")
 
@@ -112,7 +112,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per vector: its links at a cosine of 0.93 within its label, and whether it is the one kept."""
+    """Per vector: its links at a cosine of 0.93 within its label, and whether it stays."""
     linked = link_near_duplicates(read(spark, data_dir, "embeddings"), threshold=0.93)
     kept = F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept")
     return linked.select("vec_id", "n_links", F.col("component_id").cast("long"), kept, "recall")

@@ -105,7 +105,9 @@ def parts(members: Sets, sample: Sets, radius: float, depth: int) -> Iterator[tu
     for own in np.unique(cell):
         yield f"{own}", members.take(np.flatnonzero(cell == own))
     for one, other in combinations(range(len(chosen) + 1), 2):
-        inside = np.flatnonzero((cell == one) & borders[:, other] | (cell == other) & borders[:, one])
+        inside = np.flatnonzero(
+            (cell == one) & borders[:, other] | (cell == other) & borders[:, one]
+        )
         if inside.size:
             window = members.take(inside)
             side = np.where(cell[inside] == one, *side_bits(depth))
@@ -183,7 +185,9 @@ def _distinct(values: np.ndarray) -> np.ndarray:
     return values[run_offsets(values)[:-1]]
 
 
-def _incidence(values: np.ndarray, offsets: np.ndarray, columns: np.ndarray) -> Iterator[np.ndarray]:
+def _incidence(
+    values: np.ndarray, offsets: np.ndarray, columns: np.ndarray
+) -> Iterator[np.ndarray]:
     """Which list holds which of the sorted ``columns``, as matrices of bounded width."""
     if not columns.size:
         return

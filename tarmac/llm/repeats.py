@@ -116,7 +116,9 @@ def _search(
 
     crowded = found.where(is_crowded)
     inner = _search(crowded, F.col("segment"), method, window, longer, limits, store)
-    places = crowded.select("digest", F.col("start").alias("at"), digest(F.col("segment")).alias("key"))
+    places = crowded.select(
+        "digest", F.col("start").alias("at"), digest(F.col("segment")).alias("key")
+    )
     placed = places.join(store(_merged(inner)), "key").select("digest", "at", F.inline("spans"))
     shifted = [(F.col("at") + F.col(name)).alias(name) for name in ("start", "end")]
     return spans.unionByName(placed.select("digest", *shifted))
@@ -136,7 +138,7 @@ def _merged(spans: DataFrame) -> DataFrame:
 
 
 class _Runs(NamedTuple):
-    """Segments by their text, their flat ``start`` and ``end``, and their anchor's hash and place."""
+    """Segments: their text, their flat ``start`` and ``end``, and their anchor and its place."""
 
     text: np.ndarray
     start: np.ndarray
@@ -161,7 +163,8 @@ def _anchored(symbols: Symbols, window: int, gram: int) -> _Runs:
         parts.append([low + bounds[:-1], low + bounds[1:] + window - 1, hashes[at], low + at])
     start, end, anchor, anchor_at = np.concatenate(parts, axis=1)
     text = np.searchsorted(symbols.offsets, anchor_at, "right") - 1
-    start, end = np.maximum(start, symbols.offsets[text]), np.minimum(end, symbols.offsets[text + 1])
+    start = np.maximum(start, symbols.offsets[text])
+    end = np.minimum(end, symbols.offsets[text + 1])
     return _Runs(text, start, end, anchor.view(np.uint64), anchor_at).take(end - start >= window)
 
 
@@ -176,7 +179,7 @@ def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
 def _segments(
     block: Block, frequencies: Frequencies, symbols: Symbols, window: int, gram: int
 ) -> pa.Table:
-    """Each distinct segment with a repeated anchor once, and as spans what is known to have copies."""
+    """Each distinct segment with a repeated anchor, and the spans of those that have copies."""
     runs = _anchored(symbols, window, gram)
     runs = runs.take(frequencies(runs.anchor) > 1)
     firsts: dict[bytes, int] = {}

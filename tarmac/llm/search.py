@@ -104,10 +104,11 @@ class ApproximationFile(NamedTuple):
         """Cut each dimension at its quantiles, so that the cells are about equally full."""
         in_order = np.sort(vectors, axis=0)
         marks = in_order[np.arange(2**cell_bits) * len(vectors) >> cell_bits]
-        cells = [np.searchsorted(own, values, "right") - 1 for own, values in zip(marks.T, vectors.T)]
+        beyond = [np.searchsorted(own, values, "right") for own, values in zip(marks.T, vectors.T)]
+        cells = (np.stack(beyond, axis=1) - 1).astype(np.uint8)
         highest = np.vstack([marks[1:] - 1, in_order[-1:]])
         narrow = np.min_scalar_type(-int(np.abs(vectors).max()) - 1)
-        return cls(ids, vectors.astype(narrow), np.stack(cells, axis=1).astype(np.uint8), marks, highest)
+        return cls(ids, vectors.astype(narrow), cells, marks, highest)
 
     @classmethod
     def from_bytes(cls, content: bytes) -> "ApproximationFile":
@@ -146,7 +147,8 @@ class ApproximationFile(NamedTuple):
         ids, scores, step = self.ids[:0], np.empty(0, np.int64), 2 * k
         while waiting.size and (len(scores) < k or upper[waiting[0]] >= scores[-1]):
             read, waiting, step = waiting[:step], waiting[step:], 2 * step
-            ids, scores = np.append(ids, self.ids[read]), np.append(scores, self.exact[read] @ query)
+            ids = np.append(ids, self.ids[read])
+            scores = np.append(scores, self.exact[read] @ query)
             best = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[best], scores[best]
         return ids, scores

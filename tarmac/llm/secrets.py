@@ -76,7 +76,8 @@ def scan_secrets(
         live = (F.col("n_owners") < example_owners) | (
             F.col("n_repositories") < example_repositories
         )
-        judged = found.drop("holder").distinct().join(spread, "secret_hash").withColumn("live", live)
+        distinct = found.drop("holder").distinct()
+        judged = distinct.join(spread, "secret_hash").withColumn("live", live)
         finding = F.struct(
             "kind", "start", "end", "secret_hash", "n_owners", "n_repositories", "live"
         )
@@ -97,8 +98,7 @@ def redact(text: Column, secrets: Column, marker: str = "[SECRET]") -> Column:
     """The text with one ``marker`` for each stretch that live findings cover; null stays null."""
 
     def without(spans: Column, reach: Column) -> Column:
-        ends = F.transform(reach, lambda end: F.struct(end.alias("end")))
-        covered = F.zip_with(spans, ends, lambda span, so_far: so_far.withField("start", span.start))
+        covered = F.zip_with(spans, reach, lambda span, end: span.withField("end", end))
         pieces = gaps(
             covered, F.length(text), lambda at, size: F.when(size >= 0, F.substring(text, at, size))
         )
@@ -162,4 +162,6 @@ def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Co
     def powers(values: Column) -> Column:
         return F.sequence(F.lit(0), F.floor(F.log2(F.size(values) + 1)).cast("int"))
 
-    return let(numbers.cast("array<int>"), lambda values: F.aggregate(powers(values), values, widen))
+    return let(
+        numbers.cast("array<int>"), lambda values: F.aggregate(powers(values), values, widen)
+    )

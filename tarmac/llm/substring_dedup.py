@@ -23,7 +23,7 @@ from tarmac.llm.repeats import SPAN_LIST, Limits, Method, Segments, Symbols, rep
 def remove_repeated_words(
     docs: DataFrame, window: int = 35, text: str = "text", limits: Limits = Limits()
 ) -> DataFrame:
-    """Add ``removed``, the spans covered by ``window`` words that also start elsewhere, and ``kept``.
+    """Add ``removed``, the spans that repeated runs of ``window`` words cover, and ``kept``.
 
     Every occurrence goes, overlapping ones and those within one document too. Words are compared
     as they are, whatever white space parts them. Spans count words, and ``kept`` has the other

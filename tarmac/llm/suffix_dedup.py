@@ -27,7 +27,7 @@ PRIME = 2**31 - 1
 def remove_repeated_bytes(
     docs: DataFrame, window: int = 400, text: str = "text", limits: Limits = Limits()
 ) -> DataFrame:
-    """Add ``removed``, the spans covered by ``window`` bytes that also start elsewhere, and ``kept``.
+    """Add ``removed``, the spans that repeated strings of ``window`` bytes cover, and ``kept``.
 
     Every occurrence goes, overlapping ones and those within one document too, and no match crosses
     documents. Spans count UTF-8 bytes and may cut a character, so ``kept`` is binary.
@@ -81,7 +81,9 @@ def sort_suffixes(
 class _HashedSuffixes:
     """Compares many pairs of suffixes at once, each in a logarithmic number of steps."""
 
-    def __init__(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int, prime: int):
+    def __init__(
+        self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int, prime: int
+    ):
         self.data, self.starts, self.lengths, self.prime = data, starts, ends - starts, prime
         powers = np.ones(1, np.int64)
         while (missing := len(data) + 1 - len(powers)) > 0:
@@ -157,7 +159,9 @@ def _repeated_windows(segments: Segments, window: int) -> tuple[np.ndarray, np.n
     starts, ends = offsets[:-1], offsets[1:]
     anchors = starts + segments.leads
     forwards = sort_suffixes(data, anchors, ends, segments.groups)
-    backwards = sort_suffixes(data[::-1].copy(), len(data) - anchors, len(data) - starts, segments.groups)
+    backwards = sort_suffixes(
+        data[::-1].copy(), len(data) - anchors, len(data) - starts, segments.groups
+    )
 
     leads = np.arange(segments.leads.max() + 1)
     fits = (leads[:, None] <= segments.leads) & (window - leads[:, None] <= ends - anchors)

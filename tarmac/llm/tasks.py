@@ -38,8 +38,8 @@ def slices_with_shared_rows(
 ) -> DataFrame:
     """Call ``function(slice, shared rows)`` for each slice of each group, however large the group.
 
-    Both tables have the group's ``key`` and its number of ``slices``; ``rows`` are dealt by ``node``
-    and the few ``shared`` rows go to every slice. A slice may be empty.
+    Both tables have the group's ``key`` and its number of ``slices``; ``rows`` are dealt by
+    ``node`` and the few ``shared`` rows go to every slice. A slice may be empty.
     """
     own = F.pmod(F.xxhash64("node", key), "slices")
     every = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))

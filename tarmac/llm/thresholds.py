@@ -46,9 +46,8 @@ def budget_thresholds(
         )
         before = F.col("before") + F.sum("amount").over(so_far) - F.col("amount")
         missing = F.col("budget") - F.col("before")
-        boundary = store(
-            histogram.withColumn("before", before).where((missing > 0) & (missing <= F.col("amount")))
-        )
+        runs_out = (missing > 0) & (missing <= F.col("amount"))
+        boundary = store(histogram.withColumn("before", before).where(runs_out))
         threshold = F.col("least") + (2 * missing >= F.col("amount")).cast("long")
         settled.append(
             boundary.where(single_key).select("group", "budget", threshold.alias("threshold"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 
 def all_below(vector: Column, limit: float = float("inf")) -> Column:
-    """Whether there is a vector, and each component is a number of smaller magnitude than the limit."""
+    """Whether there is a vector, and each component is a number smaller in size than the limit."""
     return F.coalesce(F.forall(vector, lambda value: F.abs(value) < limit), F.lit(False))
 
 

@@ -42,7 +42,11 @@ def shingles(text):
 
 def links(sets):
     pairs = combinations(enumerate(sets), 2)
-    return [(i, j) for (i, a), (j, b) in pairs if a and 4 * len(a & b) >= 3 * (len(a) + len(b) - len(a & b))]
+    return [
+        (i, j)
+        for (i, a), (j, b) in pairs
+        if a and 4 * len(a & b) >= 3 * (len(a) + len(b) - len(a & b))
+    ]
 
 
 def brute_force(rows):
@@ -54,7 +58,9 @@ def brute_force(rows):
         yield doc_id, len(sets[at]), degree[at], min(ids, default=None)
 
 
-@pytest.mark.parametrize("sizes", [{}, {"block_bytes": 150_000, "region_bytes": 16_000}], ids=["roomy", "tight"])
+@pytest.mark.parametrize(
+    "sizes", [{}, {"block_bytes": 150_000, "region_bytes": 16_000}], ids=["roomy", "tight"]
+)
 def test_links_and_components_are_exact(spark, sizes):
     rows = odd_corpus()
     clashing = dict.fromkeys(("n_links", "key", "size", "least", "root"), F.lit("mine"))
@@ -66,7 +72,13 @@ def test_links_and_components_are_exact(spark, sizes):
 
 def test_one_row_of_each_component_stays(spark):
     story = " ".join(prose(random.Random(3), 100))
-    rows = [(3, story), (2, f"{story} end"), (2, f"{story} end"), (2, f"{story} fin"), (None, story)]
+    rows = [
+        (3, story),
+        (2, f"{story} end"),
+        (2, f"{story} end"),
+        (2, f"{story} fin"),
+        (None, story),
+    ]
     rows += [(None, "no id"), (None, "no id"), (7, None), (8, None), (9, "its own")]
     kept = drop_near_duplicates(documents(spark, rows).withColumn("_group", F.lit(1)))
     expected = [(2, f"{story} end"), (None, "no id"), (7, None), (8, None), (9, "its own")]
@@ -87,7 +99,9 @@ def test_cells_and_windows_count_each_link_once(seed):
     sets = [set(rng.sample(range(start, start + 44), rng.randint(36, 44))) for start in starts]
     sizes = np.array(list(map(len, sets)))
     flat = np.concatenate(list(map(sorted, sets)))
-    members = regions.Sets(np.arange(300), np.ones(300, int), sizes, 0 * sizes, flat, offsets_of(sizes))
+    members = regions.Sets(
+        np.arange(300), np.ones(300, int), sizes, 0 * sizes, flat, offsets_of(sizes)
+    )
     table = members.table().append_column("region", pa.repeat("all", 300))
     table = table.append_column("earlier", pa.array([[]] * 300, pa.list_(pa.int64())))
     joined = regions.join_regions(table, Fraction(3, 4), depth=0).to_pydict()

@@ -48,9 +48,15 @@ def test_secret_scan_digests_the_certain_spans(spark, supplied_data):
     expected = []
     for row in stored_rows(supplied_data, "documents"):
         spans = certain_spans(row["text"])
-        kinds, listed = Counter(span[0] for span in spans), ",".join(":".join(map(str, span)) for span in spans)
-        expected.append((row["doc_id"], kinds["assign"], kinds["access"], kinds["hex"], sha256(listed.encode())))
-    assert sorted(row[:5] for row in queries.secret_scan(spark, supplied_data).collect()) == sorted(expected)
+        kinds, listed = Counter(span[0] for span in spans), ",".join(
+            ":".join(map(str, span)) for span in spans
+        )
+        expected.append(
+            (row["doc_id"], kinds["assign"], kinds["access"], kinds["hex"], sha256(listed.encode()))
+        )
+    assert sorted(
+        row[:5] for row in queries.secret_scan(spark, supplied_data).collect()
+    ) == sorted(expected)
 
 
 def test_embedding_dedup_keeps_the_first_of_each_planted_pair(spark, tmp_path):
@@ -88,7 +94,11 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert sorted(row.doc_id for row in good) == sorted([*range(62), 2, 63, 99])
     assert sorted(row.doc_id for row in distinct) == [*range(60), 63, 99]
     [changed] = set(redacted) - set(distinct)
-    assert (changed.doc_id, words_of(changed.text)[9], changed.n_chars) == (5, "[SECRET]", len(changed.text))
+    assert (changed.doc_id, words_of(changed.text)[9], changed.n_chars) == (
+        5,
+        "[SECRET]",
+        len(changed.text),
+    )
     assert Counter(row.source for row in mixed) == {"source 0": 40, "source 1": 17, "source 2": 33}
     held = Counter(piece for row in packed for piece in zip(row.doc_ids, row.texts))
     assert held == Counter((row.doc_id, row.text) for row in mixed)
@@ -96,5 +106,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
 
 def test_no_documents_give_no_sequences(spark, tmp_path):
     documents(spark, []).write.parquet(table_path(str(tmp_path), "documents"))
-    from_records(spark, [], "doc_id long, quality int").write.parquet(table_path(str(tmp_path), "labels"))
+    from_records(spark, [], "doc_id long, quality int").write.parquet(
+        table_path(str(tmp_path), "labels")
+    )
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

@@ -61,7 +61,9 @@ def test_exactly_the_repeated_windows_are_removed(spark, unit, limits):
     result = remove(documents(spark, rows).withColumns(clashing), window, limits=limits).collect()
     found = Counter((row.doc_id, tuple(map(tuple, row.removed)), row.kept) for row in result)
     assert found == Counter(brute_force(rows, window, read, write))
-    assert {(row.key, row.spans, row["_found"], row["_own_key"]) for row in result} == {("mine",) * 4}
+    assert {
+        (row.key, row.spans, row["_found"], row["_own_key"]) for row in result
+    } == {("mine",) * 4}
 
 
 @pytest.mark.parametrize("unit", METHODS)
@@ -72,14 +74,18 @@ def test_nothing_is_removed_from_nothing(spark, unit, rows):
 
 
 def common_length(left, right):
-    return next((at for at, (a, b) in enumerate(zip(left, right)) if a != b), min(map(len, (left, right))))
+    return next(
+        (at for at, (a, b) in enumerate(zip(left, right)) if a != b), min(map(len, (left, right)))
+    )
 
 
 @settings(deadline=None, max_examples=60)
 @given(st.text("ab", min_size=2, max_size=12), st.sampled_from([61, 2**31 - 1]))
 def test_suffixes_are_sorted_even_if_a_small_modulus_makes_hashes_collide(text, prime):
     data, count = np.frombuffer(text.encode(), np.uint8), len(text)
-    array = sort_suffixes(data, np.arange(count), np.full(count, count), np.array([0, count]), prime)
+    array = sort_suffixes(
+        data, np.arange(count), np.full(count, count), np.array([0, count]), prime
+    )
     suffixes = [text[at:] for at in array.order]
     assert suffixes == sorted(suffixes)
     assert list(array.common) == [-1, *map(common_length, suffixes, suffixes[1:])]
@@ -96,7 +102,10 @@ def test_the_reference_index_finds_the_longest_match_elsewhere(passages):
         for at in range(len(passage))
     }
     longest = [
-        max((common_length(own, other) for there, other in suffixes.items() if there != here), default=0)
+        max(
+            (common_length(own, other) for there, other in suffixes.items() if there != here),
+            default=0,
+        )
         for here, own in suffixes.items()
     ]
     assert list(index.longest_match(np.array(list(suffixes)))) == longest

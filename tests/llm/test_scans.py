@@ -22,7 +22,8 @@ BSD = """ * Copyright (c) 2020 Example Ltd. All rights reserved.
  * 1. Redistributions of source code must retain the above copyright notice.
  * 2. Redistributions in binary form must reproduce the above copyright notice.
 """
-ENDORSEMENT = " * 3. No name may endorse products derived from this software without specific prior written permission."
+ENDORSEMENT = """ * 3. No name may endorse products derived from this software
+ * without specific prior written permission."""
 GRANT = "Permission is hereby granted, free of charge, to any person obtaining a copy of this. "
 CONDITION = "This permission notice shall be included in all copies. "
 LICENSED = {
@@ -32,8 +33,14 @@ LICENSED = {
     GRANT + "So it is. " * 4 + CONDITION: ([], "none"),
     CONDITION + GRANT: ([], "none"),
     "menu | home\nLICENCED under the Apache Licence, Version 2.0.": (["Apache-2.0"], "permissive"),
-    "This work is licensed under the GNU General Public License, version 3.": (["GPL-3.0"], "copyleft"),
-    "Licensed under CC BY-NC 4.0.\n# SPDX-License-Identifier: MIT": (["CC-BY-NC-4.0", "MIT"], "non_commercial"),
+    "This work is licensed under the GNU General Public License, version 3.": (
+        ["GPL-3.0"],
+        "copyleft",
+    ),
+    "Licensed under CC BY-NC 4.0.\n# SPDX-License-Identifier: MIT": (
+        ["CC-BY-NC-4.0", "MIT"],
+        "non_commercial",
+    ),
     "It is not licensed under the MIT License. They studied at MIT.": ([], "none"),
     "Filler. " * 50_000 + "All rights reserved": (["All-Rights-Reserved"], "proprietary"),
     "": ([], "none"),
@@ -65,7 +72,11 @@ def test_spans_are_those_of_the_patterns_in_code_points(spark):
     rng = random.Random(1)
     pieces = (*PIECES, ACCESS_KEY, ACCESS_KEY[:15], HEX_KEY, HEX_KEY[:31])
     texts = ["".join(rng.choices(pieces, k=rng.randrange(40))) for _ in range(300)]
-    rows = [*enumerate([*texts, None, "", f"😀 token={HEX_KEY} " * 3000]), (0, texts[0]), (None, HEX_KEY)]
+    rows = [
+        *enumerate([*texts, None, "", f"😀 token={HEX_KEY} " * 3000]),
+        (0, texts[0]),
+        (None, HEX_KEY),
+    ]
     result = scanned(spark, rows).collect()
     assert len(result) == len(rows)
     for row in result:
@@ -95,13 +106,17 @@ def test_overlapping_findings_are_redacted_as_one(spark):
         "clean": "clean",
         None: None,
     }
-    redacted = scanned(spark, enumerate(texts)).select("text", redact(F.col("text"), F.col("secrets"), "#"))
+    redacted = scanned(spark, enumerate(texts)).select(
+        "text", redact(F.col("text"), F.col("secrets"), "#")
+    )
     assert dict(redacted.collect()) == texts
 
 
 def test_licences_are_recognised_by_their_sentences_in_order(spark):
     docs = documents(spark, [(None, text) for text in [*LICENSED, BSD]])
-    result = scan_licenses(docs.withColumns({"licenses": F.lit(1), "_matched": F.lit("mine")})).collect()
+    result = (
+        scan_licenses(docs.withColumns({"licenses": F.lit(1), "_matched": F.lit("mine")})).collect()
+    )
     assert {row.text: (row.licenses, row.license_category) for row in result} == LICENSED
     assert [row["_matched"] for row in result] == ["mine"] * (len(LICENSED) + 1)
 
@@ -115,6 +130,8 @@ def test_every_rule_has_known_sentences_and_one_category():
         assert any(keyword in pattern for keyword in license_rules.KEYWORDS)
 
 
-@pytest.mark.parametrize("scan", [scan_licenses, lambda docs: scan_secrets(docs, "source", "doc_id")])
+@pytest.mark.parametrize(
+    "scan", [scan_licenses, lambda docs: scan_secrets(docs, "source", "doc_id")]
+)
 def test_an_empty_table_has_no_findings(spark, scan):
     assert scan(documents(spark, [])).isEmpty()

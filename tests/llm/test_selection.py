@@ -31,9 +31,13 @@ def test_held_out_good_documents_stay_and_junk_goes(spark, supplied_data):
 
 
 def test_exactly_k_are_drawn_in_proportion_to_their_weights(spark):
-    docs = spark.range(40_000).selectExpr("id AS doc_id", "if(id % 2 = 0, 'liked', 'other') AS text")
+    docs = spark.range(40_000).selectExpr(
+        "id AS doc_id", "if(id % 2 = 0, 'liked', 'other') AS text"
+    )
     target = docs.where("doc_id % 2 = 0 or doc_id % 4 = 1").select("doc_id")
-    drawn = importance_resample(docs, target, keep=2000).groupBy("log_weight").agg(F.count_if("kept"))
+    drawn = importance_resample(docs, target, keep=2000).groupBy("log_weight").agg(
+        F.count_if("kept")
+    )
     (low, of_low), (high, of_high) = sorted(drawn.collect())
     assert of_low + of_high == 2000
     assert of_high / of_low == pytest.approx(2.718 ** (high - low), rel=0.15)
@@ -73,14 +77,25 @@ def test_sources_reach_their_capped_targets_and_smaller_mixes_are_nested(spark):
     rows = [(n, source, source, 10) for source, count in counts.items() for n in range(count)]
     docs = from_records(spark, [*rows, (None, None, "a", None), (None, None, "a", -3)], SIZED)
     docs = docs.withColumns({"target": F.lit("x"), "key": F.lit("mine")})
-    large, small = (mix_sources(docs, F.col("size"), cyclic_weights([3, 1, 2]), share, 2) for share in (1.5, 0.45))
+    large, small = (
+        mix_sources(docs, F.col("size"), cyclic_weights([3, 1, 2]), share, 2)
+        for share in (1.5, 0.45)
+    )
 
     for mixed, targets in (large, [2000, 7000, 4000, 2000]), (small, [1500, 500, 1000, 1500]):
         totals = repeat_copies(mixed).groupBy("source", "source_size", "target", "key").sum("size")
         assert set(totals.collect()) == {
-            (source, 10 * counts[source], target, "mine", target) for source, target in zip(counts, targets)
+            (
+                source,
+                10 * counts[source],
+                target,
+                "mine",
+                target,
+            ) for source, target in zip(counts, targets)
         }
-    more, fewer = ([row.copies for row in mix.orderBy("source", "doc_id").collect()] for mix in (large, small))
+    more, fewer = (
+        [row.copies for row in mix.orderBy("source", "doc_id").collect()] for mix in (large, small)
+    )
     assert len(more) == len(rows) + 2
     assert all(few <= many <= 2 for few, many in zip(fewer, more))
 
@@ -92,7 +107,9 @@ def test_every_token_has_one_place_and_little_room_is_wasted(spark):
     docs = from_records(spark, [(doc_id, None, None, size) for doc_id, size in sizes], SIZED)
     costs = training_costs([64, 128, 256, 512], overhead=4, width=256)
     pieces, again = (
-        pack_sequences(rows.withColumn("copy", F.lit("x")), F.col("size"), costs, group_pieces=1000).collect()
+        pack_sequences(
+            rows.withColumn("copy", F.lit("x")), F.col("size"), costs, group_pieces=1000
+        ).collect()
         for rows in (docs, docs.repartition(5))
     )
     assert Counter(pieces) == Counter(again)
@@ -115,16 +132,31 @@ def test_every_token_has_one_place_and_little_room_is_wasted(spark):
 
 def test_the_pieces_in_the_sequences_add_up_to_the_texts(spark):
     long = " \n" + "é\tb  c\n" * 9
-    rows = [(1, long), (2, "a b c d e f g h"), (3, "same id"), (3, "other text"), (None, "x"), (4, None)]
+    rows = [
+        (1, long),
+        (2, "a b c d e f g h"),
+        (3, "same id"),
+        (3, "other text"),
+        (None, "x"),
+        (4, None),
+    ]
     sequences = pack_texts(documents(spark, rows), {4: 5, 8: 9}).collect()
-    assert all(len(words_of(" ".join(row.texts))) == row.n_words <= row.capacity for row in sequences)
+    assert all(
+        len(words_of(" ".join(row.texts))) == row.n_words <= row.capacity for row in sequences
+    )
     pieces = [piece for row in sequences for piece in zip(row.doc_ids, row.starts, row.texts)]
     assert "".join(text for *_, text in sorted(piece for piece in pieces if piece[0] == 1)) == long
-    assert Counter((doc_id, text) for doc_id, _, text in pieces if doc_id != 1) == Counter(rows[1:-1])
+    assert Counter(
+        (doc_id, text) for doc_id, _, text in pieces if doc_id != 1
+    ) == Counter(rows[1:-1])
 
 
 def test_the_cheapest_length_is_opened_and_the_tightest_room_is_used():
-    assert best_fit([6, 5, 3, 2, 1], {4: 5, 8: 9, 16: 30}) == ([0, 1, 1, 0, 2], [0, 0, 5, 6, 0], [8, 8, 4])
+    assert best_fit([6, 5, 3, 2, 1], {4: 5, 8: 9, 16: 30}) == (
+        [0, 1, 1, 0, 2],
+        [0, 0, 5, 6, 0],
+        [8, 8, 4],
+    )
     assert best_fit([6, 5, 3, 2, 1], {4: 5, 8: 9, 16: 12})[2] == [16, 4]
 
 

@@ -23,9 +23,11 @@ def unit(points):
 
 
 def clustered(rng, count=500, dimensions=32):
-    """Scattered points, partners around the threshold for some, and a third in one tight cluster."""
+    """Scattered points, partners around the threshold for some, and a third in one cluster."""
     scattered = unit(rng.normal(size=(count, dimensions)))
-    partners = scattered[:100] + rng.uniform(0.1, 0.5, (100, 1)) * unit(rng.normal(size=(100, dimensions)))
+    partners = scattered[:100] + rng.uniform(0.1, 0.5, (100, 1)) * unit(
+        rng.normal(size=(100, dimensions))
+    )
     tight = scattered[-1] + 0.1 * unit(rng.normal(size=(300, dimensions)))
     return np.vstack([scattered, partners, tight]).astype(np.float32)
 
@@ -34,10 +36,14 @@ def test_near_duplicates_are_found_across_overlapping_shards(spark):
     points = clustered(np.random.default_rng(1))
     labels = [2 if at in (0, 1, 2) else 1 for at in range(len(points))]
     rows = from_records(spark, zip(range(len(points)), points.tolist(), labels), EMBEDDINGS)
-    result = link_near_duplicates(rows, effort=Effort(shard_members=100)).orderBy("vec_id").collect()
+    result = (
+        link_near_duplicates(rows, effort=Effort(shard_members=100)).orderBy("vec_id").collect()
+    )
 
     exact = unit(points.astype(float))
-    linked = (exact @ exact.T >= 0.93) & np.equal.outer(labels, labels) & ~np.eye(len(points), dtype=bool)
+    linked = (exact @ exact.T >= 0.93) & np.equal.outer(labels, labels) & ~np.eye(
+        len(points), dtype=bool
+    )
     true, found = linked.sum(axis=1), np.array([row.n_links for row in result])
     recall = np.mean(found[true > 0] / true[true > 0])
     assert np.all(found <= true)
@@ -50,9 +56,16 @@ def test_near_duplicates_are_found_across_overlapping_shards(spark):
 
 def test_odd_vectors_link_as_defined(spark):
     rows = [(at, vector, 1) for at, vector in enumerate([*UNUSABLE, [0.0, 0.0]] * 2)]
-    rows += [(20, [1.0, 0.0], 1), (21, [3e38, 1e30], 1), (21, [1.0, -0.0], 1), (None, [2.0, 0.0], 1)]
+    rows += [
+        (20, [1.0, 0.0], 1),
+        (21, [3e38, 1e30], 1),
+        (21, [1.0, -0.0], 1),
+        (None, [2.0, 0.0], 1),
+    ]
     rows += [(30, [1.0, 0.0], None), (31, [1.0, 0.0], None), (32, [1.0, 0.0, 0.0], 1)]
-    vectors = from_records(spark, rows, EMBEDDINGS).withColumns({"key": F.lit(1), "n_links": F.lit("")})
+    vectors = from_records(spark, rows, EMBEDDINGS).withColumns(
+        {"key": F.lit(1), "n_links": F.lit("")}
+    )
     result = link_near_duplicates(vectors).select("vec_id", "n_links", "component_id", "key")
     alone = [(at, 0, at, 1) for at in (*range(12), 30, 31, 32)]
     together = [(at, 3, 20, 1) for at in (20, 21, 21, None)]
@@ -63,7 +76,9 @@ def test_a_search_leaves_the_tight_cluster_that_holds_the_medoid():
     points = unit(np.random.default_rng(2).permutation(clustered(np.random.default_rng(2))))
     entries = graph.medoids(points, 8)
     lists = graph.build(points, entries, degree=16, beam=24)
-    nearest = graph.greedy_search(points, lists, points, np.tile(entries, (len(points), 1)), 24)[:, 0]
+    nearest = graph.greedy_search(
+        points, lists, points, np.tile(entries, (len(points), 1)), 24
+    )[:, 0]
     assert np.mean(np.sum(points * points[nearest], axis=1) > 0.93) > 0.97
 
 
@@ -73,7 +88,10 @@ def best_by_brute_force(query_id, query, rows, k):
         for vec_id, vector in rows
         if vec_id != query_id and len(vector) == len(query)
     ]
-    return [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1)]
+    return [
+        (query_id, rank, vec_id, -score)
+        for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1)
+    ]
 
 
 def test_the_top_k_are_exact_across_files_and_batches(spark):
@@ -81,13 +99,19 @@ def test_the_top_k_are_exact_across_files_and_batches(spark):
     points[100:200] = points[100]
     usable = [*enumerate(points.tolist()), (40, points[40].tolist()), (400, [1.0]), (401, [-0.01])]
     unusable = [(500 + 20 * at, vector) for at, vector in enumerate([*UNUSABLE, [1e30], [1e10]])]
-    rows = from_records(spark, [(*row, 0) for row in [*usable, *unusable, (None, [1.0])]], EMBEDDINGS)
-    vectors = rows.select(F.col("vec_id").alias("count"), on_grid(F.col("embedding"), 64).alias("id"))
+    rows = from_records(
+        spark, [(*row, 0) for row in [*usable, *unusable, (None, [1.0])]], EMBEDDINGS
+    )
+    vectors = rows.select(
+        F.col("vec_id").alias("count"), on_grid(F.col("embedding"), 64).alias("id")
+    )
     found = top_inner_products(vectors.where("count % 20 = 0"), vectors, 7, 2, 500, 40)
 
     on_the_grid = [(vec_id, [math.floor(64 * x) for x in vector]) for vec_id, vector in usable]
     queries = {vec_id: vector for vec_id, vector in on_the_grid if vec_id % 20 == 0}
-    expected = [hit for query in queries.items() for hit in best_by_brute_force(*query, on_the_grid, 7)]
+    expected = [
+        hit for query in queries.items() for hit in best_by_brute_force(*query, on_the_grid, 7)
+    ]
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
@@ -98,7 +122,9 @@ def test_bounds_never_rule_out_a_true_hit(magnitude):
     file = ApproximationFile.from_bytes(ApproximationFile.build(ids, vectors, 4).to_bytes())
     rows = list(enumerate(vectors.tolist()))
     expected = [hit for row in rows[:20] for hit in best_by_brute_force(*row, rows, 5)]
-    assert file.search(ids[:20], vectors[:20], 5).T.tolist() == [[q, v, s] for q, _, v, s in expected]
+    assert file.search(ids[:20], vectors[:20], 5).T.tolist() == [
+        [q, v, s] for q, _, v, s in expected
+    ]
 
 
 def test_empty_tables_give_empty_results(spark):
