@@ -115,7 +115,10 @@ def stream(spark: SparkSession, options: Namespace) -> None:
         running = [job.start(files, **trigger)]
     else:
         reports = delivered_reports(files, "delivered_at")
-        running = [job.start(reports, **trigger), layers.RefusalStream(*settings).start(files, **trigger)]
+        running = [
+            job.start(reports, **trigger),
+            layers.RefusalStream(*settings).start(files, **trigger),
+        ]
     try:
         while not all([query.awaitTermination(1) for query in running]):
             pass
@@ -127,14 +130,14 @@ def stream(spark: SparkSession, options: Namespace) -> None:
 def dashboard(spark: SparkSession, options: Namespace) -> None:
     """Publish the dashboard's JSON model straight from the reports, and print its counts."""
     limits = _limits(spark, options)
-    print(build_dashboard_model(spark, options.input, options.output, limits, **options.dialect).counts)
+    model = build_dashboard_model(spark, options.input, options.output, limits, **options.dialect)
+    print(model.counts)
 
 
 def publish(spark: SparkSession, options: Namespace) -> None:
     """Publish the dashboard's JSON model from stored Gold, and print its counts."""
     tables = load_config(spark, options.config).tables if options.config else DEFAULT_TABLES
-    store = FolderStore(spark, options.root) if options.root else CatalogStore(spark, options.database)
-    print(publish_from_gold(store, options.output, tables).counts)
+    print(publish_from_gold(_store(spark, options), options.output, tables).counts)
 
 
 def query(spark: SparkSession, options: Namespace) -> None:
@@ -205,12 +208,13 @@ def _with_place(command: ArgumentParser) -> ArgumentParser:
     place = command.add_mutually_exclusive_group(required=True)
     for option in ("--root", "--database"):
         place.add_argument(option, help=OPTIONS[option])
+    command.set_defaults(format="parquet", by_date=False)
     return command
 
 
 def _with_store(command: ArgumentParser) -> ArgumentParser:
     _with_place(command)
-    command.add_argument("--format", default="parquet", help="the format of catalog tables")
+    command.add_argument("--format", help="the format of catalog tables")
     command.add_argument("--by-date", action="store_true", help="partition Silver and Gold by date")
     return command
 

@@ -197,7 +197,9 @@ def hourly_tallies() -> dict[str, Column]:
 def bronze_measures_of(totals: Mapping[str, int]) -> dict[str, float]:
     """Bronze's measures from the known totals of its tallies; a missing total is 0."""
     known = Counter(totals)
-    rates = {name: _share(known, f"blank_{key}", "bronze_rows") for key, name in BLANK_RATES.items()}
+    rates = {
+        name: _share(known, f"blank_{key}", "bronze_rows") for key, name in BLANK_RATES.items()
+    }
     return {REQUIRED_COLUMNS: 0, BRONZE_ROWS: known["bronze_rows"], **rates}
 
 

@@ -36,7 +36,7 @@ def refused_files(deliveries: DataFrame) -> DataFrame:
 
 
 def delivered_reports(deliveries: DataFrame, carried: str = "file_id") -> DataFrame:
-    """One row per record of every accepted file, with ``source_file`` and one ``carried`` column."""
+    """One row per record of every accepted file, with ``source_file`` and a ``carried`` column."""
     lines = _data_lines(with_headers(deliveries), [carried, "file_name"]).where("is_report")
     return lines.select(carried, *REPORT_COLUMNS, F.col("file_name").alias("source_file"))
 

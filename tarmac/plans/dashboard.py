@@ -1,9 +1,10 @@
 """The dashboard's data as JSON, from stored Gold or straight from the raw reports.
 
-The output folder gets ``summary.json`` with ``kpis``, ``counts`` and ``checks``, and a folder of JSON
-Lines for each list that can grow: ``trend`` (by date), ``routes`` (by delay rank), ``route_trends``
-(by label) and ``anomalies`` (by rank). Each file parses by itself, and the files of a list are in
-order by name. A failed check is shown and stops nothing. A new model replaces the earlier one.
+The output folder gets ``summary.json`` with ``kpis``, ``counts`` and ``checks``, and a folder of
+JSON Lines for each list that can grow: ``trend`` (by date), ``routes`` (by delay rank),
+``route_trends`` (by label) and ``anomalies`` (by rank). Each file parses by itself, and the files
+of a list are in order by name. A failed check is shown and stops nothing. A new model replaces the
+earlier one.
 """
 
 import json
@@ -29,6 +30,7 @@ from tarmac.sources.stores import TableStore
 SUMMARY = "summary.json"
 JSON_OPTIONS = {"dateFormat": "yyyy-MM-dd", "ignoreNullFields": "false"}
 _ROUTE = "origin string, dest string, route string"
+_POINT = "flight_date date, on_time_pct double"
 _FIGURES = (
     "scheduled_flights bigint, operated_flights bigint, cancelled_flights bigint, "
     "on_time_flights bigint, passenger_count bigint, avg_delay_min double, on_time_pct double, "
@@ -37,9 +39,9 @@ _FIGURES = (
 # What a client finds in each part of a model; of the summary, only the headline figures.
 SCHEMAS = {
     SUMMARY: f"kpis struct<{_FIGURES}>",
-    "trend": "flight_date date, operated_flights bigint, on_time_flights bigint, on_time_pct double",
+    "trend": f"{_POINT}, operated_flights bigint, on_time_flights bigint",
     "routes": f"{_ROUTE}, {_FIGURES}, delay_rank bigint",
-    "route_trends": f"{_ROUTE}, points int, trend array<struct<flight_date date, on_time_pct double>>",
+    "route_trends": f"{_ROUTE}, points int, trend array<struct<{_POINT}>>",
     "anomalies": (
         f"flight_date date, {_ROUTE}, avg_delay_min double, delay_z_score double, "
         "cancellation_rate double, scheduled_flights bigint, alert_rank bigint"

@@ -76,7 +76,7 @@ class IncrementalLakehouse:
         return self.finish_run(scheduled_at)
 
     def finish_run(self, scheduled_at: datetime | None = None) -> RunReport:
-        """The part of ``run`` after Bronze, which is all there is to do while the source is empty."""
+        """The part of ``run`` after Bronze, which is all of it while the source has no files."""
         self.merge_bronze()
         self.refresh_gold()
         logged, silver = self.log.draft().state, self.silver.table.state()
@@ -87,7 +87,10 @@ class IncrementalLakehouse:
             results.append(of_silver)
         if results or logged.get("run") != progress["run"]:
             self._log([*results, of_gold], **progress)
-        sizes = (of_gold.measured[name] for name in (checks.DAILY_ROWS, checks.HOURLY_ROWS, checks.ANOMALIES))
+        sizes = (
+            of_gold.measured[name]
+            for name in (checks.DAILY_ROWS, checks.HOURLY_ROWS, checks.ANOMALIES)
+        )
         return RunReport(appended, of_silver.measured["silver_rows"], *sizes)
 
     def run_bronze(self, source: DataFrame) -> int:
@@ -134,7 +137,7 @@ class IncrementalLakehouse:
             candidate.publish()
 
     def gate(self, result: StageResult, occasion: str | None = None, attempt: int = 1) -> None:
-        """Log a stage's checks, but only once per ``occasion``, and raise if an ERROR check failed."""
+        """Log a stage's checks, once per ``occasion``, and raise if an ERROR check failed."""
         draft, stage = self.log.draft(), result.checks[0].stage
         if occasion is None or draft.state.get(stage) != occasion:
             draft.append(check_records(self._spark, [result], attempt)).publish(**{stage: occasion})
@@ -164,7 +167,7 @@ class IncrementalLakehouse:
         return self.bronze.table.state().get("totals", {})
 
     def _unlogged_loads(self, logged: Mapping[str, Any]) -> tuple[int, list[StageResult]]:
-        """The number of rows that Bronze has gained since the log's last entry, and their checks."""
+        """How many rows Bronze has gained since the log's last entry, and their checks."""
         known = logged.get("bronze_totals", {})
         gained = {name: count - known.get(name, 0) for name, count in self._bronze_totals().items()}
         measured = checks.bronze_measures_of(gained)

@@ -73,10 +73,11 @@ class IncrementalBronze:
         if not (paths := files.collect()):
             return 0
         draft.append_side("files", from_records(self.table.spark, paths, f"{csv.FILE_PATH} string"))
-        return self.append(draft, source.where(F.col(csv.FILE_PATH).isin([path for [path] in paths])))
+        is_new = F.col(csv.FILE_PATH).isin([path for [path] in paths])
+        return self.append(draft, source.where(is_new))
 
     def append(self, draft: Draft, reports: DataFrame, *carried: str, **progress: Any) -> int:
-        """Publish reports as the next load, with the caller's ``progress``; returns their number."""
+        """Publish reports as the next load, with the caller's ``progress``, and count them."""
         number, loaded_at = draft.state.get("loads", 0) + 1, self._clock()
         more = [total(name).alias(name) for name in checks.BRONZE.tallies()]
         arrival = "delivered_at" if "delivered_at" in carried else F.lit(None)
@@ -107,12 +108,16 @@ class IncrementalSilver:
     """A Silver table by ``flight_date`` that takes upserts, and counts each flight's ``reports``.
 
     Beside it lie the ``deleted`` flights (see ``merge``), the ``changes`` of each of its numbered
-    ``merges`` for Gold to follow, and the ``withdrawn`` files. ``built_at`` in its state changes only
-    when all flights are replaced.
+    ``merges`` for Gold to follow, and the ``withdrawn`` files. ``built_at`` in its state changes
+    only when all flights are replaced.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, limits: Limits = DEFAULT_LIMITS, clock: Clock = utc_now
+        self,
+        spark: SparkSession,
+        path: str,
+        limits: Limits = DEFAULT_LIMITS,
+        clock: Clock = utc_now,
     ):
         self.table = ParquetTable(spark, path, "flight_date")
         self.limits = limits
@@ -151,7 +156,7 @@ class IncrementalSilver:
             self.merge(new)
 
     def merge(self, bronze: DataFrame, **progress: Any) -> None:
-        """Upsert Bronze rows. The watermark and the caller's ``progress`` are published with them."""
+        """Upsert Bronze rows, and publish them with the watermark and the caller's ``progress``."""
         draft = self.table.draft()
         typed = self._not_withdrawn(typed_rows(bronze), draft.state)
         merged = merge.merge_reports(self._contested(typed, draft.state), typed)
@@ -203,13 +208,14 @@ class IncrementalSilver:
         return merge.contested(live.unionByName(gone), typed)
 
     def _stage(self, draft: Draft, merged: DataFrame, before: State) -> SilverCandidate:
-        """Write the change set, and apply it to the table as it was ``before``, or to an empty one."""
+        """Write the change set and apply it to the table, or to an empty one without ``before``."""
         number, observation = draft.state.get("merges", 0) + 1, Observation()
+        old_date = F.col("previous.scheduled_dep_ts").cast("date")
         observed = merged.observe(
             observation,
             _growth(),
             F.max("latest_load").cast("string").alias("watermark"),
-            distinct_values("old_dates", F.col("previous.scheduled_dep_ts").cast("date"), F.isnotnull("previous")),
+            distinct_values("old_dates", old_date, F.isnotnull("previous")),
             distinct_values("new_dates", flight_date(), merge.is_live()),
         )
         stamps = {"silver_loaded_at": instant(self._clock()), "merge_no": F.lit(number)}
@@ -228,13 +234,14 @@ class IncrementalSilver:
             lambda: draft.replace(by_partition(live, "flight_date"), dates),
             lambda: draft.replace_side("deleted", gone.hint("rebalance")),
         )
+        loaded_at = str(self._clock()) if seen["growth"].reports > 0 else before.get("loaded_at")
         state = {
             **_advanced(before, seen),
             "merges": number,
             "keyless": False,
             "on_time_minutes": on_time_minutes,
             "built_at": before.get("built_at", str(utc_now())),
-            "loaded_at": str(self._clock()) if seen["growth"].reports > 0 else before.get("loaded_at"),
+            "loaded_at": loaded_at,
         }
         return SilverCandidate(draft, state)
 
@@ -249,7 +256,8 @@ class IncrementalGold:
 
     Rows are stored with their counters. A refresh subtracts what the changed flights used to add
     and adds what they add now, so it reads Silver's change sets but never Silver itself. All rows
-    that share a touched ``key`` are derived again, and their ``silver_merge`` says after which merge.
+    that share a touched ``key`` are derived again, and their ``silver_merge`` says after which
+    merge.
     """
 
     table: ParquetTable
@@ -320,7 +328,7 @@ class IncrementalGold:
         return self.with_measures(counters).withColumns(stamps)
 
     def _changed(self, stored: DataFrame, changes: DataFrame, merges: int) -> DataFrame:
-        """Some partitions after the changes, emptied rows too, and what each row's tallies ``was``."""
+        """Some partitions after the changes, emptied rows too, and what each tally ``was``."""
         before = {f"was_{name}": tally for name, tally in self.tallies().items()}
         stored, keys = stored.withColumns(before), changes.select(*self.key).distinct()
         touched = join_null_safe(stored, keys, self.key, "semi")
@@ -330,7 +338,7 @@ class IncrementalGold:
         return upserted(stored, derived, self.key, keys)
 
     def _measured(self, rows: DataFrame, observation: Observation) -> DataFrame:
-        """The rows that still have flights, which tell while they are written how the totals grow."""
+        """The rows that still have flights; writing them tells how the totals grow."""
         growth = []
         for name, tally in self.tallies().items():
             before = total(f"was_{name}") if f"was_{name}" in rows.columns else 0
@@ -344,8 +352,8 @@ def _as_stored(rows: DataFrame, deleted: bool) -> DataFrame:
 
 
 def _growth() -> Column:
-    changes = merge.tally_changes()
-    return F.struct(*(total(change).alias(name) for name, change in changes.items())).alias("growth")
+    growth = [total(change).alias(name) for name, change in merge.tally_changes().items()]
+    return F.struct(*growth).alias("growth")
 
 
 def _after_watermark(rows: DataFrame, arrival: str, state: State) -> DataFrame:
@@ -354,7 +362,7 @@ def _after_watermark(rows: DataFrame, arrival: str, state: State) -> DataFrame:
 
 
 def _advanced(before: State, observed: Mapping[str, Any]) -> dict[str, Any]:
-    """The totals and the watermark after a step that observed their ``growth`` and ``watermark``."""
+    """The totals and the watermark after a step that observed ``growth`` and ``watermark``."""
     watermarks = filter(None, [observed["watermark"], before.get("watermark")])
     return {
         "totals": _added(before.get("totals", {}), observed["growth"].asDict()),

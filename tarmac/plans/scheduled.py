@@ -24,7 +24,9 @@ def run_scheduled(
     with the same ``scheduled_at`` doubles neither rows nor log records.
     """
     config = load_config(spark, config_path)
-    lakehouse = IncrementalLakehouse(spark, root, config.tables, config.limits, lambda: scheduled_at)
+    lakehouse = IncrementalLakehouse(
+        spark, root, config.tables, config.limits, lambda: scheduled_at
+    )
     ingest, source = BronzeStream(spark, root, lakehouse=lakehouse), config.source_csv_path
     is_archive = source.rstrip("/").endswith(".parquet")
     ingest.catch_up(ingest.watch(source) if is_archive else stream_deliveries(spark, source))

@@ -63,7 +63,7 @@ def dashboard_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_publish_from_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the feed, publish the model from stored Gold, and list its entries as a client reads them."""
+    """Load the feed, publish the model from stored Gold, and list what a client reads in it."""
     output = scratch_folder(spark, "dashboard")
     with passing_folder(spark, "lakehouse") as root:
         with feed_as_csv(spark, data_dir) as feed, closed_gate_reported():
@@ -77,10 +77,13 @@ def dashboard_publish_from_gold(spark: SparkSession, data_dir: str) -> DataFrame
         "on_time_trend": with_rank(read("trend"), [F.asc("flight_date")], "position"),
         "route_summary": read("routes").withColumnRenamed("delay_rank", "position"),
         "anomaly_alerts": read("anomalies").withColumnRenamed("alert_rank", "position"),
-        "route_trends": points.selectExpr("origin", "dest", "route", "index + 1 AS position", "point.*"),
+        "route_trends": points.selectExpr(
+            "origin", "dest", "route", "index + 1 AS position", "point.*"
+        ),
     }
     named = (rows.withColumn("section", F.lit(name)) for name, rows in sections.items())
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named).select(*ENTRY_COLUMNS)
+    entries = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
+    return entries.select(*ENTRY_COLUMNS)
 
 
 def network_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

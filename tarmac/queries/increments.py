@@ -119,16 +119,18 @@ def scheduled_catalog_run(spark: SparkSession, data_dir: str) -> DataFrame:
                     files.where(landing).write.parquet(inbox, mode="append")
                 scheduled_at = start + timedelta(hours=run_no - 1)
                 with closed_gate_reported() as failed:
-                    run_scheduled(spark, f"{root}/settings.json", root, store.database, scheduled_at)
+                    run_scheduled(
+                        spark, f"{root}/settings.json", root, store.database, scheduled_at
+                    )
                 halted_stage = failed[0].stage if failed else None
                 runs.append((run_no, halted_stage, _names(failed), *_as_the_report_sees(store)))
         finally:
             spark.sql(f"DROP DATABASE {store.database} CASCADE")
     schema = (
         "run_no int, halted_stage string, failed_checks string, bronze_rows bigint, "
-        "silver_rows bigint, gold_daily_rows bigint, gold_hourly_rows bigint, avg_delay_min double, "
-        "on_time_pct double, cancellation_rate double, anomalous_route_days bigint, "
-        "passenger_throughput bigint"
+        "silver_rows bigint, gold_daily_rows bigint, gold_hourly_rows bigint, "
+        "avg_delay_min double, on_time_pct double, cancellation_rate double, "
+        "anomalous_route_days bigint, passenger_throughput bigint"
     )
     return from_records(spark, runs, schema)
 
@@ -177,8 +179,8 @@ def silver_publish_after_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     for attempt, limits in enumerate([STRICT_LIMITS, DEFAULT_LIMITS], start=1):
         with closed_gate_reported() as failed:
             IncrementalLakehouse(spark, root, limits=limits).publish_after_gate(candidate, attempt)
-        seen = silver.flights().agg(F.count("*"), F.min("flight_date"), F.max("flight_date")).first()
-        attempts.append((attempt, _names(failed), not failed, *seen))
+        seen = silver.flights().agg(F.count("*"), F.min("flight_date"), F.max("flight_date"))
+        attempts.append((attempt, _names(failed), not failed, *seen.first()))
     schema = (
         "attempt int, failed_checks string, published boolean, table_rows bigint, first_date date, "
         "last_date date"

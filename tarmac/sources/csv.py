@@ -34,7 +34,9 @@ def read_csv(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """
     rows = spark.read.options(**{**READING, **options}).csv(path)
     source_file = "source_file" if "source_file" in rows.columns else "_metadata.file_path"
-    return rows.withColumns({"source_file": F.col(source_file), FILE_PATH: F.col("_metadata.file_path")})
+    return rows.withColumns(
+        {"source_file": F.col(source_file), FILE_PATH: F.col("_metadata.file_path")}
+    )
 
 
 def source_files(source: DataFrame) -> DataFrame:

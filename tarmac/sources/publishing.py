@@ -41,7 +41,7 @@ class PublishedFolder:
         self._written: set[str] = set()
 
     def marker(self) -> Marker:
-        """The latest marker. One that a stop has cut short says nothing, but its number is taken."""
+        """The latest marker. One that a stop has cut short only uses up its number."""
         numbers = [int(name.removesuffix(".json")) for name in self.files.names(MARKERS)]
         for number in reversed(numbers):
             with suppress(json.JSONDecodeError):
@@ -58,7 +58,7 @@ class PublishedFolder:
         return waiting, [name for name in set(marker.outgoing) - arrived if self.files.has(name)]
 
     def begin(self) -> tuple[Marker, str]:
-        """Finish what a stop has interrupted. Gives the marker, and a new folder's name to stage in."""
+        """Finish what a stop has interrupted. Gives the marker, and a new name to stage under."""
         marker = self.marker()
         self._swap(marker, *self.unfinished(marker))
         return marker, f"{STAGED}/{unique_name('write')}"

@@ -42,7 +42,7 @@ def table_folder(root: str, name: str) -> str:
 
 
 def register_tables(database: str, *tables: ParquetTable) -> None:
-    """Make tables in folders readable from a database of the catalog, under their folders' names."""
+    """Make tables readable from a database of the catalog, under the names of their folders."""
     for table in tables:
         table.register(_catalog_name(database, table.path.rpartition("/")[2]))
 

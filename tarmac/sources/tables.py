@@ -23,7 +23,7 @@ SIDE = "_side"
 
 
 class ParquetTable:
-    """A table, with a folder for each date or whole number in the column ``partition`` if it has one.
+    """A table, perhaps with a folder for each date or whole number in the column ``partition``.
 
     A job may keep further rows that must change with the table in *side* tables, which readers of
     the table don't see.
@@ -42,14 +42,16 @@ class ParquetTable:
         return "schema" in self.state()
 
     def read(self, partitions: Collection[Any] | None = None) -> DataFrame:
-        """The rows, or those of some partitions, all from before or all from after any publication."""
+        """The rows, or those of some partitions; never some from before a change and some after."""
         return self._read("", "schema", _folder_names(self.partition, partitions))
 
     def read_side(
         self, name: str, partition: str | None = None, partitions: Collection[Any] | None = None
     ) -> DataFrame:
         """The rows of a side table, or of some of its partitions."""
-        return self._read(join(SIDE, name), f"schema of {name}", _folder_names(partition, partitions))
+        return self._read(
+            join(SIDE, name), f"schema of {name}", _folder_names(partition, partitions)
+        )
 
     def draft(self) -> "Draft":
         """Begin a change, after finishing any that a stop has interrupted."""
@@ -125,18 +127,22 @@ class Draft:
         self._outgoing += self.table.entries("", _folder_names(self.table.partition, partitions))
         return self.append(rows)
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> "Draft":
+    def merge(
+        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> "Draft":
         """Rewrite only the partitions that ``rows`` fall into, as ``combine(their rows, rows)``."""
         observation = Observation()
         with workspace(self.table.spark, "merge") as store:
             new = store(rows.observe(observation, distinct_values(self.table.partition)))
             touched = observed_values(observation.get[self.table.partition])
             if "schema" not in self.state:
-                return self.append(combine(new.limit(0), new))
-            return self.replace(combine(self.table.read(touched), new), touched) if touched else self
+                self.append(combine(new.limit(0), new))
+            elif touched:
+                self.replace(combine(self.table.read(touched), new), touched)
+        return self
 
     def append_side(self, name: str, rows: DataFrame, partition: str | None = None) -> DataFrame:
-        """Add rows to a side table. Gives them as written, to be read until the draft is published."""
+        """Add rows to a side table. Gives them as written, readable until they are published."""
         path = self._write(rows, join(SIDE, name), f"schema of {name}", partition)
         return self.table.spark.read.schema(rows.schema).parquet(path)
 
@@ -150,16 +156,22 @@ class Draft:
         state = self._schemas | state
         self.table.folder.publish(self._after, self._staged, self._incoming, self._outgoing, state)
 
-    def _write(self, rows: DataFrame, subfolder: str, schema_key: str, partition: str | None) -> str:
+    def _write(
+        self, rows: DataFrame, subfolder: str, schema_key: str, partition: str | None
+    ) -> str:
         staged = join(self._staged, subfolder)
         path = join(self.table.path, staged)
         rows.write.parquet(path, mode="append", partitionBy=partition)
-        self._incoming += [name.removeprefix(f"{self._staged}/") for name in self.table.entries(staged)]
+        self._incoming += [
+            name.removeprefix(f"{self._staged}/") for name in self.table.entries(staged)
+        ]
         self._schemas[schema_key] = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
         return path
 
 
-def upserted(stored: DataFrame, rows: DataFrame, key: Sequence[str], replaced: DataFrame) -> DataFrame:
+def upserted(
+    stored: DataFrame, rows: DataFrame, key: Sequence[str], replaced: DataFrame
+) -> DataFrame:
     """The stored rows whose key is not among the ``replaced``, and ``rows``."""
     return join_null_safe(stored, replaced.select(*key), key, "anti").unionByName(rows)
 
@@ -171,7 +183,8 @@ def by_partition(rows: DataFrame, partition: str) -> DataFrame:
 
 def distinct_values(name: str, value: Column | None = None, where: Column | bool = True) -> Column:
     """An aggregate that tells which partitions some rows fall into, the null one included."""
-    return F.collect_set(F.when(F.lit(where), F.array(name if value is None else value))).alias(name)
+    wrapped = F.array(name if value is None else value)
+    return F.collect_set(F.when(F.lit(where), wrapped)).alias(name)
 
 
 def observed_values(observed: Sequence[Sequence[Any]]) -> set[Any]:

@@ -58,7 +58,9 @@ class BronzeStream(LayerStream):
             bronze, skipped = self.lakehouse.bronze, F.col("outcome") != deliveries.LOADED
             if draft := draft_for_batch(bronze.table, batch_id):
                 new = batch.join(outcomes.where(skipped), "file_id", "anti")
-                bronze.append(draft, deliveries.delivered_reports(new), "file_id", batch_id=batch_id)
+                bronze.append(
+                    draft, deliveries.delivered_reports(new), "file_id", batch_id=batch_id
+                )
 
         refused = outcomes.where(F.col("outcome") == deliveries.REFUSED)
         records = refusal_records(refused, utc_now())
@@ -136,18 +138,16 @@ class ProvisionalAnomalyStream(GoldDailyStream):
         standing = self.events.read_side("standing") if self.events.exists() else flagged.limit(0)
         raised = join_null_safe(flagged, standing.select(*ROUTE_DAY), ROUTE_DAY, "anti")
         cleared = standing.select(*ROUTE_DAY).subtract(flagged.select(*ROUTE_DAY))
-        changed = raised.withColumn("event", F.lit("raised")).unionByName(
-            join_null_safe(cleared, daily, ROUTE_DAY, "left").withColumn("event", F.lit("withdrawn"))
-        )
+        withdrawn = join_null_safe(cleared, daily, ROUTE_DAY, "left")
 
         as_of = F.lit(self.lakehouse.silver.table.state()["watermark"]).cast("timestamp_ntz")
         day_end = F.date_add("flight_date", 1).cast("timestamp_ntz")
         is_settled = (as_of >= day_end + F.lit(ALLOWED_LATENESS)).eqNullSafe(True)
-        events = changed.select(
+        events = raised.unionByName(withdrawn).select(
             F.lit(batch_id + 1).alias("batch_no"),
             as_of.alias("as_of"),
             *ROUTE_DAY,
-            "event",
+            F.when(F.col("delay_anomaly_flag"), "raised").otherwise("withdrawn").alias("event"),
             F.coalesce("operated_flights", F.lit(0)).alias("operated_flights"),
             "avg_delay_min",
             F.coalesce("delay_z_score", F.lit(0.0)).alias("delay_z_score"),

@@ -51,7 +51,9 @@ class QualityMonitorStream(StreamJob):
         if not draft_for_batch(self.days, batch_id):
             # Even a batch that the table already has must be computed, for its state to be saved.
             batch.write.format("noop").mode("append").save()
-        merge_once(self.days, batch_id, batch, lambda old, new: upserted(old, new, ["delivery_date"], new))
+        merge_once(
+            self.days, batch_id, batch, lambda old, new: upserted(old, new, ["delivery_date"], new)
+        )
 
     def result(self) -> DataFrame:
         """Every delivery day so far."""
@@ -109,7 +111,9 @@ class DelayAlertStream(StreamJob):
             new = join_null_safe(new, filed, KEY_COLUMNS, "left")
             filed_on = F.when(F.isnull("known"), filed_on).otherwise(F.col("known.filed_on"))
         new = new.withColumn("filed_on", filed_on).drop("known")
-        merge_once(self.alerts, batch_id, new, lambda old, new: folded(old.unionByName(new), "filed_on"))
+        merge_once(
+            self.alerts, batch_id, new, lambda old, new: folded(old.unionByName(new), "filed_on")
+        )
 
     def result(self) -> DataFrame:
         """Every alert so far, with its first report and its greatest delay."""
@@ -133,7 +137,7 @@ class DisruptionSessionStream(StreamJob):
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         pieces, stored = sessions.hourly_pieces(batch), None
         if draft_for_batch(self.sessions, batch_id) and self.sessions.exists():
-            # Spark skips the files of long-ended sessions by a date, but not by a ``timestamp_ntz``.
+            # Spark skips the files of old sessions by a date, but not by a ``timestamp_ntz``.
             eve = pieces.agg(F.date_sub(F.min("first_dep_ts").cast("date"), 1)).scalar()
             stored = self.sessions.read().where(F.col("last_date") >= eve).select(*pieces.columns)
         updates = sessions.session_updates(pieces, stored).withColumns(

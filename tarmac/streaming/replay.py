@@ -18,10 +18,13 @@ def replay(
 
     The archive is cut at the ascending times ``cuts``, or else into three equal periods. These land
     one after the other in the folder ``landing`` of the job's root. Before the last one the job is
-    stopped and resumed from its checkpoint, just as it will be when it goes on watching that folder.
+    stopped and resumed from its checkpoint, just as it will be when it goes on watching that
+    folder.
     """
     if not cuts:
-        first, last = (moment or EPOCH for moment in archive.agg(F.min(arrival), F.max(arrival)).first())
+        first, last = (
+            moment or EPOCH for moment in archive.agg(F.min(arrival), F.max(arrival)).first()
+        )
         cuts = [first + (last - first) / 3 * number for number in (1, 2)]
     period = sum((F.col(arrival) > instant(cut)).eqNullSafe(True).cast("int") for cut in cuts)
     root, rows = Folder(job.spark, job.root), archive.select(*job.columns, period.alias("period"))

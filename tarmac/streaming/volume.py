@@ -77,7 +77,8 @@ class ClosedHourStream(HourlyVolumeStream):
             return
         since = until = self._closed_until()
         if latest := batch.agg(F.max("bronze_loaded_at")).first()[0]:
-            until = max(since, (latest - ALLOWED_LATENESS).replace(minute=0, second=0, microsecond=0))
+            settled = (latest - ALLOWED_LATENESS).replace(minute=0, second=0, microsecond=0)
+            until = max(since, settled)
         hour = F.col("hour_start")
         final = self.hours.read().where(
             F.col("flight_date").between(instant(since).cast("date"), instant(until).cast("date"))

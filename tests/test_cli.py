@@ -38,7 +38,9 @@ def test_the_exit_status_tells_whether_the_gate_closed(tarmac, inbox, tmp_path,
 
 
 @pytest.mark.parametrize("age", [0, 10**9], ids=["same time", "far older"])
-def test_an_increment_takes_each_new_file_once_whatever_its_time(tarmac, inbox, tmp_path, capsys, age):
+def test_an_increment_takes_each_new_file_once_whatever_its_time(
+    tarmac, inbox, tmp_path, capsys, age
+):
     command = ["increment", "--config", write_settings(inbox), "--root", tmp_path]
     assert tarmac(*command) == 0
     land_backdated(inbox / "second.csv", csv_text(report("F3")), age)
@@ -55,10 +57,14 @@ def test_an_increment_without_files_only_logs_that_gold_is_empty(spark, tarmac,
     assert values(spark.read.parquet(f"{root}/quality_log"), "stage") == ["gold"] * 5
 
 
-def test_the_hourly_job_halts_catches_up_and_notices_a_stalled_feed(spark, tarmac, inbox, tmp_path, capsys):
+def test_the_hourly_job_halts_catches_up_and_notices_a_stalled_feed(
+    spark, tarmac, inbox, tmp_path, capsys
+):
     def run_at(hour):
         place = ["--root", tmp_path / "tables", "--database", "hourly"]
-        status = tarmac("scheduled", "--config", write_settings(inbox), *place, "--at", f"2025-01-01T{hour}")
+        status = tarmac(
+            "scheduled", "--config", write_settings(inbox), *place, "--at", f"2025-01-01T{hour}"
+        )
         return status, capsys.readouterr().err.rpartition(" ")[2].strip()
 
     spark.sql("CREATE DATABASE hourly")
@@ -78,7 +84,8 @@ def test_a_handwritten_file_gives_the_same_flights_at_every_entry_point(spark, t
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     (inbox / "odd.csv").write_bytes(
-        "\ufeffdest,remarks,flight_id,origin,status,scheduled_dep,actual_dep,delay_min,pax_count\r\n"
+        "\ufeffdest,remarks,flight_id,origin,status,"
+        "scheduled_dep,actual_dep,delay_min,pax_count\r\n"
         'BBB,"de-iced,\r\n""twice""\nat the gate",F1,AAA,DELAYED,2025-01-01 12:00:00,,20,7\r\n'
         "CCC,,F2,AAA,ON_TIME,2025-01-01 13:00:00,,0,9\r\n".encode()
     )
@@ -91,7 +98,10 @@ def test_a_handwritten_file_gives_the_same_flights_at_every_entry_point(spark, t
     for command, arguments in commands.items():
         assert tarmac(command, *arguments, "--root", tmp_path / command) == 0
         flights = spark.read.parquet(f"{tmp_path}/{command}/silver_flights")
-        assert values(flights, "flight_id", "dest", "pax_count") == [("F1", "BBB", 7), ("F2", "CCC", 9)]
+        assert values(flights, "flight_id", "dest", "pax_count") == [
+            ("F1", "BBB", 7),
+            ("F2", "CCC", 9),
+        ]
     for source in ["dashboard", "--input", inbox], ["publish", "--root", tmp_path / "increment"]:
         assert tarmac(*source, "--output", tmp_path / "model") == 0
         routes = spark.read.json(f"{tmp_path}/model/routes")

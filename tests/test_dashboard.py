@@ -16,7 +16,9 @@ def read_model(path):
     model = json.loads(Path(path, "summary.json").read_bytes())
     for name in LISTS:
         parts = sorted(Path(path, name).glob("part-*"))
-        model[name] = [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
+        model[name] = [
+            json.loads(line) for part in parts for line in part.read_bytes().splitlines()
+        ]
     return model
 
 

@@ -108,7 +108,11 @@ def test_a_run_that_is_stopped_before_each_commit_loses_and_doubles_nothing(spar
     assert values(lakehouse.bronze.table.read(), "flight_id") == ["F1", "F2", "F2", "F3"]
     assert values(lakehouse.daily.rows(), "dest", "avg_delay_min") == [("BBB", 6.33)]
     logged = lakehouse.log.read().groupBy("stage").count()
-    assert values(logged, "stage", "count") == [("bronze", 2 * 5), ("gold", 3 * 5), ("silver", 2 * 9)]
+    assert values(logged, "stage", "count") == [
+        ("bronze", 2 * 5),
+        ("gold", 3 * 5),
+        ("silver", 2 * 9),
+    ]
 
 
 def test_a_stalled_feed_fails_freshness_once_however_often_the_run_starts(spark, tmp_path):
@@ -122,7 +126,11 @@ def test_a_stalled_feed_fails_freshness_once_however_often_the_run_starts(spark,
 
 def test_withdrawn_deliveries_leave_the_best_remaining_reports(spark, lakehouse):
     bad = {"source_file": "bad.csv", "delay_min": "50"}
-    reports = [report("falls back"), report("falls back", dest="CCC", **bad), report("vanishes", **bad)]
+    reports = [
+        report("falls back"),
+        report("falls back", dest="CCC", **bad),
+        report("vanishes", **bad),
+    ]
     reports += [report("returns"), report("returns", origin="", **bad), report("untouched")]
     lakehouse.run(feed(spark, *reports))
     for _ in range(2):

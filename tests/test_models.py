@@ -182,7 +182,11 @@ def test_a_route_without_history_is_compared_with_the_network(spark):
     new = [flight("calm", dest="CALM"), flight("stuck", dest="STUCK", delay_min=900)]
     days = gold.route_days(gold.contributions(silver_frame(spark, usual + new)))
     found = values(outliers.route_day_outliers(days), "dest", "compared_with", "is_outlier")
-    assert found[-3:] == [("BBB", "route", False), ("CALM", "network", False), ("STUCK", "network", True)]
+    assert found[-3:] == [
+        ("BBB", "route", False),
+        ("CALM", "network", False),
+        ("STUCK", "network", True),
+    ]
 
 
 def test_a_single_cancellation_alone_makes_no_outlier(spark, supplied_data):

@@ -106,14 +106,18 @@ def test_the_reports_of_a_much_resent_flight_stay_spread_over_tasks(spark, plan_
         session_setting(spark, f"{adaptive}.skewJoin.skewedPartitionThresholdInBytes", "100k"),
     ):
         repeated = audits.reports_of_flights(silver.typed_rows(bronze), F.count("*") > 1)
-        tasks = values(repeated.withColumn("task", F.spark_partition_id()), "task", *repeated.columns)
+        tasks = values(
+            repeated.withColumn("task", F.spark_partition_id()), "task", *repeated.columns
+        )
     per_task = Counter(task for task, flight_id, *_ in tasks if flight_id == "resent")
     assert per_task.total() == 20_000
     assert max(per_task.values()) <= 7_000
 
 
 @pytest.mark.parametrize("flights, partitions", [(0, 8), (10**8, 25)])
-def test_a_large_load_gets_more_partitions_and_changes_no_setting(spark, plan_of, flights, partitions):
+def test_a_large_load_gets_more_partitions_and_changes_no_setting(
+    spark, plan_of, flights, partitions
+):
     grouped = with_shuffles_for(spark.range(9), flights).groupBy(F.col("id") % 2).count()
     assert f", {partitions}), ENSURE_REQUIREMENTS" in plan_of(grouped)
     assert values(grouped, "count") == [4, 5]

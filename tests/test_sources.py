@@ -51,7 +51,9 @@ def test_csv_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
 
 def test_an_upsert_rewrites_only_its_partitions_the_null_one_included(spark, tmp_path):
     table = ParquetTable(spark, str(tmp_path), "n")
-    table.draft().append(pairs(spark, ("a", 1), ("a", 1), ("b", 2), (None, None), ("c", None))).publish()
+    table.draft().append(
+        pairs(spark, ("a", 1), ("a", 1), ("b", 2), (None, None), ("c", None))
+    ).publish()
     before, changes = partition_files(table), pairs(spark, ("a", 1), (None, None), ("d", 3))
     table.draft().merge(changes, lambda old, new: upserted(old, new, ["key"], new)).publish()
 
@@ -59,7 +61,9 @@ def test_an_upsert_rewrites_only_its_partitions_the_null_one_included(spark, tmp
     assert values(table.read(), "key", "n") == expected
     assert values(spark.read.parquet(table.path), "key", "n") == expected
     assert values(table.read([None, 3, 4]), "key") == [None, "c", "d"]
-    assert [name for name, files in before.items() if partition_files(table)[name] == files] == ["n=2"]
+    assert [
+        name for name, files in before.items() if partition_files(table)[name] == files
+    ] == ["n=2"]
 
 
 def test_a_run_deletes_only_what_it_has_written_itself(spark, tmp_path):

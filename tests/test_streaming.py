@@ -51,7 +51,13 @@ def test_files_reach_bronze_once_although_their_batch_is_repeated(spark, tmp_pat
     job = layers.BronzeStream(spark, str(tmp_path))
     original, changed = csv_text(report()), csv_text(report(), report("F2"))
     deliver(job, delivery(1, original))
-    deliver(job, delivery(2, original), delivery(3, changed), delivery(4, ""), stop_at=job.lakehouse.bronze.table)
+    deliver(
+        job,
+        delivery(2, original),
+        delivery(3, changed),
+        delivery(4, ""),
+        stop_at=job.lakehouse.bronze.table,
+    )
     assert values(job.result(), "file_id", "outcome", "bronze_rows") == [
         (1, "loaded", 1),
         (2, "repeat", 0),
@@ -64,7 +70,9 @@ def test_files_reach_bronze_once_although_their_batch_is_repeated(spark, tmp_pat
 def test_a_correction_takes_back_what_its_flight_added_to_gold(spark, tmp_path, deliver):
     job = layers.GoldDailyStream(spark, str(tmp_path))
     deliver(job, report("moved", dest="CCC"), report("deleted", origin=None, delay_min="9"))
-    deliver(job, report("moved", delay_min="7"), report("deleted"), stop_at=job.lakehouse.daily.table)
+    deliver(
+        job, report("moved", delay_min="7"), report("deleted"), stop_at=job.lakehouse.daily.table
+    )
     assert values(job.lakehouse.silver.flights(), "flight_id", "reports") == [("moved", 2)]
     assert values(job.result(), "dest", "scheduled_flights", "avg_delay_min") == [("BBB", 1, 7)]
 
@@ -99,7 +107,9 @@ def test_the_alerts_left_standing_are_the_anomalies_of_the_whole_feed(spark, odd
 def test_the_supplied_feed_raises_and_withdraws_an_alert_within_its_day(spark, supplied_data):
     events = streams.stream_provisional_anomalies(spark, supplied_data)
     same_day = events.where("provisional and flight_date = date(as_of)")
-    assert not same_day.groupBy("flight_date", "origin", "dest").count().where("count > 1").isEmpty()
+    assert (
+        not same_day.groupBy("flight_date", "origin", "dest").count().where("count > 1").isEmpty()
+    )
 
 
 def test_hourly_volume_sets_late_and_unscheduled_flights_aside(spark, tmp_path, deliver):
