@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.functions.stats import total
 from tarmac.llm import regions
 from tarmac.llm.arrays import offsets_of, owners, pack, ranges, split_words, window_hashes
 from tarmac.llm.blocks import BLOCK_BYTES, Block, Frequencies, visit_blocks
@@ -203,28 +204,26 @@ def _links(members: DataFrame, threshold: Fraction, region_bytes: int, store: St
     """Cut the regions until each fits a task, and join them there. A node may have several rows."""
     load = F.length("shingles") + MEMBER_BYTES
     fits = F.col("load") <= region_bytes
-    members = store(members.withColumn("before", F.lit(None).cast("long")))
+    members = store(members.withColumn("stuck", F.lit(False)))
     ready, cores = [], []
     for depth in range(SPARK_DEPTH + 1):
-        stuck = (F.sum(load) > regions.MIN_SHRINK * F.max("before")).eqNullSafe(True)
-        has_pairs = (F.count("*") > 1) & (F.bit_and("apart") == 0)
-        loads = members.groupBy("region").agg(
+        loads = members.groupBy("region", "stuck").agg(
             F.sum(load).alias("load"),
             F.sum(load * F.col("apart").bitwiseAND(CORE)).alias("core_load"),
-            stuck.alias("stuck"),
-            has_pairs.alias("has_pairs"),
+            _has_pairs(),
         )
         loads = store(loads.where("has_pairs"))
-        sized = members.join(loads, "region")
+        sized = members.drop("stuck").join(loads, "region")
         by_pivots = ~fits & ~F.col("stuck") & F.lit(depth < SPARK_DEPTH)
         ready.append(sized.where(fits).select(*MEMBER_COLUMNS))
         if depth:
             ready.append(_tiled(sized.where(~fits & ~by_pivots), region_bytes))
         if loads.where(by_pivots).isEmpty():
             break
-        members = store(_cut(sized.where(by_pivots), threshold, region_bytes, depth))
+        cut = store(_cut(sized.where(by_pivots), threshold, region_bytes, depth))
+        members = _parted(cut, store)
         if not depth:
-            cores.append(_core_links(members, store))
+            cores.append(_core_links(cut.where(_is_cell()), store))
 
     def join(bucket: pa.Table) -> pa.Table:
         return regions.join_regions(bucket, threshold, SPARK_DEPTH + 1)
@@ -252,28 +251,45 @@ def _cut(large: DataFrame, threshold: Fraction, region_bytes: int, depth: int) -
             members = members._replace(apart=(is_near & at_home) * CORE)
         tables = []
         for name, part in regions.parts(members, sample, float(1 - threshold), depth):
-            carried = rows.select(["node", "earlier", "load"]).take(part.node)
+            carried = rows.select(["node", "region", "earlier"]).take(part.node)
             tables.append(
                 part._replace(node=carried["node"])
                 .table()
-                .append_column("region", pa.repeat(f"{rows['region'][0]}/{name}", len(carried)))
+                .append_column("region", carried["region"])
                 .append_column("earlier", carried["earlier"])
-                .append_column("before", carried["load"])
+                .append_column("part", pa.repeat(name, len(carried)))
             )
         return pa.concat_tables(tables)
 
     sliced = large.withColumn("slices", F.ceil(F.col("load") / region_bytes))
     luck = [F.xxhash64("node", "region"), F.col("node")]
     drawn = top_per_group(sliced, ["region"], luck, regions.PIVOT_SAMPLE)
-    schema = f"{regions.MEMBERS}, region string, earlier array<long>, before long"
+    schema = f"{regions.MEMBERS}, region string, earlier array<long>, part string"
     return slices_with_shared_rows(sliced, drawn, "region", cut_slice, schema)
 
 
+def _parted(cut: DataFrame, store: Store) -> DataFrame:
+    """Make the parts of each cut that pays into regions. Any other is undone, and is ``stuck``."""
+    sizes = cut.groupBy("region", "part").agg(F.count("*").alias("sets"), _has_pairs())
+    before = F.sum(F.when(_is_cell(), F.col("sets"))) ** regions.SIZE_POWER
+    after = total(F.when(F.col("has_pairs"), F.col("sets") ** regions.SIZE_POWER))
+    verdicts = sizes.groupBy("region").agg((after > regions.MAX_SHARE * before).alias("stuck"))
+    members = cut.join(store(verdicts), "region").where(_is_cell() | ~F.col("stuck"))
+    part = F.when(~F.col("stuck"), F.col("part"))
+    return members.withColumn("region", F.concat_ws("/", "region", part)).drop("part")
+
+
+def _is_cell() -> Column:
+    return ~F.col("part").contains(regions.BETWEEN)
+
+
+def _has_pairs() -> Column:
+    return ((F.count("*") > 1) & (F.bit_and("apart") == 0)).alias("has_pairs")
+
+
 def _core_links(members: DataFrame, store: Store) -> DataFrame:
     """Count the links within each neighbourhood's core, however large, without comparing a pair."""
-    neighbourhood = F.substring_index("region", "/", 1).alias("region")
-    in_core = members.where(F.col("apart").bitwiseAND(CORE) != 0)
-    core = store(in_core.select(neighbourhood, "node", "copies").distinct())
+    core = members.where(F.col("apart").bitwiseAND(CORE) != 0)
     totals = core.groupBy("region").agg(F.min("node").alias("root"), F.sum("copies").alias("all"))
     n_links = (F.col("all") - F.col("copies")).alias("n_links")
     return core.join(store(totals), "region").select("node", "root", n_links)

@@ -24,8 +24,11 @@ PIVOT_SAMPLE = 16
 # Most texts share nothing with any pivot, and would lie in every window. So a cell ends at this
 # distance, and all sets beyond form one outer cell.
 CELL_RADIUS = 0.5
-# A part that keeps more of its region than this share is not worth cutting by pivots again.
-MIN_SHRINK = 0.9
+# In a cloud of near copies the windows repeat nearly every set, and cutting on would multiply them
+# without end. So a cut stands only if it lowers the sum of the sizes to this power to this share.
+SIZE_POWER, MAX_SHARE = 1.5, 0.9
+# What stands between the names of two cells in the name of their window.
+BETWEEN = "-"
 MAX_DEPTH = 30
 LEAF_SETS, TILE_SETS, TILE_COLUMNS = 32, 512, 4096
 ROUNDING = 1e-9
@@ -111,7 +114,7 @@ def parts(members: Sets, sample: Sets, radius: float, depth: int) -> Iterator[tu
         if inside.size:
             window = members.take(inside)
             side = np.where(cell[inside] == one, *side_bits(depth))
-            yield f"{one}-{other}", window._replace(apart=window.apart | side)
+            yield f"{one}{BETWEEN}{other}", window._replace(apart=window.apart | side)
 
 
 def join_regions(table: pa.Table, threshold: Fraction, depth: int) -> pa.Table:
@@ -146,16 +149,18 @@ def join_regions(table: pa.Table, threshold: Fraction, depth: int) -> pa.Table:
 def _tiles(region: Sets, radius: float, depth: int) -> Iterator[tuple[Sets, Sets]]:
     """The groups of sets that remain to be compared once pivots can part no more."""
     count = len(region.node)
-    if count < 2 or np.bitwise_and.reduce(region.apart):
+    if not _has_pairs(region):
         return
     if count > LEAF_SETS and depth < MAX_DEPTH:
         luck = scramble((region.node * MAX_DEPTH + depth).astype(np.uint64))
         drawn = np.argsort(luck)[:PIVOT_SAMPLE]
         region = region.relative_to(region.take(drawn).centre())
-        for _, part in parts(region, region.take(drawn), radius, depth):
-            shrunk = len(part.node) <= MIN_SHRINK * count
-            yield from _tiles(part, radius, depth + 1 if shrunk else MAX_DEPTH)
-        return
+        cut = [part for _, part in parts(region, region.take(drawn), radius, depth)]
+        left_over = sum(len(part.node) ** SIZE_POWER for part in filter(_has_pairs, cut))
+        if left_over <= MAX_SHARE * count**SIZE_POWER:
+            for part in cut:
+                yield from _tiles(part, radius, depth + 1)
+            return
     order = np.argsort(region.apart, kind="stable")
     groups = [region.take(order[at : at + TILE_SETS]) for at in range(0, count, TILE_SETS)]
     for left, right in combinations_with_replacement(groups, 2):
@@ -163,6 +168,10 @@ def _tiles(region: Sets, radius: float, depth: int) -> Iterator[tuple[Sets, Sets
             yield left, right
 
 
+def _has_pairs(region: Sets) -> bool:
+    return len(region.node) > 1 and not np.bitwise_and.reduce(region.apart)
+
+
 def _distances(left: Sets, right: Sets) -> np.ndarray:
     common, union = overlaps(left, right)
     return 1 - common / union

@@ -5,6 +5,7 @@ import string
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -92,19 +93,34 @@ def test_a_corpus_without_words_has_no_links(spark, rows):
     assert list(map(tuple, result.collect())) == [(0, 0, 1)] * len(rows)
 
 
+def joined_in_one_region(sets):
+    sizes, flat = np.array(list(map(len, sets))), np.concatenate(list(map(sorted, sets)))
+    ones = np.ones_like(sizes)
+    table = (
+        regions.Sets(np.arange(len(sets)), ones, sizes, 0 * ones, flat, offsets_of(sizes)).table()
+    )
+    table = table.append_column("region", pa.repeat("all", len(sets)))
+    table = table.append_column("earlier", pa.array([[]] * len(sets), pa.list_(pa.int64())))
+    return regions.join_regions(table, Fraction(3, 4), depth=0).to_pydict()
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_cutting_a_cloud_of_near_copies_does_not_multiply_the_work(seed):
+    rng = random.Random(seed)
+    story = prose(rng, 150)
+    cloud = [shingles(" ".join(edited(rng, story, rng.randint(1, 12)))) for _ in range(600)]
+    with mock.patch.object(regions, "overlaps", wraps=regions.overlaps) as overlaps:
+        joined_in_one_region([set(map(hash, one)) for one in cloud])
+    handled = sum(len(sets.node) for call in overlaps.call_args_list for sets in call.args)
+    assert handled <= 20 * len(cloud)
+
+
 @pytest.mark.parametrize("seed", range(8))
 def test_cells_and_windows_count_each_link_once(seed):
     rng = random.Random(seed)
     starts = [rng.randrange(20 * (seed + 1)) for _ in range(300)]
     sets = [set(rng.sample(range(start, start + 44), rng.randint(36, 44))) for start in starts]
-    sizes = np.array(list(map(len, sets)))
-    flat = np.concatenate(list(map(sorted, sets)))
-    members = regions.Sets(
-        np.arange(300), np.ones(300, int), sizes, 0 * sizes, flat, offsets_of(sizes)
-    )
-    table = members.table().append_column("region", pa.repeat("all", 300))
-    table = table.append_column("earlier", pa.array([[]] * 300, pa.list_(pa.int64())))
-    joined = regions.join_regions(table, Fraction(3, 4), depth=0).to_pydict()
+    joined = joined_in_one_region(sets)
     pairs = links(sets)
     roots = components(300, pairs)
     assert dict(zip(joined["node"], joined["n_links"])) == Counter(np.ravel(pairs))
