@@ -11,6 +11,7 @@ A pair is counted in the home shard of just one of its vectors, so tasks pass on
 never pairs: a tight cluster costs time, but no shuffle that grows with its square.
 """
 
+import math
 import warnings
 from collections.abc import Iterator
 from functools import reduce
@@ -31,12 +32,14 @@ from tarmac.llm.vectors import all_below
 from tarmac.operators.ordering import top_per_group
 from tarmac.sources.scratch import Store, materialize, workspace
 
-PLACED = ("shard", "node", "luck", "copies", "vector", "home", "member", "asks")
+PLACED = ("shard", "node", "luck", "copies", "vector", "home", "member", "asks", "before")
 LINKS = "node long, root long, n_links long"
 OVERLAP, MAX_CENTRES, MEDOIDS = 2, 1000, 8
 # About this many members per centre are drawn, so that only they have to be ranked in one task.
 OVERSAMPLING = 16
 ROWS_PER_SLICE = 4096
+# A part that keeps more of its shard's members than this share is next cut by chance alone.
+MAX_SHARE = 0.6
 ATTEMPTS = 3
 # Far above the rounding of a cosine in single precision, and far below any useful radius.
 TOLERANCE = 1e-5
@@ -149,9 +152,10 @@ def _shards(
     def cut(rows: pa.Table, centres: pa.Table) -> pa.Table:
         if not len(rows):
             return pa.table({})
-        return _cut(rows.select(PLACED), centres.sort_by("position"), threshold, effort.margin)
+        return _cut(rows, centres.sort_by("position"), threshold, effort.margin)
 
-    rows = nodes.withColumns(dict.fromkeys(("home", "member", "asks"), F.lit(True))).select(*PLACED)
+    roles = dict.fromkeys(("home", "member", "asks"), F.lit(True))
+    rows = nodes.withColumns({**roles, "before": F.lit(math.inf)}).select(*PLACED)
     ready, shards = [], 0
     while True:
         sizes = rows.groupBy("shard").agg(
@@ -184,12 +188,21 @@ def _centres(members: DataFrame, shard_members: int) -> DataFrame:
 def _cut(rows: pa.Table, centres: pa.Table, threshold: float, margin: float) -> pa.Table:
     """Place rows in a shard's parts. Of two homes, the later one's vector asks the earlier."""
     points, means = _unit(rows["vector"]), _unit(centres["vector"])
+    # Centres count by their direction from their own mean, or the innermost of a tight cluster
+    # would attract all of it.
+    points, means = points - means.mean(axis=0), means - means.mean(axis=0)
+    means /= np.linalg.norm(means, axis=1, keepdims=True) + np.finfo(float).tiny
+    members = float(rows["members"][0].as_py())
+    if members > MAX_SHARE * rows["before"][0].as_py():
+        means[:] = 0
     luck = (rows["luck"].to_numpy()[:, None] + np.arange(len(means))).view(np.uint64)
-    # A trace of noise parts vectors that have the same direction.
+    # A trace of noise parts the vectors that the centres can't.
     likeness = points @ means.T + scramble(luck) * 2.0**-104
     ranking = np.argsort(-likeness, axis=1)
     nearest, part = ranking[:, :1], np.arange(len(means))
-    apart = np.sqrt(np.maximum(2 - 2 * means @ means.T, 0))[nearest[:, 0]]
+    products = means @ means.T
+    squared = products.diagonal()[:, None] + products.diagonal() - 2 * products
+    apart = np.sqrt(np.maximum(squared, 0))[nearest[:, 0]]
     reach = np.sqrt(2 - 2 * threshold) * min(1, margin / np.sqrt(points.shape[1]))
     borders = likeness.max(axis=1, keepdims=True) - likeness <= reach * apart + TOLERANCE
 
@@ -202,7 +215,8 @@ def _cut(rows: pa.Table, centres: pa.Table, threshold: float, margin: float) ->
     row, part = np.nonzero(roles["member"] | roles["asks"])
     names = pa.array(f"{rows['shard'][0]}/{number}" for number in range(len(means)))
     placed = {"shard": names.take(part), **{name: role[row, part] for name, role in roles.items()}}
-    return pa.table({name: rows[name].take(row) for name in PLACED} | placed)
+    carried = {name: rows[name].take(row) for name in PLACED}
+    return pa.table(carried | placed | {"before": np.full(len(row), members)})
 
 
 def _search_shard(asking: pa.Table, members: pa.Table, threshold: float, beam: int) -> pa.Table:

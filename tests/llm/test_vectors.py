@@ -54,6 +54,15 @@ def test_near_duplicates_are_found_across_overlapping_shards(spark):
     assert np.mean([row.component_id == root for row, root in zip(result, roots)]) >= 0.99
 
 
+def test_a_cluster_of_many_shards_is_linked_completely(spark):
+    rng = np.random.default_rng(5)
+    points = np.ones(32) + rng.uniform(0, 1, (600, 1)) ** 4 * rng.normal(0, 0.1, (600, 32))
+    rows = from_records(spark, [(*row, 1) for row in enumerate(points.tolist())], EMBEDDINGS)
+    result = link_near_duplicates(rows, effort=Effort(shard_members=100)).collect()
+    assert {row.component_id for row in result} == {0}
+    assert 595 <= np.mean([row.n_links for row in result]) <= 599
+
+
 def test_odd_vectors_link_as_defined(spark):
     rows = [(at, vector, 1) for at, vector in enumerate([*UNUSABLE, [0.0, 0.0]] * 2)]
     rows += [
