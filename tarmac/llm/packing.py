@@ -6,7 +6,6 @@ holds it. If there is none, the length that promises the least cost per token is
 each sequence shrinks to the cheapest length that holds its contents.
 """
 
-import math
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Mapping, Sequence
 
@@ -15,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.columns import SPACE, WORD, text_of, word_count
+from tarmac.llm.tasks import in_buckets
 from tarmac.operators.joins import join_null_safe
 from tarmac.sources.scratch import materialize
 
@@ -55,11 +55,10 @@ def pack_sequences(
     sizes = docs.groupBy(F.struct(*identity).alias("id"), tokens.alias("size")).count()
     sizes = materialize(sizes, "packing")
     total = sizes.agg(F.sum(F.col("count") * F.ceil(F.col("size") / longest))).first()[0]
-    groups = max(1, math.ceil((total or 0) / group_pieces))
 
     def pack_group(key: tuple[pa.Scalar], group: pa.Table) -> pa.Table:
         ties = [(name, "ascending") for name in ("id", "copy", "start")]
-        group = group.drop_columns("group").sort_by([("length", "descending"), *ties])
+        group = group.drop_columns("bucket").sort_by([("length", "descending"), *ties])
         sequences, offsets, capacities = best_fit(group["length"].to_pylist(), costs)
         first = key[0].as_py() * SEQUENCES_PER_GROUP
         return (
@@ -71,13 +70,8 @@ def pack_sequences(
     pieces = _pieces(sizes, longest)
     unplaced = {name: F.lit(None).cast(kind) for name, kind in PLACEMENT.items()}
     empty = _pieces(sizes.where("size = 0"), longest).withColumns(unplaced)
-    placed = (
-        pieces.where("length > 0")
-        .withColumn("group", F.pmod(F.xxhash64(*pieces.columns), F.lit(groups)))
-        .repartition(groups, "group")
-        .groupBy("group")
-        .applyInArrow(pack_group, empty.schema)
-    )
+    groups = in_buckets(pieces.where("length > 0"), F.struct(*pieces.columns), total, group_pieces)
+    placed = groups.applyInArrow(pack_group, empty.schema)
     return placed.unionByName(empty).select("id.*", *empty.drop("id").columns)
 
 
