@@ -23,7 +23,7 @@ from tarmac.functions.stats import total
 from tarmac.llm import regions
 from tarmac.llm.arrays import offsets_of, owners, pack, ranges, split_words, window_hashes
 from tarmac.llm.blocks import BLOCK_BYTES, Block, Frequencies, visit_blocks
-from tarmac.llm.columns import attach, digest, text_of, unused_name
+from tarmac.llm.columns import WORD, attach, digest, text_of, unused_name
 from tarmac.llm.components import connected_components
 from tarmac.llm.regions import Sets
 from tarmac.llm.tasks import in_buckets, slices_with_shared_rows
@@ -80,19 +80,23 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of each component of ``jaccard_join``, with its columns as they are.
 
-    That is the row with the smallest id, and among those the one with the smallest text. Rows
-    without words link with nothing, so they all stay.
+    That is a row with the smallest id; between different texts their digests decide. Rows without
+    words link with nothing, so they all stay.
     """
-    content, group = text_of(text), unused_name(docs, "_group")
+    content, key, turn = text_of(text), unused_name(docs, "_key"), unused_name(docs, "_turn")
     classes = _classes(
         docs, content, identifier, threshold, shingle_words, BLOCK_BYTES, REGION_BYTES
     )
-    linked = classes.where("n_links > 0").select("key", "root", "least")
-    grouped = attach(docs, {"key": digest(content)}, linked, lambda _, found: {group: found})
-    root = F.col(group)["root"]
-    leading = grouped.where(root.isNotNull() & F.col(identifier).eqNullSafe(F.col(group)["least"]))
-    chosen = leading.groupBy(root).agg(F.min_by(F.struct("*"), content).alias("row"))
-    return grouped.where(root.isNull()).unionByName(chosen.select("row.*")).drop(group)
+    # Spark applies this limit in every task before the shuffle, so copies can't flood one.
+    among_copies = Window.partitionBy(key).orderBy(F.asc_nulls_last(identifier))
+    kept = (
+        docs.where(content.rlike(WORD))
+        .withColumn(key, digest(content))
+        .withColumn(turn, F.row_number().over(among_copies))
+        .where(F.col(turn) == 1)
+        .join(classes.where("leads").select(F.col("key").alias(key)), key, "semi")
+    )
+    return docs.where(~content.rlike(WORD)).unionByName(kept.drop(key, turn))
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -122,7 +126,7 @@ def _classes(
     block_bytes: int,
     region_bytes: int,
 ) -> DataFrame:
-    """By each text's ``key``: ``size``, ``n_links``, its component's ``root`` and ``least`` id."""
+    """Per ``key``: ``size``, ``n_links``, the component's ``least`` id and whether it ``leads``."""
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("The threshold must be in (0, 1], and a shingle at least one word long")
     exact = Fraction(threshold).limit_denominator(10**6)
@@ -148,8 +152,10 @@ def _classes(
             .withColumn("n_links", F.when(F.col("size") > 0, n_links).otherwise(0))
             .select("key", "size", "n_links", "root", "least")
         )
-        least = store(classes.groupBy("root").agg(F.min("least").alias("least")))
-        return materialize(classes.drop("least").join(least, "root"), "jaccard")
+        first = F.min(F.struct(F.isnull("least").alias("has_no_id"), "least", "key")).alias("first")
+        led = classes.join(store(classes.groupBy("root").agg(first)), "root")
+        leads = (F.col("key") == F.col("first.key")).alias("leads")
+        return materialize(led.select("key", "size", "n_links", "first.least", leads), "jaccard")
 
 
 def _described(block: Block, frequencies: Frequencies, width: int, threshold: Fraction) -> pa.Table:
