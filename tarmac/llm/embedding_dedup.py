@@ -77,7 +77,7 @@ def link_near_duplicates(
     A row links with nothing if its label or vector is null, or its vector is empty, zero, or holds
     a null or a value that is not finite. Equal vectors and repeated rows always link. A null id is
     never a component's id while it has another. All rows are kept; existing columns with the three
-    names are replaced.
+    names are replaced. An empty table stays empty.
     """
     values = F.col(vector)
     usable = F.col(label).isNotNull() & all_below(values) & F.exists(values, lambda one: one != 0)
@@ -170,19 +170,17 @@ def _shards(
         shards += fitting
         if not large:
             return store(reduce(DataFrame.unionByName, ready)), shards
-        centres = _centres(sized.where(~fits & F.col("member")), effort.shard_members)
-        rows = slices_with_shared_rows(
-            sized.where(~fits), centres, "shard", cut, rows.schema, large
-        )
-        rows = store(rows)
+        to_cut = sized.where(~fits).withColumn("draw", F.xxhash64("luck", "shard"))
+        centres = _centres(to_cut.where("member"), effort.shard_members)
+        rows = store(slices_with_shared_rows(to_cut, centres, "shard", cut, rows.schema, large))
 
 
 def _centres(members: DataFrame, shard_members: int) -> DataFrame:
     """Draw as many of each shard's members as it needs parts."""
     parts = F.least(F.ceil(F.col("members") * OVERLAP / shard_members), F.lit(MAX_CENTRES))
-    luck = F.xxhash64("luck", "shard")
-    drawn = members.where(F.pmod(luck, "members") < OVERSAMPLING * parts)
-    return top_per_group(drawn, ["shard"], [luck], MAX_CENTRES).where(F.col("position") <= parts)
+    drawn = members.where(F.pmod("draw", "members") < OVERSAMPLING * parts)
+    ranked = top_per_group(drawn, ["shard"], [F.col("draw")], MAX_CENTRES)
+    return ranked.where(F.col("position") <= parts)
 
 
 def _cut(rows: pa.Table, centres: pa.Table, threshold: float, margin: float) -> pa.Table:
@@ -195,7 +193,7 @@ def _cut(rows: pa.Table, centres: pa.Table, threshold: float, margin: float) ->
     members = float(rows["members"][0].as_py())
     if members > MAX_SHARE * rows["before"][0].as_py():
         means[:] = 0
-    luck = (rows["luck"].to_numpy()[:, None] + np.arange(len(means))).view(np.uint64)
+    luck = (rows["draw"].to_numpy()[:, None] + np.arange(len(means))).view(np.uint64)
     # A trace of noise parts the vectors that the centres can't.
     likeness = points @ means.T + scramble(luck) * 2.0**-104
     ranking = np.argsort(-likeness, axis=1)
