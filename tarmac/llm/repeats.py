@@ -110,7 +110,7 @@ def _search(
     matchable = found.where(F.col("segment").isNotNull() & ~is_crowded)
     buckets = in_buckets(matchable, F.col("anchor"), load, limits.block_bytes)
     settled = found.where(F.col("segment").isNull()).select("digest", "start", "end")
-    spans = settled.unionByName(buckets.applyInArrow(match, SPANS))
+    spans = settled.unionByName(store(buckets.applyInArrow(match, SPANS)))
     if not any_crowded:
         return spans
 
