@@ -57,7 +57,8 @@ def jaccard_join(
 
     A null, empty or blank text has no shingles and no links. Texts of any length count whole.
     Repeated rows link with each other. A null id is never a component's id while it has another.
-    All rows are kept; existing columns with the three names are replaced.
+    All rows are kept; existing columns with the three names are replaced. An empty table stays
+    empty.
     """
     content = text_of(text)
     classes = _classes(

@@ -26,7 +26,8 @@ def scan_licenses(docs: DataFrame, text: str = "text", max_gap: int = 3) -> Data
 
     Both lists are sorted and hold no repeats. A null or empty text, like any without a licence,
     gets empty lists and the category ``none``. Texts of any length are read whole. All rows are
-    kept, repeated ones too; existing columns with the three names are replaced.
+    kept, repeated ones too; existing columns with the three names are replaced. An empty table
+    stays empty.
     """
     content, matched = text_of(text), unused_name(docs, "_matched")
     rules = F.when(_has_keyword(content), _matching_rules(sentence_ids(content), max_gap))

@@ -49,7 +49,8 @@ def mix_sources(
 
     Null is a source like any other. A null or negative size or weight counts as 0, and a document
     of size 0 gets no copies. Rows with the same ``identity`` get the same number of copies, as if
-    they were one document. All rows are kept; existing columns with the four names are replaced.
+    they were one document. All rows are kept; existing columns with the four names are replaced. An
+    empty table stays empty.
     """
     own = {
         "key": F.struct(F.col(source).alias("source")),

@@ -46,7 +46,7 @@ def pack_sequences(
     A document whose size is null, 0 or negative has one row of length 0 without a sequence. Rows
     with the same identity, nulls included, and size are all packed, and numbered by ``copy`` from
     0. Ties go by identity, so the result doesn't depend on the order of rows. Other columns are
-    ignored.
+    ignored, and an empty table gives no pieces.
     """
     if not costs or min(costs) < 1:
         raise ValueError("costs must name at least one sequence length, and only positive ones")

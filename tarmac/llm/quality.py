@@ -60,7 +60,7 @@ def importance_resample(
     A null or empty text has a log weight of 0, as has every text if there are no examples. Texts of
     any length count whole. Null target ids are ignored and repeated ones count once. Rows with the
     same id and text tie, and are kept or left together, whichever comes nearer ``keep``. All rows
-    are returned; existing columns with the two names are replaced.
+    are returned; existing columns with the two names are replaced. An empty table stays empty.
     """
     content = text_of(text).cast("binary")
     log_ratios = _fit(docs.select(identifier, content).toDF("id", "text"), target_ids, max_examples)

@@ -65,7 +65,8 @@ def scan_secrets(
 
     Null and empty texts have no findings; texts of any length are scanned whole. A null owner or
     repository counts as one more of them. Repeated rows get the same findings and count once.
-    All rows and columns are kept, except that an existing ``secrets`` column is replaced.
+    All rows and columns are kept, except that an existing ``secrets`` column is replaced; an empty
+    table stays empty.
     """
     content = text_of(text)
     holder = F.struct(F.col(owner).alias("owner"), F.col(repository).alias("repository"))

@@ -31,7 +31,8 @@ def remove_repeated_words(
 
     A null text has no words. A text shorter than the window is kept whatever its copies; repeated
     rows are copies of each other. Texts of any length are searched whole, and no other column is
-    read. All rows are kept; existing columns with the two names are replaced.
+    read. All rows are kept; existing columns with the two names are replaced. An empty table stays
+    empty.
     """
     content = text_of(text)
     spans = repeated_spans(docs, content, Method(_words, _long_factors), window, limits)

@@ -34,7 +34,7 @@ def remove_repeated_bytes(
 
     A null text is empty. A text shorter than the window is kept whatever its copies; repeated rows
     are copies of each other. Texts of any length are searched whole, and no other column is read.
-    All rows are kept; existing columns with the two names are replaced.
+    All rows are kept; existing columns with the two names are replaced. An empty table stays empty.
     """
     content = text_of(text).cast("binary")
     spans = repeated_spans(docs, content, Method(_bytes, _repeated_windows), window, limits)
