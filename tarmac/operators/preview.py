@@ -9,7 +9,7 @@ from tarmac.functions.stats import sums, total
 from tarmac.operators import checks, gold
 from tarmac.operators.bronze import missing_columns, with_required_columns
 from tarmac.operators.silver import best_records, typed_rows
-from tarmac.schemas import REPORT_COLUMNS, ROUTE_DAY, ROUTE_HOUR
+from tarmac.schemas import REPORT_COLUMNS, ROUTE_DAY
 
 
 class Preview:
@@ -17,13 +17,11 @@ class Preview:
 
     Each layer's tallies are summed along with the next layer's aggregation. Records that don't
     reach Silver stay in ``days`` under a null origin, apart from every real route, so that their
-    tallies are not lost. Without ``count_hours`` a route-day counts as one hourly row, which saves
-    a shuffle and still tells whether the hourly table would be empty.
+    tallies are not lost. A route-day has one bit for each of its hours, so the hourly rows are
+    counted without being made.
     """
 
-    def __init__(
-        self, source: DataFrame, limits: Limits = DEFAULT_LIMITS, count_hours: bool = True
-    ):
+    def __init__(self, source: DataFrame, limits: Limits = DEFAULT_LIMITS):
         self._missing_columns = len(missing_columns(source))
         of_bronze, of_silver = checks.BRONZE.tallies(), checks.SILVER.tallies()
         of_gold = {
@@ -36,10 +34,8 @@ class Preview:
         best = best_records(typed_rows(reports.withColumns(of_bronze)), *sums(*of_bronze))
         flights = best.withColumns({**of_silver, "origin": F.when(has_keys(), F.col("origin"))})
         summed = sums(*gold.COUNTERS, *of_bronze, *of_silver)
-        counted, hours = gold.contributions(flights, limits), F.lit(1)
-        if count_hours:
-            counted, hours = counted.groupBy(*ROUTE_HOUR).agg(*summed), F.count("*")
-        days = counted.groupBy(*ROUTE_DAY).agg(*summed, hours.alias("hours"))
+        hours = F.expr("bit_count(bit_or(1 << coalesce(scheduled_dep_hour, 24))) AS hours")
+        days = gold.contributions(flights, limits).groupBy(*ROUTE_DAY).agg(*summed, hours)
         self.days = gold.with_daily_measures(days, limits).withColumns(of_gold)
 
     @staticmethod
@@ -79,7 +75,7 @@ def gate_outcomes(source: DataFrame, configs: DataFrame) -> DataFrame:
     scores. Scores have three decimals and are below the square root of a route's number of days,
     which bounds the histogram.
     """
-    preview = Preview(source, count_hours=False)
+    preview = Preview(source)
     by_score = preview.days.groupBy(F.abs("delay_z_score").alias("score")).agg(
         *sums(*preview.tallies)
     )

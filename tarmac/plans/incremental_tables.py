@@ -32,6 +32,7 @@ from tarmac.sources.tables import (
     ParquetTable,
     by_partition,
     distinct_values,
+    in_partitions,
     observed_values,
     upserted,
 )
@@ -201,9 +202,9 @@ class IncrementalSilver:
         """The stored flights to assess again. Their dates are found first, from the keys alone."""
         if "merges" not in state:
             return from_records(self._spark, [], merge.STORED_SCHEMA)
-        everywhere = merge.contested(_as_stored(self.table.read(), deleted=False), typed)
-        dates = observed_values(everywhere.agg(distinct_values("flight_date")).first()[0])
-        live = _as_stored(self.table.read(dates), deleted=False)
+        live = _as_stored(self.table.read(), deleted=False)
+        [dates] = merge.contested(live, typed).agg(distinct_values("flight_date")).first()
+        live = live.where(in_partitions("flight_date", observed_values(dates)))
         gone = _as_stored(self.table.read_side("deleted"), deleted=True)
         return merge.contested(live.unionByName(gone), typed)
 
@@ -224,9 +225,12 @@ class IncrementalSilver:
         live, gone = changes.where(merge.is_live()), changes.where("deleted and total_reports > 0")
         live, gone, dates = self._as_rows(live), self._as_rows(gone), None
         if "merges" in before:
+            stored = self.table.read()
             if before["on_time_minutes"] == on_time_minutes:
                 dates = observed_values(seen["old_dates"] + seen["new_dates"])
-            stored = with_delay_classes(self.table.read(dates), on_time_minutes)
+                stored = stored.where(in_partitions("flight_date", dates))
+            else:
+                stored = with_delay_classes(stored, on_time_minutes)
             live = upserted(stored, live, ["flight_id"], changes)
             gone = upserted(self.table.read_side("deleted"), gone, ["flight_id"], changes)
         in_parallel(

@@ -133,3 +133,49 @@ SELECT repaired.*, coalesce(daily.scheduled_flights, 0) AS flights_before
 FROM {layers.daily(layers.silver(layers.typed(_NOT_WITHDRAWN)))} repaired
 LEFT JOIN daily ON (repaired.origin, repaired.dest) = (daily.origin, daily.dest)
                AND repaired.flight_date IS NOT DISTINCT FROM daily.flight_date"""
+
+
+def _full_run(run_no: int, landed: str) -> str:
+    """One row: what an ungated full load of the files that have landed would find."""
+    return f"""(
+    WITH bronze AS MATERIALIZED (
+             SELECT * FROM delivered WHERE file_id IN (
+                 SELECT min(file_id) FROM flight_files WHERE {landed} GROUP BY file_name, content)),
+         reports AS MATERIALIZED {layers.typed("bronze")},
+         flights AS MATERIALIZED {layers.silver("reports")},
+         daily AS MATERIALIZED {layers.daily("flights")},
+         hourly AS {layers.hourly("flights")},
+         checks AS (
+             SELECT * FROM {layers.bronze_checks("bronze")}
+             UNION ALL SELECT * FROM {layers.silver_checks("reports", "flights")}
+             UNION ALL SELECT * FROM {layers.gold_checks("daily", "hourly", layers.JUST_LOADED)})
+    SELECT {run_no} AS run_no, (SELECT count(*) FROM bronze) AS bronze_rows, {layers.LAYER_SIZES},
+           (SELECT list([{layers.STAGE_NO}::VARCHAR, check_name])
+            FROM checks WHERE NOT passed) AS bad,
+           struct_pack(
+               avg_delay_min := avg(avg_delay_min), on_time_pct := avg(on_time_pct),
+               cancellation_rate := avg(cancellation_rate),
+               anomalous_route_days := sum(delay_anomaly_flag::INTEGER)::BIGINT,
+               passenger_throughput := sum(passenger_count)::BIGINT) AS totals
+    FROM daily)"""
+
+
+_FIRST_RUN = _full_run(1, "delivered_at::DATE BETWEEN '2025-08-11' AND '2025-08-20'")
+
+SCHEDULED_CATALOG_RUN = f"""{layers.WITH_DELIVERIES},
+runs AS (
+    SELECT *, list_concat(bad, CASE WHEN bronze_rows = lag(bronze_rows, 1, 0) OVER (ORDER BY run_no)
+                                    THEN [['3', 'silver_to_gold_freshness_minutes']] END) AS failed
+    FROM {stacked(_FIRST_RUN, _full_run(2, "true"), _full_run(3, "true"))}),
+halts AS (SELECT *, coalesce(list_min(failed)[1]::INTEGER, 4) AS halt FROM runs)
+SELECT run_no, ['bronze', 'silver', 'gold'][halt] AS halted_stage,
+       coalesce(array_to_string(list_sort([one[2] FOR one IN failed IF one[1] = halt::VARCHAR]),
+                                ', '), '') AS failed_checks,
+       bronze_rows,
+       coalesce(last(if(halt > 1, silver_rows, NULL) IGNORE NULLS) OVER past, 0) AS silver_rows,
+       coalesce(last(if(halt > 2, gold_daily_rows, NULL) IGNORE NULLS) OVER past, 0)
+           AS gold_daily_rows,
+       coalesce(last(if(halt > 2, gold_hourly_rows, NULL) IGNORE NULLS) OVER past, 0)
+           AS gold_hourly_rows,
+       unnest(last(if(halt > 2, totals, NULL) IGNORE NULLS) OVER past)
+FROM halts WINDOW past AS (ORDER BY run_no)"""

@@ -33,13 +33,13 @@ def stream_gold_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_provisional_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise and withdraw route-day alerts while reports are arriving; returns all such events.
 
-    Most of the feed is backfilled at once. One day near its end is followed six hours at a time.
+    Most of the feed is backfilled at once. One day near its end is followed four hours at a time.
     """
     job = layers.ProvisionalAnomalyStream(spark, scratch_folder(spark, "stream"))
     feed = read_table(spark, data_dir, "flight_feed")
     day = F.unix_date(F.col("delivered_at").cast("date"))
     followed = EPOCH + timedelta(days=int(feed.agg(F.percentile(day, 0.9)).first()[0] or 0))
-    cuts = [followed + timedelta(hours=hour) for hour in (10, 16, 22)]
+    cuts = [followed + timedelta(hours=hour) for hour in range(8, 24, 4)]
     return replay(job, feed, "delivered_at", cuts)
 
 

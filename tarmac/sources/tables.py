@@ -5,7 +5,7 @@ publishes it together with its state, such as a watermark or a batch id (see ``p
 """
 
 from collections.abc import Callable, Collection, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from posixpath import dirname, join
 from typing import Any
 
@@ -61,16 +61,17 @@ class ParquetTable:
         """Make the table known to the catalog, with the partitions that it has now."""
         if not self.exists():
             return
-        if not self.spark.catalog.tableExists(name):
-            layout = f"PARTITIONED BY ({self.partition})" if self.partition else ""
-            self.spark.sql(
-                f"CREATE TABLE IDENTIFIER(:name) ({self.state()['schema']}) "
-                f"USING parquet {layout} LOCATION {{path}}",
-                {"name": name},
-                path=self.folder.files.qualified_path(),
-            )
+        sql, path = partial(self.spark.sql, args={"name": name}), self.folder.files.qualified_path()
+        layout = f"PARTITIONED BY ({self.partition})" if self.partition else ""
+        sql(
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self.state()['schema']}) "
+            f"USING parquet {layout} LOCATION {{path}} COMMENT {{path}}",
+            path=path,
+        )
+        if self.spark.catalog.getTable(name).description != path:
+            raise FileExistsError(f"The catalog has another table called {name}")
         if self.partition:
-            self.spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", {"name": name})
+            sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS")
         self.spark.catalog.refreshTable(name)
 
     def entries(self, subfolder: str, wanted: set[str] | None = None) -> list[str]:
@@ -181,9 +182,21 @@ def by_partition(rows: DataFrame, partition: str) -> DataFrame:
     return rows.hint("rebalance", partition)
 
 
+def in_partitions(partition: str, values: Collection[Any]) -> Column:
+    """A filter that prunes a table which has been read already; null counts as a value."""
+    listed = ", ".join(f"'{value}'" for value in values if value is not None)
+    return F.expr(
+        f"{partition} IN ({listed or 'NULL'}) OR {None in values} AND {partition} IS NULL"
+    )
+
+
 def distinct_values(name: str, value: Column | None = None, where: Column | bool = True) -> Column:
-    """An aggregate that tells which partitions some rows fall into, the null one included."""
-    wrapped = F.array(name if value is None else value)
+    """An aggregate that tells which partitions some rows fall into, the null one included.
+
+    The values are text, as in the names of the folders; not every date of Spark's is one of
+    Python's.
+    """
+    wrapped = F.array(name if value is None else value).cast("array<string>")
     return F.collect_set(F.when(F.lit(where), wrapped)).alias(name)
 
 

@@ -78,6 +78,16 @@ def test_thirty_increments_never_rewrite_a_partition_that_they_do_not_touch(spar
     assert [spark.read.parquet(table.path).count() for table in tables] == [30, 30]
 
 
+def test_flights_on_absurd_dates_are_corrected_like_any_other(spark, lakehouse):
+    days = ["0000-01-01", "1582-10-10", "9999-12-31"]
+    for delay in "12":
+        reports = [report(day, scheduled_dep=f"{day} 12:00:00", delay_min=delay) for day in days]
+        lakehouse.silver.merge(bronze_frame(spark, reports))
+        lakehouse.hourly.refresh()
+    assert values(lakehouse.silver.flights(), "delay_min") == [2, 2, 2]
+    assert sum(values(lakehouse.hourly.rows(), "delay_minutes")) == 6
+
+
 def test_readers_get_one_scan_of_a_folder_or_a_catalog_table(spark, lakehouse, capsys):
     spark.sql("CREATE DATABASE increments")
     moved = report(scheduled_dep="2025-01-02 12:00:00", delay_min="9", delivered_at=LATER)

@@ -107,9 +107,7 @@ def test_the_alerts_left_standing_are_the_anomalies_of_the_whole_feed(spark, odd
 def test_the_supplied_feed_raises_and_withdraws_an_alert_within_its_day(spark, supplied_data):
     events = streams.stream_provisional_anomalies(spark, supplied_data)
     same_day = events.where("provisional and flight_date = date(as_of)")
-    assert (
-        not same_day.groupBy("flight_date", "origin", "dest").count().where("count > 1").isEmpty()
-    )
+    assert max(values(same_day.groupBy("flight_date", "origin", "dest").count(), "count")) > 1
 
 
 def test_hourly_volume_sets_late_and_unscheduled_flights_aside(spark, tmp_path, deliver):
