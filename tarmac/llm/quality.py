@@ -29,8 +29,9 @@ UNIT = 2**20
 # A longer text weighs as much as its average passage of this many words. Otherwise the slightest
 # difference from the target, such as a rarer language, would add up and decide by length alone.
 PASSAGE_WORDS = 64
-# A bucket counts as seen this often at the corpus's average rate before any evidence.
-PRIOR_COUNT = 100
+# Added to each bucket's count in the examples and to what the corpus makes one expect there, so
+# that a few examples can't condemn everything that they happen to lack.
+PRIOR_COUNT = 20
 # The shape of a word says which of these it holds. All bytes outside ASCII count as lower case.
 CHARACTER_CLASSES = (
     string.ascii_lowercase,
@@ -96,8 +97,9 @@ def _fit(texts: DataFrame, target_ids: DataFrame, max_examples: int) -> np.ndarr
     bucket, raw, target = (column.to_numpy() for column in counts.columns)
     log_ratios = np.zeros(2**BUCKET_BITS, np.int64)
     if target.any():
-        scaled = target * (raw.sum() / target.sum())
-        log_ratios[bucket] = np.rint(UNIT * np.log((scaled + PRIOR_COUNT) / (raw + PRIOR_COUNT)))
+        expected = raw * (target.sum() / raw.sum())
+        ratios = (target + PRIOR_COUNT) / (expected + PRIOR_COUNT)
+        log_ratios[bucket] = np.rint(UNIT * np.log(ratios))
     return log_ratios
 
 

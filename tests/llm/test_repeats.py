@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tarmac.llm.arrays import offsets_of
@@ -73,6 +74,17 @@ def test_nothing_is_removed_from_nothing(spark, unit, rows):
     assert [(row.removed, len(row.kept)) for row in result] == [([], 0)] * len(rows)
 
 
+def test_texts_of_a_lost_and_retried_task_are_not_taken_for_copies(spark):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("The executor is gone")
+
+    docs = documents(spark, [(1, "a b c d"), (2, "b c d e"), (3, "x y z")])
+    result = remove_repeated_words(docs.mapInArrow(lose_first_attempt, docs.schema), window=3)
+    assert dict(result.select("doc_id", "kept").collect()) == {1: "a", 2: "e", 3: "x y z"}
+
+
 def common_length(left, right):
     return next(
         (at for at, (a, b) in enumerate(zip(left, right)) if a != b), min(map(len, (left, right)))

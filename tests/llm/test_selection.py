@@ -30,6 +30,13 @@ def test_held_out_good_documents_stay_and_junk_goes(spark, supplied_data):
     assert kept[0] <= 0.1
 
 
+def test_a_handful_of_examples_rejects_no_good_document(spark, supplied_data):
+    docs, labels = (queries.read(spark, supplied_data, name) for name in ("documents", "labels"))
+    good = labels.where("quality = 1").select("doc_id")
+    drawn = importance_resample(docs, good, max_examples=3)
+    assert drawn.join(good, "doc_id").where("not kept").isEmpty()
+
+
 def test_exactly_k_are_drawn_in_proportion_to_their_weights(spark):
     docs = spark.range(40_000).selectExpr(
         "id AS doc_id", "if(id % 2 = 0, 'liked', 'other') AS text"
