@@ -11,7 +11,7 @@ from tarmac.functions.flights import is_operated
 from tarmac.functions.stats import ratio, total
 from tarmac.operators import alerts, gold
 from tarmac.schemas import ROUTE, ROUTE_DAY
-from tarmac.sources.scratch import materialize
+from tarmac.sources.scratch import Store, materialize, workspace
 
 DAMPING = 0.85
 # Extrapolating can enlarge an error up to (2 d^2) / (1 - d^2) = 5.2 times. The steps before it
@@ -26,7 +26,11 @@ def hub_rank(flights: DataFrame, tolerance: float = 0.001) -> DataFrame:
     airports without departures pass their score to all airports. If a step changes no ``x`` by
     more than ``e``, every ``x`` is within a share ``e`` of its limit; scaling can double that.
     """
-    links = materialize(_links(flights), "links")
+    with workspace(flights.sparkSession, "hub-rank") as store:
+        return materialize(_hub_scores(store(_links(flights)), tolerance, store), "hub-scores")
+
+
+def _hub_scores(links: DataFrame, tolerance: float, store: Store) -> DataFrame:
     own_link = F.col("origin") == F.col("dest")
     scores = links.where(own_link).select("origin", F.lit(1.0).alias("score"))
     while True:
@@ -36,7 +40,7 @@ def hub_rank(flights: DataFrame, tolerance: float = 0.001) -> DataFrame:
             F.coalesce(F.max(F.abs(F.col("score") - F.col("kept"))), F.lit(0.0)).alias("change"),
             total("score").alias("total"),
         )
-        scores = materialize(improved.drop("kept"), "hub-scores")
+        scores = store(improved.drop("kept"))
         if observation.get["change"] <= tolerance / (2 + tolerance):
             break
 
@@ -123,14 +127,15 @@ def _components(routes: DataFrame) -> DataFrame:
     links = routes.where(F.col("origin") != F.col("dest")).select(
         "flight_date", F.greatest(*ROUTE).alias("airport"), F.least(*ROUTE).alias("leader")
     )
-    while True:
-        observation = Observation()
-        relinked = _small_star(_large_star(links)).observe(
-            observation, F.count_if("moved").alias("moved")
-        )
-        links = materialize(relinked.drop("moved"), "components")
-        if observation.get["moved"] == 0:
-            return links
+    with workspace(routes.sparkSession, "stars") as store:
+        while True:
+            observation = Observation()
+            relinked = _small_star(_large_star(links)).observe(
+                observation, F.count_if("moved").alias("moved")
+            )
+            links = store(relinked.drop("moved"))
+            if observation.get["moved"] == 0:
+                return materialize(links, "components")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -246,15 +246,22 @@ EXAMPLES = [
 
 
 @pytest.fixture(scope="module")
-def small_data(tmp_path_factory):
-    return write_data_set(tmp_path_factory.mktemp("small"), dict.fromkeys(SCHEMAS, []) | TABLES)
+def results(spark, tmp_path_factory):
+    """The examples, run side by side because each is too small to keep the cores busy."""
+    data = write_data_set(tmp_path_factory.mktemp("small"), dict.fromkeys(SCHEMAS, []) | TABLES)
+
+    def run(query, rows, columns):
+        result = query(spark, data).where(rows).select(*columns.split())
+        return values(result, *result.columns)
+
+    with ThreadPoolExecutor(6) as pool:
+        yield {example[0]: pool.submit(run, *example[:-1]) for example in EXAMPLES}
 
 
 @pytest.mark.parametrize("example", EXAMPLES, ids=lambda example: example[0].__name__)
-def test_query_gives_the_figures_worked_out_by_hand(spark, small_data, example):
-    query, rows, columns, expected = example
-    result = query(spark, small_data).where(rows).select(*columns.split())
-    assert values(result, *result.columns) == expected
+def test_query_gives_the_figures_worked_out_by_hand(results, example):
+    query, *_, expected = example
+    assert results[query].result() == expected
 
 
 def days_of(spark, **routes):
