@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm import graph
-from tarmac.llm.arrays import matrix, offsets_of, owners, scramble
+from tarmac.llm.arrays import offsets_of, owners, pack, scramble, unpack
 from tarmac.llm.columns import attach
 from tarmac.llm.components import connected_components, smallest_connected
 from tarmac.llm.tasks import slices_with_shared_rows, spread
@@ -90,7 +90,9 @@ def link_near_duplicates(
         F.to_json(F.struct("key.label", F.size("key.vector").alias("length"))).alias("shard"),
     )
     with workspace(vectors.sparkSession, "embeddings") as store:
-        nodes = store(nodes).withColumn("vector", F.col("key.vector"))
+        nodes = store(
+            nodes.withColumn("vector", F.arrow_udf(_packed_units, "binary")("key.vector"))
+        )
         for _ in range(ATTEMPTS):
             links = store(_links(nodes, threshold, effort, store))
             counts = store(links.groupBy("node").agg(F.sum("n_links").alias("to_others")))
@@ -169,7 +171,7 @@ def _shards(
         fitting, large = sizes.agg(F.count_if(fits), F.sum(F.when(~fits, F.col("slices")))).first()
         shards += fitting
         if not large:
-            return store(reduce(DataFrame.unionByName, ready)), shards
+            return reduce(DataFrame.unionByName, ready), shards
         to_cut = sized.where(~fits).withColumn("draw", F.xxhash64("luck", "shard"))
         centres = _centres(to_cut.where("member"), effort.shard_members)
         rows = store(slices_with_shared_rows(to_cut, centres, "shard", cut, rows.schema, large))
@@ -288,8 +290,14 @@ def _true_counts(
         yield pa.record_batch({"node": node, "n": n_links}).filter(n_links > 0)
 
 
-def _unit(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+def _packed_units(vectors: pa.Array) -> pa.Array:
     """Scaling by a power of two first is exact, and keeps the squares from overflowing."""
-    values = matrix(vectors).astype(float)
-    values = np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
-    return values / np.linalg.norm(values, axis=1, keepdims=True)
+    offsets = offsets_of(pc.list_value_length(vectors))
+    values, vector = np.asarray(pc.list_flatten(vectors), float), owners(offsets)
+    _, exponents = np.frexp(np.maximum.reduceat(np.abs(values), offsets[:-1]))
+    values = np.ldexp(values, -exponents[vector])
+    return pack(values / np.sqrt(np.add.reduceat(values**2, offsets[:-1]))[vector], offsets)
+
+
+def _unit(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return unpack(packed, np.float64)[0].reshape(len(packed), -1)

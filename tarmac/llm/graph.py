@@ -46,15 +46,16 @@ def robust_prune(
     points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, degree: int
 ) -> np.ndarray:
     """Choose each node's neighbours, nearest first, skipping those that a chosen one leads to."""
-    vectors, rows = points[candidates], np.arange(len(nodes))
+    vectors, rows = points.take(candidates, axis=0), np.arange(len(nodes))
     distance = np.where(candidates == nodes[:, None], np.inf, _distances(vectors, points[nodes]))
+    detours = ALPHA * np.maximum(1 - vectors @ vectors.mT, 0)
+    leads_to = (detours < distance[:, None]) | (candidates[:, :, None] == candidates[:, None])
     chosen = np.empty((len(nodes), degree), np.int64)
     for place in range(degree):
         nearest = distance.argmin(axis=1)
-        target = candidates[rows, nearest]
-        chosen[:, place] = np.where(np.isfinite(distance[rows, nearest]), target, nodes)
-        detour = ALPHA * _distances(vectors, points[target])
-        distance[(detour < distance) | (candidates == target[:, None])] = np.inf
+        exists = np.isfinite(distance[rows, nearest])
+        chosen[:, place] = np.where(exists, candidates[rows, nearest], nodes)
+        distance[leads_to[rows, nearest]] = np.inf
     return chosen
 
 
@@ -66,24 +67,28 @@ def greedy_search(
     A candidate is one number, so that sorting ranks it: its distance, its point, and a last bit
     that is set once it has been followed.
     """
-    seen = np.zeros((len(queries), len(points)), np.int32)
-    best = np.full((len(queries), beam), NO_CANDIDATE)
-    active, reached = np.arange(len(queries)), starts
+    seen = np.zeros(len(queries) * len(points), np.int32)
+    found = np.full((len(queries), beam), NO_CANDIDATE)
+    active, best, reached = np.arange(len(queries)), found.copy(), starts
     while active.size:
-        row, column = np.nonzero(seen[active[:, None], reached] == 0)
-        query, point = active[row], reached[row, column]
-        seen[query, point] = column + 1
-        once = seen[query, point] == column + 1
-        distance = np.maximum(1 - np.einsum("ij,ij->i", points[point], queries[query]), 0)
+        pairs = (reached + len(points) * active[:, None]).ravel()
+        unseen = np.flatnonzero(seen.take(pairs) == 0)
+        pairs = pairs.take(unseen)
+        seen[pairs] = unseen + 1
+        unseen = unseen[seen.take(pairs) == unseen + 1]
+        query, point = active.take(unseen // reached.shape[1]), reached.take(unseen)
+        cosine = np.einsum("ij,ij->i", points.take(point, axis=0), queries.take(query, axis=0))
         fresh = np.full(reached.shape, NO_CANDIDATE)
-        ranked = distance.view(np.int32).astype(np.int64) << 32 | point << 1
-        fresh[row[once], column[once]] = ranked[once]
-        best[active] = np.sort(np.hstack([best[active], fresh]))[:, :beam]
-        active = active[(best[active] & 1 == 0).any(axis=1)]
-        nearest = (best[active] & 1).argmin(axis=1)
-        reached = graph[best[active, nearest] % 2**32 >> 1]
-        best[active, nearest] |= 1
-    return np.where(best == NO_CANDIDATE, starts[:, :1], best % 2**32 >> 1)
+        fresh.put(unseen, np.maximum(1 - cosine, 0).view(np.int32).astype(int) << 32 | point << 1)
+        best = np.sort(np.hstack([best, fresh]))[:, :beam]
+        nearest = (best & 1).argmin(axis=1)
+        following = best[np.arange(len(best)), nearest]
+        best[np.arange(len(best)), nearest] |= 1
+        if (done := following & 1 == 1).any():
+            found[active[done]] = best[done]
+            active, best, following = active[~done], best[~done], following[~done]
+        reached = graph.take(following % 2**32 >> 1, axis=0)
+    return np.where(found == NO_CANDIDATE, starts[:, :1], found % 2**32 >> 1)
 
 
 def expand_range(
