@@ -81,18 +81,21 @@ def link_near_duplicates(
     """
     values = F.col(vector)
     usable = F.col(label).isNotNull() & all_below(values) & F.exists(values, lambda one: one != 0)
-    key = F.struct(F.col(label).alias("label"), values.alias("vector"))
-    distinct = vectors.where(usable).groupBy(key.alias("key"))
-    nodes = distinct.agg(F.count("*").alias("copies"), F.min(identifier).alias("least")).select(
-        "*",
-        F.monotonically_increasing_id().alias("node"),
-        F.xxhash64("key").alias("luck"),
-        F.to_json(F.struct("key.label", F.size("key.vector").alias("length"))).alias("shard"),
+    named = vectors.where(usable).select(label, vector, identifier).toDF("label", "vector", "id")
+    distinct = named.groupBy("label", "vector").agg(
+        F.count("*").alias("copies"), F.min("id").alias("least")
+    )
+    nodes = distinct.withColumns(
+        {
+            "key": _key("label", "vector"),
+            "node": F.monotonically_increasing_id(),
+            "luck": F.xxhash64("label", "vector"),
+            "shard": F.to_json(F.struct("label", F.size("vector").alias("length"))),
+            "vector": F.arrow_udf(_packed_units, "binary")("vector"),
+        }
     )
     with workspace(vectors.sparkSession, "embeddings") as store:
-        nodes = store(
-            nodes.withColumn("vector", F.arrow_udf(_packed_units, "binary")("key.vector"))
-        )
+        nodes = store(nodes)
         for _ in range(ATTEMPTS):
             links = store(_links(nodes, threshold, effort, store))
             counts = store(links.groupBy("node").agg(F.sum("n_links").alias("to_others")))
@@ -118,7 +121,12 @@ def link_near_duplicates(
             "recall": F.lit(recall),
         }
 
-    return attach(vectors, {"key": key}, classes, outputs)
+    return attach(vectors, {"key": F.when(usable, _key(label, vector))}, classes, outputs)
+
+
+def _key(label: str, vector: str) -> Column:
+    """128 bits that stand for a labelled vector, and are far cheaper to join on."""
+    return F.array(*(F.xxhash64(F.lit(seed), label, vector) for seed in range(2)))
 
 
 def _links(nodes: DataFrame, threshold: float, effort: Effort, store: Store) -> DataFrame:
@@ -266,7 +274,8 @@ def _local_graph(members: pa.Table) -> np.ndarray:
 def _audit(nodes: DataFrame, counts: DataFrame, threshold: float, audited: int) -> float:
     """Compare a bounded sample with all vectors; 1 if none of the sample has a link."""
     columns = nodes.select("shard", "node", "copies", "vector", "luck")
-    sample = columns.orderBy("luck").limit(audited).toArrow()
+    drawn = columns.where(F.pmod("luck", nodes.count() + 1) <= 2 * audited)
+    sample = drawn.orderBy("luck").limit(audited).toArrow()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
