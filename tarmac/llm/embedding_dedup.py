@@ -8,7 +8,8 @@ finds is verified in double precision. Last, a sample is searched by brute force
 recall, and if that is too low all is done again with more effort.
 
 A pair is counted in the home shard of just one of its vectors, so tasks pass on counts and stars,
-never pairs: a tight cluster costs time, but no shuffle that grows with its square.
+never pairs: a tight cluster costs time, but no shuffle that grows with its square. Vectors travel
+in the precision that they came in, and only once to each task that needs them.
 """
 
 import math
@@ -24,16 +25,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm import graph
-from tarmac.llm.arrays import offsets_of, owners, pack, scramble, unpack
+from tarmac.llm.arrays import offsets_of, owners, scramble
 from tarmac.llm.columns import attach
 from tarmac.llm.components import connected_components, smallest_connected
 from tarmac.llm.tasks import slices_with_shared_rows, spread
-from tarmac.llm.vectors import all_below
+from tarmac.llm.vectors import Packing, all_below
 from tarmac.operators.ordering import top_per_group
 from tarmac.sources.scratch import Store, materialize, workspace
 
 PLACED = ("shard", "node", "luck", "copies", "vector", "home", "member", "asks", "before")
 LINKS = "node long, root long, n_links long"
+BY_LUCK = [("luck", "ascending"), ("node", "ascending")]
 OVERLAP, MAX_CENTRES, MEDOIDS = 2, 1000, 8
 # About this many members per centre are drawn, so that only they have to be ranked in one task.
 OVERSAMPLING = 16
@@ -82,6 +84,7 @@ def link_near_duplicates(
     values = F.col(vector)
     usable = F.col(label).isNotNull() & all_below(values) & F.exists(values, lambda one: one != 0)
     named = vectors.where(usable).select(label, vector, identifier).toDF("label", "vector", "id")
+    packing = Packing.of(named.schema["vector"].dataType)
     distinct = named.groupBy("label", "vector").agg(
         F.count("*").alias("copies"), F.min("id").alias("least")
     )
@@ -91,15 +94,15 @@ def link_near_duplicates(
             "node": F.monotonically_increasing_id(),
             "luck": F.xxhash64("label", "vector"),
             "shard": F.to_json(F.struct("label", F.size("vector").alias("length"))),
-            "vector": F.arrow_udf(_packed_units, "binary")("vector"),
+            "vector": packing.packed("vector"),
         }
     )
     with workspace(vectors.sparkSession, "embeddings") as store:
         nodes = store(nodes)
         for _ in range(ATTEMPTS):
-            links = store(_links(nodes, threshold, effort, store))
+            links = store(_links(nodes, packing, threshold, effort, store))
             counts = store(links.groupBy("node").agg(F.sum("n_links").alias("to_others")))
-            recall = _audit(nodes, counts, threshold, audited)
+            recall = _audit(nodes, packing, counts, threshold, audited)
             if recall >= min_recall:
                 break
             effort = effort._replace(beam=3 * effort.beam, margin=2 * effort.margin + 1)
@@ -129,40 +132,65 @@ def _key(label: str, vector: str) -> Column:
     return F.array(*(F.xxhash64(F.lit(seed), label, vector) for seed in range(2)))
 
 
-def _links(nodes: DataFrame, threshold: float, effort: Effort, store: Store) -> DataFrame:
+def _links(
+    nodes: DataFrame, packing: Packing, threshold: float, effort: Effort, store: Store
+) -> DataFrame:
     def build(members: pa.Table) -> pa.Table:
-        members = members.sort_by("luck")
-        points, node = _unit(members["vector"]).astype(np.float32), members["node"].to_numpy()
+        members = members.sort_by(BY_LUCK)
+        node = members["node"].to_numpy()
+        points = packing.units(members["vector"]).astype(np.float32)
         lists = graph.build(points, graph.medoids(points, MEDOIDS), effort.degree, effort.beam)
         offsets = np.arange(len(node) + 1) * effort.degree
         return pa.table(
             {"node": node, "to": pa.ListArray.from_arrays(offsets, node[lists].ravel())}
         )
 
-    def search(asking: pa.Table, members: pa.Table) -> pa.Table:
-        if not len(asking) or not len(members):
+    def search(visitors: pa.Table, shard: pa.Table) -> pa.Table:
+        asking, members = _assembled(visitors, shard)
+        if not len(asking):
             return pa.table({})
-        return _search_shard(asking, members.sort_by("luck"), threshold, effort.beam)
+        return _search_shard(asking, members, packing, threshold, effort.beam)
 
-    placed, shards = _shards(nodes, threshold, effort, store)
+    placed, shards = _shards(nodes, packing, threshold, effort, store)
     members = placed.where("member")
-    lists = spread(members, shards, "shard").applyInArrow(build, "node long, to array<long>")
+    by_shard = spread(members.select("shard", "node", "luck", "vector"), shards, "shard")
+    lists = by_shard.applyInArrow(build, "node long, to array<long>")
     united = lists.groupBy("node").agg(
         F.array_distinct(F.flatten(F.collect_list("to"))).alias("to")
     )
-    members = members.join(store(united), "node")
-    return slices_with_shared_rows(placed.where("asks"), members, "shard", search, LINKS, shards)
+    # The lists go as rows of their own; joining them to the members would shuffle the vectors.
+    adjacency = members.select("shard", "slices", "node").join(store(united), "node")
+    shared = members.unionByName(adjacency, allowMissingColumns=True)
+    visitors = placed.where("asks and not member")
+    return slices_with_shared_rows(visitors, shared, "shard", search, LINKS, shards)
+
+
+def _assembled(visitors: pa.Table, shard: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """Those who ask in one slice of a shard, and all members with their adjacency lists.
+
+    Every slice has all members, so it asks for its share of them as well as for its visitors.
+    """
+    is_list = pc.is_valid(shard["to"])
+    members, lists = shard.filter(pc.invert(is_list)).sort_by(BY_LUCK), shard.filter(is_list)
+    own_lists = lists["to"].take(pc.index_in(members["node"], lists["node"]))
+    turn = np.arange(len(members)) % members["slices"].to_numpy()
+    asks_here = members["asks"].to_numpy() & (turn == members["slice"].to_numpy())
+    asking = [rows.select(PLACED) for rows in (members.filter(asks_here), visitors)]
+    return (
+        pa.concat_tables(asking, promote_options="default"),
+        members.drop_columns("to").append_column("to", own_lists),
+    )
 
 
 def _shards(
-    nodes: DataFrame, threshold: float, effort: Effort, store: Store
+    nodes: DataFrame, packing: Packing, threshold: float, effort: Effort, store: Store
 ) -> tuple[DataFrame, int]:
     """A row for each shard that a vector is a ``member`` of or ``asks``; and how many there are."""
 
     def cut(rows: pa.Table, centres: pa.Table) -> pa.Table:
         if not len(rows):
             return pa.table({})
-        return _cut(rows, centres.sort_by("position"), threshold, effort.margin)
+        return _cut(rows, centres.sort_by("position"), packing, threshold, effort.margin)
 
     roles = dict.fromkeys(("home", "member", "asks"), F.lit(True))
     rows = nodes.withColumns({**roles, "before": F.lit(math.inf)}).select(*PLACED)
@@ -193,9 +221,11 @@ def _centres(members: DataFrame, shard_members: int) -> DataFrame:
     return ranked.where(F.col("position") <= parts)
 
 
-def _cut(rows: pa.Table, centres: pa.Table, threshold: float, margin: float) -> pa.Table:
+def _cut(
+    rows: pa.Table, centres: pa.Table, packing: Packing, threshold: float, margin: float
+) -> pa.Table:
     """Place rows in a shard's parts. Of two homes, the later one's vector asks the earlier."""
-    points, means = _unit(rows["vector"]), _unit(centres["vector"])
+    points, means = packing.units(rows["vector"]), packing.units(centres["vector"])
     # Centres count by their direction from their own mean, or the innermost of a tight cluster
     # would attract all of it.
     points, means = points - means.mean(axis=0), means - means.mean(axis=0)
@@ -227,9 +257,11 @@ def _cut(rows: pa.Table, centres: pa.Table, threshold: float, margin: float) ->
     return pa.table(carried | placed | {"before": np.full(len(row), members)})
 
 
-def _search_shard(asking: pa.Table, members: pa.Table, threshold: float, beam: int) -> pa.Table:
+def _search_shard(
+    asking: pa.Table, members: pa.Table, packing: Packing, threshold: float, beam: int
+) -> pa.Table:
     """Link the asking vectors with the members at home here; of two at home, only one counts it."""
-    exact, exact_queries = _unit(members["vector"]), _unit(asking["vector"])
+    exact, exact_queries = packing.units(members["vector"]), packing.units(asking["vector"])
     points, queries = exact.astype(np.float32), exact_queries.astype(np.float32)
     lists, entries = _local_graph(members), graph.medoids(points, MEDOIDS)
     adjacent = np.zeros((len(points), len(points)), np.float32)
@@ -271,7 +303,9 @@ def _local_graph(members: pa.Table) -> np.ndarray:
     return lists
 
 
-def _audit(nodes: DataFrame, counts: DataFrame, threshold: float, audited: int) -> float:
+def _audit(
+    nodes: DataFrame, packing: Packing, counts: DataFrame, threshold: float, audited: int
+) -> float:
     """Compare a bounded sample with all vectors; 1 if none of the sample has a link."""
     columns = nodes.select("shard", "node", "copies", "vector", "luck")
     drawn = columns.where(F.pmod("luck", nodes.count() + 1) <= 2 * audited)
@@ -280,7 +314,8 @@ def _audit(nodes: DataFrame, counts: DataFrame, threshold: float, audited: int)
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, len(batch), ROWS_PER_SLICE):
-                yield from _true_counts(sample, batch.slice(first, ROWS_PER_SLICE), threshold)
+                rows = batch.slice(first, ROWS_PER_SLICE)
+                yield from _true_counts(sample, rows, packing, threshold)
 
     true = columns.mapInArrow(count, "node long, n long").groupBy("node").agg(F.sum("n").alias("n"))
     share = F.coalesce("to_others", F.lit(0)) / F.col("n")
@@ -288,25 +323,12 @@ def _audit(nodes: DataFrame, counts: DataFrame, threshold: float, audited: int)
 
 
 def _true_counts(
-    sample: pa.Table, rows: pa.RecordBatch, threshold: float
+    sample: pa.Table, rows: pa.RecordBatch, packing: Packing, threshold: float
 ) -> Iterator[pa.RecordBatch]:
     for shard in pc.unique(rows["shard"].filter(pc.is_in(rows["shard"], sample["shard"]))):
         probes, others = (table.filter(pc.equal(table["shard"], shard)) for table in (sample, rows))
         node = probes["node"].to_numpy()
-        linked = _unit(probes["vector"]) @ _unit(others["vector"]).T >= threshold
+        linked = packing.units(probes["vector"]) @ packing.units(others["vector"]).T >= threshold
         linked &= node[:, None] != others["node"].to_numpy()
         n_links = linked @ others["copies"].to_numpy()
         yield pa.record_batch({"node": node, "n": n_links}).filter(n_links > 0)
-
-
-def _packed_units(vectors: pa.Array) -> pa.Array:
-    """Scaling by a power of two first is exact, and keeps the squares from overflowing."""
-    offsets = offsets_of(pc.list_value_length(vectors))
-    values, vector = np.asarray(pc.list_flatten(vectors), float), owners(offsets)
-    _, exponents = np.frexp(np.maximum.reduceat(np.abs(values), offsets[:-1]))
-    values = np.ldexp(values, -exponents[vector])
-    return pack(values / np.sqrt(np.add.reduceat(values**2, offsets[:-1]))[vector], offsets)
-
-
-def _unit(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return unpack(packed, np.float64)[0].reshape(len(packed), -1)

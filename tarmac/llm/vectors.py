@@ -1,7 +1,15 @@
-"""Column expressions on embedding vectors."""
+"""Column expressions on embedding vectors, and the form in which vectors reach a task."""
 
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
+
+from tarmac.llm.arrays import offsets_of, pack, unpack
 
 
 def all_below(vector: Column, limit: float = float("inf")) -> Column:
@@ -13,3 +21,34 @@ def on_grid(vector: Column, steps: int) -> Column:
     """Each component x as floor(steps * x); null unless all of these are 64-bit integers."""
     scaled = F.transform(vector, lambda value: value.cast("double") * steps)
     return F.when(all_below(scaled, 2.0**63), F.transform(scaled, lambda value: F.floor(value)))
+
+
+class Packing(NamedTuple):
+    """Vectors as the bytes of their components, in a ``dtype`` that holds these without loss."""
+
+    dtype: type
+
+    @classmethod
+    def of(cls, kind: ArrayType) -> "Packing":
+        """The packing for a column of this type."""
+        return cls(np.float32 if kind.elementType == FloatType() else np.float64)
+
+    def packed(self, vector: Column | str) -> Column:
+        """The bytes of each vector. Neither it nor a component may be null."""
+
+        @F.arrow_udf("binary")
+        def to_bytes(vectors: pa.Array) -> pa.Array:
+            offsets = offsets_of(pc.list_value_length(vectors))
+            return pack(np.asarray(pc.list_flatten(vectors), self.dtype), offsets)
+
+        return to_bytes(vector)
+
+    def units(self, packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        """Equally long, finite vectors other than zero as rows of length 1, in double precision.
+
+        Scaling by a power of two first is exact, and keeps the squares from overflowing.
+        """
+        values = unpack(packed, self.dtype)[0].reshape(len(packed), -1)
+        _, exponents = np.frexp(np.abs(values).max(axis=1, keepdims=True))
+        scaled = np.ldexp(values.astype(float), -exponents)
+        return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tarmac.llm import graph
+from tarmac.llm import embedding_dedup, graph
 from tarmac.llm.embedding_dedup import Effort, link_near_duplicates
 from tarmac.llm.search import ApproximationFile, top_inner_products
 from tarmac.llm.vectors import on_grid
@@ -41,9 +41,8 @@ def test_near_duplicates_are_found_across_overlapping_shards(spark):
     )
 
     exact = unit(points.astype(float))
-    linked = (exact @ exact.T >= 0.93) & np.equal.outer(labels, labels) & ~np.eye(
-        len(points), dtype=bool
-    )
+    linked = (exact @ exact.T >= 0.93) & np.equal.outer(labels, labels)
+    np.fill_diagonal(linked, False)
     true, found = linked.sum(axis=1), np.array([row.n_links for row in result])
     recall = np.mean(found[true > 0] / true[true > 0])
     assert np.all(found <= true)
@@ -63,6 +62,29 @@ def test_a_cluster_of_many_shards_is_linked_completely(spark):
     assert 595 <= np.mean([row.n_links for row in result]) <= 599
 
 
+def test_a_shard_searched_in_several_slices_counts_each_link_once(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "ROWS_PER_SLICE", 16)
+    points = np.ones(32) + np.random.default_rng(6).normal(0, 0.05, (90, 32))
+    rows = from_records(spark, [(*row, 1) for row in enumerate(points.tolist())], EMBEDDINGS)
+    result = link_near_duplicates(rows).collect()
+    assert {(row.n_links, row.component_id) for row in result} == {(89, 0)}
+
+
+def test_vectors_of_doubles_keep_their_precision_and_range(spark):
+    def at_cosine(cosine):
+        return [cosine, math.sqrt(1 - cosine**2)]
+
+    pairs = [
+        ([1.0, 0.0], at_cosine(0.93 + 1e-12)),
+        ([1.0, 0.0], at_cosine(0.93 - 1e-12)),
+        ([1e300, 1e300], [1e-320, 1e-320]),
+    ]
+    rows = [(2 * n + side, pair[side], n) for n, pair in enumerate(pairs) for side in (0, 1)]
+    vectors = from_records(spark, rows, "vec_id long, embedding array<double>, label int")
+    result = link_near_duplicates(vectors).orderBy("vec_id").collect()
+    assert [row.component_id for row in result] == [0, 0, 2, 3, 4, 4]
+
+
 def test_odd_vectors_link_as_defined(spark):
     rows = [(at, vector, 1) for at, vector in enumerate([*UNUSABLE, [0.0, 0.0]] * 2)]
     rows += [
@@ -85,9 +107,8 @@ def test_a_search_leaves_the_tight_cluster_that_holds_the_medoid():
     points = unit(np.random.default_rng(2).permutation(clustered(np.random.default_rng(2))))
     entries = graph.medoids(points, 8)
     lists = graph.build(points, entries, degree=16, beam=24)
-    nearest = graph.greedy_search(
-        points, lists, points, np.tile(entries, (len(points), 1)), 24
-    )[:, 0]
+    starts = np.tile(entries, (len(points), 1))
+    nearest = graph.greedy_search(points, lists, points, starts, beam=24)[:, 0]
     assert np.mean(np.sum(points * points[nearest], axis=1) > 0.93) > 0.97
 
 
