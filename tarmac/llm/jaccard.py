@@ -33,6 +33,8 @@ from tarmac.sources.scratch import Store, materialize, workspace
 TEXTS = f"{regions.MEMBERS}, key binary, rarest array<long>"
 MEMBER_COLUMNS = ("region", "earlier", *Sets._fields[:5])
 MEMBER_BYTES, REGION_BYTES = 256, 8 * 2**20
+# A region's work can grow with the square of its sets, so many short texts make it large too.
+REGION_SETS = 1024
 # Spark cuts a region by pivots at most this often, and then into tiles.
 SPARK_DEPTH = 8
 # The ``apart`` bit of the sets so near a neighbourhood's centre that any two of them are linked.
@@ -209,7 +211,7 @@ def _neighbourhoods(texts: DataFrame, store: Store) -> DataFrame:
 
 def _links(members: DataFrame, threshold: Fraction, region_bytes: int, store: Store) -> DataFrame:
     """Cut the regions until each fits a task, and join them there. A node may have several rows."""
-    load = F.length("shingles") + MEMBER_BYTES
+    load, bucket_bytes = _load(region_bytes), region_bytes // 4
     fits = F.col("load") <= region_bytes
     members = store(members.withColumn("stuck", F.lit(False)))
     ready, cores = [], []
@@ -236,10 +238,16 @@ def _links(members: DataFrame, threshold: Fraction, region_bytes: int, store: St
         return regions.join_regions(bucket, threshold, SPARK_DEPTH + 1)
 
     rows = reduce(DataFrame.unionByName, ready)
-    buckets = in_buckets(rows, F.col("region"), rows.agg(F.sum(load)).first()[0], region_bytes // 4)
+    [whole_load] = rows.agg(F.sum(_load(bucket_bytes))).first()
+    buckets = in_buckets(rows, F.col("region"), whole_load, bucket_bytes)
     return reduce(DataFrame.unionByName, cores, buckets.applyInArrow(join, regions.LINKS))
 
 
+def _load(room: int) -> Column:
+    """The bytes that a set takes of some room, which even ``REGION_SETS`` tiny ones fill."""
+    return F.greatest(F.length("shingles") + MEMBER_BYTES, F.lit(room // REGION_SETS))
+
+
 def _cut(large: DataFrame, threshold: Fraction, region_bytes: int, depth: int) -> DataFrame:
     """Send the members of large regions, a slice at a time, to their cells and windows."""
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tarmac.llm import regions
+from tarmac.llm import jaccard, regions
 from tarmac.llm.arrays import offsets_of
 from tarmac.llm.components import connected_components
 from tarmac.llm.jaccard import drop_near_duplicates, jaccard_join
@@ -71,6 +71,25 @@ def test_links_and_components_are_exact(spark, sizes):
     assert {(row.key, row.size, row.least, row.root) for row in result} == {("mine",) * 4}
 
 
+def test_a_cloud_of_many_short_texts_is_split_and_stays_exact(spark, monkeypatch):
+    rng = random.Random(5)
+    story = prose(rng, 80)
+    rows = [(n, " ".join(edited(rng, story, rng.randint(1, 3)))) for n in range(300)]
+    in_buckets, region_sizes = jaccard.in_buckets, []
+
+    def measured(members, *arguments):
+        region_sizes.extend(size for _, size in members.groupBy("region").count().collect())
+        return in_buckets(members, *arguments)
+
+    monkeypatch.setattr(jaccard, "REGION_SETS", 64)
+    monkeypatch.setattr(jaccard, "in_buckets", measured)
+    result = jaccard_join(documents(spark, rows)).collect()
+    found = Counter((row.doc_id, row.n_shingles, row.n_links, row.component_id) for row in result)
+    assert found == Counter(brute_force(rows))
+    # Shares are dealt by hash, so a tile may come out somewhat larger than the bound.
+    assert max(region_sizes) <= 96
+
+
 def test_one_row_of_each_component_stays(spark):
     story = " ".join(prose(random.Random(3), 100))
     rows = [
