@@ -11,9 +11,10 @@ from tarmac.functions.stats import sums
 from tarmac.operators import alerts, gold, summaries
 from tarmac.operators.joins import join_null_safe
 from tarmac.operators.ordering import top_per_group
+from tarmac.session import SHUFFLE_PARTITIONS
 from tarmac.sources.scratch import materialize
 
-SCOPE = "scope"
+SCOPE, SALT = "scope", "_salt"
 ALL_ROUTES = "all"
 OUTER_WHITE_SPACE = r"(?U)^\s+|\s+\z"
 
@@ -23,6 +24,19 @@ def in_both_scopes(facts: DataFrame, column: str) -> DataFrame:
     return facts.withColumn(SCOPE, F.explode(F.array(column, F.lit(None))))
 
 
+def join_by_scope(facts: DataFrame, column: str, selections: DataFrame) -> DataFrame:
+    """Each fact with every selection whose scope is the fact's ``column``, or "all".
+
+    That one scope holds a copy of every fact, so it is salted: its facts are dealt over all
+    partitions, and its selections go to each.
+    """
+    partitions = int(facts.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    salts = F.when(F.isnull(SCOPE), partitions).otherwise(1)
+    dealt = in_both_scopes(facts, column).withColumn(SALT, F.pmod(F.hash(*facts.columns), salts))
+    repeated = selections.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_null_safe(dealt, repeated, [SCOPE, SALT]).drop(SALT)
+
+
 def route_scope() -> Column:
     """The scope that a selection's ``route`` stands for."""
     return F.nullif("route", F.lit(ALL_ROUTES))
@@ -76,8 +90,7 @@ def search_alerts(daily: DataFrame, filters: DataFrame, count: int = 18) -> Data
     needle = F.lower(F.regexp_replace(F.coalesce("search_text", F.lit("")), OUTER_WHITE_SPACE, ""))
     searches = filters.select("filter_id", route_scope().alias(SCOPE), needle.alias("needle"))
     text = F.lower(F.concat_ws(" ", F.col("flight_date").cast("string"), "route"))
-    in_scope = join_null_safe(in_both_scopes(stored, "route"), searches, [SCOPE])
-    matched = in_scope.where(F.contains(text, "needle"))
+    matched = join_by_scope(stored, "route", searches).where(F.contains(text, "needle"))
 
     matches = matched.groupBy("filter_id").agg(F.count("*").alias("matches"))
     first = top_per_group(matched, ["filter_id"], alerts.most_extreme_first(), count)

@@ -8,7 +8,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tarmac.operators import audits, gold, ordering, silver
+from tarmac.operators import audits, gold, ordering, selections, silver
 from tarmac.plans.medallion import Medallion
 from tarmac.queries import airports, dashboard, increments, models, quality, report
 from tarmac.schemas import REPORT_COLUMNS
@@ -114,6 +114,17 @@ def test_the_reports_of_a_much_resent_flight_stay_spread_over_tasks(spark, plan_
     assert max(per_task.values()) <= 7_000
 
 
+def test_a_selection_of_all_routes_meets_each_fact_once_in_many_tasks(spark, plan_of):
+    facts = spark.range(4000).withColumn("route", F.expr("string(id % 100)"))
+    chosen = spark.sql("VALUES (1, NULL), (2, '7'), (3, 'unknown')").toDF("filter_id", "scope")
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        joined = selections.join_by_scope(facts, "route", chosen)
+        met = values(joined.withColumn("task", F.spark_partition_id()), "filter_id", "id", "task")
+    expected = [*((1, n) for n in range(4000)), *((2, n) for n in range(7, 4000, 100))]
+    assert sorted(row[:2] for row in met) == expected
+    assert max(Counter(task for *_, task in met).values()) < 2000
+
+
 @pytest.mark.parametrize("flights, partitions", [(0, 8), (10**8, 25)])
 def test_a_large_load_gets_more_partitions_and_changes_no_setting(
     spark, plan_of, flights, partitions
