@@ -23,7 +23,8 @@ from tarmac.sources.records import from_records
 from tarmac.sources.scratch import Store, workspace
 
 BUCKET_BITS = 16
-SLAB_BYTES = 4 * 2**20
+# So much text is hashed at once; its n-grams take some 40 times that. It doesn't change the result.
+SLAB_BYTES = 2**19
 # Log weights are summed as whole multiples of 1 / UNIT, so that every pass gets exactly the same.
 UNIT = 2**20
 # A longer text weighs as much as its average passage of this many words. Otherwise the slightest
