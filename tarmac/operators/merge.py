@@ -86,9 +86,13 @@ def adopted(flights: DataFrame) -> DataFrame:
 
 def contested(stored: DataFrame, typed: DataFrame) -> DataFrame:
     """The stored flights that a merge has to assess: those with new reports, and keyless ones."""
-    reported = typed.select("flight_id").distinct().withColumn("reported", F.lit(True))
-    marked = join_null_safe(stored, reported, ["flight_id"], "left")
-    return marked.where(F.col("reported") | is_keyless()).drop("reported")
+    return _marked(stored, typed).where(F.col("reported") | is_keyless()).drop("reported")
+
+
+def contested_keys(stored: DataFrame, typed: DataFrame) -> DataFrame:
+    """The id and date of each ``contested`` flight, and whether it was ``reported`` again."""
+    keys = stored.select("flight_id", "flight_date", is_keyless().alias("keyless"))
+    return _marked(keys, typed).where("reported or keyless").drop("keyless")
 
 
 def trial_merge(silver: DataFrame, typed: DataFrame) -> DataFrame:
@@ -135,6 +139,11 @@ def counter_changes(merged: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataF
     )
 
 
+def _marked(stored: DataFrame, typed: DataFrame) -> DataFrame:
+    reported = typed.select("flight_id").distinct().withColumn("reported", F.lit(True))
+    return join_null_safe(stored, reported, ["flight_id"], "left")
+
+
 def _previous() -> Column:
     return F.when(is_live(), F.struct(*FLIGHT_FIELDS)).alias("previous")
 

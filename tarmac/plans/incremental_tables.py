@@ -6,10 +6,11 @@ stop without losing or doubling work. It also keeps the ``totals`` of its layer'
 whole table can be checked without being read.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 from typing import Any, NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -24,16 +25,17 @@ from tarmac.operators.bronze import bronze_rows
 from tarmac.operators.joins import join_null_safe
 from tarmac.operators.silver import typed_rows, with_delay_classes
 from tarmac.schemas import BRONZE_SCHEMA, ROUTE, ROUTE_DAY, ROUTE_HOUR, SILVER_COLUMNS
-from tarmac.session import in_parallel, with_shuffles_for
+from tarmac.session import REPORTS_PER_SORT, in_parallel, small_splits, with_shuffles_for
 from tarmac.sources import csv
 from tarmac.sources.records import from_records
+from tarmac.sources.scratch import Store, workspace
 from tarmac.sources.tables import (
     Draft,
     ParquetTable,
     by_partition,
     distinct_values,
-    in_partitions,
     observed_values,
+    portions,
     upserted,
 )
 
@@ -159,9 +161,7 @@ class IncrementalSilver:
     def merge(self, bronze: DataFrame, **progress: Any) -> None:
         """Upsert Bronze rows, and publish them with the watermark and the caller's ``progress``."""
         draft = self.table.draft()
-        typed = self._not_withdrawn(typed_rows(bronze), draft.state)
-        merged = merge.merge_reports(self._contested(typed, draft.state), typed)
-        self._stage(draft, merged, draft.state).publish(**progress)
+        self._merged(draft, bronze, draft.state).publish(**progress)
 
     def delete_keyless(self) -> None:
         """Delete adopted flights that lack a key, without waiting for the first merge to do so."""
@@ -170,9 +170,7 @@ class IncrementalSilver:
 
     def rebuild(self, bronze: DataFrame) -> SilverCandidate:
         """Write a whole new Silver table beside the published one; see ``publish_after_gate``."""
-        draft = self.table.draft()
-        typed = self._not_withdrawn(typed_rows(with_shuffles_for(bronze)), draft.state)
-        return self._stage(draft, merge.merge_reports(self._contested(typed, {}), typed), {})
+        return self._merged(self.table.draft(), bronze, {})
 
     def withdraw(self, bronze: DataFrame, files: DataFrame) -> None:
         """Take back the reports of some ``source_file`` names, now and in all later merges.
@@ -188,25 +186,50 @@ class IncrementalSilver:
         hit = typed.join(files, "source_file", "semi").select("flight_id").distinct()
         affected = draft.replace_side("last_repaired", hit)
         remaining = join_null_safe(typed, affected, ["flight_id"], "semi")
-        repaired = merge.rejudge(
-            self._contested(affected, draft.state), remaining.join(files, "source_file", "anti")
-        )
-        self._stage(draft, repaired, draft.state).publish(has_withdrawn=True)
+        with self._working_on(bronze) as store:
+            stored = self._contested(affected, draft.state, store)
+            repaired = merge.rejudge(stored, remaining.join(files, "source_file", "anti"))
+            self._stage(draft, repaired, draft.state).publish(has_withdrawn=True)
+
+    @contextmanager
+    def _working_on(self, bronze: DataFrame) -> Iterator[Store]:
+        with (
+            small_splits(self._spark),
+            small_splits(bronze.sparkSession),
+            workspace(self._spark, "contested") as store,
+        ):
+            yield store
+
+    def _merged(self, draft: Draft, bronze: DataFrame, before: State) -> SilverCandidate:
+        with self._working_on(bronze) as store:
+            reports = bronze.count()
+            typed = typed_rows(with_shuffles_for(bronze, reports, REPORTS_PER_SORT))
+            typed = self._not_withdrawn(typed, draft.state)
+            stored = self._contested(typed, before, store, reports)
+            return self._stage(draft, merge.merge_reports(stored, typed), before)
 
     def _not_withdrawn(self, rows: DataFrame, state: State) -> DataFrame:
         if not state.get("has_withdrawn"):
             return rows
         return rows.join(self.table.read_side("withdrawn"), "source_file", "anti")
 
-    def _contested(self, typed: DataFrame, state: State) -> DataFrame:
-        """The stored flights to assess again. Their dates are found first, from the keys alone."""
+    def _contested(self, typed: DataFrame, state: State, store: Store, new: int = 0) -> DataFrame:
+        """The stored flights to assess again, given reports on up to ``new`` unknown flights.
+
+        Only keys are shuffled to find them. They are then picked from the files of their dates.
+        """
         if "merges" not in state:
             return from_records(self._spark, [], merge.STORED_SCHEMA)
         live = _as_stored(self.table.read(), deleted=False)
-        [dates] = merge.contested(live, typed).agg(distinct_values("flight_date")).first()
-        live = live.where(in_partitions("flight_date", observed_values(dates)))
-        gone = _as_stored(self.table.read_side("deleted"), deleted=True)
-        return merge.contested(live.unionByName(gone), typed)
+        stored = live.unionByName(_as_stored(self.table.read_side("deleted"), deleted=True))
+        spread = with_shuffles_for(stored, state["totals"]["silver_rows"] + new)
+        keys = store(merge.contested_keys(spread, typed))
+        reported = keys.where("reported")
+        picked = (
+            store(merge.contested(portion.of(spread), portion.keys(reported, ["flight_id"])))
+            for portion in portions(keys, "flight_date", ["flight_id"])
+        )
+        return reduce(lambda left, right: left.unionByName(right), picked, stored.limit(0))
 
     def _stage(self, draft: Draft, merged: DataFrame, before: State) -> SilverCandidate:
         """Write the change set and apply it to the table, or to an empty one without ``before``."""
@@ -223,19 +246,15 @@ class IncrementalSilver:
         changes = draft.append_side("changes", observed.withColumns(stamps), "merge_no")
         seen, on_time_minutes = observation.get, self.limits.on_time_delay_threshold_minutes
         live, gone = changes.where(merge.is_live()), changes.where("deleted and total_reports > 0")
-        live, gone, dates = self._as_rows(live), self._as_rows(gone), None
+        live, gone = self._as_rows(live), self._as_rows(gone)
+        was_stored = changes.where("total_reports > reports")
+        replaced = was_stored.where(F.isnotnull("previous")).withColumn("flight_date", old_date)
+        dates = observed_values(seen["old_dates"] + seen["new_dates"])
         if "merges" in before:
-            stored = self.table.read()
-            if before["on_time_minutes"] == on_time_minutes:
-                dates = observed_values(seen["old_dates"] + seen["new_dates"])
-                stored = stored.where(in_partitions("flight_date", dates))
-            else:
-                stored = with_delay_classes(stored, on_time_minutes)
-            live = upserted(stored, live, ["flight_id"], changes)
-            gone = upserted(self.table.read_side("deleted"), gone, ["flight_id"], changes)
+            gone = upserted(self.table.read_side("deleted"), gone, ["flight_id"], was_stored)
         in_parallel(
             self._spark,
-            lambda: draft.replace(by_partition(live, "flight_date"), dates),
+            lambda: self._write_flights(draft, live, replaced, dates, before),
             lambda: draft.replace_side("deleted", gone.hint("rebalance")),
         )
         loaded_at = str(self._clock()) if seen["growth"].reports > 0 else before.get("loaded_at")
@@ -249,6 +268,23 @@ class IncrementalSilver:
         }
         return SilverCandidate(draft, state)
 
+    def _write_flights(
+        self, draft: Draft, new: DataFrame, replaced: DataFrame, dates: set[Any], before: State
+    ) -> None:
+        """Rewrite the touched ``dates``, or all of them if the on-time limit has changed."""
+        key, on_time_minutes = ["flight_id"], self.limits.on_time_delay_threshold_minutes
+        if "merges" not in before:
+            draft.replace(by_partition(new, "flight_date"))
+            return
+        stored = with_shuffles_for(self.table.read(), before["totals"]["silver_rows"])
+        if before["on_time_minutes"] != on_time_minutes:
+            stored = with_delay_classes(stored, on_time_minutes)
+            draft.replace(by_partition(upserted(stored, new, key, replaced), "flight_date"))
+            return
+        for portion in portions(replaced, "flight_date", key, dates):
+            rows = upserted(portion.of(stored), portion.of(new), key, portion.keys(replaced, key))
+            draft.replace(by_partition(rows, "flight_date"), portion.values)
+
     def _as_rows(self, records: DataFrame) -> DataFrame:
         rows = records.select(*SILVER_COLUMNS, F.col("total_reports").alias("reports"))
         return with_delay_classes(rows, self.limits.on_time_delay_threshold_minutes)

@@ -7,7 +7,7 @@ publishes it together with its state, such as a watermark or a batch id (see ``p
 from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial, reduce
 from posixpath import dirname, join
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,28 @@ from tarmac.sources.scratch import workspace
 # Spark's name for the folder of the null partition.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 SIDE = "_side"
+# The memory that the keys of one broadcast may take, and how many such passes a change may make.
+BROADCAST_BYTES = 32 * 2**20
+BROADCAST_PASSES = 16
+# A row group can't be split between the tasks that read it, so it is kept smaller than a split.
+SMALL_ROW_GROUPS = {"parquet.block.size": 8 * 2**20}
+
+
+class Portion(NamedTuple):
+    """The partitions with some ``values``, which a change deals with in one pass."""
+
+    partition: str
+    values: set[Any]
+    is_broadcast: bool
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        """Those of the rows that lie in these partitions."""
+        return rows.where(in_partitions(self.partition, self.values))
+
+    def keys(self, changed: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The keys of the changed rows in these partitions, for joining stored rows with."""
+        keys = self.of(changed).select(*key).distinct()
+        return F.broadcast(keys) if self.is_broadcast else keys
 
 
 class ParquetTable:
@@ -109,14 +131,14 @@ class ParquetTable:
 class Draft:
     """Changes to a table that nobody sees until they are published. ``state`` is that before them.
 
-    The table and each of its side tables can be written once per draft.
+    Each partition of the table, and each side table, can be written once per draft.
     """
 
     def __init__(self, table: ParquetTable):
         self.table = table
         self._after, self._staged = table.folder.begin()
         self.state = self._after.state
-        self._incoming, self._outgoing, self._schemas = [], [], {}
+        self._incoming, self._outgoing, self._schemas = set(), [], {}
 
     def append(self, rows: DataFrame) -> "Draft":
         """Add rows."""
@@ -154,22 +176,49 @@ class Draft:
 
     def publish(self, **state: Any) -> None:
         """Make the changes visible, and update the table's state in the same step."""
-        state = self._schemas | state
-        self.table.folder.publish(self._after, self._staged, self._incoming, self._outgoing, state)
+        incoming, state = sorted(self._incoming), self._schemas | state
+        self.table.folder.publish(self._after, self._staged, incoming, self._outgoing, state)
 
     def _write(
         self, rows: DataFrame, subfolder: str, schema_key: str, partition: str | None
     ) -> str:
         staged = join(self._staged, subfolder)
         path = join(self.table.path, staged)
-        rows.write.parquet(path, mode="append", partitionBy=partition)
-        self._incoming += [
+        rows.write.options(**SMALL_ROW_GROUPS).parquet(path, mode="append", partitionBy=partition)
+        self._incoming |= {
             name.removeprefix(f"{self._staged}/") for name in self.table.entries(staged)
-        ]
+        }
         self._schemas[schema_key] = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
         return path
 
 
+def portions(
+    changed: DataFrame, partition: str, key: Sequence[str], also: Collection[Any] = ()
+) -> list[Portion]:
+    """Divide the partitions of some changed rows, and ``also`` others, by the size of their keys.
+
+    A change is mostly small beside the partitions that it touches. If its keys are broadcast, a
+    bounded portion at a time, the stored rows meet them without being shuffled. Partitions with
+    too many keys for that form a last portion, which takes an ordinary join.
+    """
+    keys = changed.select(*dict.fromkeys([partition, *key])).distinct()
+    # A broadcast holds each key twice, with about 80 bytes around it.
+    memory = F.sum(2 * F.octet_length(F.concat_ws("", *key)) + 80)
+    measured = keys.groupBy(F.col(partition).cast("string")).agg(memory).collect()
+    sizes = dict.fromkeys(also, 0) | dict(measured)
+    small, rest, room = [], Portion(partition, set(), is_broadcast=False), -1
+    for value in sorted(sizes, key=str):
+        if room < sizes[value] <= BROADCAST_BYTES and len(small) < BROADCAST_PASSES:
+            small.append(Portion(partition, set(), is_broadcast=True))
+            room = BROADCAST_BYTES
+        if sizes[value] <= room:
+            small[-1].values.add(value)
+            room -= sizes[value]
+        else:
+            rest.values.add(value)
+    return [*small, rest] if rest.values else small
+
+
 def upserted(
     stored: DataFrame, rows: DataFrame, key: Sequence[str], replaced: DataFrame
 ) -> DataFrame:

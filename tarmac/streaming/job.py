@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tarmac.config import DEFAULT_LIMITS, Limits
+from tarmac.session import small_splits
 from tarmac.sources.csv import ANY_AGE
 from tarmac.sources.stores import register_tables, table_folder
 from tarmac.sources.tables import Draft, ParquetTable, by_partition
@@ -61,15 +62,17 @@ class StreamJob(ABC):
     @contextmanager
     def running(self, stream: DataFrame, every: str = "0 seconds") -> Iterator[StreamingQuery]:
         """Keep looking for new files for the length of a ``with`` block."""
-        query = self.start(stream, processingTime=every)
-        try:
-            yield query
-        finally:
-            query.stop()
+        with small_splits(stream.sparkSession):
+            query = self.start(stream, processingTime=every)
+            try:
+                yield query
+            finally:
+                query.stop()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived so far, then stop."""
-        self.start(stream, availableNow=True).awaitTermination()
+        with small_splits(stream.sparkSession):
+            self.start(stream, availableNow=True).awaitTermination()
 
     def table(self, name: str, partition: str | None = None) -> ParquetTable:
         """Add a table to the job's."""
