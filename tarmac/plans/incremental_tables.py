@@ -32,6 +32,7 @@ from tarmac.sources.scratch import Store, workspace
 from tarmac.sources.tables import (
     Draft,
     ParquetTable,
+    Portion,
     by_partition,
     distinct_values,
     observed_values,
@@ -336,7 +337,7 @@ class IncrementalGold:
         draft, silver = self.table.draft(), self.silver.table.state()
         if "merges" not in silver:
             return
-        limits, merges, growth = self.silver.limits, silver["merges"], []
+        spark, limits, merges = self.table.spark, self.silver.limits, silver["merges"]
         basis = [
             silver["built_at"],
             limits.on_time_delay_threshold_minutes,
@@ -344,20 +345,25 @@ class IncrementalGold:
             ROUTE_BUCKETS,
         ]
         before = draft.state if draft.state.get("basis") == basis else {}
+        totals = dict(before.get("totals", {}))
 
-        def measured(rows: DataFrame) -> DataFrame:
-            growth.append(Observation())
-            return self._measured(by_partition(rows, self.table.partition), growth[0])
+        def write(rows: DataFrame, partitions: set[Any] | None = None) -> None:
+            growth = Observation()
+            draft.replace(self._measured(rows, growth), partitions)
+            totals.update(_added(totals, growth.get))
 
         if not before:
             counters = self._summed(gold.contributions(self.silver.flights(), limits))
-            draft.replace(measured(self._derived(counters, merges)))
+            write(by_partition(self._derived(counters, merges), self.table.partition))
         elif pending := range(before["merges"] + 1, merges + 1):
-            changes = self._summed(merge.counter_changes(self.silver.changes(pending), limits))
-            draft.merge(changes, lambda stored, new: measured(self._changed(stored, new, merges)))
+            with small_splits(spark), workspace(spark, "refresh") as store:
+                merged = with_shuffles_for(self.silver.changes(pending))
+                changes = store(self._summed(merge.counter_changes(merged, limits)))
+                stored = with_shuffles_for(self.rows(), silver["totals"]["silver_rows"])
+                for portion in portions(changes, self.table.partition, self.key):
+                    write(self._changed(stored, changes, portion, merges), portion.values)
         else:
             return
-        totals = _added(before.get("totals", {}), growth[0].get if growth else {})
         draft.publish(basis=basis, merges=merges, totals=totals)
 
     def _summed(self, counted: DataFrame) -> DataFrame:
@@ -367,15 +373,19 @@ class IncrementalGold:
         stamps = {"silver_merge": F.lit(merges), "gold_loaded_at": instant(utc_now())}
         return self.with_measures(counters).withColumns(stamps)
 
-    def _changed(self, stored: DataFrame, changes: DataFrame, merges: int) -> DataFrame:
+    def _changed(
+        self, stored: DataFrame, changes: DataFrame, portion: Portion, merges: int
+    ) -> DataFrame:
         """Some partitions after the changes, emptied rows too, and what each tally ``was``."""
         before = {f"was_{name}": tally for name, tally in self.tallies().items()}
-        stored, keys = stored.withColumns(before), changes.select(*self.key).distinct()
+        stored, keys = portion.of(stored).withColumns(before), portion.keys(changes, self.key)
         touched = join_null_safe(stored, keys, self.key, "semi")
-        both = changes.unionByName(touched, allowMissingColumns=True)
-        summed = both.groupBy(*self.grain).agg(*sums(*gold.COUNTERS, *before))
+        both = touched.unionByName(portion.of(changes), allowMissingColumns=True)
+        # One shuffle by key serves the sums and the measures that span a key's rows.
+        by_key = both.repartition(*self.key)
+        summed = by_key.groupBy(*self.grain).agg(*sums(*gold.COUNTERS, *before))
         derived = self._derived(summed.withColumn(self.table.partition, self.partition), merges)
-        return upserted(stored, derived, self.key, keys)
+        return by_partition(upserted(stored, derived, self.key, keys), self.table.partition)
 
     def _measured(self, rows: DataFrame, observation: Observation) -> DataFrame:
         """The rows that still have flights; writing them tells how the totals grow."""

@@ -109,3 +109,14 @@ def test_splits_stay_small_until_the_last_job_ends_and_are_never_enlarged(spark)
     assert spark.conf.get(SPLIT_SIZE) == usual
     with session_setting(spark, SPLIT_SIZE, "1MB"), session.small_splits(spark):
         assert spark.conf.get(SPLIT_SIZE) == "1MB"
+
+
+def test_a_refresh_shuffles_no_stored_day_for_a_join_and_sums_by_route(spark, lakehouse, writes):
+    for delay in "59":
+        lakehouse.silver.merge(over_three_days(spark, range(6), delay_min=delay))
+        writes.clear()
+        lakehouse.daily.refresh()
+    assert values(lakehouse.daily.rows(), "avg_delay_min") == [9, 9, 9]
+    plan, split = writes[-1]
+    assert not re.search(r"SortMergeJoin|hashpartitioning\(flight_date", plan)
+    assert split == SMALL_SPLIT
