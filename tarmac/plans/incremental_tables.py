@@ -353,8 +353,10 @@ class IncrementalGold:
             totals.update(_added(totals, growth.get))
 
         if not before:
-            counters = self._summed(gold.contributions(self.silver.flights(), limits))
-            write(by_partition(self._derived(counters, merges), self.table.partition))
+            with small_splits(spark):
+                flights = with_shuffles_for(self.silver.flights(), silver["totals"]["silver_rows"])
+                counters = self._summed(gold.contributions(flights, limits))
+                write(by_partition(self._derived(counters, merges), self.table.partition))
         elif pending := range(before["merges"] + 1, merges + 1):
             with small_splits(spark), workspace(spark, "refresh") as store:
                 merged = with_shuffles_for(self.silver.changes(pending))

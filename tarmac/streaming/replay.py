@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.clock import EPOCH, instant
+from tarmac.session import small_splits
 from tarmac.sources.files import Folder
+from tarmac.sources.tables import SMALL_ROW_GROUPS
 from tarmac.streaming.job import StreamJob
 
 
@@ -28,7 +30,8 @@ def replay(
         cuts = [first + (last - first) / 3 * number for number in (1, 2)]
     period = sum((F.col(arrival) > instant(cut)).eqNullSafe(True).cast("int") for cut in cuts)
     root, rows = Folder(job.spark, job.root), archive.select(*job.columns, period.alias("period"))
-    rows.write.partitionBy("period").parquet(f"{root.path}/waiting")
+    with small_splits(archive.sparkSession):
+        rows.write.options(**SMALL_ROW_GROUPS).partitionBy("period").parquet(f"{root.path}/waiting")
     root.create_folder("landing")
 
     def land(number: int) -> None:

@@ -4,6 +4,7 @@ import random
 import re
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -13,6 +14,8 @@ from tarmac.plans import incremental_tables
 from tarmac.plans.incremental import IncrementalLakehouse
 from tarmac.session import session_setting
 from tarmac.sources import tables
+from tarmac.streaming.layers import ProvisionalAnomalyStream
+from tarmac.streaming.replay import replay
 from tests.odd_rows import odd_reports
 from tests.support import NOON, assert_same_rows, bronze_frame, report, values
 
@@ -120,3 +123,28 @@ def test_a_refresh_shuffles_no_stored_day_for_a_join_and_sums_by_route(spark, la
     plan, split = writes[-1]
     assert not re.search(r"SortMergeJoin|hashpartitioning\(flight_date", plan)
     assert split == SMALL_SPLIT
+
+
+def test_the_first_gold_table_of_a_backfill_is_built_from_small_splits(spark, lakehouse, writes):
+    lakehouse.silver.merge(over_three_days(spark, range(6)))
+    writes.clear()
+    lakehouse.daily.refresh()
+    assert [split for _, split in writes] == [SMALL_SPLIT]
+
+
+def test_a_large_backfill_file_is_shared_between_tasks(spark, tmp_path, writes, monkeypatch):
+    monkeypatch.setitem(tables.SMALL_ROW_GROUPS, "parquet.block.size", 16_000)
+    monkeypatch.setattr(session, "SPLIT_BYTES", 16_000)
+    job, per_task = ProvisionalAnomalyStream(spark, str(tmp_path)), []
+
+    def count_by_task(batch, _):
+        tasks = batch.selectExpr("spark_partition_id() AS task")
+        per_task.extend(values(tasks.groupBy("task").count(), "count"))
+
+    monkeypatch.setattr(job, "process_batch", count_by_task)
+    monkeypatch.setattr(job, "result", lambda: None)
+    feed = over_three_days(spark, range(9000)).withColumnRenamed("bronze_loaded_at", "delivered_at")
+    replay(job, feed.coalesce(1), "delivered_at", [NOON])
+    assert sum(per_task) == 9000
+    assert max(per_task) < 4500
+    assert writes[0][1] == "16000"
