@@ -15,7 +15,7 @@ from tarmac.operators import checks, deliveries, gold, silver
 from tarmac.operators.bronze import bronze_rows, missing_columns
 from tarmac.operators.quality_log import is_blocking
 from tarmac.plans.run_log import StageResult, check_records, lacking_columns, refusal_records
-from tarmac.session import in_parallel, with_shuffles_for
+from tarmac.session import REPORTS_PER_SORT, in_parallel, small_splits, with_shuffles_for
 from tarmac.sources.csv import read_csv
 from tarmac.sources.stores import FolderStore, TableStore
 
@@ -57,11 +57,12 @@ class Medallion:
         Its rows are counted first to size the shuffle, unless their number is given.
         """
         started_at = self.clock()
-        typed = silver.typed_rows(with_shuffles_for(bronze, reports))
+        typed = silver.typed_rows(with_shuffles_for(bronze, reports, REPORTS_PER_SORT))
         best, observation = checks.SILVER.observe(silver.best_records(typed))
         flights = silver.silver_rows(best, self.limits.on_time_delay_threshold_minutes)
         stamped = flights.withColumn("silver_loaded_at", instant(started_at))
-        self.store.replace(self.tables.silver, stamped)
+        with small_splits(bronze.sparkSession):
+            self.store.replace(self.tables.silver, stamped)
         return self._result(checks.SILVER, started_at, observation.get)
 
     def load_gold(self, flights: DataFrame, written_at: datetime | None = None) -> StageResult:

@@ -12,8 +12,10 @@ from tarmac import session
 from tarmac.operators import gold, silver
 from tarmac.plans import incremental_tables
 from tarmac.plans.incremental import IncrementalLakehouse
+from tarmac.plans.medallion import Medallion
 from tarmac.session import session_setting
 from tarmac.sources import tables
+from tarmac.sources.stores import FolderStore
 from tarmac.streaming.layers import ProvisionalAnomalyStream
 from tarmac.streaming.replay import replay
 from tests.odd_rows import odd_reports
@@ -148,3 +150,11 @@ def test_a_large_backfill_file_is_shared_between_tasks(spark, tmp_path, writes,
     assert sum(per_task) == 9000
     assert max(per_task) < 4500
     assert writes[0][1] == "16000"
+
+
+def test_a_full_silver_load_bounds_the_sorts_on_both_sides_of_its_shuffle(spark, tmp_path, writes):
+    medallion = Medallion(FolderStore(spark, str(tmp_path)))
+    medallion.load_silver(over_three_days(spark, range(6)), reports=40_000_000)
+    [(plan, split)] = writes
+    assert ", 40), ENSURE_REQUIREMENTS" in plan
+    assert split == SMALL_SPLIT
