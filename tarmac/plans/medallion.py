@@ -71,13 +71,14 @@ class Medallion:
         Their age counts from the latest ``silver_loaded_at``, which is when a load began. A run
         that has just spent hours writing them says when it finished, as ``written_at``.
         """
-        started_at = self.clock()
-        daily, hourly, age = in_parallel(
-            self.store.spark,
-            lambda: self.load_daily(flights),
-            lambda: self.load_hourly(flights),
-            lambda: _age_in_minutes(flights, written_at, started_at),
-        )
+        started_at, spread = self.clock(), with_shuffles_for(flights)
+        with small_splits(flights.sparkSession):
+            daily, hourly, age = in_parallel(
+                self.store.spark,
+                lambda: self.load_daily(spread),
+                lambda: self.load_hourly(spread),
+                lambda: _age_in_minutes(flights, written_at, started_at),
+            )
         return self._result(checks.GOLD, started_at, daily | hourly | {checks.FRESHNESS: age})
 
     def load_daily(self, flights: DataFrame) -> dict[str, float]:
