@@ -140,7 +140,9 @@ class IncrementalSilver:
         draft, observation = self.table.draft(), Observation()
         dated = by_partition(flights.withColumn("flight_date", flight_date()), "flight_date")
         keyless = F.bool_or(merge.is_keyless()).alias("keyless")
-        draft.replace(self._as_rows(merge.adopted(dated).observe(observation, _growth(), keyless)))
+        observed = merge.adopted(dated).observe(observation, _growth(), keyless)
+        with small_splits(flights.sparkSession):
+            draft.replace(self._as_rows(observed))
         draft.replace_side("deleted", self._as_rows(merge.adopted(flights.limit(0))))
         draft.publish(
             merges=draft.state.get("merges", 0),
@@ -283,8 +285,8 @@ class IncrementalSilver:
             draft.replace(by_partition(upserted(stored, new, key, replaced), "flight_date"))
             return
         for portion in portions(replaced, "flight_date", key, dates):
-            rows = upserted(portion.of(stored), portion.of(new), key, portion.keys(replaced, key))
-            draft.replace(by_partition(rows, "flight_date"), portion.values)
+            kept = join_null_safe(portion.of(stored), portion.keys(replaced, key), key, "anti")
+            draft.replace(self.table.laid_out(kept, portion.of(new), portion), portion.values)
 
     def _as_rows(self, records: DataFrame) -> DataFrame:
         rows = records.select(*SILVER_COLUMNS, F.col("total_reports").alias("reports"))
@@ -387,7 +389,7 @@ class IncrementalGold:
         by_key = both.repartition(*self.key)
         summed = by_key.groupBy(*self.grain).agg(*sums(*gold.COUNTERS, *before))
         derived = self._derived(summed.withColumn(self.table.partition, self.partition), merges)
-        return by_partition(upserted(stored, derived, self.key, keys), self.table.partition)
+        return self.table.laid_out(join_null_safe(stored, keys, self.key, "anti"), derived, portion)
 
     def _measured(self, rows: DataFrame, observation: Observation) -> DataFrame:
         """The rows that still have flights; writing them tells how the totals grow."""

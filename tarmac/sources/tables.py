@@ -25,6 +25,11 @@ BROADCAST_BYTES = 32 * 2**20
 BROADCAST_PASSES = 16
 # A row group can't be split between the tasks that read it, so it is kept smaller than a split.
 SMALL_ROW_GROUPS = {"parquet.block.size": 8 * 2**20}
+# A partition is gathered into new files once it has this many more than one per ``FILE_BYTES``.
+SPARE_FILES = 4
+FILE_BYTES = 8 * 2**20
+# Shuffling a partition of less than this costs no more than writing one more file.
+TINY_PARTITION_BYTES = 128 * 2**10
 
 
 class Portion(NamedTuple):
@@ -102,6 +107,23 @@ class ParquetTable:
         written = (name for name in names if name.startswith("part-") or "=" in name)
         return [join(subfolder, name) for name in written if wanted is None or name in wanted]
 
+    def laid_out(self, kept: DataFrame, new: DataFrame, portion: Portion) -> DataFrame:
+        """A portion's ``kept`` and ``new`` rows, arranged to give few files for little shuffle.
+
+        Stored rows that have only met a broadcast still lie together, so they go straight from
+        file to file and the new rows get a file beside them. They are shuffled along with those
+        only if their partition is tiny or has collected too many files.
+        """
+        tidy = set(filter(self._is_tidy, portion.values)) if portion.is_broadcast else set()
+        copied = kept.where(in_partitions(self.partition, tidy))
+        gathered = kept.where(in_partitions(self.partition, portion.values - tidy))
+        return copied.unionByName(by_partition(gathered.unionByName(new), self.partition))
+
+    def _is_tidy(self, value: Any) -> bool:
+        [name] = _folder_names(self.partition, [value])
+        files, size = self.folder.files.usage(name)
+        return size >= TINY_PARTITION_BYTES and files < SPARE_FILES + size // FILE_BYTES
+
     def _read(self, subfolder: str, schema_key: str, wanted: set[str] | None) -> DataFrame:
         marker = self.folder.marker()
         if schema_key not in marker.state:

@@ -19,7 +19,16 @@ from tarmac.sources.stores import FolderStore
 from tarmac.streaming.layers import ProvisionalAnomalyStream
 from tarmac.streaming.replay import replay
 from tests.odd_rows import odd_reports
-from tests.support import NOON, assert_same_rows, bronze_frame, flight, report, silver_frame, values
+from tests.support import (
+    NOON,
+    assert_same_rows,
+    bronze_frame,
+    flight,
+    partition_files,
+    report,
+    silver_frame,
+    values,
+)
 
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 SMALL_SPLIT = str(16 * 2**20)
@@ -88,6 +97,7 @@ def test_every_partition_is_in_one_portion_and_no_broadcast_is_too_large(spark,
 def test_changes_that_exceed_a_broadcast_give_the_tables_of_a_full_load(
     spark, lakehouse, monkeypatch
 ):
+    monkeypatch.setattr(tables, "TINY_PARTITION_BYTES", 0)
     monkeypatch.setattr(tables, "BROADCAST_BYTES", 1000)
     monkeypatch.setattr(tables, "BROADCAST_PASSES", 2)
     reports = odd_reports(random.Random(2), 600, 200, bronze_loaded_at=[NOON])
@@ -170,3 +180,24 @@ def test_a_full_gold_load_bounds_the_sums_on_both_sides_of_its_shuffles(
     found = [(", 25), ENSURE_REQUIREMENTS" in plan, split) for plan, split in writes]
     assert found == [(True, SMALL_SPLIT)] * 2
     assert values(medallion.store.read(medallion.tables.hourly), "scheduled_flights") == [1, 1]
+
+
+def test_unchanged_rows_are_shuffled_only_when_their_files_become_many(
+    spark, lakehouse, writes, monkeypatch
+):
+    monkeypatch.setattr(tables, "TINY_PARTITION_BYTES", 0)
+    monkeypatch.setattr(tables, "SPARE_FILES", 2)
+    shuffled, files = [], []
+    for number in range(3):
+        writes.clear()
+        reports = [report(f"F{number}", dest=f"D{number}"), report("resent", delay_min=str(number))]
+        lakehouse.silver.merge(bronze_frame(spark, reports))
+        lakehouse.hourly.refresh()
+        below = (plan.partition("REBALANCE_PARTITIONS_BY_COL")[2] for plan, _ in writes)
+        shuffled.append(sum("LeftAnti" in inputs for inputs in below))
+        for table in lakehouse.silver.table, lakehouse.hourly.table:
+            files += map(len, partition_files(table).values())
+    assert (shuffled, files) == ([0, 0, 2], [1, 1, 2, 2, 1, 1])
+    expected = [("BBB", 2), ("D0", 5), ("D1", 5), ("D2", 5)]
+    assert values(lakehouse.silver.flights(), "dest", "delay_min") == expected
+    assert values(lakehouse.hourly.rows(), "dest", "delay_minutes") == expected
