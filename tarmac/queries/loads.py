@@ -16,6 +16,7 @@ from tarmac.operators.gold import DAILY_COLUMNS
 from tarmac.operators.silver import typed_rows
 from tarmac.plans.medallion import Medallion, run_into_folders, run_medallion
 from tarmac.schemas import LOAD_TIMES, TYPED_COLUMNS
+from tarmac.session import small_splits
 from tarmac.sources.csv import write_csv
 from tarmac.sources.datasets import read_bronze, read_flights, read_source, read_table
 from tarmac.sources.files import Folder
@@ -120,10 +121,14 @@ def config_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @contextmanager
 def feed_as_csv(spark: SparkSession, data_dir: str) -> Iterator[RunConfig]:
-    """Export the archived feed as the CSV it was delivered in; gives settings that read it."""
-    with passing_folder(spark, "feed") as folder:
+    """Export the archived feed as the CSV it was delivered in; gives settings that read it.
+
+    The files are compressed, as plain text takes more room than all layers together. Small splits
+    keep a task from reading many of them at once.
+    """
+    with passing_folder(spark, "feed") as folder, small_splits(spark):
         path = f"{folder}/csv"
-        write_csv(read_source(spark, data_dir).drop("delivered_at"), path)
+        write_csv(read_source(spark, data_dir).drop("delivered_at"), path, compression="gzip")
         yield RunConfig(path)
 
 

@@ -45,9 +45,10 @@ def source_files(source: DataFrame) -> DataFrame:
     return from_records(source.sparkSession, paths, f"{FILE_PATH} string")
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, **options: str) -> None:
     """Export rows to a new folder, in files that are small enough for one task each."""
-    rows.write.options(**DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    writer = rows.write.options(**DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE)
+    writer.options(**options).csv(path)
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """Large loads keep their tasks small, and shuffle what has changed rather than what is stored."""
 
+import gzip
 import random
 import re
 from datetime import timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,6 +15,7 @@ from tarmac.operators import gold, silver
 from tarmac.plans import incremental_tables
 from tarmac.plans.incremental import IncrementalLakehouse
 from tarmac.plans.medallion import Medallion
+from tarmac.queries.loads import feed_as_csv
 from tarmac.session import session_setting
 from tarmac.sources import tables
 from tarmac.sources.stores import FolderStore
@@ -28,6 +31,7 @@ from tests.support import (
     report,
     silver_frame,
     values,
+    write_data_set,
 )
 
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
@@ -201,3 +205,12 @@ def test_unchanged_rows_are_shuffled_only_when_their_files_become_many(
     expected = [("BBB", 2), ("D0", 5), ("D1", 5), ("D2", 5)]
     assert values(lakehouse.silver.flights(), "dest", "delay_min") == expected
     assert values(lakehouse.hourly.rows(), "dest", "delay_minutes") == expected
+
+
+def test_the_exported_feed_is_compressed_and_reads_back_unchanged(spark, tmp_path):
+    reports = [report(f"F{number:04d}", status=' "late",\nsay é ') for number in range(2000)]
+    with feed_as_csv(spark, write_data_set(tmp_path, {"flight_feed": reports})) as config:
+        [stored] = (file.read_bytes() for file in Path(config.source_csv_path).glob("part-*"))
+        found = values(config.read_source(spark), "flight_id", "status")
+    assert len(stored) < len(gzip.decompress(stored)) / 5
+    assert found == [(row["flight_id"], row["status"]) for row in reports]
