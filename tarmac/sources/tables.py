@@ -254,10 +254,14 @@ def by_partition(rows: DataFrame, partition: str) -> DataFrame:
 
 
 def in_partitions(partition: str, values: Collection[Any]) -> Column:
-    """A filter that prunes a table which has been read already; null counts as a value."""
+    """A filter that prunes a table which has been read already; null counts as a value.
+
+    Values are compared as text. A date that Spark pushes down into a Parquet file passes through
+    the old calendar, which lacks ten days of October 1582, and would miss their rows.
+    """
     listed = ", ".join(f"'{value}'" for value in values if value is not None)
     return F.expr(
-        f"{partition} IN ({listed or 'NULL'}) OR {None in values} AND {partition} IS NULL"
+        f"string({partition}) IN ({listed or 'NULL'}) OR {None in values} AND {partition} IS NULL"
     )
 
 
